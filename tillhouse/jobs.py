@@ -1,0 +1,163 @@
+"""The batch jobs, each taking the locations of its input and its output.
+
+A `source` is a table store, a folder of Parquet extracts or a `Database`. A `target` is the location
+of a table store. Every job can be stopped and run again: readers see the old tables until the new
+ones are complete.
+"""
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import SparkSession
+
+from tillhouse.concurrency import run_for_each
+from tillhouse.plans import publishing, snowflake, staging, star
+from tillhouse.plans.marts import compute_marts
+from tillhouse.quality.constraints import ConstraintError
+from tillhouse.quality.control_totals import control_totals
+from tillhouse.schemas import snowflake as snowflake_model
+from tillhouse.schemas import star as star_model
+from tillhouse.schemas.flat import STAGE_TEXT, STAGE_TYPED
+from tillhouse.schemas.table import Table
+from tillhouse.sinks import SHAPES
+from tillhouse.sources.database import Database
+from tillhouse.sources.deliveries import read_records
+from tillhouse.sources.tables import Source, Star, read_table
+from tillhouse.storage.tables import Draft, TableStore, Version
+
+
+def load_text_staging(
+    spark: SparkSession, deliveries: str, target: str, run_id: str | None = None
+) -> Version:
+    """Load the delivered CSV files into `stage_text`, and list the others in `rejected_files`."""
+
+    def load(draft: Draft) -> None:
+        staging.write_text_staging(read_records(spark, deliveries), draft)
+
+    return _run_once(TableStore(spark, target), "text staging", run_id, load)
+
+
+def load_typed_staging(
+    spark: SparkSession, deliveries: str, target: str, run_id: str | None = None
+) -> Version:
+    """Load the delivered CSV files into `stage_typed`, and list the others in `rejected_files`."""
+
+    def load(draft: Draft) -> None:
+        staging.write_typed_staging(read_records(spark, deliveries), draft)
+
+    return _run_once(TableStore(spark, target), "typed staging", run_id, load)
+
+
+def cast_staging(
+    spark: SparkSession, source: Source, target: str, run_id: str | None = None
+) -> Version:
+    """Split `stage_text` into the typed `stage_cast` and the unreadable `rejected_rows`."""
+
+    def load(draft: Draft) -> None:
+        staging.write_cast_staging(read_table(spark, source, STAGE_TEXT), draft)
+
+    return _run_once(TableStore(spark, target), "cast staging", run_id, load)
+
+
+def load_snowflake(
+    spark: SparkSession, source: Source, target: str, run_id: str | None = None
+) -> Version:
+    """Rebuild the snowflake from `stage_text`. Every staged row must end as a fact or a reject."""
+
+    def load(draft: Draft) -> None:
+        staged = read_table(spark, source, STAGE_TEXT)
+        snowflake.write_snowflake(staged, draft)
+        tables = {
+            "staged": staged,
+            "facts": draft.read(snowflake_model.FACT_SALES.name),
+            "rejected": draft.read(staging.REJECTED_SALES),
+        }
+        rows = {total.table_name: total.row_count for total in control_totals(tables).collect()}
+        if rows["staged"] != rows["facts"] + rows["rejected"]:
+            raise ConstraintError(f"staged rows are unaccounted for: {rows}")
+
+    return _run_once(TableStore(spark, target), "snowflake", run_id, load)
+
+
+def load_star(
+    spark: SparkSession, source: Source, target: str, run_id: str | None = None
+) -> Version:
+    """Rebuild the star from `stage_typed`."""
+
+    def load(draft: Draft) -> None:
+        star.write_star(read_table(spark, source, STAGE_TYPED), draft)
+
+    return _run_once(TableStore(spark, target), "star", run_id, load)
+
+
+def import_star(
+    spark: SparkSession, source: Source, target: str, tables: Iterable[Table] = star_model.TABLES
+) -> TableStore:
+    """Copy tables of a star into a store, where deliveries can be merged into them."""
+    original = Star.open(spark, source)
+    store = TableStore(spark, target)
+    with store.update() as draft:
+        run_for_each(spark, lambda table: draft.replace(table.name, original.read(table)), tables)
+    return store
+
+
+def export_star(spark: SparkSession, source: Source, database: Database) -> None:
+    """Overwrite the star's seven tables in a relational database.
+
+    A task that is lost just after its transaction ends is run again and inserts its rows twice, so
+    each table is counted afterwards and, if need be, written once more.
+    """
+    original = Star.open(spark, source)
+
+    def copy(table: Table) -> None:
+        rows = original.read(table)
+        expected = rows.count()
+        for _ in range(3):
+            database.overwrite(table, rows)
+            if database.count(spark, table) == expected:
+                return
+        raise ConstraintError(f"the database's {table.name} doesn't hold the {expected} rows sent")
+
+    run_for_each(spark, copy, star_model.TABLES)
+
+
+def publish_reports(
+    spark: SparkSession, source: Source, target: str, shapes: Iterable[str] = tuple(SHAPES)
+) -> TableStore:
+    """Compute the six marts from a star once, and publish them under `<target>/<shape>`."""
+    reports = TableStore(spark, target)
+    publishing.publish(compute_marts(Star.open(spark, source)), reports, shapes)
+    return reports
+
+
+def refresh_snowflake(
+    spark: SparkSession, deliveries: str, target: str, run_id: str | None = None
+) -> Version:
+    """From CSV files through `<target>/staging` to `<target>/snowflake`.
+
+    Started again with the same `run_id`, it skips the stages that were finished.
+    """
+    staged = load_text_staging(spark, deliveries, f"{target}/staging", run_id)
+    return load_snowflake(spark, staged.location, f"{target}/snowflake", run_id)
+
+
+def refresh_reports(
+    spark: SparkSession, deliveries: str, target: str, run_id: str | None = None
+) -> TableStore:
+    """From CSV files through `<target>/staging` and `<target>/star` to `<target>/reports`.
+
+    Started again with the same `run_id`, it skips the loads that were finished.
+    """
+    staged = load_typed_staging(spark, deliveries, f"{target}/staging", run_id)
+    modelled = load_star(spark, staged.location, f"{target}/star", run_id)
+    return publish_reports(spark, modelled.location, f"{target}/reports")
+
+
+def _run_once(
+    store: TableStore, stage: str, run_id: str | None, load: Callable[[Draft], None]
+) -> Version:
+    """Commit what `load` writes, unless the run with this id has finished the stage before."""
+    if run_id is None or store.current().marks.get(stage) != run_id:
+        with store.update() as draft:
+            draft.marks[stage] = run_id
+            load(draft)
+    return store.current()
