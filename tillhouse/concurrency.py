@@ -8,10 +8,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Step = Callable[[], Any]
+
 _JOBS_AT_ONCE = 8
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *steps: Step) -> list[Any]:
     """Run `steps` concurrently and return their results in order.
 
     The tail of one job then overlaps the start of the next instead of leaving executors idle.
@@ -26,3 +28,8 @@ def run_for_each(spark: SparkSession, step: Callable[[Any], Any], items: Iterabl
     """Run `step(item)` for all items concurrently and return the results by item."""
     items = list(items)
     return dict(zip(items, run_together(spark, *(partial(step, item) for item in items))))
+
+
+def in_turn(*steps: Step) -> Step:
+    """One step made of several that must run one after the other."""
+    return lambda: [step() for step in steps]

@@ -4,12 +4,17 @@ Spark's own casts accept more than a till may send (`1e3`, `2024-03-05`, tabs ar
 whether they raise depends on the ANSI setting. These check the spelling first and never raise.
 """
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
-_MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_MONTH_DAY_YEAR = r"\A(?:0?[1-9]|1[0-2])/(?:0?[1-9]|[12][0-9]|3[01])/(?!0000)[0-9]{4}\z"
+# With more in one step, the code that Spark generates grows past the size that the JVM compiles.
+_CONVERSIONS_PER_STEP = 6
 
 
 def convert(column: str, sql_type: str) -> Column:
@@ -19,10 +24,19 @@ def convert(column: str, sql_type: str) -> Column:
     which is rounded half away from zero. The result must fit the type. Dates are real days written
     month/day/year, with or without leading zeros.
     """
-    text = f"`{column}`"
-    if sql_type == "date":
-        text = f"regexp_replace({text}, r'{_MONTH_DAY_YEAR}', '$3-$1-$2')"
-    return F.expr(f"if({_spelled_as(column, sql_type)}, try_cast({text} as {sql_type}), null)")
+    return F.expr(_converted(column, sql_type))
+
+
+def with_converted(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add `typed_<column>` for each of the text columns, converted to its type.
+
+    Use this where a filter or join follows. Spark copies a plain column's expression into every
+    condition on it, but can't do that with the output of a generator, so each text is read once.
+    """
+    for group in batched(types.items(), _CONVERSIONS_PER_STEP):
+        fields = ", ".join(f"{_converted(text, kind)} as `typed_{text}`" for text, kind in group)
+        rows = rows.selectExpr("*", f"inline(array(struct({fields})))")
+    return rows
 
 
 def well_formed(column: str, sql_type: str) -> Column:
@@ -32,6 +46,14 @@ def well_formed(column: str, sql_type: str) -> Column:
     return F.expr(f"coalesce({_spelled_as(column, sql_type)}, false)")
 
 
+def _converted(column: str, sql_type: str) -> str:
+    text = f"`{column}`"
+    if sql_type == "date":
+        month_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+        text = f"concat(substring_index({text}, '/', -1), '-', {month_day})"
+    return f"if({_spelled_as(column, sql_type)}, try_cast({text} as {sql_type}), null)"
+
+
 def _spelled_as(column: str, sql_type: str) -> str:
     if sql_type == "date":
         pattern = _MONTH_DAY_YEAR

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Match, group_values, lookup, measured
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import pin
 
 # The most lines of a basket whose pairs are listed outright, and the usual side of a tile.
@@ -105,7 +106,7 @@ def _tiled_pairs(held: DataFrame, tile_side: int) -> DataFrame:
         "basket", "explode(sequence(0, strip)) as x", "strip as y", "items as ys"
     )
     # Tiles are small but yield many pairs, so they must not be merged into few tasks by their size.
-    partitions = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(held.sparkSession)
     tile = ["basket", "x", "y"]
     return (
         across.repartition(partitions, *tile)

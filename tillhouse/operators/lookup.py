@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.combine import join_on
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import pin
 
 # Busy keys are spotted in this share of the rows. It steers only where rows go, never the result.
@@ -81,7 +82,7 @@ def _busy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     There is at most one 12-byte row per shuffle partition. Any key that doesn't make this list has
     fewer rows than an average partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     tasks = F.least(F.ceil(F.count("*") / _PROBED_ROWS_PER_TASK), F.lit(partitions))
     return pin(
         rows.select(*on)

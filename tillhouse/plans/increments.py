@@ -124,7 +124,7 @@ def add_to_monthly_totals(delivery: DataFrame, delivery_id: str, draft: Draft) -
     if not draft.claim(MONTHLY_TOTALS, delivery_id):
         return
     this = F.lit(delivery_id)
-    added = totals.per_month(star.star_view(delivery)).withColumn("is_added", F.lit(True))
+    added = star.staged_months(delivery).withColumn("is_added", F.lit(True))
     stored = draft.read(MONTHLY_TOTALS).withColumn("is_added", F.lit(False))
     created_by = F.when(F.every("is_added"), this).otherwise(F.max("created_by"))
     changed = (

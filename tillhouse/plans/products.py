@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conversion import convert
 from tillhouse.functions.missing import not_null
 from tillhouse.operators.cooccurrence import repeated_pairs
+from tillhouse.plans.staging import converted
 
 _VISIT = ("customer_id", "store_id", "date_id")
 
@@ -25,13 +25,10 @@ def price_history(staging: DataFrame) -> DataFrame:
     """
     in_time = Window.partitionBy("product_id").orderBy("valid_from")
     daily_prices = (
-        staging.where(not_null("sale_product_id", "product_price"))
-        .groupBy(
-            F.col("sale_product_id").alias("product_id"),
-            convert("sale_date", "date").alias("valid_from"),
-        )
+        converted(staging, "sale_date")
+        .where(not_null("sale_product_id", "product_price", "sale_date"))
+        .groupBy(F.expr("sale_product_id as product_id"), F.expr("sale_date as valid_from"))
         .agg(F.max("product_price").alias("price"))
-        .where("valid_from is not null")
     )
     changes = daily_prices.withColumn("before", F.lag("price").over(in_time)).where(
         "not (price <=> before)"

@@ -13,14 +13,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_together
+from tillhouse.concurrency import Step, in_turn, run_together
 from tillhouse.functions.conversion import convert
 from tillhouse.functions.dates import calendar_parts
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.missing import not_null, present
 from tillhouse.operators.lookup import Match, lookup, measured
 from tillhouse.operators.survivors import fullest_per_key, with_surrogate_key
-from tillhouse.plans.staging import REJECTED_SALES, readable_sales, unreadable_sales
+from tillhouse.plans.staging import REJECTED_SALES, converted, readable_sales, unreadable_sales
 from tillhouse.quality.constraints import enforce
 from tillhouse.quality.staged_text import text_lengths
 from tillhouse.schemas import snowflake as model
@@ -229,14 +229,17 @@ class _Load:
         self.draft = draft
 
     def write_model(self) -> None:
-        generations = (
-            [self._dates, *(partial(self._names, table) for table in NAME_SOURCES)],
-            [self._cities, self._pets, self._sellers],
-            [self._suppliers, self._stores, self._customers],
-            [self._products, self._facts],
+        def together(*steps: Step) -> Step:
+            return partial(run_together, self.draft.spark, *steps)
+
+        roots = together(self._dates, *(partial(self._names, table) for table in NAME_SOURCES))
+        in_cities = together(
+            in_turn(self._suppliers, self._products), in_turn(self._stores, self._facts)
+        )
+        descendants = together(
+            in_turn(self._cities, in_cities), in_turn(self._pets, self._customers), self._sellers
         )
-        for steps in generations:
-            run_together(self.draft.spark, *steps)
+        in_turn(roots, descendants)()
 
     def report_overlong_text(self) -> None:
         report = text_lengths(self.staging, STAGE_CAST).where("violations > 0")
@@ -305,8 +308,7 @@ class _Load:
 def _identified(staging: DataFrame, subject: str, *to_convert: str) -> DataFrame:
     """The rows with a readable id for `subject`, with that id and `to_convert` converted."""
     key = f"sale_{subject}_id"
-    typed = {column: convert(column, STAGE_CAST.types[column]) for column in (key, *to_convert)}
-    return staging.withColumns(typed).where(not_null(key))
+    return converted(staging, key, *to_convert).where(not_null(key))
 
 
 def _businesses(staging: DataFrame, subject: str, *details: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Loading CSV records into the staging tables, and converting staged text to types.
 
 A file loads whole or not at all. Half a file would look like a complete day of sales, and sending
-the file again would then double the half that had loaded.
+the file again would then double the half that had loaded. So a first pass finds the faulty files,
+and a second parses the records of the others. Neither shuffles the records.
 """
 
 from collections.abc import Mapping
@@ -10,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.functions.conversion import convert
-from tillhouse.functions.missing import not_null, present
+from tillhouse.functions.conversion import with_converted
+from tillhouse.functions.missing import not_null
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.schemas.flat import STAGE_CAST, STAGE_TEXT, STAGE_TYPED
-from tillhouse.schemas.table import Table
-from tillhouse.sources.csv_records import layout_fault, with_fields
+from tillhouse.sources.csv_records import layout_fault, plainly_fits, with_fields
 from tillhouse.storage.tables import Draft
 
 REJECTED_FILES = "rejected_files"
@@ -40,10 +40,10 @@ def write_text_staging(records: DataFrame, draft: Draft) -> None:
 
 
 def write_typed_staging(records: DataFrame, draft: Draft) -> None:
-    """Stage records with typed numbers. An unreadable number or over-long text rejects its file."""
-    fault = F.coalesce(layout_fault(), F.when(F.col("record_number") > 0, _value_fault()))
-    rejected = draft.replace(REJECTED_FILES, _first_faults(with_fields(records), fault))
-    typed = accepted_rows(records, rejected).withColumns(conversions(STAGE_TYPED))
+    """Stage the records of all faultless files with typed numbers, and quarantine the others."""
+    rejected = draft.replace(REJECTED_FILES, unfit_files(records))
+    # Every number that is left has been found readable, so plain casts will do.
+    typed = STAGE_TYPED.conform(accepted_rows(records, rejected), "file_name")
     draft.replace(STAGE_TYPED.name, typed)
 
 
@@ -52,6 +52,24 @@ def malformed_files(records: DataFrame) -> DataFrame:
     return _first_faults(records, layout_fault())
 
 
+def unfit_files(records: DataFrame) -> DataFrame:
+    """Like `malformed_files`, where an unreadable number or over-long text is a fault too."""
+    doubtful = with_fields(records.where(~plainly_fits(STAGE_TYPED)))
+    too_long = (
+        f"when length({column}) > {limit} then '{column} is longer than {limit} characters'"
+        for column, limit in STAGE_TYPED.limits.items()
+    )
+    unreadable = (
+        f"when {column} is not null and typed_{column} is null then '{column} is no {kind}'"
+        for column, kind in STAGE_TYPED.non_text.items()
+    )
+    value_fault = " ".join(("case when record_number = 0 then null", *too_long, *unreadable, "end"))
+    return _first_faults(
+        with_converted(doubtful, STAGE_TYPED.non_text),
+        F.coalesce(layout_fault(), F.expr(value_fault)),
+    )
+
+
 def accepted_rows(records: DataFrame, rejected: DataFrame) -> DataFrame:
     """`file_name` and the fifty text fields, for each data record of a file not in `rejected`."""
     data = records.where("record_number > 0")
@@ -61,53 +79,50 @@ def accepted_rows(records: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def write_cast_staging(staging: DataFrame, draft: Draft) -> None:
     """Store faultless rows with the snowflake's types, and the others with their original text."""
-    converted = conversions(STAGE_CAST)
-    faults = {column: present(column) & value.isNull() for column, value in converted.items()}
-    checked = staging.withColumn("bad_columns", _names_where(faults))
-    faultless = checked.where("bad_columns = ''").drop("bad_columns").withColumns(converted)
+    types = STAGE_CAST.non_text
+    faults = {column: f"{column} <> '' and typed_{column} is null" for column in types}
+    checked = with_converted(staging, types)
+    has_fault = F.expr(f"coalesce({' or '.join(faults.values())}, false)")
+    faultless = _in_place(checked.where(~has_fault), staging.columns)
+    faulty = checked.where(has_fault).selectExpr(*staging.columns, f"{_names(faults)} bad_columns")
     run_together(
-        staging.sparkSession,
+        draft.spark,
         lambda: draft.replace(STAGE_CAST.name, faultless),
-        lambda: draft.replace(REJECTED_ROWS, checked.where("bad_columns <> ''")),
+        lambda: draft.replace(REJECTED_ROWS, faulty),
     )
 
 
-def conversions(table: Table) -> dict[str, Column]:
-    """For each column of `table` that isn't text, its value read from the text of that name."""
-    return {name: convert(name, kind) for name, kind in table.types.items() if kind != "string"}
+def converted(staging: DataFrame, *columns: str) -> DataFrame:
+    """The same rows with these text columns in the snowflake's types, null where unreadable."""
+    return _in_place(with_converted(staging, _types_of(*columns)), staging.columns)
 
 
 def readable_sales(staging: DataFrame, *carried: str) -> DataFrame:
     """The date, three ids and two measures of each text row in which all six are readable."""
-    values = [convert(raw, STAGE_CAST.types[raw]).alias(name) for raw, name in _SALE_FIELDS.items()]
-    # The generator keeps the filter from being pushed down and converting every value twice.
-    converted = staging.select(*carried, F.inline(F.array(F.struct(*values))))
-    return converted.where(not_null(*_SALE_FIELDS.values()))
+    sales = converted(staging.select(*carried, *_SALE_FIELDS), *_SALE_FIELDS)
+    return sales.where(not_null(*_SALE_FIELDS)).withColumnsRenamed(_SALE_FIELDS)
 
 
 def unreadable_sales(staging: DataFrame) -> DataFrame:
     """The rows that `readable_sales` leaves out, unchanged, with the `reason`."""
-    faults = {raw: convert(raw, STAGE_CAST.types[raw]).isNull() for raw in _SALE_FIELDS}
+    faults = {column: f"typed_{column} is null" for column in _SALE_FIELDS}
     return (
-        staging.withColumn("reason", _names_where(faults))
-        .where("reason <> ''")
-        .withColumn("reason", F.expr("'missing or unreadable: ' || reason"))
+        with_converted(staging, _types_of(*_SALE_FIELDS))
+        .where(" or ".join(faults.values()))
+        .selectExpr(*staging.columns, f"'missing or unreadable: ' || {_names(faults)} as reason")
     )
 
 
-def _value_fault() -> Column:
-    """The first reason why a record's fields don't fit typed staging, or null."""
-    too_long = " ".join(
-        # Counting bytes is free, and spares counting the characters of nearly every value.
-        f"when octet_length({column}) > {limit} and length({column}) > {limit} "
-        f"then '{column} is longer than {limit} characters'"
-        for column, limit in STAGE_TYPED.limits.items()
+def _types_of(*columns: str) -> dict[str, str]:
+    return {column: STAGE_CAST.columns[column] for column in columns}
+
+
+def _in_place(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The `columns`, with converted values in place of the texts that they were read from."""
+    available = set(rows.columns)
+    return rows.selectExpr(
+        *(f"typed_{name} as {name}" if f"typed_{name}" in available else name for name in columns)
     )
-    unreadable = [
-        F.when(not_null(column) & value.isNull(), f"{column} is no {STAGE_TYPED.types[column]}")
-        for column, value in conversions(STAGE_TYPED).items()
-    ]
-    return F.coalesce(F.expr(f"case {too_long} end"), *unreadable)
 
 
 def _first_faults(records: DataFrame, fault: Column) -> DataFrame:
@@ -120,5 +135,7 @@ def _first_faults(records: DataFrame, fault: Column) -> DataFrame:
     )
 
 
-def _names_where(conditions: Mapping[str, Column]) -> Column:
-    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+def _names(conditions: Mapping[str, str]) -> str:
+    """SQL for the names whose conditions hold, joined by commas."""
+    names = ", ".join(f"if({holds}, '{name}', null)" for name, holds in conditions.items())
+    return f"concat_ws(',', {names})"

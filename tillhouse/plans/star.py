@@ -15,6 +15,7 @@ from tillhouse.functions.missing import not_null
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.operators.ranking import with_position
 from tillhouse.operators.survivors import fullest_per_key
+from tillhouse.plans import totals
 from tillhouse.schemas.flat import STAGE_TYPED
 from tillhouse.schemas.star import DIM_DATE, DIM_STORE, DIM_SUPPLIER, DIMENSIONS, FACT_SALES
 from tillhouse.schemas.table import Table
@@ -75,8 +76,25 @@ def fact_sales(staging: DataFrame, stores: DataFrame, suppliers: DataFrame) -> D
     return FACT_SALES.conform(lookup(_named_sales(staging), *matches))
 
 
+def staged_months(staging: DataFrame) -> DataFrame:
+    """The monthly order totals that the star of `staging` would give, in one pass over it.
+
+    Sales are summed by the text of their date, so that each spelling is converted only once.
+    """
+    sales = staging.where(not_null(*_NAMING_COLUMNS)).selectExpr(
+        "sale_date", "sale_total_price as total_price"
+    )
+    day = convert("sale_date", "date")
+    months = (
+        totals.order_totals(sales, "sale_date")
+        .groupBy(F.year(day).alias("year"), F.month(day).alias("month"))
+        .agg(*totals.summed_totals(), F.count(day).alias("days"))
+    )
+    return totals.with_mean_order(months.where("days > 0").drop("days"))
+
+
 def star_view(staging: DataFrame) -> Star:
-    """The star of `staging` without storing it, for reports by customer, seller, product or date.
+    """The star of `staging` without storing it, for reports by customer, seller or product.
 
     Its sales carry no store or supplier ids, which saves numbering those dimensions.
     """

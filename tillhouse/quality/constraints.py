@@ -1,7 +1,7 @@
 """Keys, required values and foreign keys, checked over any number of tables at once.
 
-Each check gives one row per rule, broken or not. All tables go through the same few stages, and
-equal values are counted together before they are shuffled, so a busy key does no harm.
+All tables go through the same few stages, and equal values are counted together before they are
+shuffled, so a busy key does no harm. The reports give one row per rule, broken or not.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_together
 from tillhouse.functions.money import money_sum, money_sum_or_zero
 from tillhouse.operators.combine import constant_rows, stack
 from tillhouse.schemas.table import Table
@@ -46,11 +45,13 @@ def unique_keys(keys: Sequence[Columns]) -> DataFrame:
 
     A null in a key of one column clashes with nothing; within a longer key it is a value.
     """
-    values = [key.rows.selectExpr(f"{n} as rule", *_key_value(key)) for n, key in enumerate(keys)]
+    values = stack(
+        key.rows.selectExpr(f"{n} as rule", *_key_value(key.rows, key.names))
+        for n, key in enumerate(keys)
+    )
     repeats = "copies > 1 and (number is not null or text is not null)"
     figures = (
-        stack(values)
-        .groupBy("rule", "number", "text")
+        values.groupBy("rule", "number", "text")
         .agg(F.count("*").alias("copies"))
         .groupBy("rule")
         .agg(
@@ -88,11 +89,13 @@ def foreign_keys(keys: Sequence[ForeignKey], amount: str = "0") -> DataFrame:
         .agg(F.count("*").alias("uses"), money_sum("amount").alias("amount"))
     )
     known = stack(
-        key.parent.selectExpr(f"{n} as rule", f"`{key.name}` as value")
+        key.parent.selectExpr(f"{n} as rule", f"`{key.name}` as value", "true as is_known")
         for n, key in enumerate(keys)
     )
+    # Spark would move an anti join below the aggregate, and shuffle every row by its busy key.
     figures = (
-        used.join(known, ["rule", "value"], "left_anti")
+        used.join(known, ["rule", "value"], "left")
+        .where("is_known is null")
         .groupBy("rule")
         .agg(
             F.expr("sum(if(value is null, uses, 0)) as null_rows"),
@@ -105,37 +108,58 @@ def foreign_keys(keys: Sequence[ForeignKey], amount: str = "0") -> DataFrame:
 
 
 def enforce(tables: Mapping[Table, DataFrame]) -> None:
-    """Raise `ConstraintError` unless the tables keep every rule of their declarations."""
-    unique, required, foreign = [], [], []
-    for table, rows in tables.items():
-        unique += [Columns(table.name, rows, key) for key in (table.key, table.natural_key) if key]
-        required.append(Columns(table.name, rows, (*table.key, *table.required)))
-        foreign += [
-            ForeignKey(table.name, rows, column, tables[parent])
-            for column, parent in table.parents.items()
-        ]
-
-    def broken(check, rules: Sequence, figure: str) -> list[str]:
-        found = check(rules).where(f"{figure} > 0").collect() if rules else []
-        return [f"{row.table_name}.{row.column_name}: {figure} = {row[figure]}" for row in found]
-
-    reports = run_together(
-        next(iter(tables.values())).sparkSession,
-        lambda: broken(unique_keys, unique, "surplus_rows"),
-        lambda: broken(required_values, required, "null_rows"),
-        lambda: broken(foreign_keys, foreign, "orphan_rows"),
+    """Raise `ConstraintError` unless the tables keep every rule of their declarations.
+
+    Each table is read once. Its rows mention the key values that they hold and those that they
+    need, and one shuffle finds the values that are held twice, or needed but not held.
+    """
+    faults: list[str] = []
+
+    def code(fault: str) -> int:
+        if fault not in faults:
+            faults.append(fault)
+        return faults.index(fault)
+
+    def repeated(table: Table, key: Sequence[str]) -> int:
+        return code(f"{table.name} repeats a {'/'.join(key)}")
+
+    def mention(key: int, value: Sequence[str], fault_unless_held: int | str = "int(null)") -> str:
+        return f"struct({key} as key, {', '.join(value)}, {fault_unless_held} as unless_held)"
+
+    def mentions(table: Table, rows: DataFrame) -> DataFrame:
+        keys = (key for key in (table.key, table.natural_key) if key)
+        listed = [mention(repeated(table, key), _key_value(rows, key)) for key in keys]
+        for column, parent in table.parents.items():
+            orphaned = code(f"{table.name} has a {column} that {parent.name} lacks")
+            needed = mention(repeated(parent, parent.key), _key_value(rows, [column]), orphaned)
+            listed.append(f"if(`{column}` is null, null, {needed})")
+        for column in (*table.key, *table.required):
+            # A missing value is put as the need for something that no table holds.
+            missing = code(f"{table.name} has a null {column}")
+            needed = mention(missing, ("0L as number", "'' as text"), missing)
+            listed.append(f"if(`{column}` is null, {needed}, null)")
+        return rows.selectExpr(f"inline(array({', '.join(listed)}))")
+
+    broken = (
+        stack(mentions(table, rows) for table, rows in tables.items())
+        .where("number is not null or text is not null")
+        .groupBy("key", "number", "text")
+        .agg(F.expr("count_if(unless_held is null) as held"), F.min("unless_held").alias("unheld"))
+        .where("held <> 1")
+        .selectExpr("if(held = 0, unheld, key) as fault")
+        .distinct()
+        .collect()
     )
-    faults = sorted(fault for report in reports for fault in report)
-    if faults:
-        raise ConstraintError("; ".join(faults))
+    if broken:
+        raise ConstraintError("; ".join(sorted(faults[row.fault] for row in broken)))
 
 
-def _key_value(key: Columns) -> tuple[str, str]:
+def _key_value(rows: DataFrame, key: Sequence[str]) -> tuple[str, str]:
     """A key of any type as a `number` or a `text`, so that all keys fit in the same two columns."""
-    quoted = ", ".join(f"`{name}`" for name in key.names)
-    if len(key.names) > 1:
+    quoted = ", ".join(f"`{name}`" for name in key)
+    if len(key) > 1:
         return "bigint(null) as number", f"to_json(struct({quoted})) as text"
-    if dict(key.rows.dtypes)[key.names[0]].endswith("int"):
+    if dict(rows.dtypes)[key[0]].endswith("int"):
         return f"bigint({quoted}) as number", "string(null) as text"
     return "bigint(null) as number", f"string({quoted}) as text"
 

@@ -11,25 +11,32 @@ from tillhouse.operators.lookup import group_values, lookup
 from tillhouse.plans.star import descriptions
 from tillhouse.schemas.star import DIM_DATE, DIM_STORE, DIM_SUPPLIER, DIMENSIONS
 from tillhouse.schemas.table import Table
-from tillhouse.sources.csv_records import layout_fault, split_records
+from tillhouse.sources.csv_records import layout_fault
+from tillhouse.sources.deliveries import Deliveries
 from tillhouse.storage.scratch import pin
 
 
-def audit_files(files: DataFrame) -> DataFrame:
+def audit_files(deliveries: Deliveries) -> DataFrame:
     """Whether each file is 'ok', 'empty' or 'malformed', its records, and which file it repeats.
 
-    Files are compared by their SHA-256 digests, so their content is read once and never shuffled.
+    Files are compared by their SHA-256 digests, so their content is never shuffled. One that is too
+    large to be held whole goes by its size and a checksum of its numbered records.
     """
-    digested = files.withColumn("digest", F.sha2("content", 256))
+    digested = deliveries.files().withColumn("digest", F.sha2("content", 256))
     verdicts = pin(
-        split_records(digested)
-        .groupBy("file_name", "delivered_at", "digest")
-        .agg(F.count(layout_fault()).alias("faults"), F.expr("count(*) - 1 as records"))
+        deliveries.records(digested)
+        .groupBy("file_name", "delivered_at", "size", "digest")
+        .agg(
+            F.count(layout_fault()).alias("faults"),
+            F.expr("count(*) - 1 as records"),
+            F.expr("bit_xor(if(digest is null, xxhash64(record_number, record), 0)) as checksum"),
+        )
     )
-    originals = group_values(verdicts, ["digest"], first=F.min(F.struct("delivered_at", "file_name")))
+    earliest = F.min(F.struct("delivered_at", "file_name"))
+    originals = group_values(verdicts, ["size", "digest", "checksum"], first=earliest)
     return lookup(verdicts, originals).selectExpr(
         "file_name",
-        "case when faults > 0 then 'malformed' when records = 0 then 'empty' else 'ok' end as status",
+        "if(faults > 0, 'malformed', if(records = 0, 'empty', 'ok')) as status",
         "if(faults = 0, records, null) as record_count",
         "if(faults = 0 and records > 0, nullif(first.file_name, file_name), null) as copy_of",
     )

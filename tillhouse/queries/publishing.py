@@ -8,7 +8,7 @@ from tillhouse.functions.money import decimals_to_doubles
 from tillhouse.operators.combine import stack
 from tillhouse.plans import publishing, totals
 from tillhouse.plans.marts import compute_marts
-from tillhouse.plans.star import star_view
+from tillhouse.plans.star import staged_months, star_view
 from tillhouse.schemas.flat import STAGE_TYPED
 from tillhouse.schemas.marts import CUSTOMERS, MARTS, PRODUCTS, STORES, TIME, Mart
 from tillhouse.sinks import columnar, documents, graph, key_value, wide_column
@@ -104,8 +104,10 @@ def files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
 def report_table_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the monthly report from a rebuilt star, so that no earlier row survives."""
     reports = TableStore.temporary(spark, "reports")
-    for star in _old_and_rebuilt(spark, folder):
-        publishing.publish({TIME: totals.per_month(star)}, reports, ["wide_column"])
+    old = totals.per_month(Star.open(spark, folder))
+    rebuilt = staged_months(read_table(spark, folder, STAGE_TYPED))
+    for months in (old, rebuilt):
+        publishing.publish({TIME: months}, reports, ["wide_column"])
     return wide_column.read(reports.child("wide_column").current(), TIME)
 
 
@@ -142,13 +144,9 @@ def _publish_all(spark: SparkSession, folder: str, shape: str) -> Version:
     return reports.child(shape).current()
 
 
-def _old_and_rebuilt(spark: SparkSession, folder: str) -> tuple[Star, Star]:
-    return Star.open(spark, folder), star_view(read_table(spark, folder, STAGE_TYPED))
-
-
 def _publish_twice(spark: SparkSession, folder: str, mart: Mart, shape: str) -> list[Version]:
     """The store after publishing the warehouse's mart, and after that of typed staging."""
-    old, rebuilt = _old_and_rebuilt(spark, folder)
+    old, rebuilt = Star.open(spark, folder), star_view(read_table(spark, folder, STAGE_TYPED))
     editions = run_together(
         spark, lambda: compute_marts(old, [mart]), lambda: compute_marts(rebuilt, [mart])
     )

@@ -6,7 +6,7 @@ from tillhouse.quality import constraints, losses, staged_text
 from tillhouse.quality.constraints import Columns, ForeignKey
 from tillhouse.schemas import star
 from tillhouse.schemas.flat import STAGE_CAST, STAGE_TEXT, STAGE_TYPED
-from tillhouse.sources.deliveries import read_files
+from tillhouse.sources.deliveries import open_deliveries
 from tillhouse.sources.tables import EXTRACT_NAMES, read_table, table_reader
 
 # Columns beyond the star's keys that look like keys, or that the snowflake takes for keys.
@@ -21,7 +21,7 @@ _ASSUMED_UNIQUE = (
 
 def audit_sale_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each delivered file loads, how many records it holds, and whether it came before."""
-    return losses.audit_files(read_files(spark, folder))
+    return losses.audit_files(open_deliveries(spark, folder))
 
 
 def profile_staging(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import jobs
-from tillhouse.plans.staging import REJECTED_ROWS, conversions
+from tillhouse.plans.staging import REJECTED_ROWS, converted
 from tillhouse.schemas.flat import STAGE_CAST, STAGE_TEXT, STAGE_TYPED
 from tillhouse.storage.scratch import scratch_path
 
@@ -23,7 +23,7 @@ def csv_load_typed(spark: SparkSession, folder: str) -> DataFrame:
 def staging_cast(spark: SparkSession, folder: str) -> DataFrame:
     """Convert text staging, and show each row's numbers and dates with its unreadable columns."""
     cast = jobs.cast_staging(spark, folder, scratch_path(spark, "staging"))
-    converted = conversions(STAGE_CAST)
-    faultless = cast.read(STAGE_CAST.name).selectExpr(*converted, "'' as bad_columns")
-    faulty = cast.read(REJECTED_ROWS).withColumns(converted).selectExpr(*converted, "bad_columns")
+    shown = STAGE_CAST.non_text
+    faultless = cast.read(STAGE_CAST.name).selectExpr(*shown, "'' as bad_columns")
+    faulty = converted(cast.read(REJECTED_ROWS).select(*shown, "bad_columns"), *shown)
     return faultless.unionByName(faulty)

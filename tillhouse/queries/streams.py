@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schemas.flat import STAGE_TYPED
 from tillhouse.schemas.marts import CUSTOMERS, TIME
 from tillhouse.schemas.star import FACT_SALES
-from tillhouse.sources.deliveries import stream_files
+from tillhouse.sources.deliveries import open_deliveries
 from tillhouse.sources.tables import Star, stream_extract
 from tillhouse.storage.tables import TableStore
 from tillhouse.streaming import ingest, totals
@@ -14,7 +14,7 @@ from tillhouse.streaming import ingest, totals
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load CSV files as they land into a typed sales table, each file exactly once."""
     store = TableStore.temporary(spark, "stream")
-    ingest.ingest_files(stream_files(spark, folder), store).awaitTermination()
+    ingest.ingest_files(open_deliveries(spark, folder), store).awaitTermination()
     return store.read(ingest.SALES)
 
 

@@ -30,6 +30,11 @@ class Table:
         """The Spark type of each column."""
         return {column: _VARCHAR.sub("string", kind) for column, kind in self.columns.items()}
 
+    @property
+    def non_text(self) -> dict[str, str]:
+        """The type of each number or date column."""
+        return {column: kind for column, kind in self.types.items() if kind != "string"}
+
     @property
     def limits(self) -> dict[str, int]:
         """The most characters allowed, for each text column that has a limit."""
@@ -41,8 +46,7 @@ class Table:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Keep the declared columns of `rows`, in the declared order and types."""
-        return rows.selectExpr(
-            *(f"cast(`{column}` as {kind}) as `{column}`" for column, kind in self.types.items())
-        )
+    def conform(self, rows: DataFrame, *leading: str) -> DataFrame:
+        """Keep the `leading` columns of `rows` and the declared ones, in their order and types."""
+        casts = (f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.types.items())
+        return rows.selectExpr(*leading, *casts)

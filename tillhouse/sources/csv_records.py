@@ -1,14 +1,15 @@
 """From the text of CSV files to records, and from records to the fifty staging fields.
 
 Spark's CSV reader repairs broken quoting without saying so, but a damaged export must be rejected.
-Files are therefore cut into records first, and each record is checked before its fields are read.
-Records have the columns `file_name`, `record_number` (0 for the header) and `record`.
+Files are therefore cut into records first, and each record is checked before Spark's parser reads
+its fields. Records have the columns `file_name`, `record_number` (0 for the header) and `record`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schemas.flat import STAGE_TEXT
+from tillhouse.schemas.table import Table
 
 # All repeats are possessive, so matching takes linear time and no stack, however long a field is.
 _FIELD = r'(?>(?:"[^"]*+")++|[^",]*+)'
@@ -16,11 +17,13 @@ _ALL_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(STAGE_TEXT.columns) - 1}}}+\z"
 SOUND_QUOTING = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # Skips a byte order mark, then runs to a line break outside quotes, or to the end of the file.
 _RECORD = r'(?:\A\x{FEFF}?+|(?!\z))((?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))*+)(?:\r?\n|\z)'
+# Any integer of so many digits fits the type.
+_SAFE_DIGITS = {"smallint": 4, "int": 9, "bigint": 18}
 
 # With a null marker that is not the empty string, `""` is read as empty and a bare field as null.
 _CSV_OPTIONS = {"escape": '"', "nullValue": "\x01", "emptyValue": ""}
 # Characters that Spark's CSV parser would drop or take for the null marker or a line end.
-_RESERVED = r"[\x00\x01\x{FEFF}\x{FFFF}]"
+_RESERVED = (r"\u0000", r"\u0001", r"﻿", r"￿")
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -42,15 +45,40 @@ def layout_fault() -> Column:
     """)
 
 
+def plainly_fits(table: Table) -> Column:
+    """True for a well-formed record whose every field is clearly within its column's type.
+
+    It takes one match over the record and no parsing. False is no verdict: a number close to the
+    limit of its type has to be converted to find out.
+    """
+    limits = table.limits
+    fields = (_fitting_field(kind, limits.get(column)) for column, kind in table.types.items())
+    return F.col("record").rlike(rf"\A{','.join(fields)}\z")
+
+
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the fifty text columns, exactly as written. They mean nothing in a faulty record."""
+    has_reserved = F.expr(" or ".join(f"contains(record, '{mark}')" for mark in _RESERVED))
     parsed = F.from_csv("record", STAGE_TEXT.ddl, _CSV_OPTIONS)
-    fields = F.when(F.col("record").rlike(_RESERVED), _fields_by_pattern()).otherwise(parsed)
+    fields = F.when(has_reserved, _fields_by_pattern()).otherwise(parsed)
     # As the output of a generator, the fields can't be inlined into later filters, each of which
     # would then parse the record once for every field it uses.
     return records.select("*", F.inline(F.array(fields)))
 
 
+def _fitting_field(kind: str, limit: int | None) -> str:
+    if kind == "string":
+        return _FIELD if limit is None else f'(?>"(?:[^"]|""){{0,{limit}}}+"|[^",]{{0,{limit}}}+)'
+    if kind in _SAFE_DIGITS:
+        digits = f"[0-9]{{1,{_SAFE_DIGITS[kind]}}}+"
+    else:
+        precision, scale = map(int, kind.removeprefix("decimal(").removesuffix(")").split(","))
+        # One digit is held back, because rounding up may need it.
+        digits = rf"[0-9]{{1,{precision - scale - 1}}}+(?:\.[0-9]++)?+"
+    number = f" *+[+-]?+{digits} *+"
+    return f'(?>{number}|"{number}"|)'
+
+
 def _fields_by_pattern() -> Column:
     """The slower way to the fields, for the rare record that holds a reserved character."""
     named = ", ".join(f"'{name}', get(f, {n})" for n, name in enumerate(STAGE_TEXT.columns))

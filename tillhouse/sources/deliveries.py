@@ -1,144 +1,130 @@
-"""Delivered CSV files, either lying in a folder or archived as rows of `sale_files.parquet`."""
+"""Delivered CSV files, either lying in a folder or archived as rows of `sale_files.parquet`.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Both kinds give their files as rows of `file_name`, `delivered_at`, `size` (in bytes) and `content`,
+all at once or as a stream, and turn any of these rows into CSV records. The records of a large file
+are spread over many tasks.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.operators.lookup import Match, lookup, measured
 from tillhouse.schemas.flat import SALE_FILES
-from tillhouse.sources.csv_records import SOUND_QUOTING, split_records
-from tillhouse.sources.tables import extract_name, read_table, stream_extract
-from tillhouse.storage.files import last_match
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.csv_records import split_records
+from tillhouse.sources.large_files import records_of_lines
+from tillhouse.sources.tables import FILES_PER_BATCH, extract_name, read_extract, stream_extract
+from tillhouse.storage.files import exists
 from tillhouse.storage.scratch import pin
 
-# A file of up to this size is read by one task as one value; a larger one is split over tasks.
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
-
+_MIB = 1024 * 1024
 _CSV_ONLY = {"pathGlobFilter": "*.[cC][sS][vV]"}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark gives the name percent-encoded, but leaves a plus sign as it is.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name"
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per delivered file: `file_name`, `delivered_at` and the whole `content`.
+@dataclass(frozen=True)
+class DeliveryFolder:
+    """The `*.csv` files of a folder. Spark doesn't list files of zero bytes.
 
-    Spark doesn't list files of zero bytes, so these are seen only in an archive.
+    A file of more than `large_bytes` is never held whole: its `content` is null, and its records
+    are read block by block.
     """
-    if _is_archive(spark, folder):
-        return read_table(spark, folder, SALE_FILES)
-    return _as_files(spark.read.text(folder, wholetext=True, **_CSV_ONLY))
 
+    spark: SparkSession
+    folder: str
+    large_bytes: int = 64 * _MIB
+
+    def files(self) -> DataFrame:
+        """One row per file."""
+        return self._listed(self.spark.read)
+
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The same rows as a stream, in which each file appears once, when it has landed."""
+        return self._listed(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+
+    def records(self, files: DataFrame) -> DataFrame:
+        """The records of `files`, each beside the other columns of its file."""
+        is_large = F.col("size") > self.large_bytes
+        records = split_records(files.where(~is_large))
+        large = files.where(is_large).drop("content")
+        landed = F.unix_micros("delivered_at")
+        first, last = large.agg(F.min(landed), F.max(landed)).first()
+        if first is None:
+            return records
+        # The time span keeps a stream from reading the large files of earlier batches again.
+        lines = (
+            self.spark.read.text(self.folder, lineSep="\n", **_CSV_ONLY)
+            .where(F.col("_metadata.file_size") > self.large_bytes)
+            .where(F.unix_micros("_metadata.file_modification_time").between(first, last))
+            .selectExpr(_FILE_NAME, "_metadata.file_block_start as block", "value as line")
+        )
+        wanted = Match(measured(large), ["file_name"], "inner")
+        return records.unionByName(lookup(pin(records_of_lines(lines)), wanted))
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The same rows as a stream, in which each file appears once, when it has landed."""
-    if _is_archive(spark, folder):
-        return stream_extract(spark, folder, SALE_FILES, files_per_batch)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(reader.text(folder, wholetext=True, **_CSV_ONLY))
+    def _listed(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        files = reader.load(self.folder, "binaryFile", _BINARY_FILE, **_CSV_ONLY).selectExpr(
+            _FILE_NAME,
+            "modificationTime as delivered_at",
+            "length as size",
+            "string(content) as content",
+        )
+        is_large = F.col("size") > self.large_bytes
+        unopened = files.where(is_large).drop("content")
+        return files.where(~is_large).unionByName(unopened, allowMissingColumns=True)
 
 
-def read_records(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The CSV records of all delivered files, which may be of any size."""
-    if _is_archive(spark, folder):
-        return split_records(read_table(spark, folder, SALE_FILES).drop("delivered_at"))
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    small_files = spark.read.text(folder, wholetext=True, **_CSV_ONLY).where(~is_large)
-    records = split_records(_as_files(small_files).drop("delivered_at"))
-    lines = spark.read.text(folder, lineSep="\n", **_CSV_ONLY).where(is_large)
-    return records if lines.isEmpty() else records.unionByName(pin(_records_of_lines(lines)))
+@dataclass(frozen=True)
+class DeliveryArchive:
+    """Files kept as the rows of `<folder>/sale_files.parquet`.
 
+    A row is always read by one task. If it has more than `large_bytes`, that task only cuts it into
+    records, which are then dealt out for checking and parsing.
+    """
 
-def _is_archive(spark: SparkSession, folder: str) -> bool:
-    return last_match(spark, f"{folder}/{extract_name(SALE_FILES)}") is not None
+    spark: SparkSession
+    folder: str
+    large_bytes: int = 4 * _MIB
+
+    def files(self) -> DataFrame:
+        """One row per file."""
+        return _with_size(read_extract(self.spark, self.folder, SALE_FILES))
+
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The same rows as a stream of the archive's Parquet files."""
+        return _with_size(stream_extract(self.spark, self.folder, SALE_FILES, files_per_batch))
+
+    def records(self, files: DataFrame) -> DataFrame:
+        """The records of `files`, each beside the other columns of its file."""
+        is_large = F.col("size") > self.large_bytes
+        if files.where(is_large).isEmpty():
+            return split_records(files)
+        dealt = split_records(files.where(is_large)).repartition(
+            shuffle_partitions(self.spark), "file_name", "record_number"
+        )
+        return split_records(files.where(~is_large)).unionByName(pin(dealt))
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr(
-        _FILE_NAME, "_metadata.file_modification_time as delivered_at", "value as content"
-    )
+Deliveries = DeliveryFolder | DeliveryArchive
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of large files into records, since a quoted field may hold line breaks.
+def open_deliveries(spark: SparkSession, folder: str) -> Deliveries:
+    """The archive in `folder` if it has one, and otherwise its CSV files."""
+    archived = exists(spark, f"{folder}/{extract_name(SALE_FILES)}")
+    return (DeliveryArchive if archived else DeliveryFolder)(spark, folder)
 
-    A file with broken quoting gives only its first broken line: past that point the ends of records
-    are unknown, and one "record" could be the whole rest of the file.
-    """
-    placed = _with_record_numbers(lines)
-    closed = r"""
-        concat(repeat('"', starts_quoted),
-               if(ends_quoted = 1, line || '"', regexp_replace(line, r'\r\z', '')))
-    """
-    broken = measured(
-        placed.where(f"never_closed or not {closed} rlike r'{SOUND_QUOTING}'")
-        .groupBy("file_name")
-        .agg(F.expr("min(struct(block, line_id, record_number, starts_quoted, line)) as first"))
-        .selectExpr(
-            "file_name",
-            "first.record_number",
-            """repeat('"', first.starts_quoted) || first.line as record""",
-        )
-    )
-    text = r"array_join(array_sort(collect_list(struct(block, line_id, line))).line, '\n')"
-    return (
-        lookup(placed, Match(broken.select("file_name"), ["file_name"], "left_anti"))
-        .groupBy("file_name", "record_number")
-        .agg(F.expr(rf"regexp_replace({text}, r'\r\z', '') as record"))
-        .unionByName(broken)
-    )
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV records of all files delivered to `folder`."""
+    deliveries = open_deliveries(spark, folder)
+    return deliveries.records(deliveries.files())
 
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Tell for each line which record it belongs to, and whether it starts or ends inside quotes.
 
-    A line starts a record if an even number of quotes comes before it. A task sees only one block
-    of the file, so it counts record starts for both cases: an even and an odd number of quotes
-    before the block. A pass over the blocks' totals then settles which case holds.
-    """
-    so_far = "over (partition by file_name, block order by line_id)"
-    counted = pin(
-        lines.selectExpr(
-            _FILE_NAME,
-            "_metadata.file_block_start as block",
-            "monotonically_increasing_id() as line_id",
-            "value as line",
-            """octet_length(value) - octet_length(replace(value, '"', '')) as quotes""",
-        )
-        .selectExpr("*", f"sum(quotes) {so_far} - quotes as quotes_before")
-        .selectExpr(
-            "*",
-            f"count_if(quotes_before % 2 = 0) {so_far} as starts_if_even",
-            f"count_if(quotes_before % 2 = 1) {so_far} as starts_if_odd",
-        )
-    )
-    whole_file = Window.partitionBy("file_name")
-    up_to_block = whole_file.orderBy("block")
-    starts = F.expr("if(earlier_quotes % 2 = 0, starts_if_even, starts_if_odd)")
-    blocks = (
-        counted.groupBy("file_name", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("starts_if_even").alias("starts_if_even"),
-            F.max("starts_if_odd").alias("starts_if_odd"),
-        )
-        .withColumn("file_quotes", F.sum("quotes").over(whole_file))
-        .withColumn("earlier_quotes", F.sum("quotes").over(up_to_block) - F.col("quotes"))
-        .withColumn("earlier_records", F.sum(starts).over(up_to_block) - starts)
-        .select("file_name", "block", "file_quotes", "earlier_quotes", "earlier_records")
-    )
-    return (
-        counted.join(blocks, ["file_name", "block"])
-        .withColumn("record_number", F.col("earlier_records") + starts - 1)
-        .withColumn("quotes_seen", F.expr("earlier_quotes + quotes_before + quotes"))
-        .selectExpr(
-            "file_name",
-            "block",
-            "line_id",
-            "line",
-            "record_number",
-            "int((quotes_seen - quotes) % 2) as starts_quoted",
-            "int(quotes_seen % 2) as ends_quoted",
-            "quotes_seen % 2 = 1 and quotes_seen = file_quotes as never_closed",
-        )
+def _with_size(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "file_name", "delivered_at", "bigint(octet_length(content)) as size", "content"
     )

@@ -12,6 +12,9 @@ from tillhouse.storage.tables import TableStore
 # A database, the location of a table store, or a folder of `<name>.parquet` extracts.
 Source = Database | str
 
+# The most files that a stream takes into one batch, unless its caller says otherwise.
+FILES_PER_BATCH = 1000
+
 # What the star's tables are called in a folder of extracts. Other tables keep their names.
 EXTRACT_NAMES = {
     star.FACT_SALES: "wh_sales",
@@ -36,11 +39,16 @@ def table_reader(spark: SparkSession, source: Source) -> Callable[[Table], DataF
     version = TableStore(spark, source).current()
     if version.number:
         return lambda table: version.read(table.name)
-    return lambda table: spark.read.schema(table.ddl).parquet(f"{source}/{extract_name(table)}")
+    return lambda table: read_extract(spark, source, table)
+
+
+def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The table's Parquet extract in `folder`."""
+    return spark.read.schema(table.ddl).parquet(f"{folder}/{extract_name(table)}")
 
 
 def stream_extract(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An extract as a stream of its Parquet files, those there now and those added later."""
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.

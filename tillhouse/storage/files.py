@@ -5,6 +5,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching the glob, if there is one."""
     system, path = _resolve(spark, pattern)

@@ -1,16 +1,16 @@
 """Taking sales in as they arrive."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import run_together
 from tillhouse.plans import staging
-from tillhouse.sources.csv_records import split_records
+from tillhouse.sources.deliveries import Deliveries
+from tillhouse.sources.tables import FILES_PER_BATCH
 from tillhouse.storage.tables import Draft, TableStore
 from tillhouse.streaming.runner import start_stream
 
@@ -18,14 +18,19 @@ SALES = "sales"
 DISTINCT_ROWS = "distinct_rows"
 
 
-def ingest_files(files: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    deliveries: Deliveries,
+    store: TableStore,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
     """Append the readable sales of arriving CSV files to `sales`, each file exactly once.
 
     Malformed files go to `rejected_files`, and unreadable records to `rejected_sales`.
     """
 
-    def load(batch: DataFrame, draft: Draft) -> None:
-        records = split_records(batch.select("file_name", "content"))
+    def load(files: DataFrame, draft: Draft) -> None:
+        records = deliveries.records(files)
         rejected = draft.append(staging.REJECTED_FILES, staging.malformed_files(records))
         rows = staging.accepted_rows(records, rejected)
         run_together(
@@ -34,7 +39,8 @@ def ingest_files(files: DataFrame, store: TableStore, every: str | None = None)
             lambda: draft.append(staging.REJECTED_SALES, staging.unreadable_sales(rows)),
         )
 
-    return start_stream(files, store, SALES, load, mode="append", every=every)
+    arriving = deliveries.stream(files_per_batch)
+    return start_stream(arriving, store, SALES, load, mode="append", every=every)
 
 
 def drop_repeats(rows: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -43,8 +49,12 @@ def drop_repeats(rows: DataFrame, store: TableStore, every: str | None = None) -
     The state holds a SHA-256 digest per row instead of the row, so a batch costs one lookup per row
     however long the history is.
     """
-    digested = rows.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
-    firsts = _thin_out_copies(digested).dropDuplicates(["_digest"]).drop("_digest")
+    firsts = (
+        rows.withColumn("_digest", _unless_just_seen(_digest(rows.columns)))
+        .where("_digest is not null")
+        .dropDuplicates(["_digest"])
+        .drop("_digest")
+    )
 
     def append(batch: DataFrame, draft: Draft) -> None:
         draft.append(DISTINCT_ROWS, batch)
@@ -52,16 +62,22 @@ def drop_repeats(rows: DataFrame, store: TableStore, every: str | None = None) -
     return start_stream(firsts, store, DISTINCT_ROWS, append, mode="append", every=every)
 
 
-def _thin_out_copies(digested: DataFrame) -> DataFrame:
-    """Drop copies that lie close together, before the shuffle.
+def _digest(columns: list[str]) -> Column:
+    """A digest of all values. Their lengths come first, so that no two rows give the same text."""
+    texts = [f"string(`{column}`)" for column in columns]
+    lengths = [f"string(coalesce(octet_length({text}), -1))" for text in texts]
+    return F.expr(f"unhex(sha2(concat_ws(',', {', '.join(lengths + texts)}), 256))")
+
+
+def _unless_just_seen(digest: Column) -> Column:
+    """The digest, or null if it repeats one of the last few thousand in its task.
 
-    A streaming `dropDuplicates` has no map-side step, so a till that is stuck on one sale would
-    otherwise send all its copies to a single task.
+    A streaming `dropDuplicates` has no step before its shuffle, so a till that is stuck on one sale
+    would send all its copies to a single task. Only the digests are passed to Python.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = batch.column("_digest")
-            yield batch.take(pc.index_in(pc.unique(digests), digests))
+    def keep_first(digests: pa.Array) -> pa.Array:
+        is_first = pc.equal(pc.index_in(digests, digests), np.arange(len(digests)))
+        return pc.if_else(is_first, digests, None)
 
-    return digested.mapInArrow(thin, digested.schema)
+    return F.arrow_udf(keep_first, "binary").asNondeterministic()(digest)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.conversion import convert
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.missing import not_null
+from tillhouse.plans.staging import converted
 from tillhouse.plans.totals import months_of, order_totals
 from tillhouse.schemas import marts
 from tillhouse.sinks import key_value
@@ -28,7 +28,8 @@ def daily_store_sales(
     """Keep each store's orders, units and revenue per day; a late sale corrects its own day."""
     key = ("store_name", "store_city", "sale_day")
     days = (
-        staging.withColumn("sale_day", convert("sale_date", "date"))
+        converted(staging, "sale_date")
+        .withColumnRenamed("sale_date", "sale_day")
         .where(not_null(*key))
         .groupBy(*key)
         .agg(
