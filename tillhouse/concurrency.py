@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -17,10 +18,17 @@ def run_together(spark: SparkSession, *steps: Step) -> list[Any]:
     """Run `steps` concurrently and return their results in order.
 
     The tail of one job then overlaps the start of the next instead of leaving executors idle.
-    Each step inherits the caller's job group. All steps have ended when an error is raised.
+    Each step inherits the caller's session, job group and scratch scope. All steps have ended when
+    an error is raised.
     """
+
+    def in_session(step: Step) -> Any:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return step()
+
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(in_session), step) for step in steps]
         return [step.result() for step in running]
 
 

@@ -1,6 +1,6 @@
 """A revenue forecast for each product category, from its trend and its seasons."""
 
-from statistics import fmean
+from statistics import fmean, pvariance
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def forecast_revenue(history: CategoryMonths, months_ahead: int = 12) -> DataFra
     seasons = [history.same_month_each_year(month) for month in range(12)]
     years = F.lit([len(season) for season in seasons])
     middles = F.lit([fmean(season) for season in seasons])
-    spread = sum(sum(n * n for n in season) - len(season) * fmean(season) ** 2 for season in seasons)
+    spread = float(sum(len(season) * pvariance(season) for season in seasons))
 
     slot = F.col("month_number") % 12
     from_middle = F.col("month_number") - middles[slot]

@@ -1,13 +1,13 @@
 """Which products to offer each customer next.
 
-People mostly buy for the animals they keep. So a shelf is the set of products for one kind of animal,
-and a product's score for a customer is
+People mostly buy for the animals they keep. So a shelf is the set of products for one kind of
+animal, and a product's score for a customer is
 
     the customer's interest in its shelf * its share of that shelf's buyers
     + OPEN_MINDEDNESS * its share of all buyers
 
 Interest is the number of products bought from the shelf, plus `PET_INTEREST` for the shelf that
-owners of the same kind of pet buy from most. That also serves customers who have bought nothing yet.
+owners of the same kind of pet buy from most. That also serves customers without purchases.
 
 Within a shelf, scores follow the bestseller list. The best offers are therefore among the first
 unbought products of the lists of the customer's shelves and of the overall list. Only these are
@@ -43,11 +43,16 @@ def recommend_products(star: Star, count: int = 5) -> DataFrame:
         ).drop("product_id")
     )
     candidates = _first_unbought(_interests(customers, owned, entries), owned, count)
-    scored = (
-        lookup(candidates, Match(entries.drop(*_LIST), [POSITION], "inner"), costly=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr(f"max(interest * list_share + {OPEN_MINDEDNESS}d * overall_share) as score"))
-    )
+    scored = lookup(candidates, Match(entries.drop(*_LIST), [POSITION], "inner"), costly=True)
+    score = F.expr(f"interest * list_share + {OPEN_MINDEDNESS}d * overall_share as score")
+    # A product may be found in both of its lists. Its shelf's then gives it the full score.
+    shortlist = _best_offers(scored.select("customer_id", "product_id", score), 2 * count)
+    distinct = shortlist.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    return _best_offers(distinct, count)
+
+
+def _best_offers(scored: DataFrame, count: int) -> DataFrame:
+    """Spark applies the limit in each task before the shuffle, so no customer moves whole."""
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         scored.withColumn("place", F.row_number().over(best_first))
@@ -92,7 +97,7 @@ def _bestseller_lists(products: DataFrame, bought: DataFrame) -> DataFrame:
 
 
 def _interests(customers: DataFrame, owned: DataFrame, entries: DataFrame) -> DataFrame:
-    """The lists to search for each customer, with the `interest` in them (0 for the overall one)."""
+    """The lists to search for each customer, with the `interest` in each (0 in the overall)."""
     on_shelves = owned.where("not overall")
     by_pet_type = on_shelves.groupBy("pet_type", *_LIST).agg(F.count("*").alias("purchases"))
     most_bought = F.expr("max_by(struct(list_start, list_end), struct(purchases, -list_start))")
@@ -119,19 +124,20 @@ def _first_unbought(interests: DataFrame, owned: DataFrame, count: int) -> DataF
     spread over tasks even for an account that has bought nearly everything.
     """
     page = 2 * count
-    next_page = F.expr(f"{POSITION} - ({POSITION} - list_start) % {page} + {page} as page_start")
+    start_of_page = F.expr(f"{POSITION} - ({POSITION} - list_start) % {page}")
+    owned = owned.withColumn("page_start", start_of_page)
     further_pages = (
-        owned.groupBy("customer_id", *_LIST, next_page)
+        owned.groupBy("customer_id", *_LIST, "page_start")
         .agg(F.count("*").alias("taken"))
-        .where(f"{page} - taken < {count}")
-        .drop("taken")
+        .where(f"{page} - taken < {count} and page_start + {page} <= list_end")
+        .selectExpr("customer_id", *_LIST, f"page_start + {page} as page_start")
     )
     pages = interests.withColumn("page_start", F.col("list_start")).unionByName(
         lookup(further_pages, Match(interests, ["customer_id", *_LIST], "inner"), costly=True)
     )
-    positions = f"explode(sequence(page_start, least(page_start + {page - 1}, list_end)))"
-    return (
-        pages.where("page_start <= list_end")
-        .selectExpr("customer_id", "interest", f"{positions} as {POSITION}")
-        .join(owned.select("customer_id", POSITION), ["customer_id", POSITION], "left_anti")
+    taken = owned.groupBy("customer_id", "page_start").agg(F.collect_list(POSITION).alias("taken"))
+    on_page = f"sequence(page_start, least(page_start + {page - 1}, list_end))"
+    unbought = f"if(taken is null, {on_page}, array_except({on_page}, taken))"
+    return pages.join(taken, ["customer_id", "page_start"], "left").selectExpr(
+        "customer_id", "interest", f"explode(slice({unbought}, 1, {count})) as {POSITION}"
     )

@@ -1,8 +1,8 @@
 """Connected components of a graph of any size and shape.
 
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014). The number of edges never grows, and the number of passes
-follows the logarithm of the longest chain and not its length.
+Components in MapReduce and Beyond" (2014). The number of edges never grows, and the number of
+passes follows the logarithm of the longest chain and not its length.
 """
 
 from pyspark.sql import DataFrame

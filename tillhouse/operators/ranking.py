@@ -29,8 +29,11 @@ def with_position(
     differ if they were computed again.
     """
     sliced = pin(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    earlier = _total_before_slice(sliced, F.shiftright(name, _ROW_BITS), F.lit(1))
-    return sliced.withColumn(name, earlier + F.expr(f"`{name}` % {1 << _ROW_BITS} + 1"))
+    position = F.col(name) % (1 << _ROW_BITS) + 1
+    if len(sliced.inputFiles()) > 1:
+        slice_number = F.shiftright(name, _ROW_BITS)
+        position += _totals_before_slices(sliced, slice_number, F.lit(1))[slice_number]
+    return sliced.withColumn(name, position)
 
 
 def rank_by(positioned: DataFrame, measures: Sequence[str], name: str) -> Match:
@@ -60,14 +63,19 @@ def with_group_rank(rows: DataFrame, group: str, measure: str, key: str, name: s
     return ranked.drop(POSITION, "_group_start", "_tie_start")
 
 
-def with_running_total(
-    rows: DataFrame, order: Sequence[Column | str], weight: str, name: str
-) -> DataFrame:
-    """Sum the integer `weight` up to and including each row. The order must leave no ties."""
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:
+    """Add the `running_total` of an integer up to and including each row, and its `grand_total`.
+
+    The order must leave no ties.
+    """
     sliced = pin(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
-    earlier = _total_before_slice(sliced, F.col("_slice"), F.col(weight))
+    before = _totals_before_slices(sliced, F.col("_slice"), F.col(weight))
     within = F.sum(weight).over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.withColumn(name, earlier + within).drop("_slice")
+    return sliced.select(
+        *rows.columns,
+        (before[F.col("_slice")] + within).alias("running_total"),
+        F.element_at(before, -1).alias("grand_total"),
+    )
 
 
 def top_rows(rows: DataFrame, count: int, measure: str, key: str, name: str) -> DataFrame:
@@ -79,10 +87,8 @@ def top_rows(rows: DataFrame, count: int, measure: str, key: str, name: str) ->
     return best.withColumn(name, F.rank().over(Window.orderBy(F.desc(measure))))
 
 
-def _total_before_slice(sliced: DataFrame, slice_number: Column, weight: Column) -> Column:
-    """For each row of a pinned table, the summed weight of all slices before its own."""
-    if len(sliced.inputFiles()) <= 1:
-        return F.lit(0)
+def _totals_before_slices(sliced: DataFrame, slice_number: Column, weight: Column) -> Column:
+    """A constant array with the summed weight before each slice, and that of all at its end."""
     totals = dict(sliced.groupBy(slice_number).agg(F.sum(weight)).collect())
-    before = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{total}L' for total in before)})")[slice_number]
+    in_order = (totals.get(number, 0) for number in range(max(totals, default=0) + 1))
+    return F.expr(f"array({', '.join(f'{total}L' for total in accumulate(in_order, initial=0))})")

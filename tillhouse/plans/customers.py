@@ -21,7 +21,7 @@ _MERITS = {
 
 
 def buying_habits(star: Star) -> DataFrame:
-    """How recently, how often and how much each customer bought, as a table that is cheap to reread.
+    """How recently, how often and how much each customer bought, pinned for repeated reading.
 
     Recency counts back from the latest purchase of any customer, not from the day of the run.
     """
@@ -81,7 +81,6 @@ def cohorts(star: Star) -> DataFrame:
 
 def _grade_bars(habits: DataFrame) -> DataFrame:
     """At most five rows per `score`: a customer who exceeds the `merit` gains so many `grades`."""
-    customers = max(habits.count(), 1)
     merits = ", ".join(f"'{score}', cast({merit} as {MONEY})" for score, merit in _MERITS.items())
     counts = (
         habits.selectExpr(f"stack({len(_MERITS)}, {merits}) as (score, merit)")
@@ -90,9 +89,11 @@ def _grade_bars(habits: DataFrame) -> DataFrame:
     )
     # Every score counts all customers, so one running total serves all three: at each new score it
     # stands at a whole number of fifths.
-    gained = f"{_GRADES} * upto div {customers} - {_GRADES} * (upto - tied) div {customers}"
+    grades = _GRADES * len(_MERITS)
+    gained = f"""int({grades} * running_total div grand_total
+                     - {grades} * (running_total - tied) div grand_total) as grades"""
     return (
-        with_running_total(counts, ["score", "merit"], "tied", "upto")
-        .selectExpr("score", "merit", f"int({gained}) as grades")
+        with_running_total(counts, ["score", "merit"], "tied")
+        .selectExpr("score", "merit", gained)
         .where("grades > 0")
     )

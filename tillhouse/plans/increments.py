@@ -4,19 +4,21 @@ Each step writes only what the delivery changes. The dimension merges can be rep
 the steps that add up or append record the delivery's id and skip one that they have seen.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_for_each
+from tillhouse.concurrency import run_for_each, run_together
 from tillhouse.functions.conversion import convert
-from tillhouse.functions.money import money_sum
 from tillhouse.functions.missing import not_null
+from tillhouse.functions.money import money_sum
 from tillhouse.operators.combine import join_on
 from tillhouse.operators.lookup import measured
 from tillhouse.operators.ranking import POSITION, with_position
 from tillhouse.operators.survivors import fullest_per_key, latest_per_key
 from tillhouse.plans import star, totals
-from tillhouse.schemas.star import DIM_STORE, DIM_SUPPLIER, FACT_SALES
+from tillhouse.schemas.star import DIM_DATE, DIM_STORE, DIM_SUPPLIER, FACT_SALES
 from tillhouse.schemas.table import Table
 from tillhouse.sources.tables import Star
 from tillhouse.storage.scratch import pin
@@ -26,6 +28,23 @@ APPENDED_DAYS = "appended_days"
 MONTHLY_TOTALS = "monthly_totals"
 
 
+def merge_into_star(delivery: DataFrame, delivery_id: str, draft: Draft) -> None:
+    """Bring all seven tables up to date, and the monthly totals if the store keeps them.
+
+    A delivery that was merged before is skipped whole: its descriptions may be outdated by now.
+    """
+    if draft.has_applied(FACT_SALES.name, delivery_id):
+        return
+    steps = [
+        partial(append_sales, delivery, delivery_id, draft),
+        partial(extend_calendar, delivery, draft),
+        *(partial(merge_members, delivery, table, draft) for table in star.IDENTIFIED),
+    ]
+    if MONTHLY_TOTALS in draft.tables:
+        steps.append(partial(add_to_monthly_totals, delivery, delivery_id, draft))
+    run_together(draft.spark, *steps)
+
+
 def merge_members(delivery: DataFrame, table: Table, draft: Draft) -> DataFrame:
     """Merge customers, sellers or products by id. The description on the latest sale wins.
 
@@ -66,6 +85,12 @@ def extend_numbered(delivery: DataFrame, table: Table, draft: Draft) -> int:
     return last_id
 
 
+def extend_calendar(delivery: DataFrame, draft: Draft) -> None:
+    """Add the days on which the delivery has sales and that the calendar lacks."""
+    days = star.dimension(delivery, DIM_DATE).where(not_null("date_id"))
+    draft.append(DIM_DATE.name, days.join(draft.read(DIM_DATE.name), "date_id", "left_anti"))
+
+
 def member_ids(version: Version, table: Table) -> DataFrame:
     """The id of each natural key. Should one be stored twice, its smallest id stands for it."""
     (key,) = table.key
@@ -142,7 +167,7 @@ def add_to_monthly_totals(delivery: DataFrame, delivery_id: str, draft: Draft) -
 
 
 def monthly_changes(version: Version, delivery_id: str) -> DataFrame:
-    """The stored monthly mart, with a `status` that says what the latest delivery did to a month."""
+    """The stored monthly mart, with a `status`: what the latest delivery did to each month."""
     status = (
         F.when(F.col("created_by") == delivery_id, "inserted")
         .when(F.col("changed_by") == delivery_id, "updated")

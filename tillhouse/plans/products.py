@@ -1,13 +1,46 @@
-"""Products beyond their totals: which sell together, and how their list prices moved."""
+"""Products beyond their totals: which matter most, which sell together, how their prices moved."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import not_null
+from tillhouse.functions.money import ratio
 from tillhouse.operators.cooccurrence import repeated_pairs
+from tillhouse.operators.ranking import with_running_total
+from tillhouse.plans import totals
 from tillhouse.plans.staging import converted
+from tillhouse.sources.tables import Star
 
 _VISIT = ("customer_id", "store_id", "date_id")
+# The percentages of all revenue at which classes A and B end.
+_CLASS_A, _CLASS_B = 80, 95
+
+
+def abc_classes(star: Star) -> DataFrame:
+    """The products that earned something, classed by their place in the revenue from the top.
+
+    Class A are the fewest products that make 80% of it, B those needed to reach 95%, C the rest.
+    """
+    earners = totals.per_product(star).where("total_revenue > 0")
+    running = with_running_total(
+        earners.withColumn("cents", F.expr("bigint(total_revenue * 100)")),
+        [F.desc("cents"), "product_id"],
+        "cents",
+    )
+    percent_before = "cast(running_total - cents as decimal(20)) * 100 div grand_total"
+    abc_class = (
+        F.when(F.expr(percent_before) < _CLASS_A, "A")
+        .when(F.expr(percent_before) < _CLASS_B, "B")
+        .otherwise("C")
+    )
+    return running.select(
+        "product_id",
+        "product_name",
+        "category",
+        "total_revenue",
+        ratio("running_total", "grand_total").alias("cumulative_share"),
+        abc_class.alias("abc_class"),
+    )
 
 
 def bought_together(sales: DataFrame) -> DataFrame:

@@ -40,6 +40,12 @@ def publish(
         run_for_each(target.spark, write, product(shapes, computed))
 
 
+def read_report(target: TableStore, shape: str, mart: Mart) -> DataFrame:
+    """A published report in the order in which people read it: by rank and then id, or in time."""
+    stored = SHAPES[shape].read(target.child(shape).current(), mart)
+    return stored.orderBy(*filter(None, [mart.rank, *mart.table.key]))
+
+
 def published_totals(target: TableStore, shapes: Iterable[str] = tuple(SHAPES)) -> DataFrame:
     """(`sink`, `report`, `row_count`, `revenue`) of every stored copy of the six marts."""
     versions = {shape: target.child(shape).current() for shape in shapes}

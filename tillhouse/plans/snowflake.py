@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import Step, in_turn, run_together
 from tillhouse.functions.conversion import convert
 from tillhouse.functions.dates import calendar_parts
-from tillhouse.functions.money import money_sum
 from tillhouse.functions.missing import not_null, present
-from tillhouse.operators.lookup import Match, lookup, measured
+from tillhouse.operators.lookup import Match, lookup
 from tillhouse.operators.survivors import fullest_per_key, with_surrogate_key
 from tillhouse.plans.staging import REJECTED_SALES, converted, readable_sales, unreadable_sales
 from tillhouse.quality.constraints import enforce
+from tillhouse.quality.control_totals import require_accounted_for
 from tillhouse.quality.staged_text import text_lengths
 from tillhouse.schemas import snowflake as model
 from tillhouse.schemas.flat import STAGE_CAST
 from tillhouse.schemas.table import Table
-from tillhouse.storage.tables import Draft, Version
+from tillhouse.storage.tables import Draft
 
 OVERLONG_TEXT = "overlong_text"
 
@@ -152,8 +152,8 @@ def fact_sales(staging: DataFrame, dim_date: DataFrame, dim_store: DataFrame) ->
 def write_snowflake(staging: DataFrame, draft: Draft) -> None:
     """Replace the thirteen tables, the quarantined sales and the report on over-long text.
 
-    The stored tables are checked against their declared keys and constraints. A failure raises
-    before the draft is committed, so the previous model stays in use.
+    The stored tables must keep their declared constraints, and every staged row must end as a fact
+    or a reject. A failure raises before the draft is committed, so the previous model stays in use.
     """
     load = _Load(staging, draft)
     run_together(
@@ -162,62 +162,11 @@ def write_snowflake(staging: DataFrame, draft: Draft) -> None:
         lambda: draft.replace(REJECTED_SALES, unreadable_sales(staging)),
         load.report_overlong_text,
     )
-    enforce({table: draft.read(table.name) for table in model.TABLES})
-
-
-def monthly_store_sales(snowflake: Version) -> DataFrame:
-    """Orders, units and revenue per month and store name, read from a stored snowflake."""
-    months = snowflake.read(model.DIM_DATE.name).selectExpr(
-        "date_id", "int(year) as year", "int(month) as month"
-    )
-    totals = (
-        lookup(snowflake.read(model.FACT_SALES.name), Match(months, ["date_id"]))
-        .groupBy("year", "month", "store_id")
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.sum("quantity").alias("total_quantity"),
-            money_sum("total_price").alias("total_revenue"),
-        )
-    )
-    store_names = snowflake.read(model.DIM_STORE.name).selectExpr("store_id", "name as store_name")
-    return totals.join(store_names, "store_id", "left").select(
-        "year", "month", "store_name", "total_orders", "total_quantity", "total_revenue"
-    )
-
-
-def sales_by_origin(staging: DataFrame) -> DataFrame:
-    """Orders and revenue per quarter and place of the product's supplier, unknown places included.
-
-    It follows the same links as the stored model (product, supplier, city, country), but derives
-    them from the nine staged columns involved instead of building the tables.
-    """
-    product_suppliers = (
-        _identified(staging.where(present("supplier_name")), "product")
-        .groupBy(F.col("sale_product_id").alias("product_id"))
-        .agg(F.min("supplier_name").alias("supplier_name"))
-    )
-    supplier_places = (
-        staging.where(present("supplier_name", "supplier_city", "supplier_country"))
-        .groupBy("supplier_name")
-        .agg(F.expr("min(struct(supplier_country, supplier_city)) as place"))
-        .selectExpr(
-            "supplier_name",
-            "place.supplier_country as country_name",
-            "place.supplier_city as city_name",
-        )
-    )
-    product_quarters = (
-        readable_sales(staging)
-        .groupBy(
-            "product_id", F.year("sale_date").alias("year"), F.quarter("sale_date").alias("quarter")
-        )
-        .agg(F.count("*").alias("orders"), money_sum("total_price").alias("revenue"))
-        .join(product_suppliers, "product_id", "left")
-    )
-    return (
-        lookup(product_quarters, Match(measured(supplier_places), ["supplier_name"]), costly=True)
-        .groupBy("country_name", "city_name", "year", "quarter")
-        .agg(F.sum("orders").alias("total_orders"), money_sum("revenue").alias("total_revenue"))
+    outcomes = {name: draft.read(name) for name in (model.FACT_SALES.name, REJECTED_SALES)}
+    run_together(
+        draft.spark,
+        lambda: enforce({table: draft.read(table.name) for table in model.TABLES}),
+        lambda: require_accounted_for(staging, outcomes),
     )
 
 

@@ -18,12 +18,22 @@ from tillhouse.operators.ranking import with_position
 from tillhouse.operators.survivors import fullest_per_key
 from tillhouse.plans import totals
 from tillhouse.schemas.flat import STAGE_TYPED
-from tillhouse.schemas.star import DIM_DATE, DIM_STORE, DIM_SUPPLIER, DIMENSIONS, FACT_SALES
+from tillhouse.schemas.star import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_SELLER,
+    DIM_STORE,
+    DIM_SUPPLIER,
+    DIMENSIONS,
+    FACT_SALES,
+)
 from tillhouse.schemas.table import Table
 from tillhouse.sources.tables import Star
 from tillhouse.storage.tables import Draft
 
-# Stores and suppliers come without an id, so the load numbers them.
+# The tills give ids to customers, sellers and products. The load numbers stores and suppliers.
+IDENTIFIED = (DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT)
 NUMBERED = (DIM_STORE, DIM_SUPPLIER)
 _NAMING_COLUMNS = (*DIM_STORE.natural_key, *DIM_SUPPLIER.natural_key)
 
@@ -45,12 +55,12 @@ def write_star(staging: DataFrame, draft: Draft) -> None:
 def dimension(staging: DataFrame, table: Table) -> DataFrame:
     """One of the six dimensions: a row per member, taken whole from its fullest staged row.
 
-    A null id or name is a member too. Stores and suppliers are numbered from 1 in the order of their
-    natural keys, so the same sales always give the same ids.
+    A null id or name is a member too. Stores and suppliers are numbered from 1 in the order of
+    their natural keys, so the same sales always give the same ids.
     """
     if table is DIM_DATE:
         return _calendar(staging)
-    if table not in NUMBERED:
+    if table in IDENTIFIED:
         return fullest_per_key(descriptions(staging, table), table.key)
     members = fullest_per_key(descriptions(staging, table), table.natural_key)
     return table.conform(with_position(members, table.natural_key, table.key[0]))

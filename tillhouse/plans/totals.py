@@ -6,7 +6,7 @@ before any shuffle. Sales whose key is null or matches no member drop out in the
 one fact row. Amounts stay exact decimals.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import mean_amount, money_sum
@@ -23,7 +23,7 @@ def order_totals(sales: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def summed_totals() -> list:
+def summed_totals() -> list[Column]:
     """The aggregates that add up rows of `order_totals` into coarser ones."""
     return [
         money_sum("total_revenue").alias("total_revenue"),
@@ -44,7 +44,11 @@ def per_product(star: Star) -> DataFrame:
         money_sum("total_price").alias("total_revenue"),
     )
     described = star.products.selectExpr(
-        "product_id", "name as product_name", "category", "rating", "bigint(reviews) as review_count"
+        "product_id",
+        "name as product_name",
+        "category",
+        "rating",
+        "bigint(reviews) as review_count",
     )
     return sold.join(described, "product_id")
 

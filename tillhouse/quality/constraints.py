@@ -14,8 +14,6 @@ from tillhouse.functions.money import money_sum, money_sum_or_zero
 from tillhouse.operators.combine import constant_rows, stack
 from tillhouse.schemas.table import Table
 
-_RULE = ("table_name", "column_name")
-
 
 class ConstraintError(ValueError):
     """Tables break the rules that they were declared with."""
@@ -30,16 +28,6 @@ class Columns:
     names: Sequence[str]
 
 
-@dataclass(frozen=True)
-class ForeignKey:
-    """A column whose values must occur in the column of that name in `parent`."""
-
-    table_name: str
-    rows: DataFrame
-    name: str
-    parent: DataFrame
-
-
 def unique_keys(keys: Sequence[Columns]) -> DataFrame:
     """For each key, how many values repeat and how many rows are beyond the first of their value.
 
@@ -60,7 +48,8 @@ def unique_keys(keys: Sequence[Columns]) -> DataFrame:
             F.expr(f"sum(if({repeats}, copies - 1, 0)) as surplus_rows"),
         )
     )
-    return _per_rule([(key.table_name, ",".join(key.names)) for key in keys], figures)
+    rules = [{"table_name": key.table_name, "column_name": ",".join(key.names)} for key in keys]
+    return _per_rule(rules, figures)
 
 
 def required_values(requirements: Sequence[Columns]) -> DataFrame:
@@ -75,22 +64,24 @@ def required_values(requirements: Sequence[Columns]) -> DataFrame:
             "explode(nulls) as (column_name, null_rows)",
         )
 
-    return stack(map(null_counts, requirements)).select(*_RULE, "row_count", "null_rows")
+    counted = stack(map(null_counts, requirements))
+    return counted.select("table_name", "column_name", "row_count", "null_rows")
+
 
+def foreign_keys(rows: DataFrame, parents: Mapping[str, DataFrame], amount: str = "0") -> DataFrame:
+    """For each foreign key: its nulls, its orphans, and the summed `amount` of the orphan rows.
 
-def foreign_keys(keys: Sequence[ForeignKey], amount: str = "0") -> DataFrame:
-    """For each foreign key: its nulls, its orphans, and the summed `amount` of the orphan rows."""
+    `parents` gives, for each key column, the table that must hold its values under the same name.
+    """
     used = (
-        stack(
-            key.rows.selectExpr(f"{n} as rule", f"`{key.name}` as value", f"{amount} as amount")
-            for n, key in enumerate(keys)
-        )
+        rows.select(F.posexplode(F.array(*parents)), F.expr(amount))
+        .toDF("rule", "value", "amount")
         .groupBy("rule", "value")
         .agg(F.count("*").alias("uses"), money_sum("amount").alias("amount"))
     )
     known = stack(
-        key.parent.selectExpr(f"{n} as rule", f"`{key.name}` as value", "true as is_known")
-        for n, key in enumerate(keys)
+        parent.selectExpr(f"{n} as rule", f"`{column}` as value", "true as is_known")
+        for n, (column, parent) in enumerate(parents.items())
     )
     # Spark would move an anti join below the aggregate, and shuffle every row by its busy key.
     figures = (
@@ -104,7 +95,7 @@ def foreign_keys(keys: Sequence[ForeignKey], amount: str = "0") -> DataFrame:
             money_sum_or_zero("if(value is null, null, amount)").alias("orphan_revenue"),
         )
     )
-    return _per_rule([(key.table_name, key.name) for key in keys], figures)
+    return _per_rule([{"column_name": column} for column in parents], figures)
 
 
 def enforce(tables: Mapping[Table, DataFrame]) -> None:
@@ -164,11 +155,11 @@ def _key_value(rows: DataFrame, key: Sequence[str]) -> tuple[str, str]:
     return "bigint(null) as number", f"string({quoted}) as text"
 
 
-def _per_rule(rules: Sequence[tuple[str, str]], figures: DataFrame) -> DataFrame:
+def _per_rule(rules: Sequence[Mapping[str, str]], figures: DataFrame) -> DataFrame:
     """Name the figures' rules. A rule that no row was counted for gets zeros."""
     named = constant_rows(
         figures.sparkSession,
-        ({"rule": n, **dict(zip(_RULE, rule))} for n, rule in enumerate(rules)),
-        "rule int, table_name string, column_name string",
+        ({"rule": n, **rule} for n, rule in enumerate(rules)),
+        ", ".join(["rule int", *(f"{name} string" for name in rules[0])]),
     )
     return named.join(figures, "rule", "left").drop("rule").fillna(0)

@@ -1,11 +1,11 @@
-"""What the loads lose: files that don't load, sales that are left out, descriptions that give way."""
+"""What the loads lose: files that don't load, sales left out, descriptions that give way."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import convert
-from tillhouse.functions.money import money_sum_or_zero
 from tillhouse.functions.missing import not_null
+from tillhouse.functions.money import money_sum_or_zero
 from tillhouse.operators.combine import stack
 from tillhouse.operators.lookup import group_values, lookup
 from tillhouse.plans.star import descriptions

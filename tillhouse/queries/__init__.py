@@ -1,5 +1,5 @@
-"""Ready-made queries. Each takes a session and a folder of Parquet extracts, and returns its result.
+"""Ready-made queries. Each takes a session and a folder of Parquet extracts, and returns rows.
 
-A query that runs a job does so in the run's scratch space and returns what the job stored. Beside
-each module, `<module>_sql` states the same results in plain SQL for DuckDB, which the tests compare.
+A query that runs a job does so in scratch space and returns what the job stored. Beside each
+module, `<module>_sql` states the same results in plain SQL for DuckDB, which the tests compare.
 """

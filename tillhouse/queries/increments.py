@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import jobs
 from tillhouse.concurrency import run_for_each
 from tillhouse.functions.money import decimals_to_doubles
+from tillhouse.jobs.copies import import_tables
+from tillhouse.jobs.merges import merge_delivery
 from tillhouse.operators.combine import stack
 from tillhouse.plans import increments, products
 from tillhouse.plans.star import NUMBERED
+from tillhouse.quality.control_totals import control_totals
 from tillhouse.schemas.flat import STAGE_TYPED
-from tillhouse.schemas.star import DIM_CUSTOMER, FACT_SALES
+from tillhouse.schemas.star import DIM_CUSTOMER, FACT_SALES, TABLES
+from tillhouse.schemas.table import Table
 from tillhouse.sources.tables import Star, read_table
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.tables import TableStore
@@ -19,7 +22,7 @@ _DELIVERY_ID = STAGE_TYPED.name
 
 def merge_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivery's customers into the dimension, and show what happened to each."""
-    store = jobs.import_star(spark, folder, scratch_path(spark, "star"), [DIM_CUSTOMER])
+    store = _stored_copy(spark, folder, DIM_CUSTOMER)
     with store.update() as draft:
         changes = increments.merge_members(_delivery(spark, folder), DIM_CUSTOMER, draft)
     return (
@@ -32,7 +35,7 @@ def merge_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_store_supplier_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Add the delivery's new stores and suppliers without changing any existing id."""
-    store = jobs.import_star(spark, folder, scratch_path(spark, "star"), NUMBERED)
+    store = _stored_copy(spark, folder, *NUMBERED)
     delivery = _delivery(spark, folder)
     with store.update() as draft:
         last_ids = run_for_each(
@@ -53,15 +56,23 @@ def merge_store_supplier_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Append the delivery to the fact table exactly once, and report daily control totals."""
-    store = jobs.import_star(spark, folder, scratch_path(spark, "star"), [FACT_SALES, *NUMBERED])
+    store = _stored_copy(spark, folder, FACT_SALES, *NUMBERED)
     with store.update() as draft:
         increments.append_sales(_delivery(spark, folder), _DELIVERY_ID, draft)
     return increments.daily_control_totals(store.current(), _DELIVERY_ID)
 
 
+def star_merge_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the delivery into all seven tables in one step, and report their control totals."""
+    store = _stored_copy(spark, folder, *TABLES)
+    merged = merge_delivery(spark, folder, store.location, _DELIVERY_ID)
+    tables = {table.name: merged.read(table.name) for table in TABLES}
+    return control_totals(tables, {FACT_SALES.name: "total_price"})
+
+
 def mart_time_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly mart, and bring it up to date from the delivery alone."""
-    store = TableStore.temporary(spark, "months")
+    store = TableStore(spark, scratch_path(spark, "months"))
     with store.update() as draft:
         increments.start_monthly_totals(Star.open(spark, folder), draft)
     with store.update() as draft:
@@ -74,5 +85,11 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     return products.price_history(_delivery(spark, folder))
 
 
+def _stored_copy(spark: SparkSession, folder: str, *tables: Table) -> TableStore:
+    store = TableStore(spark, scratch_path(spark, "star"))
+    import_tables(spark, folder, store.location, tables)
+    return store
+
+
 def _delivery(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STAGE_TYPED)

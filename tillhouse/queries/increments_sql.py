@@ -59,6 +59,32 @@ FROM (SELECT strftime(sale_day, '%Y%m%d')::BIGINT AS date_id, sale_total_price A
 GROUP BY date_id
 """
 
+_MERGED_MEMBERS = {
+    **{
+        subject: f"""SELECT {subject}_id FROM wh_{subject} UNION
+                     SELECT sale_{subject}_id AS id_sold FROM stage_typed WHERE id_sold NOT NULL"""
+        for subject in ("customer", "seller", "product")
+    },
+    **{
+        subject: f"""SELECT {subject}_id FROM wh_{subject} UNION ALL
+                     SELECT member_id FROM ({MERGE_STORE_SUPPLIER_KEYS})
+                     WHERE is_new AND dimension = '{subject}'"""
+        for subject in ("store", "supplier")
+    },
+    "date": f"""SELECT date_id FROM wh_date UNION
+                SELECT strftime({SALE_DAY}, '%Y%m%d')::BIGINT AS day_sold FROM stage_typed
+                WHERE day_sold IS NOT NULL""",
+}
+
+STAR_MERGE_DELIVERY = f"""
+SELECT 'fact_sales' AS table_name, coalesce(sum(total_rows), 0)::BIGINT AS row_count,
+       sum(total_revenue)::DECIMAL(20,2) AS revenue
+FROM ({APPEND_FACT_SALES})
+""" + "".join(
+    f"UNION ALL SELECT 'dim_{subject}', count(*), NULL FROM ({members}) "
+    for subject, members in _MERGED_MEMBERS.items()
+)
+
 MART_TIME_INCREMENT = f"""
 SELECT year, month, sum(total_price)::DOUBLE AS total_revenue, count(*) AS total_orders,
        {mean("total_price")} AS avg_order_value,

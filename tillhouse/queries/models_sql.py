@@ -33,3 +33,10 @@ FROM (UNPIVOT wh_sales ON customer_id, seller_id, product_id, store_id, supplier
       INTO NAME column_name VALUE key_value)
 GROUP BY ALL
 """
+
+PRODUCT_TRAITS = """
+SELECT product_id, sum(quantity)::BIGINT AS total_quantity_sold, rating, price, reviews
+FROM wh_sales JOIN wh_product USING (product_id)
+WHERE rating IS NOT NULL AND price > 0 AND reviews >= 0
+GROUP BY ALL HAVING sum(quantity) > 0
+"""

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import jobs
 from tillhouse.concurrency import run_together
 from tillhouse.functions.money import decimals_to_doubles
+from tillhouse.jobs.refreshes import refresh_reports
+from tillhouse.jobs.reports import publish_reports
 from tillhouse.operators.combine import stack
 from tillhouse.plans import publishing, totals
 from tillhouse.plans.marts import compute_marts
 from tillhouse.plans.star import staged_months, star_view
 from tillhouse.schemas.flat import STAGE_TYPED
 from tillhouse.schemas.marts import CUSTOMERS, MARTS, PRODUCTS, STORES, TIME, Mart
-from tillhouse.sinks import columnar, documents, graph, key_value, wide_column
+from tillhouse.sinks import SHAPES, columnar, documents, graph, key_value, wide_column
 from tillhouse.sources.tables import Star, read_table
 from tillhouse.storage.scratch import pin, scratch_path
 from tillhouse.storage.tables import TableStore, Version
@@ -86,7 +87,7 @@ def reports_to_key_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def reports_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one computation of the marts in all five shapes, and check that the copies agree."""
-    reports = jobs.publish_reports(spark, folder, scratch_path(spark, "reports"))
+    reports = publish_reports(spark, folder, scratch_path(spark, "reports"))
     stored_totals = pin(publishing.published_totals(reports))
     publishing.require_agreement(stored_totals)
     return decimals_to_doubles(stored_totals)
@@ -94,7 +95,7 @@ def reports_fan_out(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Go from the delivered files through the star to all published marts, and show the stores."""
-    reports = jobs.refresh_reports(spark, folder, scratch_path(spark, "refresh"))
+    reports = refresh_reports(spark, folder, scratch_path(spark, "refresh"))
     stores = columnar.read(reports.child("columnar").current(), STORES)
     return stores.select(
         "store_id", "store_name", "store_city", "total_orders", "total_revenue", "store_rank"
@@ -103,7 +104,7 @@ def files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_table_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the monthly report from a rebuilt star, so that no earlier row survives."""
-    reports = TableStore.temporary(spark, "reports")
+    reports = TableStore(spark, scratch_path(spark, "reports"))
     old = totals.per_month(Star.open(spark, folder))
     rebuilt = staged_months(read_table(spark, folder, STAGE_TYPED))
     for months in (old, rebuilt):
@@ -132,15 +133,28 @@ def key_value_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_value_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the product report, and read the hashes at the head of its key list field by field."""
-    reports = TableStore.temporary(spark, "reports")
+    """Publish the product report, and read each field of the first ten hashes in its key list."""
+    reports = TableStore(spark, scratch_path(spark, "reports"))
     publishing.publish(compute_marts(Star.open(spark, folder), [PRODUCTS]), reports, ["key_value"])
     head = key_value.read_range(reports.child("key_value").current(), PRODUCTS, 0, 9)
     return head.selectExpr("list_position", "hash_key", "explode(fields) as (field, field_value)")
 
 
+def published_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the product report in all five shapes, and read its first ten rows back from each."""
+    reports = TableStore(spark, scratch_path(spark, "reports"))
+    publishing.publish(compute_marts(Star.open(spark, folder), [PRODUCTS]), reports)
+    shown = ("product_id", "total_quantity_sold", "total_revenue", "sales_rank")
+    return stack(
+        publishing.read_report(reports, shape, PRODUCTS)
+        .limit(10)
+        .selectExpr(f"'{shape}' as sink", *shown)
+        for shape in SHAPES
+    )
+
+
 def _publish_all(spark: SparkSession, folder: str, shape: str) -> Version:
-    reports = jobs.publish_reports(spark, folder, scratch_path(spark, "reports"), [shape])
+    reports = publish_reports(spark, folder, scratch_path(spark, "reports"), [shape])
     return reports.child(shape).current()
 
 
@@ -150,7 +164,7 @@ def _publish_twice(spark: SparkSession, folder: str, mart: Mart, shape: str) ->
     editions = run_together(
         spark, lambda: compute_marts(old, [mart]), lambda: compute_marts(rebuilt, [mart])
     )
-    reports = TableStore.temporary(spark, "reports")
+    reports = TableStore(spark, scratch_path(spark, "reports"))
     versions = []
     for edition in editions:
         publishing.publish(edition, reports, [shape])

@@ -5,6 +5,8 @@ from tillhouse.queries.marts_sql import EXACT_CUSTOMERS, EXACT_PRODUCTS, mean
 from tillhouse.queries.staging_sql import CSV_LOAD_TYPED
 from tillhouse.queries.star_sql import NAMED_SALES, STAR_DIM_STORE
 
+_SINKS = "['columnar', 'wide_column', 'graph', 'document', 'key_value']"
+
 _ROWS = f"""(
 SELECT 'products' AS subject, 'report_products_sales' AS report, 'ReportProductsSales' AS label,
        product_id AS id, NULL::INT AS month, total_revenue AS amount,
@@ -59,7 +61,7 @@ FROM {_ROWS} r
 """
 
 REPORTS_FAN_OUT = f"""
-SELECT unnest(['columnar', 'wide_column', 'graph', 'document', 'key_value']) AS sink,
+SELECT unnest({_SINKS}) AS sink,
        subject AS report, count(id) AS row_count, sum(amount)::DOUBLE AS revenue
 FROM (SELECT unnest(['products', 'customers', 'time', 'stores', 'suppliers', 'quality']) AS subject)
 LEFT JOIN {_ROWS} USING (subject) GROUP BY subject
@@ -118,3 +120,8 @@ WITH head AS (
 SELECT * FROM (UNPIVOT head ON COLUMNS(* EXCLUDE (list_position, hash_key))
                INTO NAME field VALUE field_value)
 """
+
+PUBLISHED_TOP_PRODUCTS = f"""
+SELECT unnest({_SINKS}) AS sink, product_id, total_quantity_sold, total_revenue, sales_rank
+FROM (SELECT * FROM ({marts_sql.MART_PRODUCTS}) ORDER BY sales_rank, product_id LIMIT 10)
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality import constraints, losses, staged_text
-from tillhouse.quality.constraints import Columns, ForeignKey
+from tillhouse.quality.constraints import Columns
 from tillhouse.schemas import star
 from tillhouse.schemas.flat import STAGE_CAST, STAGE_TEXT, STAGE_TYPED
 from tillhouse.sources.deliveries import open_deliveries
@@ -62,12 +62,8 @@ def check_required_values(spark: SparkSession, folder: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Sales whose ids match no dimension row, and the revenue that reports lose through them."""
     read = table_reader(spark, folder)
-    sales = read(star.FACT_SALES)
-    keys = [
-        ForeignKey(EXTRACT_NAMES[star.FACT_SALES], sales, column, read(parent))
-        for column, parent in star.FACT_SALES.parents.items()
-    ]
-    return constraints.foreign_keys(keys, amount="total_price").drop("table_name")
+    parents = {column: read(parent) for column, parent in star.FACT_SALES.parents.items()}
+    return constraints.foreign_keys(read(star.FACT_SALES), parents, amount="total_price")
 
 
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import decimals_to_doubles
-from tillhouse.plans import breakdowns, customers, leaders, products, ratings, suppliers, trends
+from tillhouse.plans import (
+    breakdowns,
+    customers,
+    leaders,
+    products,
+    ratings,
+    stores,
+    suppliers,
+    trends,
+)
 from tillhouse.sources.tables import Star
 
 
@@ -92,6 +101,16 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_to_doubles(customers.cohorts(Star.open(spark, folder)))
 
 
+def store_discounts_and_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """How far below list price each store sells, and how much it pays back."""
+    return stores.discounts_and_refunds(Star.open(spark, folder))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which few products make 80% of the revenue, which the next 15%, and which the rest."""
+    return products.abc_classes(Star.open(spark, folder))
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that were bought on the same visit at least twice."""
     return products.bought_together(Star.open(spark, folder).sales)

@@ -176,6 +176,32 @@ SELECT cohort_month, date_diff('month', cohort_month, sale_month)::INT AS months
 FROM sales JOIN sizes USING (cohort_month) GROUP BY cohort_month, sale_month, cohort_size
 """
 
+STORE_DISCOUNTS_AND_REFUNDS = """
+SELECT store_id, store_name, store_city, count(*) AS total_orders,
+       coalesce(sum(price::DECIMAL(20,2) * quantity) FILTER (comparable), 0)::DECIMAL(20,2)
+           AS list_value,
+       coalesce(sum(total_price) FILTER (comparable), 0)::DECIMAL(20,2) AS paid_value,
+       count(*) FILTER (total_price < 0) AS refund_count,
+       coalesce(-sum(total_price) FILTER (total_price < 0), 0)::DECIMAL(20,2) AS refunded,
+       (list_value - paid_value)::DOUBLE / nullif(list_value, 0)::DOUBLE AS discount_rate
+FROM (SELECT *, total_price >= 0 AND quantity > 0 AND price IS NOT NULL AS comparable
+      FROM wh_sales JOIN wh_store USING (store_id) LEFT JOIN wh_product USING (product_id))
+GROUP BY store_id, store_name, store_city
+"""
+
+PRODUCT_ABC_CLASSES = """
+SELECT product_id, product_name, category, total_revenue,
+       upto::DOUBLE / everything::DOUBLE AS cumulative_share,
+       CASE WHEN upto - total_revenue < 0.80 * everything THEN 'A'
+            WHEN upto - total_revenue < 0.95 * everything THEN 'B' ELSE 'C' END AS abc_class
+FROM (SELECT product_id, name AS product_name, category,
+             sum(total_price)::DECIMAL(20,2) AS total_revenue,
+             sum(total_revenue) OVER (ORDER BY total_revenue DESC, product_id) AS upto,
+             sum(total_revenue) OVER () AS everything
+      FROM wh_sales JOIN wh_product USING (product_id)
+      GROUP BY product_id, name, category HAVING sum(total_price) > 0)
+"""
+
 PRODUCTS_BOUGHT_TOGETHER = """
 WITH items AS (
     SELECT DISTINCT [customer_id, store_id, date_id] AS basket, product_id FROM wh_sales

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import jobs
 from tillhouse.concurrency import run_together
+from tillhouse.jobs.loads import load_snowflake
+from tillhouse.jobs.refreshes import refresh_snowflake
 from tillhouse.operators.combine import stack
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.operators.survivors import with_surrogate_key
-from tillhouse.plans import snowflake
+from tillhouse.plans import snowflake, snowflake_reports
 from tillhouse.plans.staging import REJECTED_SALES, unreadable_sales
 from tillhouse.quality.control_totals import control_totals
 from tillhouse.schemas import snowflake as model
@@ -77,7 +78,7 @@ def snowflake_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 def snowflake_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact table and its quarantine, and show the date and store behind each key."""
     staging = _staging(spark, folder)
-    with TableStore.temporary(spark, "snowflake").update() as draft:
+    with TableStore(spark, scratch_path(spark, "snowflake")).update() as draft:
         dates, stores, _ = run_together(
             spark,
             lambda: draft.replace(model.DIM_DATE.name, snowflake.dates(staging)),
@@ -103,20 +104,26 @@ def snowflake_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def snowflake_load(spark: SparkSession, folder: str) -> DataFrame:
     """Store and validate the whole snowflake, and count the rows of its thirteen tables."""
-    stored = jobs.load_snowflake(spark, folder, scratch_path(spark, "snowflake"))
+    stored = load_snowflake(spark, folder, scratch_path(spark, "snowflake"))
     sizes = control_totals({table.name: stored.read(table.name) for table in model.TABLES})
     return sizes.drop("revenue")
 
 
 def files_to_snowflake(spark: SparkSession, folder: str) -> DataFrame:
     """Go from the delivered files to the stored snowflake, and read monthly store sales from it."""
-    stored = jobs.refresh_snowflake(spark, folder, scratch_path(spark, "refresh"))
-    return snowflake.monthly_store_sales(stored)
+    stored = refresh_snowflake(spark, folder, scratch_path(spark, "refresh"))
+    return snowflake_reports.monthly_store_sales(stored)
 
 
 def snowflake_sales_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly sales by the city and country of each product's supplier."""
-    return snowflake.sales_by_origin(_staging(spark, folder))
+    return snowflake_reports.sales_by_origin(_staging(spark, folder))
+
+
+def snowflake_weekday_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the snowflake, and read each product category's sales by day of the week from it."""
+    stored = load_snowflake(spark, folder, scratch_path(spark, "snowflake"))
+    return snowflake_reports.weekday_sales(stored)
 
 
 def _staging(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,3 +156,10 @@ JOIN ({SNOWFLAKE_DIM_PRODUCT}) products USING (product_id)
 LEFT JOIN ({SUPPLIERS_WITHOUT_KEYS}) suppliers ON suppliers.name = products.supplier_name
 GROUP BY ALL
 """
+
+SNOWFLAKE_WEEKDAY_SALES = f"""
+SELECT category_name, dayofweek(full_date)::SMALLINT AS day_of_week, count(*) AS total_orders,
+       sum(quantity)::BIGINT AS total_quantity, sum(total_price)::DECIMAL(20,2) AS total_revenue
+FROM ({SALES_WITHOUT_KEYS}) JOIN ({SNOWFLAKE_DIM_PRODUCT}) USING (product_id)
+GROUP BY ALL
+"""

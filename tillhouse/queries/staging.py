@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import jobs
+from tillhouse.jobs import loads
 from tillhouse.plans.staging import REJECTED_ROWS, converted
 from tillhouse.schemas.flat import STAGE_CAST, STAGE_TEXT, STAGE_TYPED
 from tillhouse.storage.scratch import scratch_path
@@ -10,19 +10,19 @@ from tillhouse.storage.scratch import scratch_path
 
 def csv_load_text(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered files into text staging, every value as written."""
-    loaded = jobs.load_text_staging(spark, folder, scratch_path(spark, "staging"))
+    loaded = loads.load_text_staging(spark, folder, scratch_path(spark, "staging"))
     return loaded.read(STAGE_TEXT.name)
 
 
 def csv_load_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivered files into typed staging; one bad value rejects its file."""
-    loaded = jobs.load_typed_staging(spark, folder, scratch_path(spark, "staging"))
+    loaded = loads.load_typed_staging(spark, folder, scratch_path(spark, "staging"))
     return loaded.read(STAGE_TYPED.name)
 
 
 def staging_cast(spark: SparkSession, folder: str) -> DataFrame:
     """Convert text staging, and show each row's numbers and dates with its unreadable columns."""
-    cast = jobs.cast_staging(spark, folder, scratch_path(spark, "staging"))
+    cast = loads.cast_staging(spark, folder, scratch_path(spark, "staging"))
     shown = STAGE_CAST.non_text
     faultless = cast.read(STAGE_CAST.name).selectExpr(*shown, "'' as bad_columns")
     faulty = converted(cast.read(REJECTED_ROWS).select(*shown, "bad_columns"), *shown)

@@ -1,4 +1,4 @@
-"""The staging queries in DuckDB's SQL, and the rules for reading text that other statements share."""
+"""The staging queries in DuckDB's SQL, and the rules for reading text that all statements use."""
 
 from tillhouse.schemas.flat import STAGE_CAST, STAGE_TEXT, STAGE_TYPED
 
@@ -44,7 +44,7 @@ SELECT file_name, {", ".join(f"f[{n}] AS {name}" for n, name in enumerate(STAGE_
 FROM fields
 """
 
-_TYPED_NUMBERS = {name: kind for name, kind in STAGE_TYPED.types.items() if kind != "string"}
+_TYPED_NUMBERS = STAGE_TYPED.non_text
 _TYPED_FAULTS = [
     *(f"length({name}) > {limit}" for name, limit in STAGE_TYPED.limits.items()),
     *(f"({c} IS NOT NULL AND {read_as(c, kind)} IS NULL)" for c, kind in _TYPED_NUMBERS.items()),
@@ -57,7 +57,7 @@ FROM texts
 WHERE file_name NOT IN (SELECT file_name FROM texts WHERE {" OR ".join(_TYPED_FAULTS)})
 """
 
-CAST_COLUMNS = {name: kind for name, kind in STAGE_CAST.types.items() if kind != "string"}
+CAST_COLUMNS = STAGE_CAST.non_text
 _CAST_FAULTS = (
     f"CASE WHEN {name} <> '' AND {read_as(name, kind)} IS NULL THEN '{name}' END"
     for name, kind in CAST_COLUMNS.items()

@@ -1,58 +1,51 @@
-"""The streaming jobs, each run until it has caught up with an extract. They return the stored table."""
+"""The streams, each run until it has caught up with an extract. They return what it stored."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.schemas.flat import STAGE_TYPED
+from tillhouse.jobs import streams
 from tillhouse.schemas.marts import CUSTOMERS, TIME
-from tillhouse.schemas.star import FACT_SALES
-from tillhouse.sources.deliveries import open_deliveries
-from tillhouse.sources.tables import Star, stream_extract
+from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.tables import TableStore
 from tillhouse.streaming import ingest, totals
 
 
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load CSV files as they land into a typed sales table, each file exactly once."""
-    store = TableStore.temporary(spark, "stream")
-    ingest.ingest_files(open_deliveries(spark, folder), store).awaitTermination()
-    return store.read(ingest.SALES)
+    return _caught_up(streams.ingest_files, spark, folder).read(ingest.SALES)
 
 
 def stream_drop_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the rows that the feed sends more than once, however late the repeat comes."""
-    store = TableStore.temporary(spark, "stream")
-    ingest.drop_repeats(stream_extract(spark, folder, STAGE_TYPED), store).awaitTermination()
-    return store.read(ingest.DISTINCT_ROWS)
+    return _caught_up(streams.drop_repeats, spark, folder).read(ingest.DISTINCT_ROWS)
 
 
 def stream_daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each store's daily takings current as flat sales arrive, late ones included."""
-    store = TableStore.temporary(spark, "stream")
-    totals.daily_store_sales(stream_extract(spark, folder, STAGE_TYPED), store).awaitTermination()
-    return store.read(totals.DAILY_STORE_SALES)
+    return _caught_up(streams.daily_store_sales, spark, folder).read(totals.DAILY_STORE_SALES)
 
 
 def stream_mart_time(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the monthly mart current from a stream of facts."""
-    store = TableStore.temporary(spark, "stream")
-    sales = stream_extract(spark, folder, FACT_SALES)
-    totals.time_mart(sales, Star.open(spark, folder).dates, store).awaitTermination()
-    return store.read(TIME.table.name)
+    return _caught_up(streams.time_mart, spark, folder).read(TIME.table.name)
 
 
 def stream_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each customer's running spend current in key-value hashes."""
-    store = TableStore.temporary(spark, "stream")
-    sales = stream_extract(spark, folder, FACT_SALES)
-    totals.customer_totals(sales, Star.open(spark, folder).customers, store).awaitTermination()
-    return store.read(CUSTOMERS.table.name).select(
-        "hash_key", "fields.country", "fields.order_count", "fields.total_spent"
-    )
+    hashes = _caught_up(streams.customer_totals, spark, folder).read(CUSTOMERS.table.name)
+    return hashes.select("hash_key", "fields.country", "fields.order_count", "fields.total_spent")
 
 
 def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a live list of each category's ten best-selling products."""
-    store = TableStore.temporary(spark, "stream")
-    sales = stream_extract(spark, folder, FACT_SALES)
-    totals.top_products(sales, Star.open(spark, folder).products, store).awaitTermination()
-    return store.read(totals.TOP_PRODUCTS)
+    return _caught_up(streams.top_products, spark, folder).read(totals.TOP_PRODUCTS)
+
+
+def _caught_up(
+    start: Callable[[SparkSession, str, str], StreamingQuery], spark: SparkSession, folder: str
+) -> TableStore:
+    target = scratch_path(spark, "stream")
+    start(spark, folder, target).awaitTermination()
+    return TableStore(spark, target)

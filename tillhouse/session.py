@@ -9,6 +9,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM doesn't compile longer methods, which Spark may generate for rows of fifty columns.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load runs dozens of small jobs, and these two keep their generated code quick to compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.

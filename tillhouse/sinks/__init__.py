@@ -1,7 +1,8 @@
 """The five shapes in which marts are published.
 
 Each shape is a module with `write(draft, mart, rows)`, and `read(version, mart)`, which gives the
-stored rows back in the mart's columns.
+stored rows back in the mart's columns. These keep their data as files; `servers` sends the same
+marts to running stores.
 """
 
 from tillhouse.sinks import columnar, documents, graph, key_value, wide_column

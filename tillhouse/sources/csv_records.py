@@ -5,6 +5,9 @@ Files are therefore cut into records first, and each record is checked before Sp
 its fields. Records have the columns `file_name`, `record_number` (0 for the header) and `record`.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +25,8 @@ _SAFE_DIGITS = {"smallint": 4, "int": 9, "bigint": 18}
 
 # With a null marker that is not the empty string, `""` is read as empty and a bare field as null.
 _CSV_OPTIONS = {"escape": '"', "nullValue": "\x01", "emptyValue": ""}
-# Characters that Spark's CSV parser would drop or take for the null marker or a line end.
-_RESERVED = (r"\u0000", r"\u0001", r"﻿", r"￿")
+# Code points that Spark's CSV parser would drop or take for the null marker or a line end.
+_RESERVED = (0x0000, 0x0001, 0xFEFF, 0xFFFF)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def plainly_fits(table: Table) -> Column:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the fifty text columns, exactly as written. They mean nothing in a faulty record."""
-    has_reserved = F.expr(" or ".join(f"contains(record, '{mark}')" for mark in _RESERVED))
+    has_reserved = reduce(or_, (F.col("record").contains(chr(point)) for point in _RESERVED))
     parsed = F.from_csv("record", STAGE_TEXT.ddl, _CSV_OPTIONS)
     fields = F.when(has_reserved, _fields_by_pattern()).otherwise(parsed)
     # As the output of a generator, the fields can't be inlined into later filters, each of which

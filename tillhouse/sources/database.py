@@ -80,16 +80,17 @@ class Database:
     def _name(self, table: Table) -> str:
         return self.names.get(table.name, table.name)
 
-    def _shares(self, table: Table) -> list[str] | None:
+    def _shares(self, table: Table) -> list[str]:
         """One condition per connection; each row meets exactly one.
 
         Ranges of an id would be uneven, as ids have wide gaps and busy values. The remainder of the
-        sum of all a row's ids is even, and needs no query for bounds.
+        sum of all a row's integers is even, and needs no query for bounds. A table of text alone
+        goes by the lengths of its values.
         """
-        ids = [column for column, kind in table.types.items() if kind == "bigint"]
         ways = self.connections
-        if not ids or ways == 1:
-            return None
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        total = " + ".join(f"MOD(COALESCE({quote}{name}{quote}, 0), {ways})" for name in ids)
+        quoted = {f"{quote}{column}{quote}": kind for column, kind in table.types.items()}
+        integers = [column for column, kind in quoted.items() if kind.endswith("int")]
+        terms = integers or [f"LENGTH({column})" for column in quoted]
+        total = " + ".join(f"MOD(COALESCE({term}, 0), {ways})" for term in terms)
         return [f"ABS(MOD({total}, {ways})) = {share}" for share in range(ways)]

@@ -1,5 +1,7 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop supports."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that matches the glob, in order."""
+    system, path = _resolve(spark, pattern)
+    return [found.getPath().getName() for found in system.globStatus(path) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching the glob, if there is one."""
     system, path = _resolve(spark, pattern)
@@ -50,6 +58,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return location
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Like `make_temporary_folder`, but the folder is removed as soon as the block ends."""
+    location = make_temporary_folder(spark, parent)
+    system, path = _resolve(spark, location)
+    try:
+        yield location
+    finally:
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

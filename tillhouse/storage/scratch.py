@@ -1,16 +1,22 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
 
-They are written as tables rather than cached, so they survive the loss of any executor.
+They are written as tables rather than cached, so they survive the loss of any executor. They last
+until the enclosing `scratch_scope` ends or, outside of one, until the application does.
 """
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.storage.files import make_temporary_folder
+from tillhouse.storage.files import make_temporary_folder, temporary_folder
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -19,8 +25,9 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that all executors can reach. What is put there lasts as long as the run."""
-    return f"{_run_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """An unused path that all executors can reach."""
+    folder = _scope_folder.get() or _application_folder(spark, _shared_folder(spark))
+    return f"{folder}/{purpose}-{uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -34,6 +41,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space that the block takes. What it pinned can't be read afterwards."""
+    with temporary_folder(spark, _shared_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
@@ -44,5 +62,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(spark: SparkSession, shared_folder: str) -> str:
+def _application_folder(spark: SparkSession, shared_folder: str) -> str:
     return make_temporary_folder(spark, shared_folder)

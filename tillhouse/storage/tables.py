@@ -7,7 +7,8 @@ to a fresh folder, and a small JSON file, written last, lists the folders that a
     <location>/_versions/0000000007.json
     <location>/<table>/<folder>/part-*.parquet
 
-Nothing is ever deleted. One job at a time may write to a location.
+One job at a time may write to a location. Replaced folders stay, because a reader may still be at
+work on them; `TableStore.unused_folders` lists them for whoever decides how long to keep them.
 """
 
 import json
@@ -21,9 +22,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.combine import overlay
 from tillhouse.storage import files
-from tillhouse.storage.scratch import scratch_path
 
-# An upserted table is rewritten as one folder when it has this many; each costs every read a little.
+# An upserted table is rewritten as one folder when it has this many, as each slows every read.
 MOST_LAYERS = 16
 
 
@@ -52,6 +52,10 @@ class Version:
             return overlay([self._scan(name, [folder]) for folder in self.folders(name)], key)
         return self._scan(name, self.folders(name))
 
+    def has_applied(self, name: str, input_id: str) -> bool:
+        """Whether the input with this id has gone into the table."""
+        return input_id in self._table(name)["applied"]
+
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self.tables:
             raise LookupError(f"there is no table {name} in {self.location}")
@@ -85,10 +89,9 @@ class Draft(Version):
 
     def claim(self, name: str, input_id: str) -> bool:
         """Record that an input goes into the table. False if an earlier version has it already."""
-        applied = self._table(name)["applied"]
-        if input_id in applied:
+        if self.has_applied(name, input_id):
             return False
-        applied.append(input_id)
+        self.tables[name]["applied"].append(input_id)
         return True
 
     def reload(self, name: str, rows: DataFrame) -> DataFrame:
@@ -144,11 +147,6 @@ class TableStore:
         self.spark = spark
         self.location = str(location).rstrip("/")
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, purpose: str) -> "TableStore":
-        """An empty store in the scratch space of this run."""
-        return cls(spark, scratch_path(spark, purpose))
-
     def child(self, name: str) -> "TableStore":
         """A separate store in a subfolder of this one."""
         return TableStore(self.spark, f"{self.location}/{name}")
@@ -175,6 +173,19 @@ class TableStore:
         path = f"{self.location}/_versions/{draft.number:010d}.json"
         files.create_text(self.spark, path, json.dumps(listing))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that earlier or stopped runs left, and that the current version doesn't read.
+
+        Folders of the version that is being written are not among them.
+        """
+        current = self.current()
+        return [
+            f"{self.location}/{name}/{folder}"
+            for name, table in current.tables.items()
+            for folder in files.matching_names(self.spark, f"{self.location}/{name}/[0-9]*-*")
+            if folder not in table["folders"] and int(folder.split("-")[0]) <= current.number
+        ]
+
     def _listing(self) -> dict[str, Any]:
         latest = files.last_match(self.spark, f"{self.location}/_versions/*.json")
         if latest is None:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.tables import Draft, TableStore
 
 _STATE_ON_DISK = {
@@ -13,6 +14,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would cost a second lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -27,9 +30,9 @@ def start_stream(
 ) -> StreamingQuery:
     """Call `apply` on each batch of `rows`, committing its tables together with the batch's number.
 
-    Spark repeats the last batch if it stopped before noting its end. The stored number tells whether
-    that batch is in the tables already. With `every`, such as "1 minute", the stream keeps running;
-    otherwise it ends when it has caught up.
+    Spark repeats the last batch if it stopped before noting its end. The stored number tells
+    whether that batch is in the tables already. With `every`, such as "1 minute", the stream keeps
+    running; otherwise it ends when it has caught up.
     """
     mark = f"stream {name}"
 
@@ -38,7 +41,7 @@ def start_stream(
             # The batch is still computed, because that is what saves the stream's own state.
             batch.write.format("noop").mode("overwrite").save()
             return
-        with store.update() as draft:
+        with scratch_scope(store.spark), store.update() as draft:
             draft.marks[mark] = number
             apply(batch, draft)
 
