@@ -3,17 +3,22 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import SPREAD_OUT, settings
+from tests.support import SPREAD_OUT, settings, write_extract
+from tests.unruly_data import unruly_tables
 from tillhouse.session import build_session
+from tillhouse.storage.tables import TableStore
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which, as on a cluster, a failed task gets a second attempt."""
     session = build_session(
         "tillhouse-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
+            # The tests run much code once each, so the JVM's optimising compiler doesn't pay.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -32,9 +37,34 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_extract(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def unruly_extract(spark, tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("unruly"), unruly_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_extract(spark, tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_extract", "unruly_extract", "empty_extract"])
+def any_extract(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> TableStore:
+    return TableStore(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def spread_out(spark):
-    """A session that treats even a few rows as too many to broadcast or to keep in one partition."""
+    """A session that takes even a few rows as too many to broadcast or to keep in one task."""
     with settings(spark, SPREAD_OUT):
         yield spark
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +16,8 @@ from pyspark.sql.types import StructType
 from tillhouse.schemas import star
 from tillhouse.schemas.flat import SALE_FILES, STAGE_TEXT, STAGE_TYPED
 from tillhouse.schemas.table import Table
-from tillhouse.sources.tables import extract_name
+from tillhouse.sources.tables import Star, extract_name
+from tillhouse.storage import files
 
 EXTRACT_TABLES = (SALE_FILES, STAGE_TEXT, STAGE_TYPED, *star.TABLES)
 
@@ -38,6 +40,22 @@ def settings(spark: SparkSession, changed: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_before_commit(location: str = ""):
+    """Expect the block to die when it has written its tables at `location`, but not their list."""
+    create_text = files.create_text
+
+    def stop(spark: SparkSession, path: str, text: str) -> None:
+        if path.startswith(location):
+            raise InterruptedError("stopped by the test")
+        create_text(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "create_text", stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def arrow_table(rows: Iterable, ddl: str) -> pa.Table:
     """Rows given as tuples, or as dicts in which a column that isn't named is null."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
@@ -50,11 +68,20 @@ def frame(spark: SparkSession, rows: Iterable, schema: Table | str) -> DataFrame
     return spark.createDataFrame(arrow_table(rows, ddl))
 
 
-def write_extract(folder: Path, tables: Mapping[Table, Iterable]) -> str:
+def star_of(spark: SparkSession, tables: Mapping[Table, Iterable]) -> Star:
+    """A star with the given rows. Tables that aren't given are empty."""
+    return Star(spark, lambda table: frame(spark, tables.get(table, []), table))
+
+
+def write_extract(
+    folder: Path, tables: Mapping[Table, Iterable], leave_out: Table | None = None
+) -> str:
     """A folder of extracts with the given rows. Tables that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in EXTRACT_TABLES:
-        pq.write_table(arrow_table(tables.get(table, []), table.ddl), folder / extract_name(table))
+        if table is not leave_out:
+            rows = arrow_table(tables.get(table, []), table.ddl)
+            pq.write_table(rows, folder / extract_name(table), row_group_size=5000)
     return str(folder)
 
 

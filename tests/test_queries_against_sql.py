@@ -1,11 +1,11 @@
 """Every query whose result SQL can state gives the rows that DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, settings, write_extract
-from tests.unruly_data import unruly_tables
+from tests.support import SPREAD_OUT, assert_matches_sql
 from tillhouse.queries import publishing_sql, snowflake_sql
 from tillhouse.queries.catalog import QUERIES
 
@@ -21,7 +21,7 @@ PARTLY_STATED = {
     "reports_to_documents": ("document", publishing_sql.DOCUMENTS_WITHOUT_TEXT),
 }
 
-# These are checked against their error bounds or a brute-force version in test_models.py.
+# These are checked against their error bounds or a brute-force version instead.
 NOT_STATED = {
     "approx_distinct_customers",
     "approx_order_value_quantiles",
@@ -31,12 +31,17 @@ NOT_STATED = {
     "product_recommendations",
 }
 
-each_query = pytest.mark.parametrize("name", [name for name in QUERIES if name not in NOT_STATED])
+# Each extract, and the settings that it is queried with.
+EXTRACTS = {
+    "sample_extract": {},
+    "unruly_extract": SPREAD_OUT,
+    "empty_extract": {"spark.sql.ansi.enabled": "false"},
+}
 
 
-def check(spark, name, folder):
+def compare(spark, name, folder):
     query = QUERIES[name]
-    result = query(spark, str(folder))
+    result = query(spark, folder)
     if name not in PARTLY_STATED:
         statement = getattr(import_module(f"{query.__module__}_sql"), name.upper())
         assert_matches_sql(result, folder, statement)
@@ -49,26 +54,23 @@ def check(spark, name, folder):
 
 
 @pytest.fixture(scope="module")
-def unruly_extract(spark, tmp_path_factory):
-    return write_extract(tmp_path_factory.mktemp("unruly"), unruly_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty_extract(spark, tmp_path_factory):
-    return write_extract(tmp_path_factory.mktemp("empty"), {})
-
-
-@each_query
-def test_on_the_sample_extract(spark, data_dir, name):
-    check(spark, name, data_dir / "sf0.01")
-
-
-@each_query
-def test_on_unruly_rows_with_the_plans_for_large_tables(spread_out, unruly_extract, name):
-    check(spread_out, name, unruly_extract)
-
-
-@each_query
-def test_on_empty_tables_without_ansi_mode(spark, empty_extract, name):
-    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        check(spark, name, empty_extract)
+def comparisons(request, spark):
+    """All selected comparisons, a few at a time: a small query keeps only one core busy."""
+    pool = ThreadPoolExecutor(5)
+    started = {}
+    for test in request.session.items:
+        if test.module is request.module:
+            extract, name = test.callspec.params["extract"], test.callspec.params["name"]
+            session = spark.newSession()
+            for setting in EXTRACTS[extract].items():
+                session.conf.set(*setting)
+            folder = request.getfixturevalue(extract)
+            started[extract, name] = pool.submit(compare, session, name, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NOT_STATED])
+@pytest.mark.parametrize("extract", EXTRACTS)
+def test_query_gives_the_rows_of_its_sql(comparisons, extract, name):
+    comparisons[extract, name].result()

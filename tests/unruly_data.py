@@ -13,7 +13,7 @@ from tillhouse.schemas.flat import SALE_FILES, STAGE_CAST, STAGE_TEXT, STAGE_TYP
 from tillhouse.schemas.table import Table
 
 # The last two sort one way by code point and the other way in UTF-16.
-TEXTS = [None, "", "a", "A", " a", "é", "é", 'b,"c"', "x\r\ny\n", "\\N", "～", "🐈"]
+TEXTS = [None, "", "a", "A", " a", "é", "e\u0301", 'b,"c"', "x\r\ny\n", "\\N", "～", "🐈"]
 IDS = [None, -3, 0, 1, 1, 1, 2, 7, 9, 10, 11, 100, 2**40, 2**62]
 COUNTS = [None, -2, 0, 1, 1, 2, 5, 2**31 - 1]
 AMOUNTS = [None, "-7.5", "0", "1", "1", "2.5", "7.5", "99.9"]
@@ -126,9 +126,9 @@ def _files(random: Random) -> list[dict]:
         typed(40),
         typed(20, "\r\n"),
         typed(5).removesuffix("\n"),
-        '﻿"id"' + typed(5).removeprefix("id"),
+        '\ufeff"id"' + typed(5).removeprefix("id"),
         "short,header\n" + typed(3).split("\n", 1)[1],
-        typed(3, product_description="\x01", store_state="﻿￿"),
+        typed(3, product_description="\x01", store_state="\ufeff\uffff"),
         typed(2, customer_postal_code="🐈" * 20),
         typed(2, customer_postal_code="9" * 21),
         typed(2, product_price=" +1.005 "),
