@@ -32,6 +32,9 @@ def test_from_csv_files_to_a_report_and_a_database(spark, tillhouse, tmp_path):
     assert tillhouse("show", staging) == [["rejected_files", "0"], ["stage_typed", "1"]]
     tillhouse("load-star", staging, star, "--run-id", "monday")
     tillhouse("merge", staging, star, "--delivery-id", "tuesday")
+    tillhouse("compact", star)
+    joined = "SELECT store_name, count(*) FROM fact_sales NATURAL JOIN dim_store GROUP BY 1"
+    assert tillhouse("sql", star, joined) == [["3", "2"]]
     tillhouse("publish", star, reports, "--shapes", "document")
     january = [["2024", "1", "6.0", "2", "3.0"]]
     assert tillhouse("show-report", reports, "document", "time") == january

@@ -16,6 +16,7 @@ from tillhouse.schemas.marts import STORES
 from tillhouse.sinks import SHAPES
 from tillhouse.sources.tables import read_table
 
+# A sale that is made up for the tests.
 SALE = {
     "sale_date": "1/5/2024",
     "sale_customer_id": "1",

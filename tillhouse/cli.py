@@ -43,6 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     options = parse(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger(tillhouse.__name__).setLevel(logging.INFO)
     with build_session(master=options["master"], settings=dict(options["conf"])) as spark:
         run(spark, options)
 
@@ -134,6 +135,20 @@ def _show_report(spark: SparkSession, store: str, shape: str, report: str, rows:
     read_report(TableStore(spark, store), shape, _REPORTS[report]).show(rows, truncate=False)
 
 
+def _sql(spark: SparkSession, store: str, statement: str, rows: int) -> None:
+    """Run a statement of Spark SQL over the tables of a store."""
+    TableStore(spark, store).current().create_views()
+    spark.sql(statement).show(rows, truncate=False)
+
+
+def _compact(spark: SparkSession, store: str) -> None:
+    """Rewrite the tables that merges or a stream have left in many pieces."""
+    with TableStore(spark, store).update() as draft:
+        for name in draft.tables:
+            if len(draft.folders(name)) > 1:
+                draft.compact(name)
+
+
 def _unused(spark: SparkSession, store: str) -> None:
     """List the folders that the store's current tables no longer use."""
     for folder in TableStore(spark, store).unused_folders():
@@ -169,6 +184,7 @@ _PARAMETERS = {
     "stream": {"choices": _STREAMS, "metavar": "stream", "help": "one of those below"},
     "shape": {"choices": SHAPES},
     "report": {"choices": _REPORTS},
+    "statement": {"help": "such as 'SELECT count(*) FROM fact_sales'"},
     "table": {"nargs": "?"},
     "--run-id": {"help": "skip what an earlier run with this id has finished"},
     "--delivery-id": {"required": True, "help": "a delivery is merged once per id"},
@@ -198,5 +214,7 @@ _COMMANDS = {
     "query": (_query, "query", "source", "--output", "--rows"),
     "show": (_show, "store", "table", "--rows"),
     "show-report": (_show_report, "store", "shape", "report", "--rows"),
+    "sql": (_sql, "store", "statement", "--rows"),
+    "compact": (_compact, "store"),
     "unused": (_unused, "store"),
 }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum_or_zero, ratio
+from tillhouse.functions.money import MONEY, money_sum_or_zero, ratio
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.sources.tables import Star
 
@@ -16,12 +16,14 @@ def discounts_and_refunds(star: Star) -> DataFrame:
     """
     prices = Match(star.products.select("product_id", "price"), ["product_id"])
     comparable = "total_price >= 0 and quantity > 0 and price is not null"
+    # A mistyped quantity can put a list value beyond what whole cents in 64 bits hold.
+    list_value = f"coalesce(sum(price * quantity) filter (where {comparable}), 0)"
     figures = (
         lookup(star.sales, prices)
         .groupBy("store_id")
         .agg(
             F.count("*").alias("total_orders"),
-            money_sum_or_zero(f"if({comparable}, price * quantity, null)").alias("list_value"),
+            F.expr(list_value).cast(MONEY).alias("list_value"),
             money_sum_or_zero(f"if({comparable}, total_price, null)").alias("paid_value"),
             F.expr("count_if(total_price < 0) as refund_count"),
             money_sum_or_zero("if(total_price < 0, -total_price, null)").alias("refunded"),

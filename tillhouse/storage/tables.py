@@ -12,6 +12,7 @@ work on them; `TableStore.unused_folders` lists them for whoever decides how lon
 """
 
 import json
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -26,6 +27,8 @@ from tillhouse.storage import files
 # An upserted table is rewritten as one folder when it has this many, as each slows every read.
 MOST_LAYERS = 16
 
+_log = logging.getLogger(__name__)
+
 
 class Version:
     """The tables of a store as they stood at one moment."""
@@ -52,6 +55,11 @@ class Version:
             return overlay([self._scan(name, [folder]) for folder in self.folders(name)], key)
         return self._scan(name, self.folders(name))
 
+    def create_views(self) -> None:
+        """Make each table a temporary view of the session, so that SQL can name it."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def has_applied(self, name: str, input_id: str) -> bool:
         """Whether the input with this id has gone into the table."""
         return input_id in self._table(name)["applied"]
@@ -172,6 +180,7 @@ class TableStore:
         listing = {"number": draft.number, "tables": draft.tables, "marks": draft.marks}
         path = f"{self.location}/_versions/{draft.number:010d}.json"
         files.create_text(self.spark, path, json.dumps(listing))
+        _log.info("committed version %d of %s", draft.number, self.location)
 
     def unused_folders(self) -> list[str]:
         """The folders that earlier or stopped runs left, and that the current version doesn't read.
