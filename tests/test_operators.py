@@ -4,12 +4,14 @@ from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 from random import Random
 
+import pandas as pd
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of, rows_of
+from tillhouse.operators import pair_tiles
 from tillhouse.operators.combine import join_on, overlay
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import repeated_pairs
@@ -175,6 +177,17 @@ def test_pair_counts_are_exact_for_baskets_of_any_size(either_way, small_basket)
     assert_same_rows(found, pairs_by_listing(lines))
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_a_tile_is_counted_exactly_in_any_number_of_parts(monkeypatch, seed):
+    monkeypatch.setattr(pair_tiles, "_PAIRS_IN_MEMORY", 50)
+    random = Random(seed)
+    lines = {(random.randrange(6), 2**62 + random.randrange(25)) for _ in range(5 * seed)}
+    tile = pd.DataFrame(lines, columns=["basket", "item"], dtype="int64").assign(strip=0)
+    none_listed = pd.DataFrame(columns=["one", "other", "together"], dtype="int64")
+    counted = pair_tiles.count_tile((0, 0), tile, none_listed).query("one < other")
+    assert_same_rows(counted.to_numpy().tolist(), [pair[:3] for pair in pairs_by_listing(lines)])
+
+
 def test_the_billions_of_pairs_of_one_huge_basket_are_never_listed(spark):
     huge = spark.range(200_000).selectExpr("0L as visit", "id as product")
     lines = huge.union(frame(spark, [(1, 5), (1, 6)], "visit bigint, product bigint"))

@@ -1,24 +1,30 @@
 """Exact counts of the pairs of items that share at least two baskets, for baskets of any size.
 
 Listing the pairs of a basket takes time quadratic in its size, so that is done only up to a fixed
-size. For larger baskets the prefix filter of set-similarity joins applies (Chaudhuri et al., 2006):
-two items that share two baskets share one that is the largest basket of neither. So each item is
-left out of its largest basket while pairs are sought, and that basket is only looked up for the
-pairs found elsewhere. A lone huge basket thus lists no pairs at all, and of two huge baskets only
-the overlap does, whose pairs are all results. That rest is cut into tiles of a bounded size.
+size. The pairs of larger baskets never become rows. Instead the items are dealt into strips, and
+every two strips make a tile, which receives those baskets' lines for its items. All meetings of a
+pair then lie in one tile. Its task counts them there, and gives out only the pairs that repeat.
 """
 
 from collections.abc import Sequence
+from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators import pair_tiles
 from tillhouse.operators.lookup import Match, group_values, lookup, measured
+from tillhouse.operators.survivors import with_surrogate_key
 from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import pin
 
-# The most lines of a basket whose pairs are listed outright, and the usual side of a tile.
+# The most lines of a basket whose pairs are listed outright.
 SMALL_BASKET = 64
+_LINES_PER_STRIP = 1_000_000
+
+# The tasks carry this module with them, so the executors needn't have the package installed.
+cloudpickle.register_pickle_by_value(pair_tiles)
 
 
 def repeated_pairs(
@@ -26,95 +32,74 @@ def repeated_pairs(
 ) -> DataFrame:
     """(`a`, `b`, `together`, `lift`) for all items a < b that are together in two or more baskets.
 
-    `lines` hold no nulls in the `basket` and `item` columns, and may repeat. `lift` is how many
-    times more often the two are together than if they were chosen independently.
+    `lines` may repeat. They hold no nulls in the `basket` columns or in `item`, which is a bigint.
+    `lift` is how many times more often the two are together than if they were chosen independently.
     """
     lines = lines.select(*basket, F.col(item).alias("item"))
-    large_baskets, basket_count = _size_up_baskets(lines, basket, small_basket)
-    if large_baskets is None:
-        counts = pin(_counted(_small_basket_pairs(lines, basket)).where("together > 1"))
+    sizes = _basket_sizes(lines, basket, small_basket)
+    basket_count, large_lines = sizes.agg(F.sum("baskets"), F.sum("size")).fillna(0).first()
+    if large_lines:
+        large = sizes.where("size is not null").select(*basket, "basket")
+        in_small = lookup(lines, Match(large, basket, "left_anti"))
+        in_large = lookup(lines, Match(large, basket, "inner")).select("basket", "item")
+        # Enough strips for about four tiles per task, and for each tile's lines to fit in memory.
+        for_tasks = isqrt(8 * shuffle_partitions(lines.sparkSession))
+        strips = max(for_tasks, large_lines // _LINES_PER_STRIP)
+        counts = _tiled_counts(pin(in_large.distinct()), _listed_counts(in_small, basket), strips)
     else:
-        in_small = lookup(lines, Match(large_baskets.select(*basket), basket, "left_anti"))
-        in_large = lookup(lines, Match(large_baskets, basket, "inner"))
-        # Led by its size, a basket's key also orders the large baskets from smallest to largest.
-        held = pin(in_large.distinct().select(F.struct("size", *basket).alias("basket"), "item"))
-        counts = _with_large_baskets(_small_basket_pairs(in_small, basket), held, small_basket)
-        counts = pin(counts.where("together > 1"))
-    return _with_lift(counts, basket_count)
-
-
-def _size_up_baskets(
-    lines: DataFrame, basket: Sequence[str], small_basket: int
-) -> tuple[DataFrame | None, int]:
-    """The large baskets with their `size`, if there are any, and the number of all baskets."""
+        counts = _listed_counts(lines, basket).where("together > 1")
+    return _with_lift(pin(counts), basket_count)
+
+
+def _basket_sizes(lines: DataFrame, basket: Sequence[str], small_basket: int) -> DataFrame:
+    """Each large basket with a number and its `size`, and one row of nulls for all small ones."""
     sizes = lines.groupBy(*basket).agg(F.count("*").alias("size"))
-    # All small baskets fall into one row of nulls, so that only the large ones are written.
     if_large = [F.expr(f"if(size > {small_basket}, `{c}`, null) as `{c}`") for c in sizes.columns]
-    tally = pin(sizes.groupBy(*if_large).agg(F.count("*").alias("baskets")))
-    total, large = tally.agg(F.sum("baskets"), F.count("size")).first()
-    return (tally.where("size is not null").drop("baskets") if large else None), total or 0
+    tally = sizes.groupBy(*if_large).agg(F.count("*").alias("baskets"))
+    return pin(with_surrogate_key(tally, "basket"))
 
 
-def _small_basket_pairs(lines: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """The pairs a <= b of each small basket. An item paired with itself counts its own baskets."""
+def _listed_counts(lines: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Counts of the pairs a <= b of small baskets. An item paired with itself counts its own."""
     return (
         lines.groupBy(*basket)
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .selectExpr("items", "posexplode(items) as (place, a)")
         .selectExpr("a", "explode(slice(items, place + 1, size(items))) as b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("together"))
     )
 
 
-def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
+def _tiled_counts(large_lines: DataFrame, listed: DataFrame, strips: int) -> DataFrame:
+    """Add the meetings in large baskets to the `listed` counts, and keep the counts above one."""
 
+    def strip_of(item: str) -> Column:
+        return F.pmod(F.xxhash64(item), F.lit(strips))
 
-def _with_large_baskets(small_pairs: DataFrame, held: DataFrame, tile_side: int) -> DataFrame:
-    """Pair counts over all baskets, given the small baskets' pairs and the large ones' items."""
-    largest = pin(held.groupBy("item").agg(F.max("basket").alias("basket")))
-    rest = pin(held.join(largest, ["basket", "item"], "left_anti"))
-    found = pin(_counted(small_pairs.unionByName(_tiled_pairs(rest, tile_side))))
-    # Of the baskets that a pair shares, only the smaller of its items' largest can be uncounted.
-    open_basket = lookup(
-        found,
-        Match(largest.toDF("a", "largest_a"), ["a"]),
-        Match(largest.toDF("b", "largest_b"), ["b"]),
-    ).selectExpr(
-        "a",
-        "b",
-        "together",
-        "if(largest_a < largest_b, largest_a, largest_b) as basket",
-        "if(largest_a < largest_b, b, a) as item",
+    lines = large_lines.withColumn("strip", strip_of("item"))
+    lines_by_tile = (
+        lookup(lines, group_values(lines, ["basket"], filled=F.collect_set("strip")))
+        .selectExpr("* except (filled)", "explode(filled) as beside")
+        .selectExpr("* except (beside)", "least(strip, beside) x", "greatest(strip, beside) y")
     )
-    holds_other = Match(held.withColumn("shared", F.lit(1)), ["basket", "item"])
-    checked = lookup(open_basket, holds_other, costly=True)
-    return checked.selectExpr("a", "b", "together + coalesce(shared, 0) as together")
-
-
-def _tiled_pairs(held: DataFrame, tile_side: int) -> DataFrame:
-    """The pairs a <= b of each basket, made tile by tile so that no task has a whole basket."""
-    strip_counts = group_values(held, ["basket"], strips=F.ceil(F.count("*") / tile_side))
-    strips = (
-        lookup(held, strip_counts)
-        .groupBy("basket", "strips", F.expr("pmod(xxhash64(item), strips) as strip"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    across = strips.selectExpr(
-        "basket", "strip as x", "explode(sequence(strip, strips - 1)) as y", "items as xs"
-    )
-    down = strips.selectExpr(
-        "basket", "explode(sequence(0, strip)) as x", "strip as y", "items as ys"
+    in_order = strip_of("a") <= strip_of("b")
+    listed_by_tile = listed.select(
+        F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("one"),
+        F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("other"),
+        "together",
+    ).withColumns({"x": strip_of("one"), "y": strip_of("other")})
+
+    # Tiles are small for the work that they hold, so they must not be merged by their size.
+    partitions = shuffle_partitions(listed.sparkSession)
+    line_groups, listed_groups = (
+        side.repartition(partitions, "x", "y").groupBy("x", "y")
+        for side in (lines_by_tile, listed_by_tile)
     )
-    # Tiles are small but yield many pairs, so they must not be merged into few tasks by their size.
-    partitions = shuffle_partitions(held.sparkSession)
-    tile = ["basket", "x", "y"]
     return (
-        across.repartition(partitions, *tile)
-        .join(down.repartition(partitions, *tile).hint("merge"), tile)
-        .selectExpr("x = y as diagonal", "ys", "explode(xs) as one")
-        .selectExpr("diagonal", "one", "explode(ys) as other")
-        .where("not diagonal or one <= other")
-        .selectExpr("least(one, other) as a", "greatest(one, other) as b")
+        line_groups.cogroup(listed_groups)
+        .applyInPandas(pair_tiles.count_tile, "one bigint, other bigint, together bigint")
+        .selectExpr("least(one, other) as a", "greatest(one, other) as b", "together")
     )
 
 
