@@ -1,9 +1,11 @@
 """Submitting independent Spark jobs side by side."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -38,6 +40,16 @@ def run_for_each(spark: SparkSession, step: Callable[[Any], Any], items: Iterabl
     return dict(zip(items, run_together(spark, *(partial(step, item) for item in items))))
 
 
-def in_turn(*steps: Step) -> Step:
-    """One step made of several that must run one after the other."""
-    return lambda: [step() for step in steps]
+def once(step: Callable) -> Callable:
+    """`step`, run only the first time that it is given some arguments. Other callers wait for it.
+
+    Concurrent steps can so ask for what they depend on, in any order.
+    """
+    remembered = cache(step)
+    running = defaultdict(Lock)
+
+    def run(*arguments: Any) -> Any:
+        with running[arguments]:
+            return remembered(*arguments)
+
+    return run

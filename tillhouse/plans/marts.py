@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_for_each
+from tillhouse.concurrency import once, run_for_each
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.lookup import group_values, lookup
 from tillhouse.operators.ranking import rank_by, with_position, with_rank
@@ -64,12 +64,15 @@ def time_mart(star: Star) -> DataFrame:
 def compute_marts(star: Star, wanted: Iterable[Mart] = marts.MARTS) -> dict[Mart, DataFrame]:
     """Several marts at once. The product and quality marts share one pass over the sales."""
     wanted = list(wanted)
-    product_totals = None
-    if marts.PRODUCTS in wanted and marts.QUALITY in wanted:
-        product_totals = pin(totals.per_product(star))
+
+    @once
+    def product_totals() -> DataFrame:
+        sold = totals.per_product(star)
+        return pin(sold) if marts.PRODUCTS in wanted and marts.QUALITY in wanted else sold
+
     builders = {
-        marts.PRODUCTS: lambda: product_mart(product_totals or totals.per_product(star)),
-        marts.QUALITY: lambda: quality_mart(product_totals or totals.per_product(star)),
+        marts.PRODUCTS: lambda: product_mart(product_totals()),
+        marts.QUALITY: lambda: quality_mart(product_totals()),
         marts.CUSTOMERS: lambda: customer_mart(star),
         marts.TIME: lambda: time_mart(star),
         marts.STORES: lambda: store_mart(star),

@@ -8,12 +8,13 @@ The snowflake is strict: a sale needs a readable date, three ids and both measur
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import Step, in_turn, run_together
+from tillhouse.concurrency import once, run_for_each, run_together
 from tillhouse.functions.conversion import convert
 from tillhouse.functions.dates import calendar_parts
 from tillhouse.functions.missing import not_null, present
@@ -149,109 +150,83 @@ def fact_sales(staging: DataFrame, dim_date: DataFrame, dim_store: DataFrame) ->
     return model.FACT_SALES.conform(with_surrogate_key(resolved, "sale_id"))
 
 
+_IN_COUNTRY = {model.DIM_COUNTRY: ["country_name"]}
+_IN_CITY = {**_IN_COUNTRY, model.DIM_CITY: ["city_name", "country_id"]}
+
+# The dimensions that have parents: their members, and the columns by which these name each parent.
+# Parents are looked up in this order, so the key of one can be part of the name of the next.
+_CHILDREN = {
+    model.DIM_CITY: (cities, _IN_COUNTRY),
+    model.DIM_SELLER: (sellers, _IN_COUNTRY),
+    model.DIM_STORE: (stores, _IN_CITY),
+    model.DIM_SUPPLIER: (suppliers, _IN_CITY),
+    model.DIM_PET: (pets, {model.DIM_PET_CATEGORY: ["category_name"]}),
+    model.DIM_CUSTOMER: (
+        customers,
+        {
+            **_IN_COUNTRY,
+            model.DIM_PET_CATEGORY: ["pet_category"],
+            model.DIM_PET: ["pet_name", "pet_type", "pet_breed", "pet_category_id"],
+        },
+    ),
+    model.DIM_PRODUCT: (
+        products,
+        {
+            model.DIM_PRODUCT_CATEGORY: ["category_name"],
+            model.DIM_BRAND: ["brand_name"],
+            model.DIM_SUPPLIER: ["supplier_name"],
+        },
+    ),
+}
+
+
 def write_snowflake(staging: DataFrame, draft: Draft) -> None:
     """Replace the thirteen tables, the quarantined sales and the report on over-long text.
 
     The stored tables must keep their declared constraints, and every staged row must end as a fact
     or a reject. A failure raises before the draft is committed, so the previous model stays in use.
     """
-    load = _Load(staging, draft)
-    run_together(
-        draft.spark,
-        load.write_model,
-        lambda: draft.replace(REJECTED_SALES, unreadable_sales(staging)),
-        load.report_overlong_text,
-    )
-    outcomes = {name: draft.read(name) for name in (model.FACT_SALES.name, REJECTED_SALES)}
-    run_together(
-        draft.spark,
-        lambda: enforce({table: draft.read(table.name) for table in model.TABLES}),
-        lambda: require_accounted_for(staging, outcomes),
-    )
-
 
-class _Load:
-    """Writes the tables of one load, parents before their children."""
-
-    def __init__(self, staging: DataFrame, draft: Draft):
-        self.staging = staging
-        self.draft = draft
-
-    def write_model(self) -> None:
-        def together(*steps: Step) -> Step:
-            return partial(run_together, self.draft.spark, *steps)
-
-        roots = together(self._dates, *(partial(self._names, table) for table in NAME_SOURCES))
-        in_cities = together(
-            in_turn(self._suppliers, self._products), in_turn(self._stores, self._facts)
-        )
-        descendants = together(
-            in_turn(self._cities, in_cities), in_turn(self._pets, self._customers), self._sellers
-        )
-        in_turn(roots, descendants)()
-
-    def report_overlong_text(self) -> None:
-        report = text_lengths(self.staging, STAGE_CAST).where("violations > 0")
-        for column in self.draft.replace(OVERLONG_TEXT, report).collect():
-            _log.warning(
-                "%s has %d values of more than %d characters",
-                column.column_name,
-                column.violations,
-                column.max_allowed,
-            )
-
-    def _dates(self) -> None:
-        self._write(model.DIM_DATE, dates(self.staging))
-
-    def _names(self, table: Table) -> None:
-        self._write(table, names(self.staging, table))
-
-    def _cities(self) -> None:
-        self._write(model.DIM_CITY, self._refer(cities(self.staging), model.DIM_COUNTRY))
-
-    def _pets(self) -> None:
-        self._write(model.DIM_PET, self._refer(pets(self.staging), model.DIM_PET_CATEGORY))
-
-    def _sellers(self) -> None:
-        self._write(model.DIM_SELLER, self._refer(sellers(self.staging), model.DIM_COUNTRY))
-
-    def _suppliers(self) -> None:
-        located = self._refer(suppliers(self.staging), model.DIM_COUNTRY, model.DIM_CITY)
-        self._write(model.DIM_SUPPLIER, located)
-
-    def _stores(self) -> None:
-        located = self._refer(stores(self.staging), model.DIM_COUNTRY, model.DIM_CITY)
-        self._write(model.DIM_STORE, located)
-
-    def _customers(self) -> None:
-        members = customers(self.staging).withColumnRenamed("pet_category", "category_name")
-        parents = (model.DIM_COUNTRY, model.DIM_PET_CATEGORY, model.DIM_PET)
-        self._write(model.DIM_CUSTOMER, self._refer(members, *parents))
-
-    def _products(self) -> None:
-        # Product and supplier both call their name `name`; the supplier's is needed for the join.
-        members = products(self.staging).withColumnsRenamed(
-            {"name": "product_name", "supplier_name": "name"}
+    @once
+    def stored(table: Table) -> DataFrame:
+        return draft.replace(table.name, _keyed_rows(staging, table, stored))
+
+    def write_tables() -> None:
+        enforce(run_for_each(draft.spark, stored, model.TABLES))
+
+    def write_rejects() -> None:
+        rejected = draft.replace(REJECTED_SALES, unreadable_sales(staging))
+        require_accounted_for(staging, {"facts": stored(model.FACT_SALES), "rejected": rejected})
+
+    run_together(draft.spark, write_tables, write_rejects, lambda: _report_overlong(staging, draft))
+
+
+def _keyed_rows(
+    staging: DataFrame, table: Table, stored: Callable[[Table], DataFrame]
+) -> DataFrame:
+    """The rows of one table, with keys of their own and those of their `stored` parents."""
+    if table is model.FACT_SALES:
+        return fact_sales(staging, stored(model.DIM_DATE), stored(model.DIM_STORE))
+    if table is model.DIM_DATE:
+        return dates(staging)
+    members, parents = _CHILDREN.get(table, (partial(names, table=table), {}))
+    rows = members(staging)
+    for parent, naming in parents.items():
+        keys = stored(parent).select(*parent.natural_key, *parent.key).toDF(*naming, *parent.key)
+        rows = lookup(rows, Match(keys, naming), costly=True)
+    (key,) = table.key
+    return table.conform(rows if key in rows.columns else with_surrogate_key(rows, key))
+
+
+def _report_overlong(staging: DataFrame, draft: Draft) -> None:
+    report = text_lengths(staging, STAGE_CAST).where("violations > 0")
+    for column in draft.replace(OVERLONG_TEXT, report).collect():
+        _log.warning(
+            "%s has %d values of more than %d characters",
+            column.column_name,
+            column.violations,
+            column.max_allowed,
         )
-        parents = (model.DIM_PRODUCT_CATEGORY, model.DIM_BRAND, model.DIM_SUPPLIER)
-        resolved = self._refer(members, *parents).withColumn("name", F.col("product_name"))
-        self._write(model.DIM_PRODUCT, resolved)
-
-    def _facts(self) -> None:
-        parents = (self.draft.read(table.name) for table in (model.DIM_DATE, model.DIM_STORE))
-        self._write(model.FACT_SALES, fact_sales(self.staging, *parents))
-
-    def _refer(self, members: DataFrame, *parents: Table) -> DataFrame:
-        """Add the stored key of each parent in turn, found by its natural key."""
-        for parent in parents:
-            keys = self.draft.read(parent.name).selectExpr(*parent.natural_key, *parent.key)
-            members = lookup(members, Match(keys, parent.natural_key), costly=True)
-        return members
-
-    def _write(self, table: Table, members: DataFrame) -> None:
-        (key,) = table.key
-        keyed = members if key in members.columns else with_surrogate_key(members, key)
-        self.draft.replace(table.name, table.conform(keyed))
 
 
 def _identified(staging: DataFrame, subject: str, *to_convert: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A file loads whole or not at all. Half a file would look like a complete day of sales, and sending
 the file again would then double the half that had loaded. So a first pass finds the faulty files,
-and a second parses the records of the others. Neither shuffles the records.
+and a second parses the records of the others. Neither groups the records by file.
 """
 
 from collections.abc import Mapping

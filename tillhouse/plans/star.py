@@ -4,12 +4,10 @@ The star is lenient: it keeps null ids, unreadable dates and missing amounts as
 the sales that don't say which store and which supplier they belong to.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_for_each, run_together
+from tillhouse.concurrency import once, run_for_each
 from tillhouse.functions.conversion import convert
 from tillhouse.functions.dates import calendar_parts, date_key
 from tillhouse.functions.missing import not_null
@@ -25,8 +23,8 @@ from tillhouse.schemas.star import (
     DIM_SELLER,
     DIM_STORE,
     DIM_SUPPLIER,
-    DIMENSIONS,
     FACT_SALES,
+    TABLES,
 )
 from tillhouse.schemas.table import Table
 from tillhouse.sources.tables import Star
@@ -41,15 +39,15 @@ _NAMING_COLUMNS = (*DIM_STORE.natural_key, *DIM_SUPPLIER.natural_key)
 def write_star(staging: DataFrame, draft: Draft) -> None:
     """Replace all seven tables. The fact table takes store and supplier ids from stored tables."""
 
-    def write_dimension(table: Table) -> DataFrame:
-        return draft.replace(table.name, dimension(staging, table))
-
-    def write_fact() -> None:
-        stored = run_for_each(draft.spark, write_dimension, NUMBERED)
-        draft.replace(FACT_SALES.name, fact_sales(staging, stored[DIM_STORE], stored[DIM_SUPPLIER]))
+    @once
+    def stored(table: Table) -> DataFrame:
+        if table is FACT_SALES:
+            rows = fact_sales(staging, stored(DIM_STORE), stored(DIM_SUPPLIER))
+        else:
+            rows = dimension(staging, table)
+        return draft.replace(table.name, rows)
 
-    others = [partial(write_dimension, table) for table in DIMENSIONS if table not in NUMBERED]
-    run_together(draft.spark, write_fact, *others)
+    run_for_each(draft.spark, stored, TABLES)
 
 
 def dimension(staging: DataFrame, table: Table) -> DataFrame:

@@ -4,7 +4,7 @@ All tables go through the same few stages, and equal values are counted together
 shuffled, so a busy key does no harm. The reports give one row per rule, broken or not.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,12 +34,13 @@ def unique_keys(keys: Sequence[Columns]) -> DataFrame:
     A null in a key of one column clashes with nothing; within a longer key it is a value.
     """
     values = stack(
-        key.rows.selectExpr(f"{n} as rule", *_key_value(key.rows, key.names))
+        key.rows.selectExpr(f"{n} as rule", f"struct({_key_value(key.rows, key.names)}) as value")
         for n, key in enumerate(keys)
     )
     repeats = "copies > 1 and (number is not null or text is not null)"
     figures = (
-        values.groupBy("rule", "number", "text")
+        values.select("rule", "value.*")
+        .groupBy("rule", "number", "text")
         .agg(F.count("*").alias("copies"))
         .groupBy("rule")
         .agg(
@@ -104,55 +105,67 @@ def enforce(tables: Mapping[Table, DataFrame]) -> None:
     Each table is read once. Its rows mention the key values that they hold and those that they
     need, and one shuffle finds the values that are held twice, or needed but not held.
     """
-    faults: list[str] = []
-
-    def code(fault: str) -> int:
-        if fault not in faults:
-            faults.append(fault)
-        return faults.index(fault)
-
-    def repeated(table: Table, key: Sequence[str]) -> int:
-        return code(f"{table.name} repeats a {'/'.join(key)}")
-
-    def mention(key: int, value: Sequence[str], fault_unless_held: int | str = "int(null)") -> str:
-        return f"struct({key} as key, {', '.join(value)}, {fault_unless_held} as unless_held)"
-
-    def mentions(table: Table, rows: DataFrame) -> DataFrame:
-        keys = (key for key in (table.key, table.natural_key) if key)
-        listed = [mention(repeated(table, key), _key_value(rows, key)) for key in keys]
-        for column, parent in table.parents.items():
-            orphaned = code(f"{table.name} has a {column} that {parent.name} lacks")
-            needed = mention(repeated(parent, parent.key), _key_value(rows, [column]), orphaned)
-            listed.append(f"if(`{column}` is null, null, {needed})")
-        for column in (*table.key, *table.required):
-            # A missing value is put as the need for something that no table holds.
-            missing = code(f"{table.name} has a null {column}")
-            needed = mention(missing, ("0L as number", "'' as text"), missing)
-            listed.append(f"if(`{column}` is null, {needed}, null)")
-        return rows.selectExpr(f"inline(array({', '.join(listed)}))")
+    mentions = [mention for table, rows in tables.items() for mention in _mentions(table, rows)]
+    # Keys and rules go through the shuffle as small numbers: their places in these lists.
+    keys = [mention.key for mention in mentions]
+
+    def mentioned_in(table: Table) -> DataFrame:
+        listed = ", ".join(
+            f"""if({mention.when}, struct({keys.index(mention.key)} as key, {mention.value},
+                                          {mention.holds} as holds, {rule} as rule), null)"""
+            for rule, mention in enumerate(mentions)
+            if mention.table is table
+        )
+        return tables[table].selectExpr(f"inline(array({listed}))")
 
     broken = (
-        stack(mentions(table, rows) for table, rows in tables.items())
+        stack(map(mentioned_in, tables))
         .where("number is not null or text is not null")
         .groupBy("key", "number", "text")
-        .agg(F.expr("count_if(unless_held is null) as held"), F.min("unless_held").alias("unheld"))
+        .agg(F.count_if("holds").alias("held"), F.max_by("rule", "holds").alias("rule"))
         .where("held <> 1")
-        .selectExpr("if(held = 0, unheld, key) as fault")
+        .select("rule")
         .distinct()
         .collect()
     )
     if broken:
-        raise ConstraintError("; ".join(sorted(faults[row.fault] for row in broken)))
+        faults = (f"{mentions[rule].table.name} {mentions[rule].fault}" for (rule,) in broken)
+        raise ConstraintError("; ".join(sorted(faults)))
 
 
-def _key_value(rows: DataFrame, key: Sequence[str]) -> tuple[str, str]:
+@dataclass(frozen=True)
+class _Mention:
+    """The rows of `table` for which `when` is true hold, or else need, a `value` of some `key`."""
+
+    table: Table
+    fault: str
+    key: tuple
+    value: str
+    holds: bool = False
+    when: str = "true"
+
+
+def _mentions(table: Table, rows: DataFrame) -> Iterator[_Mention]:
+    for key in filter(None, (table.key, table.natural_key)):
+        fault = f"repeats a {'/'.join(key)}"
+        yield _Mention(table, fault, (table, key), _key_value(rows, key), holds=True)
+    for column, parent in table.parents.items():
+        fault, value = f"has a {column} that {parent.name} lacks", _key_value(rows, [column])
+        yield _Mention(table, fault, (parent, parent.key), value)
+    for column in (*table.key, *table.required):
+        # A missing value is put as the need for something that no table holds.
+        fault, value = f"has a null {column}", "0L as number, '' as text"
+        yield _Mention(table, fault, (table, fault), value, when=f"`{column}` is null")
+
+
+def _key_value(rows: DataFrame, key: Sequence[str]) -> str:
     """A key of any type as a `number` or a `text`, so that all keys fit in the same two columns."""
     quoted = ", ".join(f"`{name}`" for name in key)
     if len(key) > 1:
-        return "bigint(null) as number", f"to_json(struct({quoted})) as text"
+        return f"bigint(null) as number, to_json(struct({quoted})) as text"
     if dict(rows.dtypes)[key[0]].endswith("int"):
-        return f"bigint({quoted}) as number", "string(null) as text"
-    return "bigint(null) as number", f"string({quoted}) as text"
+        return f"bigint({quoted}) as number, string(null) as text"
+    return f"bigint(null) as number, string({quoted}) as text"
 
 
 def _per_rule(rules: Sequence[Mapping[str, str]], figures: DataFrame) -> DataFrame:

@@ -101,12 +101,17 @@ class DeliveryArchive:
     def records(self, files: DataFrame) -> DataFrame:
         """The records of `files`, each beside the other columns of its file."""
         is_large = F.col("size") > self.large_bytes
-        if files.where(is_large).isEmpty():
-            return split_records(files)
-        dealt = split_records(files.where(is_large)).repartition(
+        ordinary, large = files.where(~is_large), files.where(is_large)
+        # The text is so well compressed that a small archive is read by too few tasks to parse it.
+        cores = self.spark.sparkContext.defaultParallelism
+        if files.rdd.getNumPartitions() < cores:
+            ordinary = ordinary.repartition(cores, "file_name")
+        if large.isEmpty():
+            return split_records(ordinary)
+        dealt = split_records(large).repartition(
             shuffle_partitions(self.spark), "file_name", "record_number"
         )
-        return split_records(files.where(~is_large)).unionByName(pin(dealt))
+        return split_records(ordinary).unionByName(pin(dealt))
 
 
 Deliveries = DeliveryFolder | DeliveryArchive

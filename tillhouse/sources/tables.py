@@ -1,12 +1,10 @@
 """Opening tables wherever they are kept, always with their declared schema."""
 
-from collections import defaultdict
 from collections.abc import Callable
-from functools import cache
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import once
 from tillhouse.schemas import star
 from tillhouse.schemas.table import Table
 from tillhouse.sources.database import Database
@@ -37,9 +35,13 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 
 def table_reader(spark: SparkSession, source: Source) -> Callable[[Table], DataFrame]:
-    """A function that opens tables of `source`. Those of a store all come from one version."""
+    """A function that opens tables of `source`. Those of a store all come from one version.
+
+    A database's table is fetched once and pinned. Jobs make several passes over it, and a database
+    would have to send it for each, might change it in between, and doesn't tell Spark its size.
+    """
     if isinstance(source, Database):
-        return _fetching_once(spark, source)
+        return once(lambda table: pin(source.read(spark, table)))
     version = TableStore(spark, source).current()
     if version.number:
         return lambda table: version.read(table.name)
@@ -66,22 +68,6 @@ def extract_name(table: Table) -> str:
     return f"{EXTRACT_NAMES.get(table, table.name)}.parquet"
 
 
-def _fetching_once(spark: SparkSession, database: Database) -> Callable[[Table], DataFrame]:
-    """Pin each table when it is first used.
-
-    Jobs make several passes over a table. A database would have to send it for each, might change
-    it in between, and doesn't tell Spark its size.
-    """
-    fetch = cache(lambda table: pin(database.read(spark, table)))
-    fetching = defaultdict(Lock)
-
-    def read(table: Table) -> DataFrame:
-        with fetching[table]:
-            return fetch(table)
-
-    return read
-
-
 class Star:
     """The seven tables of a star. A table is opened only when it is used."""
 
