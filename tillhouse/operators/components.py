@@ -2,34 +2,54 @@
 
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). The number of edges never grows, and the number of
-passes follows the logarithm of the longest chain and not its length.
+passes follows the logarithm of the longest chain and not its length. Before each pass, every task
+shortens the chains among its own edges, so only chains that cross tasks cost a shuffle.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import group_values, lookup
 from tillhouse.storage.scratch import pin
 
+# A task holds this many Arrow batches of edges at a time: a million edges, by default.
+_BATCHES_IN_MEMORY = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `root`) for every node that is connected to a smaller one; `root` is the smallest.
 
-    `edges` has two columns of node ids, in either direction. Roots themselves get no row.
+    `edges` has two columns of integer node ids, in either direction. Roots themselves get no row.
     """
-    links = pin(
-        edges.toDF("a", "b")
-        .where("a <> b")
-        .selectExpr("greatest(a, b) as node", "least(a, b) as root")
-        .distinct()
-    )
+    ends = edges.toDF("a", "b").where("a <> b")
+    links = pin(_shortened(ends.selectExpr("greatest(a, b) as node", "least(a, b) as root")))
     while not _are_stars(links):
-        links = pin(_small_star(pin(_large_star(links))))
+        links = pin(_shortened(_small_star(pin(_large_star(links)))))
     return links
 
 
-def _neighbours(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, root, root, node) as (node, neighbour)")
+def _shortened(links: DataFrame) -> DataFrame:
+    """The same components, with each node linked to the smallest that its task can reach."""
+
+    def link_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in map(pa.Table.from_batches, batched(batches, _BATCHES_IN_MEMORY)):
+            nodes, ends = np.unique(np.concatenate(held.columns), return_inverse=True)
+            root = np.arange(len(nodes))
+            one, other = ends.reshape(2, -1)
+            while (one != other).any():
+                np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+                while (root != root[root]).any():
+                    root = root[root]
+                one, other = root[one], root[other]
+            linked = nodes != nodes[root]
+            yield pa.record_batch({"node": nodes[linked], "root": nodes[root[linked]]})
+
+    return links.distinct().mapInArrow(link_to_smallest, links.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -42,10 +62,15 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
     seen = lookup(links, group_values(links, ["node"], smallest=F.min("root")))
-    return seen.selectExpr("if(root = smallest, node, root) as node", "smallest as root").distinct()
+    return seen.selectExpr("if(root = smallest, node, root) as node", "smallest as root")
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    unsettled = F.expr("min(neighbour) < node and count(*) > 1 as unsettled")
-    return _neighbours(links).groupBy("node").agg(unsettled).where("unsettled").isEmpty()
+    return (
+        links.selectExpr("stack(2, node, root, root, node) as (node, neighbour)")
+        .groupBy("node")
+        .agg(F.expr("min(neighbour) < node and count(*) > 1 as unsettled"))
+        .where("unsettled")
+        .isEmpty()
+    )

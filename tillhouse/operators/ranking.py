@@ -1,21 +1,24 @@
 """Positions, ranks and running totals over a whole table, without moving it to one task.
 
-A window with an order but no partition runs in a single task. Here the table is sorted into
-range-partitioned slices, each slice is numbered by its own task, and each adds the size of the
-slices before it. Only those sizes, one number per slice, leave the executors.
+A window with an order but no partition runs in a single task. Here the table is cut into
+range-partitioned slices, each slice is numbered on its own, and each adds the size of the slices
+before it. Only one summary row per slice leaves the executors.
+
+The slices are written out before they are summed up, because their bounds come from a sample and
+could differ if they were computed again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import Match, group_values, lookup
 from tillhouse.storage.scratch import pin
 
 POSITION = "position"
 
+_SLICE = "_slice"
 # monotonically_increasing_id() holds the partition number above 33 bits of row number.
 _ROW_BITS = 33
 
@@ -23,11 +26,7 @@ _ROW_BITS = 33
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str = POSITION
 ) -> DataFrame:
-    """Number the rows from 1, without gaps, in the given order, which must leave no ties.
-
-    The sorted rows are written out first, because the slices' bounds come from a sample and could
-    differ if they were computed again.
-    """
+    """Number the rows from 1, without gaps, in the given order, which must leave no ties."""
     sliced = pin(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     position = F.col(name) % (1 << _ROW_BITS) + 1
     if len(sliced.inputFiles()) > 1:
@@ -36,31 +35,21 @@ def with_position(
     return sliced.withColumn(name, position)
 
 
-def rank_by(positioned: DataFrame, measures: Sequence[str], name: str) -> Match:
-    """A match that gives rows their rank, once they are numbered in the order of `measures`.
+def with_rank(rows: DataFrame, measure: str, key: str, name: str) -> DataFrame:
+    """Rank rows by `measure`, greatest first and nulls last. Ties share a rank, and gaps follow.
 
-    A rank is the first position among the rows with the same measures, so ties share one and gaps
-    follow. Even a tie of most of the table stays spread over the slices.
+    The unique `key` breaks ties for the `position`. As it also cuts the slices, even a tie of most
+    of the table stays spread over the cluster.
     """
-    return group_values(positioned, measures, **{name: F.min(POSITION)})
-
-
-def with_rank(rows: DataFrame, measure: str, key: str, name: str) -> DataFrame:
-    """Rank rows by `measure`, greatest first and nulls last. `position` breaks ties by `key`."""
-    positioned = with_position(rows, [F.desc(measure), key])
-    return lookup(positioned, rank_by(positioned, [measure], name))
+    order = {measure: F.desc(measure), key: F.asc(key)}
+    return _with_ranks(rows, order, {POSITION: [measure, key], name: [measure]})
 
 
 def with_group_rank(rows: DataFrame, group: str, measure: str, key: str, name: str) -> DataFrame:
     """Rank rows as `with_rank` does, starting again at 1 in each group, however large."""
-    positioned = with_position(rows, [group, F.desc(measure), key])
-    starts = lookup(
-        positioned,
-        rank_by(positioned, [group], "_group_start"),
-        rank_by(positioned, [group, measure], "_tie_start"),
-    )
-    ranked = starts.withColumn(name, F.expr("_tie_start - _group_start + 1"))
-    return ranked.drop(POSITION, "_group_start", "_tie_start")
+    order = {group: F.asc(group), measure: F.desc(measure), key: F.asc(key)}
+    ranked = _with_ranks(rows, order, {name: [group, measure], "_group_start": [group]})
+    return ranked.withColumn(name, F.col(name) - F.col("_group_start") + 1).drop("_group_start")
 
 
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:
@@ -68,12 +57,12 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], weight: s
 
     The order must leave no ties.
     """
-    sliced = pin(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
-    before = _totals_before_slices(sliced, F.col("_slice"), F.col(weight))
-    within = F.sum(weight).over(Window.partitionBy("_slice").orderBy(*order))
+    sliced = pin(_in_slices(rows, order))
+    before = _totals_before_slices(sliced, F.col(_SLICE), F.col(weight))
+    within = F.sum(weight).over(Window.partitionBy(_SLICE).orderBy(*order))
     return sliced.select(
         *rows.columns,
-        (before[F.col("_slice")] + within).alias("running_total"),
+        (before[F.col(_SLICE)] + within).alias("running_total"),
         F.element_at(before, -1).alias("grand_total"),
     )
 
@@ -87,8 +76,59 @@ def top_rows(rows: DataFrame, count: int, measure: str, key: str, name: str) ->
     return best.withColumn(name, F.rank().over(Window.orderBy(F.desc(measure))))
 
 
+def _in_slices(rows: DataFrame, order: Iterable[Column | str]) -> DataFrame:
+    return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+
+
+def _with_ranks(
+    rows: DataFrame, order: Mapping[str, Column], ranks: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Add each of the `ranks`, which goes by some leading columns of `order`."""
+    within_slices = {
+        name: F.rank().over(Window.partitionBy(_SLICE).orderBy(*map(order.get, by))).cast("bigint")
+        for name, by in ranks.items()
+    }
+    ranked = pin(_in_slices(rows, order.values()).withColumns(within_slices), folders_by=_SLICE)
+    if len(ranked.inputFiles()) > 1:
+        summaries = (_slice_summary(name, by).alias(name) for name, by in ranks.items())
+        slices = ranked.groupBy(_SLICE).agg(*summaries).collect()
+        ranked = ranked.withColumns(
+            {name: _overall_rank(name, {s[_SLICE]: s[name] for s in slices}) for name in ranks}
+        )
+    return ranked.drop(_SLICE)
+
+
+def _slice_summary(rank: str, by: Sequence[str]) -> Column:
+    return F.struct(
+        F.count("*").alias("size"),
+        F.min_by(F.struct(*by), rank).alias("first"),
+        F.max_by(F.struct(*by), rank).alias("last"),
+        F.max(rank).alias("last_rank"),
+    )
+
+
+def _overall_rank(rank: str, summaries: Mapping[int, Row]) -> Column:
+    """Turn a rank within slices into one over all. A slice may open in the middle of a tie."""
+    count = max(summaries) + 1
+    rows_before, opening_ranks = [0] * count, [0] * count
+    seen, last, last_rank = 0, None, 0
+    for number, summary in sorted(summaries.items()):
+        rows_before[number] = seen
+        opening_ranks[number] = last_rank if summary.first == last else seen + 1
+        last_rank = opening_ranks[number] if summary.last_rank == 1 else seen + summary.last_rank
+        seen, last = seen + summary.size, summary.last
+    own_slice = F.col(_SLICE)
+    return F.when(F.col(rank) == 1, _constants(opening_ranks)[own_slice]).otherwise(
+        _constants(rows_before)[own_slice] + F.col(rank)
+    )
+
+
 def _totals_before_slices(sliced: DataFrame, slice_number: Column, weight: Column) -> Column:
     """A constant array with the summed weight before each slice, and that of all at its end."""
     totals = dict(sliced.groupBy(slice_number).agg(F.sum(weight)).collect())
     in_order = (totals.get(number, 0) for number in range(max(totals, default=0) + 1))
-    return F.expr(f"array({', '.join(f'{total}L' for total in accumulate(in_order, initial=0))})")
+    return _constants(accumulate(in_order, initial=0))
+
+
+def _constants(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")

@@ -3,6 +3,8 @@
 Their amounts are exact decimals and are ranked as such; `Table.conform` turns them into the doubles
 that most stores hold. Ranks count from 1, greatest first: ties share one, and nulls tie last. A
 ranked mart also carries `position`, its rows' order by rank and then id.
+
+Numbering a mart writes it to scratch space, so reading it again never goes back to the sales.
 """
 
 from collections.abc import Iterable
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import once, run_for_each
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.lookup import group_values, lookup
-from tillhouse.operators.ranking import rank_by, with_position, with_rank
+from tillhouse.operators.ranking import with_position, with_rank
 from tillhouse.plans import totals
 from tillhouse.schemas import marts
 from tillhouse.schemas.marts import Mart
@@ -23,12 +25,11 @@ from tillhouse.storage.scratch import pin
 
 def product_mart(product_totals: DataFrame) -> DataFrame:
     """Sold products ranked by units, each beside the revenue of its whole category."""
-    placed = with_position(product_totals, [F.desc("total_quantity_sold"), "product_id"])
-    return lookup(
-        placed,
-        rank_by(placed, ["total_quantity_sold"], "sales_rank"),
-        group_values(placed, ["category"], category_total_revenue=money_sum("total_revenue")),
-    ).withColumnsRenamed({"rating": "avg_rating", "review_count": "total_reviews"})
+    ranked = with_rank(product_totals, "total_quantity_sold", "product_id", "sales_rank")
+    revenue = group_values(ranked, ["category"], category_total_revenue=money_sum("total_revenue"))
+    return lookup(ranked, revenue).withColumnsRenamed(
+        {"rating": "avg_rating", "review_count": "total_reviews"}
+    )
 
 
 def quality_mart(product_totals: DataFrame) -> DataFrame:
@@ -38,12 +39,8 @@ def quality_mart(product_totals: DataFrame) -> DataFrame:
 
 def customer_mart(star: Star) -> DataFrame:
     """Buying customers ranked by spend, each beside the number of buyers in their country."""
-    placed = with_position(totals.per_customer(star), [F.desc("total_spent"), "customer_id"])
-    return lookup(
-        placed,
-        rank_by(placed, ["total_spent"], "customer_rank"),
-        group_values(placed, ["country"], customers_in_country=F.count("*")),
-    )
+    ranked = with_rank(totals.per_customer(star), "total_spent", "customer_id", "customer_rank")
+    return lookup(ranked, group_values(ranked, ["country"], customers_in_country=F.count("*")))
 
 
 def store_mart(star: Star) -> DataFrame:

@@ -12,7 +12,6 @@ from tillhouse.quality.constraints import ConstraintError
 from tillhouse.quality.control_totals import control_totals
 from tillhouse.schemas.marts import MARTS, Mart
 from tillhouse.sinks import SHAPES
-from tillhouse.storage.scratch import pin
 from tillhouse.storage.tables import TableStore
 
 
@@ -27,17 +26,14 @@ def publish(
     unknown = set(shapes) - set(SHAPES)
     if unknown:
         raise ValueError(f"unknown shapes {sorted(unknown)}; choose from {list(SHAPES)}")
-    computed = marts
-    if len(shapes) > 1:
-        computed = run_for_each(target.spark, lambda mart: pin(marts[mart]), marts)
     with ExitStack() as updates:
         drafts = {shape: updates.enter_context(target.child(shape).update()) for shape in shapes}
 
         def write(copy: tuple[str, Mart]) -> None:
             shape, mart = copy
-            SHAPES[shape].write(drafts[shape], mart, computed[mart])
+            SHAPES[shape].write(drafts[shape], mart, marts[mart])
 
-        run_for_each(target.spark, write, product(shapes, computed))
+        run_for_each(target.spark, write, product(shapes, marts))
 
 
 def read_report(target: TableStore, shape: str, mart: Mart) -> DataFrame:

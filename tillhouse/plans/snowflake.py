@@ -9,7 +9,6 @@ The snowflake is strict: a sale needs a readable date, three ids and both measur
 
 import logging
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +38,49 @@ NAME_SOURCES = {
     model.DIM_BRAND: ("product_brand",),
 }
 
+_IN_COUNTRY = {model.DIM_COUNTRY: ["country_name"]}
+_IN_CITY = {**_IN_COUNTRY, model.DIM_CITY: ["city_name", "country_id"]}
+
+# The columns by which a dimension's members name each of their parents. Parents are looked up in
+# this order, so the key of one can be part of the name of the next.
+_PARENT_NAMES = {
+    model.DIM_CITY: _IN_COUNTRY,
+    model.DIM_SELLER: _IN_COUNTRY,
+    model.DIM_STORE: _IN_CITY,
+    model.DIM_SUPPLIER: _IN_CITY,
+    model.DIM_PET: {model.DIM_PET_CATEGORY: ["category_name"]},
+    model.DIM_CUSTOMER: {
+        **_IN_COUNTRY,
+        model.DIM_PET_CATEGORY: ["pet_category"],
+        model.DIM_PET: ["pet_name", "pet_type", "pet_breed", "pet_category_id"],
+    },
+    model.DIM_PRODUCT: {
+        model.DIM_PRODUCT_CATEGORY: ["category_name"],
+        model.DIM_BRAND: ["brand_name"],
+        model.DIM_SUPPLIER: ["supplier_name"],
+    },
+}
+
 _log = logging.getLogger(__name__)
 
 
+def members(staging: DataFrame, table: Table) -> DataFrame:
+    """The members of one of the twelve dimensions, with their parents still given by name."""
+    if table in NAME_SOURCES:
+        return names(staging, table)
+    builders = {
+        model.DIM_CITY: cities,
+        model.DIM_PET: pets,
+        model.DIM_DATE: dates,
+        model.DIM_SUPPLIER: suppliers,
+        model.DIM_STORE: stores,
+        model.DIM_SELLER: sellers,
+        model.DIM_CUSTOMER: customers,
+        model.DIM_PRODUCT: products,
+    }
+    return builders[table](staging)
+
+
 def names(staging: DataFrame, table: Table) -> DataFrame:
     """The members of a dimension that holds only a name."""
     (label,) = table.natural_key
@@ -150,36 +189,6 @@ def fact_sales(staging: DataFrame, dim_date: DataFrame, dim_store: DataFrame) ->
     return model.FACT_SALES.conform(with_surrogate_key(resolved, "sale_id"))
 
 
-_IN_COUNTRY = {model.DIM_COUNTRY: ["country_name"]}
-_IN_CITY = {**_IN_COUNTRY, model.DIM_CITY: ["city_name", "country_id"]}
-
-# The dimensions that have parents: their members, and the columns by which these name each parent.
-# Parents are looked up in this order, so the key of one can be part of the name of the next.
-_CHILDREN = {
-    model.DIM_CITY: (cities, _IN_COUNTRY),
-    model.DIM_SELLER: (sellers, _IN_COUNTRY),
-    model.DIM_STORE: (stores, _IN_CITY),
-    model.DIM_SUPPLIER: (suppliers, _IN_CITY),
-    model.DIM_PET: (pets, {model.DIM_PET_CATEGORY: ["category_name"]}),
-    model.DIM_CUSTOMER: (
-        customers,
-        {
-            **_IN_COUNTRY,
-            model.DIM_PET_CATEGORY: ["pet_category"],
-            model.DIM_PET: ["pet_name", "pet_type", "pet_breed", "pet_category_id"],
-        },
-    ),
-    model.DIM_PRODUCT: (
-        products,
-        {
-            model.DIM_PRODUCT_CATEGORY: ["category_name"],
-            model.DIM_BRAND: ["brand_name"],
-            model.DIM_SUPPLIER: ["supplier_name"],
-        },
-    ),
-}
-
-
 def write_snowflake(staging: DataFrame, draft: Draft) -> None:
     """Replace the thirteen tables, the quarantined sales and the report on over-long text.
 
@@ -207,11 +216,8 @@ def _keyed_rows(
     """The rows of one table, with keys of their own and those of their `stored` parents."""
     if table is model.FACT_SALES:
         return fact_sales(staging, stored(model.DIM_DATE), stored(model.DIM_STORE))
-    if table is model.DIM_DATE:
-        return dates(staging)
-    members, parents = _CHILDREN.get(table, (partial(names, table=table), {}))
-    rows = members(staging)
-    for parent, naming in parents.items():
+    rows = members(staging, table)
+    for parent, naming in _PARENT_NAMES.get(table, {}).items():
         keys = stored(parent).select(*parent.natural_key, *parent.key).toDF(*naming, *parent.key)
         rows = lookup(rows, Match(keys, naming), costly=True)
     (key,) = table.key

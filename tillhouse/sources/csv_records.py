@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tillhouse.schemas.flat import STAGE_TEXT
 from tillhouse.schemas.table import Table
 
-# All repeats are possessive, so matching takes linear time and no stack, however long a field is.
-_FIELD = r'(?>(?:"[^"]*+")++|[^",]*+)'
+# No group gives back what it has matched, so matching takes linear time and no stack, however long
+# a field is. The runs inside them are plain greedy ones, for which Java has a much faster loop.
+_FIELD = r'(?>(?:"[^"]*")++|[^",]*)'
 _ALL_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(STAGE_TEXT.columns) - 1}}}+\z"
 SOUND_QUOTING = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # Skips a byte order mark, then runs to a line break outside quotes, or to the end of the file.
-_RECORD = r'(?:\A\x{FEFF}?+|(?!\z))((?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))*+)(?:\r?\n|\z)'
+_RECORD = r'(?:\A\x{FEFF}?+|(?!\z))((?:[^"\r\n]+|"[^"]*"?|\r(?!\n))*+)(?:\r?\n|\z)'
 # Any integer of so many digits fits the type.
 _SAFE_DIGITS = {"smallint": 4, "int": 9, "bigint": 18}
 
@@ -71,14 +72,14 @@ def with_fields(records: DataFrame) -> DataFrame:
 
 def _fitting_field(kind: str, limit: int | None) -> str:
     if kind == "string":
-        return _FIELD if limit is None else f'(?>"(?:[^"]|""){{0,{limit}}}+"|[^",]{{0,{limit}}}+)'
+        return _FIELD if limit is None else f'(?>"(?:[^"]|""){{0,{limit}}}+"|[^",]{{0,{limit}}})'
     if kind in _SAFE_DIGITS:
-        digits = f"[0-9]{{1,{_SAFE_DIGITS[kind]}}}+"
+        digits = f"[0-9]{{1,{_SAFE_DIGITS[kind]}}}"
     else:
         precision, scale = map(int, kind.removeprefix("decimal(").removesuffix(")").split(","))
         # One digit is held back, because rounding up may need it.
-        digits = rf"[0-9]{{1,{precision - scale - 1}}}+(?:\.[0-9]++)?+"
-    number = f" *+[+-]?+{digits} *+"
+        digits = rf"[0-9]{{1,{precision - scale - 1}}}(?:\.[0-9]+)?"
+    number = f" *[+-]?{digits} *"
     return f'(?>{number}|"{number}"|)'
 
 

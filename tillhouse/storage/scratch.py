@@ -30,14 +30,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/{purpose}-{uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return the written copy.
+def pin(rows: DataFrame, folders_by: str | None = None) -> DataFrame:
+    """Compute `rows` once and return the written copy, with a folder per value of `folders_by`.
 
     This cuts the lineage, freezes generated numbers, and tells the optimizer the true size. Later
     passes read only the columns they need, which a row-wise checkpoint would not allow.
     """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folders_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

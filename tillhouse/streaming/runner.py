@@ -1,11 +1,11 @@
 """Running a stream into a table store, so that a restart neither loses nor doubles input."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import WIDE_ROWS, unless_set
 from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.tables import Draft, TableStore
 
@@ -51,18 +51,6 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(commit)
     )
-    with _unless_set(rows.sparkSession, _STATE_ON_DISK):
+    # A stream takes its own copy of the settings as it starts.
+    with unless_set(rows.sparkSession, _STATE_ON_DISK | WIDE_ROWS):
         return writer.start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the caller left open, just while a stream takes its copy of them."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
