@@ -1,11 +1,13 @@
 """Stand-ins for stores that run as servers. They keep their data in files and open no port."""
 
 import json
+import re
 import sqlite3
 from contextlib import closing
 from pathlib import Path
 from uuid import uuid4
 
+from pyspark import TaskContext
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 
@@ -30,8 +32,50 @@ class _RecordingWriter(DataSourceWriter):
         return WriterCommitMessage()
 
 
+class ColumnarClient:
+    """The statements that replace a columnar table, on a SQLite file that all tasks share.
+
+    With `unsteady`, each task fails once, just after its first rows have gone in.
+    """
+
+    def __init__(self, path: str, unsteady: bool = False):
+        self.database = sqlite3.connect(path, timeout=120, isolation_level=None)
+        self.database.execute("pragma synchronous = off")
+        self.unsteady = unsteady
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *error):
+        self.database.close()
+
+    def command(self, statement):
+        match statement.split():
+            case ["SELECT", *_]:
+                return self.database.execute(statement).fetchone()[0]
+            case ["OPTIMIZE", "TABLE", name, "FINAL", "DEDUPLICATE"]:
+                script = f"""create table aside as select distinct * from {name}; drop table {name};
+                             alter table aside rename to {name}"""
+            case ["EXCHANGE", "TABLES", one, "AND", other]:
+                moves = [(one, "aside"), (other, one), ("aside", other)]
+                script = ";".join(f"alter table {old} rename to {new}" for old, new in moves)
+            case _:
+                script = re.sub(r"Nullable\(\w+\)|ENGINE = .*", "", statement)
+        self.database.executescript(script)
+
+    def insert_arrow(self, name, block):
+        statement = f"insert into {name} values (:{', :'.join(block.column_names)})"
+        self.database.executemany(statement, block.to_pylist())
+        if self.unsteady and TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    def tables(self):
+        names = self.database.execute("select name from sqlite_master").fetchall()
+        return {name: sorted(self.database.execute(f"select * from {name}")) for (name,) in names}
+
+
 class KeyValueClient:
-    """The commands for hashes and sorted sets, on a SQLite file that all tasks share."""
+    """The commands for hashes, sorted sets and lists, on a SQLite file that all tasks share."""
 
     def __init__(self, path: str):
         self.path = path
@@ -63,19 +107,19 @@ class KeyValueClient:
 
     zadd = hset
 
-    def rename(self, old, new):
-        self.delete(new)
-        self._run("update data set key = ? where key = ?", new, old)
+    def sort(self, key, by, store):
+        scores = self.hgetall(key)
+        self.delete(store)
+        self.hset(store, dict(enumerate(sorted(scores, key=scores.get))))
 
-    def exists(self, key):
-        return bool(self.hgetall(key))
+    def keys(self):
+        return {key for (key,) in self._run("select key from data")}
 
     def hgetall(self, key):
         return dict(self._run("select field, value from data where key = ?", key))
 
-    def zrange(self, key, first, last):
-        scores = self.hgetall(key)
-        return sorted(scores, key=scores.get)[first : last + 1]
+    def lrange(self, key, first, last):
+        return [value for _, value in sorted(self.hgetall(key).items())][first : last + 1]
 
     def _run(self, statement, *values):
         if self.queued is not None:

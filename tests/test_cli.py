@@ -58,6 +58,8 @@ def test_from_csv_files_to_a_report_and_a_database(spark, tillhouse, tmp_path):
         "cast in out",
         "load-snowflake in out",
         "send in some.connector --option table={table}",
+        "flatten in out",
+        "send-columns in somewhere",
         "send-hashes in somewhere",
         "import in out --model snowflake",
         "unused out",
@@ -80,3 +82,19 @@ def test_the_help_says_what_each_query_is_for(capsys):
     with pytest.raises(SystemExit):
         cli.parse(["query", "--help"])
     assert "The ten customers who spent the most." in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("dialect", "column", "key"),
+    [
+        ("relational", '"total_revenue" double precision', 'PRIMARY KEY ("year", "month")'),
+        ("columnar", '"total_revenue" Nullable(Float64)', 'ORDER BY ("year", "month")'),
+        ("wide_column", '"store_name" text', 'PRIMARY KEY ("year", "month")'),
+    ],
+)
+def test_the_marts_are_declared_without_a_session(capsys, dialect, column, key):
+    cli.main(["declare", "marts", dialect])
+    printed = capsys.readouterr().out
+    assert printed.count("CREATE TABLE") == 6
+    assert column in printed
+    assert key in printed

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import duckdb
 import pytest
 
 from tests.support import assert_same_rows, rows_of, stopped_before_commit, write_extract
@@ -11,6 +12,7 @@ from tillhouse.plans import snowflake, staging
 from tillhouse.plans.publishing import read_report
 from tillhouse.quality.constraints import ConstraintError
 from tillhouse.schemas import snowflake as model
+from tillhouse.schemas import statements
 from tillhouse.schemas.flat import STAGE_CAST, STAGE_TEXT
 from tillhouse.schemas.marts import STORES
 from tillhouse.sinks import SHAPES
@@ -104,6 +106,43 @@ def test_stored_keys_lead_to_the_parents_that_staging_names(
     assert_same_rows(joined.select(expected.columns), expected)
 
 
+def test_a_database_that_enforces_the_declared_constraints_takes_every_row(stored_snowflake):
+    with duckdb.connect() as database:
+        for table in model.TABLES:
+            (folder,) = stored_snowflake.folders(table.name)
+            database.execute(statements.relational(table))
+            database.execute(f"INSERT INTO {table.name} FROM '{folder}/*.parquet'")
+        with pytest.raises(duckdb.ConstraintException, match="foreign key"):
+            database.execute("INSERT INTO dim_city VALUES (-1, 'Nowhere', NULL, -1)")
+
+
+@pytest.fixture(scope="module")
+def folded_star(spark, stored_snowflake, tmp_path_factory):
+    target = str(tmp_path_factory.mktemp("folded"))
+    return loads.flatten_snowflake(spark, stored_snowflake.location, target)
+
+
+# For some star tables: columns that parents supply, and where the snowflake's members have them.
+FOLDED_COLUMNS = {
+    "dim_customer": (snowflake.customers, {"country": "country_name", "pet_breed": "pet_breed"}),
+    "dim_seller": (snowflake.sellers, {"seller_id": "seller_id", "country": "country_name"}),
+    "dim_product": (snowflake.products, {"category": "category_name", "brand": "brand_name"}),
+    "dim_store": (snowflake.stores, {"store_name": "name", "store_country": "country_name"}),
+}
+
+
+@pytest.mark.parametrize("table", FOLDED_COLUMNS)
+def test_a_folded_dimension_keeps_every_member(spark, unruly_extract, folded_star, table):
+    members, columns = FOLDED_COLUMNS[table]
+    expected = members(read_table(spark, unruly_extract, STAGE_TEXT)).select(*columns.values())
+    assert_same_rows(folded_star.read(table).select(*columns), expected)
+
+
+def test_folding_keeps_every_sale(stored_snowflake, folded_star):
+    sales = stored_snowflake.read("fact_sales")
+    assert_same_rows(folded_star.read("fact_sales").select(sales.columns), sales)
+
+
 def test_overlong_text_is_reported_and_kept(stored_snowflake):
     reported = stored_snowflake.read(snowflake.OVERLONG_TEXT).select("column_name", "longest")
     assert rows_of(reported) == [("customer_postal_code", 21), ("seller_postal_code", 21)]

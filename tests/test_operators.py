@@ -45,6 +45,13 @@ def test_ranks_and_positions_equal_those_of_a_global_window(either_way, scores):
     assert "SinglePartition" not in plan_of(ranked)
 
 
+def test_a_tie_of_all_rows_is_ranked_by_many_tasks(spread_out):
+    ranked = with_rank(spread_out.range(5000).selectExpr("id", "id * 0 as x"), "x", "id", "rank")
+    sizes = [size for _, size in ranked.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 1500
+    assert ranked.where("rank = 1 and position = id + 1").count() == 5000
+
+
 def test_ranks_are_whole_when_every_task_fails_once(spread_out, scores):
     def fail_at_first(batches):
         yield from batches

@@ -10,8 +10,8 @@ from tests import stand_ins
 from tests.support import assert_same_rows, frame, run_sql
 from tillhouse.jobs.reports import send_reports
 from tillhouse.queries.marts_sql import MART_TIME
-from tillhouse.schemas.marts import MARTS, STORES
-from tillhouse.sinks.servers import Connector, KeyValueServer
+from tillhouse.schemas.marts import MARTS, STORES, TIME
+from tillhouse.sinks.servers import ColumnarServer, Connector, KeyValueServer
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -42,13 +42,46 @@ def test_hashes_are_replaced_whole_and_the_key_list_is_rebuilt(spark, tmp_path):
 
     first = [(store_id, "Oslo", 13 - store_id) for store_id in range(1, 13)]
     server.send(STORES, frame(spark, first, "store_id int, store_city string, position int"))
-    assert client.zrange(report, 0, 10) == [f"{report}:{n}" for n in range(12, 1, -1)]
+    assert client.lrange(report, 0, 10) == [f"{report}:{n}" for n in range(12, 1, -1)]
 
     ddl = "store_id int, store_name string, position int"
     server.send(STORES, frame(spark, [(1, None, 2), (20, "Paws", 1)], ddl))
-    assert client.zrange(report, 0, 9) == [f"{report}:20", f"{report}:1"]
+    assert client.lrange(report, 0, 9) == [f"{report}:20", f"{report}:1"]
     assert client.hgetall(f"{report}:1") == {"store_id": "1", "store_name": ""}
     assert client.hgetall(f"{report}:2") == {"store_id": "2", "store_city": "Oslo"}
 
     server.send(STORES, frame(spark, [], ddl))
-    assert client.zrange(report, 0, 9) == []
+    assert client.lrange(report, 0, 9) == []
+    assert all(key.startswith(f"{report}:") for key in client.keys())
+
+
+def test_a_known_connector_needs_only_its_connection():
+    graph = Connector.named("graph", {"url": "bolt://graph.example.com", "labels": ":Own{label}"})
+    assert graph.options == {
+        "url": "bolt://graph.example.com",
+        "labels": ":Own{label}",
+        "node.keys": "{key}",
+    }
+    assert Connector.named("orc", {"path": "{table}"}) == Connector("orc", {"path": "{table}"})
+
+
+def test_a_store_with_ids_of_its_own_gets_the_key_as_id(spark, tmp_path):
+    folder = str(tmp_path / "months")
+    Connector("json", {"path": folder}, "_id").send(TIME, frame(spark, [(2021, 3)], TIME.table))
+    assert [row["_id"] for row in spark.read.json(folder).collect()] == ["2021_3"]
+
+
+def test_a_columnar_table_is_replaced_whole_even_if_tasks_run_twice(spark, tmp_path):
+    connect = partial(stand_ins.ColumnarClient, str(tmp_path / "store.db"), unsteady=True)
+    editions = [[(2020, 1, 5.0, 1, 5.0)], [], [(2021, 1, None, 2, None), (2021, 2, 0.5, 1, 0.5)]]
+    with connect() as client:
+        for months in editions:
+            ColumnarServer(connect).send(TIME, frame(spark, months, TIME.table))
+            assert client.tables() == {TIME.table.name: months}
+
+        failing = spark.range(1).selectExpr(
+            *(f"int(raise_error('stopped by the test')) as {name}" for name in TIME.table.columns)
+        )
+        with pytest.raises(Exception, match="stopped by the test"):
+            ColumnarServer(connect).send(TIME, failing)
+        assert client.tables() == {TIME.table.name: editions[-1]}

@@ -16,9 +16,10 @@ from tillhouse.quality.control_totals import control_totals
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.schemas import snowflake, star
 from tillhouse.schemas.marts import MARTS
+from tillhouse.schemas.statements import DIALECTS
 from tillhouse.session import build_session
 from tillhouse.sinks import SHAPES
-from tillhouse.sinks.servers import Connector, KeyValueServer
+from tillhouse.sinks.servers import KNOWN_CONNECTORS, ColumnarServer, Connector, KeyValueServer
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import Source
 from tillhouse.storage.tables import TableStore
@@ -40,8 +41,11 @@ _STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command in a session of its own."""
+    """Run one command, in a session of its own if it needs one."""
     options = parse(arguments)
+    if options["job"] is _declare:
+        _declare(options["model"], options["dialect"])
+        return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(tillhouse.__name__).setLevel(logging.INFO)
     with build_session(master=options["master"], settings=dict(options["conf"])) as spark:
@@ -86,13 +90,30 @@ def _export(spark: SparkSession, source: Source, url: str, model: str) -> None:
     copies.export_tables(spark, source, Database.from_session(spark, url), _MODELS[model])
 
 
+def _declare(model: str, dialect: str) -> None:
+    """Print the statements that create the snowflake's or the marts' tables in a store."""
+    if model == "snowflake" and dialect != "relational":
+        raise SystemExit("only a relational database can hold the snowflake")
+    for table in _MODELS[model]:
+        print(f"{DIALECTS[dialect](table)};\n")
+
+
 def _send(spark: SparkSession, source: Source, connector: str, option: list) -> None:
     """Write the marts of a star to a running store through its Spark connector.
 
-    In option values, {table}, {label} and {key} stand for each mart's table name, node label and
-    key columns.
+    A known kind of store needs only the options for its connection. In option values, {table},
+    {label} and {key} stand for each mart's table name, node label and key columns.
     """
-    reports.send_reports(spark, source, Connector(connector, dict(option)))
+    reports.send_reports(spark, source, Connector.named(connector, dict(option)))
+
+
+def _send_columns(spark: SparkSession, source: Source, url: str) -> None:
+    """Write the marts of a star to a columnar database server, as tables sorted by key."""
+    try:
+        from clickhouse_connect import get_client
+    except ImportError as missing:
+        raise SystemExit("this command needs clickhouse-connect on every node") from missing
+    reports.send_reports(spark, source, ColumnarServer(partial(get_client, dsn=url)))
 
 
 def _send_hashes(spark: SparkSession, source: Source, url: str) -> None:
@@ -179,7 +200,9 @@ _PARAMETERS = {
     "target": {"help": "the location to write to"},
     "store": {"help": "the location that a job wrote to"},
     "url": {"help": "the address of the database or server"},
-    "connector": {"help": "the name of a Spark data source"},
+    "connector": {"help": f"{', '.join(KNOWN_CONNECTORS)}, or the name of a Spark data source"},
+    "model": {"choices": ("snowflake", "marts")},
+    "dialect": {"choices": DIALECTS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of those below"},
     "stream": {"choices": _STREAMS, "metavar": "stream", "help": "one of those below"},
     "shape": {"choices": SHAPES},
@@ -204,9 +227,12 @@ _COMMANDS = {
     "cast": (loads.cast_staging, "source", "target", "--run-id"),
     "load-snowflake": (loads.load_snowflake, "source", "target", "--run-id"),
     "load-star": (loads.load_star, "source", "target", "--run-id"),
+    "flatten": (loads.flatten_snowflake, "source", "target", "--run-id"),
     "merge": (merges.merge_delivery, "source", "target", "--delivery-id"),
     "publish": (reports.publish_reports, "source", "target", "--shapes"),
+    "declare": (_declare, "model", "dialect"),
     "send": (_send, "source", "connector", "--option"),
+    "send-columns": (_send_columns, "source", "url"),
     "send-hashes": (_send_hashes, "source", "url"),
     "import": (_import, "source", "target", "--model"),
     "export": (_export, "source", "url", "--model"),

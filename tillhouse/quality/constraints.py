@@ -118,19 +118,35 @@ def enforce(tables: Mapping[Table, DataFrame]) -> None:
         )
         return tables[table].selectExpr(f"inline(array({listed}))")
 
-    broken = (
-        stack(map(mentioned_in, tables))
-        .where("number is not null or text is not null")
-        .groupBy("key", "number", "text")
-        .agg(F.count_if("holds").alias("held"), F.max_by("rule", "holds").alias("rule"))
-        .where("held <> 1")
+    values = stack(map(mentioned_in, tables)).where("number is not null or text is not null")
+    if not _each_held_once(values):
+        broken = (mentions[rule] for (rule,) in _broken_rules(values).collect())
+        raise ConstraintError("; ".join(sorted(f"{m.table.name} {m.fault}" for m in broken)))
+
+
+def _each_held_once(values: DataFrame) -> bool:
+    """Numbers are checked 64 to a row, as bits, so a run of generated keys shuffles very little."""
+    bit = "shiftleft(1L, int(coalesce(number, 0) & 63))"
+    return (
+        values.groupBy("key", F.shiftright("number", 6), "text")
+        .agg(
+            F.count_if("holds").alias("holders"),
+            F.expr(f"bit_or(if(holds, {bit}, 0)) as held"),
+            F.expr(f"bit_or({bit}) as mentioned"),
+        )
+        .where("held <> mentioned or holders <> bit_count(held)")
+        .isEmpty()
+    )
+
+
+def _broken_rules(values: DataFrame) -> DataFrame:
+    return (
+        values.groupBy("key", "number", "text")
+        .agg(F.count_if("holds").alias("holders"), F.max_by("rule", "holds").alias("rule"))
+        .where("holders <> 1")
         .select("rule")
         .distinct()
-        .collect()
     )
-    if broken:
-        faults = (f"{mentions[rule].table.name} {mentions[rule].fault}" for (rule,) in broken)
-        raise ConstraintError("; ".join(sorted(faults)))
 
 
 @dataclass(frozen=True)

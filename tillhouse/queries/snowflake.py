@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import run_together
-from tillhouse.jobs.loads import load_snowflake
+from tillhouse.jobs.loads import flatten_snowflake, load_snowflake
 from tillhouse.jobs.refreshes import refresh_snowflake
 from tillhouse.operators.combine import stack
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.operators.survivors import with_surrogate_key
 from tillhouse.plans import snowflake, snowflake_reports
+from tillhouse.plans.marts import supplier_mart
 from tillhouse.plans.staging import REJECTED_SALES, unreadable_sales
 from tillhouse.quality.control_totals import control_totals
 from tillhouse.schemas import snowflake as model
 from tillhouse.schemas.flat import STAGE_TEXT
-from tillhouse.sources.tables import read_table
+from tillhouse.schemas.marts import SUPPLIERS
+from tillhouse.sources.tables import Star, read_table
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.tables import TableStore
 
@@ -126,5 +128,13 @@ def snowflake_weekday_sales(spark: SparkSession, folder: str) -> DataFrame:
     return snowflake_reports.weekday_sales(stored)
 
 
+def snowflake_mart_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the snowflake, fold it into a star, and make the supplier mart of that."""
+    stored = load_snowflake(spark, folder, scratch_path(spark, "snowflake"))
+    folded = flatten_snowflake(spark, stored.location, scratch_path(spark, "star"))
+    suppliers = supplier_mart(Star.open(spark, folded.location))
+    return SUPPLIERS.table.conform(suppliers).drop("supplier_id")
+
+
 def _staging(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STAGE_TEXT)

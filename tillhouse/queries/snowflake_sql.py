@@ -3,6 +3,7 @@
 Surrogate keys have no fixed values, so the statements whose names end in `_WITHOUT_KEYS` omit them.
 """
 
+from tillhouse.queries.marts_sql import mean
 from tillhouse.queries.staging_sql import CAST_COLUMNS, CSV_LOAD_TEXT, read_as
 from tillhouse.queries.star_sql import fullest
 
@@ -163,3 +164,13 @@ SELECT category_name, dayofweek(full_date)::SMALLINT AS day_of_week, count(*) AS
 FROM ({SALES_WITHOUT_KEYS}) JOIN ({SNOWFLAKE_DIM_PRODUCT}) USING (product_id)
 GROUP BY ALL
 """
+
+SNOWFLAKE_MART_SUPPLIERS = f"""
+SELECT supplier_name, country_name AS supplier_country, sum(total_price)::DOUBLE AS total_revenue,
+       {mean("price")} AS avg_product_price, count(*) AS total_orders,
+       rank() OVER (ORDER BY sum(total_price) DESC)::INT AS supplier_rank
+FROM ({SALES_WITHOUT_KEYS})
+JOIN ({SNOWFLAKE_DIM_PRODUCT}) products USING (product_id)
+JOIN ({SUPPLIERS_WITHOUT_KEYS}) suppliers ON suppliers.name = products.supplier_name
+GROUP BY supplier_name, country_name
+"""

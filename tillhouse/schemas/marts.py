@@ -20,6 +20,11 @@ class Mart:
         """The label of the mart's graph nodes, such as `ReportTimeSales`."""
         return self.table.name.title().replace("_", "")
 
+    @property
+    def row_id(self) -> str:
+        """SQL for a row's key as one text, such as `2021_3` for a month."""
+        return f"concat_ws('_', {', '.join(self.table.key)})"
+
 
 PRODUCTS = Mart(
     "products",

@@ -22,7 +22,7 @@ def as_hashes(mart: Mart, rows: DataFrame) -> DataFrame:
     columns = [column for column in mart.table.columns if column in rows.columns]
     fields = [f"'{column}', coalesce(string({column}), '')" for column in columns]
     if len(mart.table.key) > 1:
-        fields.append(f"'period_id', {_row_id(mart)}")
+        fields.append(f"'period_id', {mart.row_id}")
     return rows.selectExpr(_hash_key(mart), f"map({', '.join(fields)}) as fields")
 
 
@@ -79,9 +79,5 @@ def _list_name(mart: Mart) -> str:
     return f"{mart.table.name}_keys"
 
 
-def _row_id(mart: Mart) -> str:
-    return f"concat_ws('_', {', '.join(mart.table.key)})"
-
-
 def _hash_key(mart: Mart) -> str:
-    return f"'{mart.table.name}:' || {_row_id(mart)} as hash_key"
+    return f"'{mart.table.name}:' || {mart.row_id} as hash_key"

@@ -1,17 +1,18 @@
 """Sending marts to stores that run as servers. The caller supplies the connection.
 
-All rows are written by the executors, and each is stored under its key, so a task that runs twice
-does no harm in a store that keeps one row per key.
+All rows are written by the executors, and a task that runs twice leaves no row twice.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from itertools import batched
 from typing import Any, Protocol
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
+from tillhouse.schemas import statements
 from tillhouse.schemas.marts import Mart
 from tillhouse.sinks.key_value import as_hashes, as_key_list
 
@@ -28,11 +29,19 @@ class Connector:
     """A store that has a Spark data source, which must be on the session's class path.
 
     In the values of `options`, `{table}`, `{label}` and `{key}` stand for each mart's table name,
-    node label and comma-separated key columns.
+    node label and comma-separated key columns. The store must keep one row per key; if it knows
+    rows by a field of its own, `id_field` names it.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    id_field: str | None = None
+
+    @classmethod
+    def named(cls, name: str, options: Mapping[str, str]) -> "Connector":
+        """One of the `KNOWN_CONNECTORS` with the caller's `options` added, or any data source."""
+        known = KNOWN_CONNECTORS.get(name, cls(name))
+        return replace(known, options={**known.options, **options})
 
     def send(self, mart: Mart, rows: DataFrame) -> None:
         """Overwrite the mart's table, collection or nodes, in its published types."""
@@ -42,39 +51,90 @@ class Connector:
             .replace("{key}", ",".join(mart.table.key))
             for name, value in self.options.items()
         }
-        mart.table.conform(rows).write.options(**options).save(format=self.format, mode="overwrite")
+        typed = mart.table.conform(rows)
+        if self.id_field:
+            typed = typed.selectExpr(f"{mart.row_id} as `{self.id_field}`", "*")
+        typed.write.options(**options).save(format=self.format, mode="overwrite")
+
+
+# The usual data source for each kind of store, and the options that tell it about a mart.
+KNOWN_CONNECTORS = {
+    "wide_column": Connector(
+        "org.apache.spark.sql.cassandra", {"table": "{table}", "confirm.truncate": "true"}
+    ),
+    "graph": Connector("org.neo4j.spark.DataSource", {"labels": ":{label}", "node.keys": "{key}"}),
+    "document": Connector("mongodb", {"collection": "{table}"}, id_field="_id"),
+}
+
+
+@dataclass(frozen=True)
+class ColumnarServer:
+    """A columnar database. `connect` runs in each task and gives a `clickhouse-connect` client."""
+
+    connect: Callable[[], Any] = field(repr=False)
+    batches_per_insert: int = 50
+
+    def send(self, mart: Mart, rows: DataFrame) -> None:
+        """Fill a new table, and swap it with the mart's old one, so that readers see either."""
+        table = mart.table
+        spare = replace(table, name=f"{table.name}_{uuid4().hex}")
+        with self.connect() as client:
+            client.command(statements.columnar(spare))
+            try:
+                sent = self._insert(spare.name, table.conform(rows))
+                if int(client.command(f"SELECT count() FROM {spare.name}")) > sent:
+                    client.command(f"OPTIMIZE TABLE {spare.name} FINAL DEDUPLICATE")
+                client.command(statements.columnar(table))
+                client.command(f"EXCHANGE TABLES {spare.name} AND {table.name}")
+            finally:
+                client.command(f"DROP TABLE {spare.name}")
+
+    def _insert(self, name: str, rows: DataFrame) -> int:
+        """Insert the rows as Arrow batches, and return their number."""
+        connect, batches_per_insert = self.connect, self.batches_per_insert
+
+        def insert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with connect() as client:
+                for block in map(pa.Table.from_batches, batched(batches, batches_per_insert)):
+                    client.insert_arrow(name, block)
+                    yield pa.record_batch({"sent": [block.num_rows]})
+
+        inserts = rows.mapInArrow(insert_partition, "sent bigint")
+        return inserts.selectExpr("coalesce(sum(sent), 0)").first()[0]
 
 
 @dataclass(frozen=True)
 class KeyValueServer:
     """A store of hashes. `connect` runs in each task and gives a client like those of `redis-py`.
 
-    Many tasks can't append to one list in order, so a report's key list is a sorted set under the
-    report's name, scored by position: `ZRANGE <report> 0 9` gives the first ten keys.
+    A report's key list lies under its name: `LRANGE <report> 0 9` gives the first ten keys.
     """
 
     connect: Callable[[], Any] = field(repr=False)
     rows_per_request: int = 1000
 
     def send(self, mart: Mart, rows: DataFrame) -> None:
-        """Replace the hashes of these rows whole, and then the key list in one step."""
-        key_list = mart.table.name
-        unfinished = f"{key_list}.{uuid4().hex}"
+        """Replace the hashes of these rows whole, and then the key list in one step.
+
+        Many tasks can't append to one list in order. They fill a set that is sorted by position,
+        and the server copies that into the list.
+        """
+        by_position = f"{mart.table.name}.{uuid4().hex}"
 
         def replace_hash(commands: Any, row: Row) -> None:
             commands.delete(row.hash_key)
             commands.hset(row.hash_key, mapping=row.fields)
 
         def list_key(commands: Any, row: Row) -> None:
-            commands.zadd(unfinished, {row.hash_key: row.list_position})
+            commands.zadd(by_position, {row.hash_key: row.list_position})
 
         self._for_each(as_hashes(mart, rows), replace_hash)
-        self._for_each(as_key_list(mart, rows), list_key)
         with self.connect() as client:
-            if client.exists(unfinished):
-                client.rename(unfinished, key_list)
-            else:
-                client.delete(key_list)
+            try:
+                self._for_each(as_key_list(mart, rows), list_key)
+                client.sort(by_position, by="nosort", store=mart.table.name)
+            finally:
+                client.delete(by_position)
 
     def _for_each(self, rows: DataFrame, queue: Callable[[Any, Row], None]) -> None:
         connect, rows_per_request = self.connect, self.rows_per_request
