@@ -6,11 +6,12 @@ import pytest
 
 from tests.support import assert_same_rows, frame, rows_of, settings
 from tests.unruly_data import csv_text, unruly_tables
-from tillhouse.plans.staging import accepted_rows, malformed_files, unfit_files
+from tillhouse.plans.staging import accepted_rows, malformed_files, staged_rows, unfit_files
 from tillhouse.quality.losses import audit_files
-from tillhouse.schemas.flat import SALE_FILES, STAGE_TEXT
-from tillhouse.sources.csv_records import split_records
-from tillhouse.sources.deliveries import DeliveryArchive, DeliveryFolder
+from tillhouse.schemas.flat import SALE_FILES, STAGE_TEXT, STAGE_TYPED
+from tillhouse.sources.csv_records import all_records_fit, split_records
+from tillhouse.sources.deliveries import DeliveryArchive, DeliveryFolder, screen
+from tillhouse.storage.scratch import pin
 
 HEADER = csv_text([])
 NULL_FIELDS = "," * 49
@@ -91,6 +92,37 @@ def test_values_at_the_limits_of_their_types_fit_and_those_beyond_do_not(spark):
     }
 
 
+@pytest.mark.parametrize(
+    ("table", "faulty_files"), [(STAGE_TEXT, malformed_files), (STAGE_TYPED, unfit_files)]
+)
+def test_no_file_that_is_cleared_at_a_glance_has_a_faulty_record(spark, table, faulty_files):
+    random = Random(2)
+    sale = {"id": 7, "product_rating": "9.9", "product_color": "x" * 50, "store_name": 'a,"\n'}
+    files = {}
+    for number in range(3000):
+        body = csv_text([sale, sale], random.choice(["\n", "\r\n"])).partition("country")[2]
+        cut = len(body) - random.randrange(280)
+        damage = random.choice(["", *'",\r\n9 x\ufeff'])
+        files[str(number)] = body[:cut] + damage + body[cut + random.randrange(2) :]
+    contents = frame(spark, files.items(), "file_name string, content string")
+    cleared = contents.where(all_records_fit(table))
+    assert 100 < cleared.count() < 2900
+    assert faulty_files(split_records(cleared)).isEmpty()
+
+
+def test_faultless_files_are_never_set_aside(spark, tmp_path):
+    contents = {
+        "plain.csv": csv_text([{"id": 1}]),
+        "marked.csv": "\ufeff" + csv_text([{"store_name": "a\r\nb"}], "\r\n").rstrip(),
+        "cut off.csv": csv_text([{"id": 1}]) + '"',
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    folder = DeliveryFolder(spark, str(tmp_path))
+    _, doubtful = screen(folder, folder.files(), STAGE_TYPED)
+    assert rows_of(doubtful.select("file_name").distinct()) == [("cut off.csv",)]
+
+
 @pytest.fixture(scope="module")
 def unruly_folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("deliveries")
@@ -113,9 +145,8 @@ def test_every_way_of_reading_gives_the_same_records(spark, unruly_extract, unru
         return audit_files(source).where("status <> 'empty'").drop("copy_of")
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert_same_rows(
-            loaded(deliveries.records(deliveries.files())), loaded(archive.records(archive.files()))
-        )
+        staged = staged_rows(deliveries, deliveries.files(), STAGE_TEXT, pin)
+        assert_same_rows(staged, loaded(archive.records(archive.files())))
         assert_same_rows(verdicts(deliveries), verdicts(archive))
 
 

@@ -15,7 +15,7 @@ from tillhouse.operators import pair_tiles
 from tillhouse.operators.combine import join_on, overlay
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import repeated_pairs
-from tillhouse.operators.lookup import Match, group_values, lookup
+from tillhouse.operators.lookup import Match, group_values, lookup, narrowed
 from tillhouse.operators.ranking import top_rows, with_group_rank, with_rank, with_running_total
 from tillhouse.operators.survivors import fullest_per_key, latest_per_key
 
@@ -116,6 +116,14 @@ def test_a_lookup_in_a_small_table_shuffles_nothing(spark):
     assert "hashpartitioning" not in plan
 
 
+def test_a_large_table_is_narrowed_to_a_few_keys_as_it_is_read(spark):
+    members = spark.range(5_000_000).selectExpr("nullif(id, 0) as k")
+    kept = narrowed(members, frame(spark, [(7,), (7,), (None,), (-1,)], "k bigint"))
+    assert rows_of(kept) == [(None,), (7,)]
+    assert "BroadcastHashJoin" in plan_of(kept)
+    assert narrowed(members, members) is members
+
+
 def test_group_values_equal_a_window_aggregate(either_way, scores):
     expected = scores.withColumn("total", F.sum("score").over(Window.partitionBy("team")))
     assert_same_rows(lookup(scores, group_values(scores, ["team"], total=F.sum("score"))), expected)

@@ -61,6 +61,18 @@ def group_values(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> Ma
     return Match(measured(groups), by, nulls_match=True)
 
 
+def narrowed(members: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those of `members` that have one of the `keys`, null counting as a value.
+
+    If the members are many and the keys few, the others are dropped as they are read. A join that
+    follows then costs as much as the keys are many, and not a shuffle of all members.
+    """
+    wanted = keys.distinct()
+    if fits_broadcast(members) or not fits_broadcast(wanted):
+        return members
+    return join_on(members, wanted, keys.columns, "left_semi", nulls_match=True)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """`rows` with a size that a join can rely on.
 

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import pin
 
 POSITION = "position"
@@ -60,7 +61,7 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], weight: s
     sliced = pin(_in_slices(rows, order))
     before = _totals_before_slices(sliced, F.col(_SLICE), F.col(weight))
     within = F.sum(weight).over(Window.partitionBy(_SLICE).orderBy(*order))
-    return sliced.select(
+    return _one_task_per_slice(sliced).select(
         *rows.columns,
         (before[F.col(_SLICE)] + within).alias("running_total"),
         F.element_at(before, -1).alias("grand_total"),
@@ -80,6 +81,11 @@ def _in_slices(rows: DataFrame, order: Iterable[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
 
 
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Left to itself, a window would place the slices by hash: several in some tasks."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+
+
 def _with_ranks(
     rows: DataFrame, order: Mapping[str, Column], ranks: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -88,7 +94,7 @@ def _with_ranks(
         name: F.rank().over(Window.partitionBy(_SLICE).orderBy(*map(order.get, by))).cast("bigint")
         for name, by in ranks.items()
     }
-    ranked = pin(_in_slices(rows, order.values()).withColumns(within_slices), folders_by=_SLICE)
+    ranked = pin(_one_task_per_slice(_in_slices(rows, order.values())).withColumns(within_slices))
     if len(ranked.inputFiles()) > 1:
         summaries = (_slice_summary(name, by).alias(name) for name, by in ranks.items())
         slices = ranked.groupBy(_SLICE).agg(*summaries).collect()

@@ -14,7 +14,7 @@ from tillhouse.functions.conversion import convert
 from tillhouse.functions.missing import not_null
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.combine import join_on
-from tillhouse.operators.lookup import measured
+from tillhouse.operators.lookup import measured, narrowed
 from tillhouse.operators.ranking import POSITION, with_position
 from tillhouse.operators.survivors import fullest_per_key, latest_per_key
 from tillhouse.plans import star, totals
@@ -58,7 +58,7 @@ def merge_members(delivery: DataFrame, table: Table, draft: Draft) -> DataFrame:
     )
     latest = latest_per_key(described, [key], ["sale_date", "id"]).drop("sale_date", "id")
     whole_row = F.expr(f"struct({', '.join(table.columns)})")
-    stored = draft.read(table.name).select(key, whole_row.alias("stored"))
+    stored = _named_by(delivery, table, draft).select(key, whole_row.alias("stored"))
     changes = pin(
         latest.join(stored, key, "left")
         .where(~whole_row.eqNullSafe(F.col("stored")))
@@ -75,10 +75,9 @@ def extend_numbered(delivery: DataFrame, table: Table, draft: Draft) -> int:
     Stored members keep their ids and values. Returns the id after which the new ones begin.
     """
     (key,) = table.key
-    stored = draft.read(table.name)
-    last_id = stored.agg(F.max(key)).first()[0] or 0
+    last_id = draft.read(table.name).agg(F.max(key)).first()[0] or 0
     members = fullest_per_key(star.descriptions(delivery, table), table.natural_key)
-    known = stored.select(*table.natural_key)
+    known = _named_by(delivery, table, draft).select(*table.natural_key)
     new = join_on(members, known, table.natural_key, "left_anti", nulls_match=True)
     numbered = with_position(new, table.natural_key).withColumn(key, F.col(POSITION) + last_id)
     draft.append(table.name, table.conform(numbered))
@@ -91,10 +90,10 @@ def extend_calendar(delivery: DataFrame, draft: Draft) -> None:
     draft.append(DIM_DATE.name, days.join(draft.read(DIM_DATE.name), "date_id", "left_anti"))
 
 
-def member_ids(version: Version, table: Table) -> DataFrame:
+def member_ids(members: DataFrame, table: Table) -> DataFrame:
     """The id of each natural key. Should one be stored twice, its smallest id stands for it."""
     (key,) = table.key
-    return version.read(table.name).groupBy(*table.natural_key).agg(F.min(key).alias(key))
+    return members.groupBy(*table.natural_key).agg(F.min(key).alias(key))
 
 
 def append_sales(delivery: DataFrame, delivery_id: str, draft: Draft) -> None:
@@ -106,7 +105,8 @@ def append_sales(delivery: DataFrame, delivery_id: str, draft: Draft) -> None:
         return
 
     def extend(table: Table) -> tuple[int, DataFrame]:
-        return extend_numbered(delivery, table, draft), measured(member_ids(draft, table))
+        last_id = extend_numbered(delivery, table, draft)
+        return last_id, measured(member_ids(_named_by(delivery, table, draft), table))
 
     extended = run_for_each(draft.spark, extend, star.NUMBERED)
     last_store, stores = extended[DIM_STORE]
@@ -175,3 +175,9 @@ def monthly_changes(version: Version, delivery_id: str) -> DataFrame:
     )
     months = version.read(MONTHLY_TOTALS).withColumn("status", status)
     return months.drop("priced_orders", "created_by", "changed_by")
+
+
+def _named_by(delivery: DataFrame, table: Table, version: Version) -> DataFrame:
+    """The stored members that the delivery names, and possibly others."""
+    keys = star.descriptions(delivery, table).select(*(table.natural_key or table.key))
+    return narrowed(version.read(table.name), keys)

@@ -2,10 +2,11 @@
 
 A file loads whole or not at all. Half a file would look like a complete day of sales, and sending
 the file again would then double the half that had loaded. So a first pass finds the faulty files,
-and a second parses the records of the others. Neither groups the records by file.
+and a second parses the records of the others. Only the records of doubtful files are ever joined.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from tillhouse.functions.conversion import with_converted
 from tillhouse.functions.missing import not_null
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.schemas.flat import STAGE_CAST, STAGE_TEXT, STAGE_TYPED
+from tillhouse.schemas.table import Table
 from tillhouse.sources.csv_records import layout_fault, plainly_fits, with_fields
+from tillhouse.sources.deliveries import Deliveries, screen
 from tillhouse.storage.tables import Draft
 
 REJECTED_FILES = "rejected_files"
@@ -33,18 +36,27 @@ _SALE_FIELDS = {
 }
 
 
-def write_text_staging(records: DataFrame, draft: Draft) -> None:
-    """Stage the records of all well-formed files as written, and quarantine the other files."""
-    rejected = draft.replace(REJECTED_FILES, malformed_files(records))
-    draft.replace(STAGE_TEXT.name, accepted_rows(records, rejected))
+def write_staging(deliveries: Deliveries, table: Table, draft: Draft) -> None:
+    """Replace text or typed staging with the delivered records, and quarantine the unfit files."""
+    quarantine = partial(draft.replace, REJECTED_FILES)
+    draft.replace(table.name, staged_rows(deliveries, deliveries.files(), table, quarantine))
 
 
-def write_typed_staging(records: DataFrame, draft: Draft) -> None:
-    """Stage the records of all faultless files with typed numbers, and quarantine the others."""
-    rejected = draft.replace(REJECTED_FILES, unfit_files(records))
+def staged_rows(
+    deliveries: Deliveries,
+    files: DataFrame,
+    table: Table,
+    quarantine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """`file_name` and the columns of text or typed staging, for each record of a faultless file.
+
+    The list of the other files goes to `quarantine`, which stores it and returns it as stored.
+    """
+    cleared, doubtful = screen(deliveries, files, table)
+    rejected = quarantine(unfit_files(doubtful) if table.non_text else malformed_files(doubtful))
+    rows = _parsed(cleared).unionByName(accepted_rows(doubtful, rejected))
     # Every number that is left has been found readable, so plain casts will do.
-    typed = STAGE_TYPED.conform(accepted_rows(records, rejected), "file_name")
-    draft.replace(STAGE_TYPED.name, typed)
+    return table.conform(rows, "file_name")
 
 
 def malformed_files(records: DataFrame) -> DataFrame:
@@ -72,9 +84,8 @@ def unfit_files(records: DataFrame) -> DataFrame:
 
 def accepted_rows(records: DataFrame, rejected: DataFrame) -> DataFrame:
     """`file_name` and the fifty text fields, for each data record of a file not in `rejected`."""
-    data = records.where("record_number > 0")
-    kept = lookup(data, Match(rejected.select("file_name"), ["file_name"], "left_anti"))
-    return with_fields(kept.select("file_name", "record")).drop("record")
+    not_rejected = Match(rejected.select("file_name"), ["file_name"], "left_anti")
+    return _parsed(lookup(records, not_rejected))
 
 
 def write_cast_staging(staging: DataFrame, draft: Draft) -> None:
@@ -113,6 +124,11 @@ def unreadable_sales(staging: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(records: DataFrame) -> DataFrame:
+    data = records.where("record_number > 0").select("file_name", "record")
+    return with_fields(data).drop("record")
+
+
 def _types_of(*columns: str) -> dict[str, str]:
     return {column: STAGE_CAST.columns[column] for column in columns}
 

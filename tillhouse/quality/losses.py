@@ -9,10 +9,11 @@ from tillhouse.functions.money import money_sum_or_zero
 from tillhouse.operators.combine import stack
 from tillhouse.operators.lookup import group_values, lookup
 from tillhouse.plans.star import descriptions
+from tillhouse.schemas.flat import STAGE_TEXT
 from tillhouse.schemas.star import DIM_DATE, DIM_STORE, DIM_SUPPLIER, DIMENSIONS
 from tillhouse.schemas.table import Table
 from tillhouse.sources.csv_records import layout_fault
-from tillhouse.sources.deliveries import Deliveries
+from tillhouse.sources.deliveries import Deliveries, screen
 from tillhouse.storage.scratch import pin
 
 
@@ -23,11 +24,12 @@ def audit_files(deliveries: Deliveries) -> DataFrame:
     large to be held whole goes by its size and a checksum of its numbered records.
     """
     digested = deliveries.files().withColumn("digest", F.sha2("content", 256))
+    cleared, doubtful = screen(deliveries, digested, STAGE_TEXT)
     verdicts = pin(
-        deliveries.records(digested)
+        cleared.unionByName(doubtful.withColumn("fault", layout_fault()), allowMissingColumns=True)
         .groupBy("file_name", "delivered_at", "size", "digest")
         .agg(
-            F.count(layout_fault()).alias("faults"),
+            F.count("fault").alias("faults"),
             F.expr("count(*) - 1 as records"),
             F.expr("bit_xor(if(digest is null, xxhash64(record_number, record), 0)) as checksum"),
         )

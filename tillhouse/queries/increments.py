@@ -43,7 +43,7 @@ def merge_store_supplier_keys(spark: SparkSession, folder: str) -> DataFrame:
         )
     merged = store.current()
     return stack(
-        increments.member_ids(merged, table)
+        increments.member_ids(merged.read(table.name), table)
         .toDF("key_1", "key_2", "member_id")
         .selectExpr(
             f"'{table.name.removeprefix('dim_')}' as dimension",

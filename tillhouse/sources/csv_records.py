@@ -17,6 +17,7 @@ from tillhouse.schemas.table import Table
 # No group gives back what it has matched, so matching takes linear time and no stack, however long
 # a field is. The runs inside them are plain greedy ones, for which Java has a much faster loop.
 _FIELD = r'(?>(?:"[^"]*")++|[^",]*)'
+_FIELD_IN_FILE = r'(?>(?:"[^"]*")++|[^",\r\n]*)'
 _ALL_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(STAGE_TEXT.columns) - 1}}}+\z"
 SOUND_QUOTING = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # Skips a byte order mark, then runs to a line break outside quotes, or to the end of the file.
@@ -55,9 +56,13 @@ def plainly_fits(table: Table) -> Column:
     It takes one match over the record and no parsing. False is no verdict: a number close to the
     limit of its type has to be converted to find out.
     """
-    limits = table.limits
-    fields = (_fitting_field(kind, limits.get(column)) for column, kind in table.types.items())
-    return F.col("record").rlike(rf"\A{','.join(fields)}\z")
+    return F.col("record").rlike(rf"\A{_fitting_record(table)}\z")
+
+
+def all_records_fit(table: Table) -> Column:
+    """True for a file whose `content` is a header and records that all `plainly_fits` passes."""
+    header = rf"\x{{FEFF}}?+{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
+    return F.col("content").rlike(rf"\A{header}(?:\r?\n{_fitting_record(table)})*+(?:\r?\n)?\z")
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -70,9 +75,16 @@ def with_fields(records: DataFrame) -> DataFrame:
     return records.select("*", F.inline(F.array(fields)))
 
 
+def _fitting_record(table: Table) -> str:
+    limits = table.limits
+    return ",".join(_fitting_field(kind, limits.get(name)) for name, kind in table.types.items())
+
+
 def _fitting_field(kind: str, limit: int | None) -> str:
+    if limit is not None:
+        return rf'(?>"(?:[^"]|""){{0,{limit}}}+"|[^",\r\n]{{0,{limit}}})'
     if kind == "string":
-        return _FIELD if limit is None else f'(?>"(?:[^"]|""){{0,{limit}}}+"|[^",]{{0,{limit}}})'
+        return _FIELD_IN_FILE
     if kind in _SAFE_DIGITS:
         digits = f"[0-9]{{1,{_SAFE_DIGITS[kind]}}}"
     else:

@@ -1,8 +1,8 @@
 """Delivered CSV files, either lying in a folder or archived as rows of `sale_files.parquet`.
 
 Both kinds give their files as rows of `file_name`, `delivered_at`, `size` (in bytes) and `content`,
-all at once or as a stream, and turn any of these rows into CSV records. The records of a large file
-are spread over many tasks.
+all at once or as a stream. Most files are found faultless by the task that reads them, and never
+leave it. The others are examined record by record, those of a large file by many tasks.
 """
 
 from dataclasses import dataclass
@@ -13,8 +13,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.operators.lookup import Match, lookup, measured
 from tillhouse.schemas.flat import SALE_FILES
+from tillhouse.schemas.table import Table
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.csv_records import split_records
+from tillhouse.sources.csv_records import all_records_fit, split_records
 from tillhouse.sources.large_files import records_of_lines
 from tillhouse.sources.tables import FILES_PER_BATCH, extract_name, read_extract, stream_extract
 from tillhouse.storage.files import exists
@@ -48,14 +49,14 @@ class DeliveryFolder:
         return self._listed(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
 
     def records(self, files: DataFrame) -> DataFrame:
-        """The records of `files`, each beside the other columns of its file."""
+        """The records of `files`, each beside the other columns of its file, pinned."""
         is_large = F.col("size") > self.large_bytes
         records = split_records(files.where(~is_large))
         large = files.where(is_large).drop("content")
         landed = F.unix_micros("delivered_at")
         first, last = large.agg(F.min(landed), F.max(landed)).first()
         if first is None:
-            return records
+            return pin(records)
         # The time span keeps a stream from reading the large files of earlier batches again.
         lines = (
             self.spark.read.text(self.folder, lineSep="\n", **_CSV_ONLY)
@@ -64,7 +65,7 @@ class DeliveryFolder:
             .selectExpr(_FILE_NAME, "_metadata.file_block_start as block", "value as line")
         )
         wanted = Match(measured(large), ["file_name"], "inner")
-        return records.unionByName(lookup(pin(records_of_lines(lines)), wanted))
+        return pin(records.unionByName(lookup(records_of_lines(lines), wanted, costly=True)))
 
     def _listed(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = reader.load(self.folder, "binaryFile", _BINARY_FILE, **_CSV_ONLY).selectExpr(
@@ -99,19 +100,11 @@ class DeliveryArchive:
         return _with_size(stream_extract(self.spark, self.folder, SALE_FILES, files_per_batch))
 
     def records(self, files: DataFrame) -> DataFrame:
-        """The records of `files`, each beside the other columns of its file."""
-        is_large = F.col("size") > self.large_bytes
-        ordinary, large = files.where(~is_large), files.where(is_large)
-        # The text is so well compressed that a small archive is read by too few tasks to parse it.
-        cores = self.spark.sparkContext.defaultParallelism
-        if files.rdd.getNumPartitions() < cores:
-            ordinary = ordinary.repartition(cores, "file_name")
-        if large.isEmpty():
-            return split_records(ordinary)
-        dealt = split_records(large).repartition(
+        """The records of `files`, each beside the other columns of its file, pinned."""
+        dealt = split_records(files).repartition(
             shuffle_partitions(self.spark), "file_name", "record_number"
         )
-        return split_records(ordinary).unionByName(pin(dealt))
+        return pin(dealt)
 
 
 Deliveries = DeliveryFolder | DeliveryArchive
@@ -123,10 +116,18 @@ def open_deliveries(spark: SparkSession, folder: str) -> Deliveries:
     return (DeliveryArchive if archived else DeliveryFolder)(spark, folder)
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV records of all files delivered to `folder`."""
-    deliveries = open_deliveries(spark, folder)
-    return deliveries.records(deliveries.files())
+def screen(deliveries: Deliveries, files: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The records of the files that clearly fit `table`, and the records of all other files."""
+    is_large = F.col("size") > deliveries.large_bytes
+    ordinary = files.where(~is_large)
+    # Text is so well compressed that a small archive is read by too few tasks to parse it.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        ordinary = ordinary.repartition(cores, "file_name")
+    # As the output of a generator, the verdict can't be moved back into the tasks that read.
+    judged = ordinary.withColumn("fits", F.explode(F.array(all_records_fit(table))))
+    doubtful = judged.where("not fits").drop("fits").unionByName(files.where(is_large))
+    return split_records(judged.where("fits").drop("fits")), deliveries.records(doubtful)
 
 
 def _with_size(files: DataFrame) -> DataFrame:

@@ -35,12 +35,17 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
             """repeat('"', first.starts_quoted) || first.line as record""",
         )
     )
-    text = r"array_join(array_sort(collect_list(struct(block, line_id, line))).line, '\n')"
-    return (
-        lookup(placed, Match(broken.select("file_name"), ["file_name"], "left_anti"))
-        .groupBy("file_name", "record_number")
-        .agg(F.expr(rf"regexp_replace({text}, r'\r\z', '') as record"))
-        .unionByName(broken)
+    sound = lookup(placed, Match(broken.select("file_name"), ["file_name"], "left_anti"))
+    return _joined(sound).unionByName(broken)
+
+
+def _joined(placed: DataFrame) -> DataFrame:
+    """A line that is a whole record stays where it is. Only the others are brought together."""
+    is_whole = F.expr("starts_quoted = 0 and ends_quoted = 0")
+    text = r"array_join(array_sort(collect_list(struct(block, line_id, line))).line, '\n') as line"
+    spanning = placed.where(~is_whole).groupBy("file_name", "record_number").agg(F.expr(text))
+    return spanning.unionByName(placed.where(is_whole).select(spanning.columns)).selectExpr(
+        "file_name", "record_number", r"regexp_replace(line, r'\r\z', '') as record"
     )
 
 

@@ -1,5 +1,7 @@
 """Taking sales in as they arrive."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import run_together
 from tillhouse.plans import staging
+from tillhouse.schemas.flat import STAGE_TEXT
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.tables import FILES_PER_BATCH
 from tillhouse.storage.tables import Draft, TableStore
@@ -30,9 +33,8 @@ def ingest_files(
     """
 
     def load(files: DataFrame, draft: Draft) -> None:
-        records = deliveries.records(files)
-        rejected = draft.append(staging.REJECTED_FILES, staging.malformed_files(records))
-        rows = staging.accepted_rows(records, rejected)
+        quarantine = partial(draft.append, staging.REJECTED_FILES)
+        rows = staging.staged_rows(deliveries, files, STAGE_TEXT, quarantine)
         run_together(
             store.spark,
             lambda: draft.append(SALES, staging.readable_sales(rows, "file_name")),
