@@ -15,7 +15,7 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.conversion import with_converted
 from tillhouse.functions.missing import not_null
 from tillhouse.operators.lookup import Match, lookup
-from tillhouse.schemas.flat import STAGE_CAST, STAGE_TEXT, STAGE_TYPED
+from tillhouse.schemas.flat import STAGE_CAST, STAGE_TYPED
 from tillhouse.schemas.table import Table
 from tillhouse.sources.csv_records import layout_fault, plainly_fits, with_fields
 from tillhouse.sources.deliveries import Deliveries, screen

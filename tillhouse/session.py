@@ -1,17 +1,14 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The JVM doesn't compile longer methods, which Spark may generate for rows of fifty columns.
-WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 _SETTINGS = {
-    **WIDE_ROWS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every share of a dimension proves this small, a shuffled join needn't sort the sales.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # A load runs dozens of small jobs, and these two keep their generated code quick to compile.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -38,16 +35,3 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of the settings that the session leaves open."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
