@@ -1,5 +1,6 @@
 """Reading CSV files. All files here, the deliberately damaged ones too, are made up."""
 
+from itertools import product
 from random import Random
 
 import pytest
@@ -92,19 +93,66 @@ def test_values_at_the_limits_of_their_types_fit_and_those_beyond_do_not(spark):
     }
 
 
+def damaged_files(count: int) -> dict[str, str]:
+    """Short files in which one character has been put in, taken out or replaced at random."""
+    random = Random(2)
+    sale = {"id": 7, "product_rating": "9.9", "product_color": "x" * 50, "store_name": 'a,"\n'}
+    files = {}
+    for number in range(count):
+        text = csv_text([sale, sale], random.choice(["\n", "\r\n"])).rpartition("supplier_")[2]
+        cut = random.randrange(len(text) + 1)
+        damage = random.choice(["", *'"",\r\n9 x\ufeff'])
+        files[f"{number}.csv"] = text[:cut] + damage + text[cut + random.randrange(2) :]
+    return files
+
+
+def read_by_hand(content: str) -> list[list[str | None]]:
+    """A file's data records, read one character at a time; none if the file is malformed."""
+    text = content.removeprefix("\ufeff")
+    records, fields, at = [], [], 0
+    while at < len(text) or fields:
+        value = None
+        if text.startswith('"', at):
+            pieces = []
+            while text.startswith('"', at):
+                end = text.find('"', at + 1)
+                if end < 0:
+                    return []
+                pieces.append(text[at + 1 : end])
+                at = end + 1
+            value = '"'.join(pieces)
+        else:
+            while at < len(text) and not text.startswith((",", '"', "\n", "\r\n"), at):
+                value, at = (value or "") + text[at], at + 1
+        fields.append(value)
+        separator = next((s for s in (",", "\n", "\r\n") if text.startswith(s, at)), "")
+        if not separator and at < len(text):
+            return []
+        at += len(separator)
+        if separator != ",":
+            records, fields = [*records, fields], []
+    return records[1:] if all(len(record) == 50 for record in records[1:]) else []
+
+
+@pytest.mark.parametrize("large_bytes", [10, 10_000], ids=["block by block", "whole"])
+def test_damaged_files_load_as_they_read_by_hand(spark, tmp_path, large_bytes):
+    files = damaged_files(400)
+    ends = ["", "\r", "\n", "\r\n", "\r\r\n", '"a"', '"a"\r', '"a"\r\n']
+    for number, (marks, end) in enumerate(product(range(3), ends)):
+        files[f"edge {number}.csv"] = "\ufeff" * marks + f'"id"\n{NULL_FIELDS}{end}'
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    expected = [(name, *record) for name in files for record in read_by_hand(files[name])]
+    folder = DeliveryFolder(spark, str(tmp_path), large_bytes)
+    assert 100 < len(expected) < 700
+    assert_same_rows(staged_rows(folder, folder.files(), STAGE_TEXT, pin), expected)
+
+
 @pytest.mark.parametrize(
     ("table", "faulty_files"), [(STAGE_TEXT, malformed_files), (STAGE_TYPED, unfit_files)]
 )
 def test_no_file_that_is_cleared_at_a_glance_has_a_faulty_record(spark, table, faulty_files):
-    random = Random(2)
-    sale = {"id": 7, "product_rating": "9.9", "product_color": "x" * 50, "store_name": 'a,"\n'}
-    files = {}
-    for number in range(3000):
-        body = csv_text([sale, sale], random.choice(["\n", "\r\n"])).partition("country")[2]
-        cut = len(body) - random.randrange(280)
-        damage = random.choice(["", *'",\r\n9 x\ufeff'])
-        files[str(number)] = body[:cut] + damage + body[cut + random.randrange(2) :]
-    contents = frame(spark, files.items(), "file_name string, content string")
+    contents = frame(spark, damaged_files(3000).items(), "file_name string, content string")
     cleared = contents.where(all_records_fit(table))
     assert 100 < cleared.count() < 2900
     assert faulty_files(split_records(cleared)).isEmpty()

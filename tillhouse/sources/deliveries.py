@@ -62,7 +62,12 @@ class DeliveryFolder:
             self.spark.read.text(self.folder, lineSep="\n", **_CSV_ONLY)
             .where(F.col("_metadata.file_size") > self.large_bytes)
             .where(F.unix_micros("_metadata.file_modification_time").between(first, last))
-            .selectExpr(_FILE_NAME, "_metadata.file_block_start as block", "value as line")
+            .selectExpr(
+                _FILE_NAME,
+                "_metadata.file_size as file_size",
+                "_metadata.file_block_start as block",
+                "value as line",
+            )
         )
         wanted = Match(measured(large), ["file_name"], "inner")
         return pin(records.unionByName(lookup(records_of_lines(lines), wanted, costly=True)))

@@ -5,26 +5,25 @@ tell from its own block whether a line starts a record. It does if an even numbe
 before it in the file.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import Match, lookup, measured
+from tillhouse.operators.lookup import Match, fits_broadcast, lookup, measured
 from tillhouse.sources.csv_records import SOUND_QUOTING
 from tillhouse.storage.scratch import pin
 
+_RECORD_STARTS = "if(earlier_quotes % 2 = 0, starts_if_even, starts_if_odd)"
+
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """Join lines into records.
 
-    `lines` come straight from a scan, in file order, as `file_name`, `block` (where in the file the
-    task began to read) and `line`. A file with broken quoting gives only its first broken line:
-    past that the ends of records are unknown, and one "record" could be the rest of the file.
+    `lines` come straight from a scan, in file order, as `file_name`, `file_size`, `block` (where in
+    the file the task began to read) and `line`. A file with broken quoting gives only its first
+    broken line: past that the ends of records are unknown, and one could be the rest of the file.
     """
     placed = _with_record_numbers(_counted_within_blocks(lines))
-    closed = r"""
-        concat(repeat('"', starts_quoted),
-               if(ends_quoted = 1, line || '"', regexp_replace(line, r'\r\z', '')))
-    """
+    closed = """concat(repeat('"', starts_quoted), line, repeat('"', ends_quoted))"""
     broken = measured(
         placed.where(f"never_closed or not {closed} rlike r'{SOUND_QUOTING}'")
         .groupBy("file_name")
@@ -42,28 +41,26 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
 def _joined(placed: DataFrame) -> DataFrame:
     """A line that is a whole record stays where it is. Only the others are brought together."""
     is_whole = F.expr("starts_quoted = 0 and ends_quoted = 0")
-    text = r"array_join(array_sort(collect_list(struct(block, line_id, line))).line, '\n') as line"
-    spanning = placed.where(~is_whole).groupBy("file_name", "record_number").agg(F.expr(text))
-    return spanning.unionByName(placed.where(is_whole).select(spanning.columns)).selectExpr(
-        "file_name", "record_number", r"regexp_replace(line, r'\r\z', '') as record"
+    lines = F.expr("array_sort(collect_list(struct(block, line_id, line))).line")
+    return (
+        placed.where(~is_whole)
+        .groupBy("file_name", "record_number")
+        .agg(F.array_join(lines, "\n").alias("record"))
+        .union(placed.where(is_whole).select("file_name", "record_number", "line"))
     )
 
 
 def _counted_within_blocks(lines: DataFrame) -> DataFrame:
     """Count record starts for both cases: an even and an odd number of quotes before the block."""
     so_far = "over (partition by file_name, block order by line_id)"
-    opens_file = f"block = 0 and row_number() {so_far} = 1"
     return pin(
         lines.selectExpr(
             "*",
             "monotonically_increasing_id() as line_id",
+            "octet_length(line) + 1 as bytes",
             """octet_length(line) - octet_length(replace(line, '"', '')) as quotes""",
         )
-        .selectExpr(
-            "* except (line)",
-            rf"if({opens_file}, regexp_replace(line, r'\A\x{{FEFF}}', ''), line) as line",
-            f"sum(quotes) {so_far} - quotes as quotes_before",
-        )
+        .withColumn("quotes_before", F.expr(f"sum(quotes) {so_far} - quotes"))
         .selectExpr(
             "*",
             f"count_if(quotes_before % 2 = 0) {so_far} as starts_if_even",
@@ -75,35 +72,47 @@ def _counted_within_blocks(lines: DataFrame) -> DataFrame:
 def _with_record_numbers(counted: DataFrame) -> DataFrame:
     """Tell for each line which record it belongs to, and whether it starts or ends inside quotes.
 
-    The windows run over the blocks' totals, so they hold one row per task that read the file.
+    A carriage return is dropped where it ends a record together with a line feed.
     """
-    whole_file = Window.partitionBy("file_name")
-    up_to_block = whole_file.orderBy("block")
-    starts = F.expr("if(earlier_quotes % 2 = 0, starts_if_even, starts_if_odd)")
-    blocks = (
-        counted.groupBy("file_name", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("starts_if_even").alias("starts_if_even"),
-            F.max("starts_if_odd").alias("starts_if_odd"),
-        )
-        .withColumn("file_quotes", F.sum("quotes").over(whole_file))
-        .withColumn("earlier_quotes", F.sum("quotes").over(up_to_block) - F.col("quotes"))
-        .withColumn("earlier_records", F.sum(starts).over(up_to_block) - starts)
-        .select("file_name", "block", "file_quotes", "earlier_quotes", "earlier_records")
-    )
-    return (
-        counted.join(measured(blocks), ["file_name", "block"])
-        .withColumn("record_number", F.col("earlier_records") + starts - 1)
+    blocks = measured(_block_totals(counted))
+    ends_record = "quotes_seen % 2 = 0 and not line_id <=> unended_line_id"
+    placed = (
+        counted.join(blocks, ["file_name", "block"])
         .withColumn("quotes_seen", F.expr("earlier_quotes + quotes_before + quotes"))
         .selectExpr(
             "file_name",
             "block",
             "line_id",
-            "line",
-            "record_number",
+            rf"if({ends_record}, regexp_replace(line, r'\r\z', ''), line) as line",
+            f"earlier_records + {_RECORD_STARTS} - 1 as record_number",
             "int((quotes_seen - quotes) % 2) as starts_quoted",
             "int(quotes_seen % 2) as ends_quoted",
             "quotes_seen % 2 = 1 and quotes_seen = file_quotes as never_closed",
         )
     )
+    # The lines are read several times, and a join that has to shuffle them should run only once.
+    return placed if fits_broadcast(blocks) else pin(placed)
+
+
+def _block_totals(counted: DataFrame) -> DataFrame:
+    """What comes before each block. The windows hold one row per task that read the file."""
+    in_file = "over (partition by file_name)"
+    so_far = "over (partition by file_name order by block)"
+    # Without a last line feed, one byte too many is counted. The scan drops a byte order mark's 3.
+    is_unended = f"block = max(block) {in_file} and sum(bytes) {in_file} - file_size in (1, -2)"
+    return (
+        counted.groupBy("file_name", "file_size", "block")
+        .agg(
+            *(F.sum(column).alias(column) for column in ("quotes", "bytes")),
+            *(F.max(last).alias(last) for last in ("line_id", "starts_if_even", "starts_if_odd")),
+        )
+        .withColumn("earlier_quotes", F.expr(f"sum(quotes) {so_far} - quotes"))
+        .selectExpr(
+            "file_name",
+            "block",
+            "earlier_quotes",
+            f"sum(quotes) {in_file} as file_quotes",
+            f"sum({_RECORD_STARTS}) {so_far} - {_RECORD_STARTS} as earlier_records",
+            f"if({is_unended}, line_id, null) as unended_line_id",
+        )
+    )
