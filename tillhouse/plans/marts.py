@@ -37,42 +37,47 @@ def quality_mart(product_totals: DataFrame) -> DataFrame:
     return with_rank(product_totals, "rating", "product_id", "quality_rank")
 
 
-def customer_mart(star: Star) -> DataFrame:
+def customer_mart(customer_totals: DataFrame) -> DataFrame:
     """Buying customers ranked by spend, each beside the number of buyers in their country."""
-    ranked = with_rank(totals.per_customer(star), "total_spent", "customer_id", "customer_rank")
+    ranked = with_rank(customer_totals, "total_spent", "customer_id", "customer_rank")
     return lookup(ranked, group_values(ranked, ["country"], customers_in_country=F.count("*")))
 
 
-def store_mart(star: Star) -> DataFrame:
+def store_mart(store_totals: DataFrame) -> DataFrame:
     """Stores ranked by revenue."""
-    return with_rank(totals.per_store(star), "total_revenue", "store_id", "store_rank")
+    return with_rank(store_totals, "total_revenue", "store_id", "store_rank")
 
 
-def supplier_mart(star: Star) -> DataFrame:
+def supplier_mart(supplier_totals: DataFrame) -> DataFrame:
     """Suppliers ranked by revenue."""
-    return with_rank(totals.per_supplier(star), "total_revenue", "supplier_id", "supplier_rank")
+    return with_rank(supplier_totals, "total_revenue", "supplier_id", "supplier_rank")
 
 
-def time_mart(star: Star) -> DataFrame:
+def time_mart(month_totals: DataFrame) -> DataFrame:
     """Months with a sale. They have no rank, and `position` is their order in time."""
-    return with_position(totals.per_month(star), ["year", "month"])
+    return with_position(month_totals, ["year", "month"])
 
 
 def compute_marts(star: Star, wanted: Iterable[Mart] = marts.MARTS) -> dict[Mart, DataFrame]:
-    """Several marts at once. The product and quality marts share one pass over the sales."""
+    """Several marts at once. The three that go by product share one pass over the sales."""
     wanted = list(wanted)
+    by_product = {marts.PRODUCTS, marts.QUALITY, marts.SUPPLIERS}.intersection(wanted)
 
     @once
-    def product_totals() -> DataFrame:
-        sold = totals.per_product(star)
-        return pin(sold) if marts.PRODUCTS in wanted and marts.QUALITY in wanted else sold
+    def supplied() -> DataFrame | None:
+        return pin(totals.supply_totals(star)) if len(by_product) > 1 else None
 
     builders = {
-        marts.PRODUCTS: lambda: product_mart(product_totals()),
-        marts.QUALITY: lambda: quality_mart(product_totals()),
-        marts.CUSTOMERS: lambda: customer_mart(star),
-        marts.TIME: lambda: time_mart(star),
-        marts.STORES: lambda: store_mart(star),
-        marts.SUPPLIERS: lambda: supplier_mart(star),
+        marts.PRODUCTS: lambda: product_mart(totals.per_product(star, supplied())),
+        marts.QUALITY: lambda: quality_mart(totals.per_product(star, supplied())),
+        marts.SUPPLIERS: lambda: supplier_mart(totals.per_supplier(star, supplied())),
+        marts.CUSTOMERS: lambda: customer_mart(totals.per_customer(star)),
+        marts.STORES: lambda: store_mart(totals.per_store(star)),
+        marts.TIME: lambda: time_mart(totals.per_month(star)),
     }
     return run_for_each(star.spark, lambda mart: builders[mart](), wanted)
+
+
+def compute_mart(star: Star, mart: Mart) -> DataFrame:
+    """One mart, in the columns and types under which it is published."""
+    return mart.table.conform(compute_marts(star, [mart])[mart])

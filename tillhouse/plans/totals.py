@@ -14,12 +14,13 @@ from tillhouse.operators.lookup import Match, lookup
 from tillhouse.sources.tables import Star
 
 
-def order_totals(sales: DataFrame, *by: str) -> DataFrame:
+def order_totals(sales: DataFrame, *by: str, **further: Column) -> DataFrame:
     """`total_revenue`, `total_orders` and `priced_orders` (those with an amount) per group."""
     return sales.groupBy(*by).agg(
         money_sum("total_price").alias("total_revenue"),
         F.count("*").alias("total_orders"),
         F.count("total_price").alias("priced_orders"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
 
 
@@ -37,9 +38,20 @@ def with_mean_order(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_order_value", mean_amount("total_revenue", "priced_orders"))
 
 
-def per_product(star: Star) -> DataFrame:
+def supply_totals(star: Star) -> DataFrame:
+    """Order totals and `quantity` per supplier id and product id.
+
+    Pinned and passed on as `supplied`, they spare `per_product` and `per_supplier` a pass each.
+    """
+    return order_totals(star.sales, "supplier_id", "product_id", quantity=F.sum("quantity"))
+
+
+def per_product(star: Star, supplied: DataFrame | None = None) -> DataFrame:
     """Units and revenue of each sold product, beside its own rating and number of reviews."""
-    sold = star.sales.groupBy("product_id").agg(
+    sales = star.sales
+    if supplied is not None:
+        sales = supplied.withColumnRenamed("total_revenue", "total_price")
+    sold = sales.groupBy("product_id").agg(
         F.sum("quantity").alias("total_quantity_sold"),
         money_sum("total_price").alias("total_revenue"),
     )
@@ -74,21 +86,21 @@ def per_store(star: Star) -> DataFrame:
     return with_mean_order(order_totals(star.sales, "store_id")).join(described, "store_id")
 
 
-def per_supplier_product(star: Star) -> DataFrame:
+def per_supplier_product(star: Star, supplied: DataFrame | None = None) -> DataFrame:
     """Order totals of each known product under each supplier id, beside the product's `price`."""
-    pairs = order_totals(star.sales, "supplier_id", "product_id")
+    pairs = supply_totals(star) if supplied is None else supplied
     prices = Match(star.products.select("product_id", "price"), ["product_id"], "inner")
-    return lookup(pairs, prices, costly=True)
+    return lookup(pairs, prices, costly=supplied is None)
 
 
-def per_supplier(star: Star) -> DataFrame:
+def per_supplier(star: Star, supplied: DataFrame | None = None) -> DataFrame:
     """Revenue and orders of each supplier, over the sales of known products.
 
     `avg_product_price` is the mean list price with every product counted once per sale.
     """
     described = star.suppliers.select("supplier_id", "supplier_name", "supplier_country")
     return (
-        per_supplier_product(star)
+        per_supplier_product(star, supplied)
         .groupBy("supplier_id")
         .agg(
             *summed_totals(),

@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import marts, totals
+from tillhouse.plans import totals
+from tillhouse.plans.marts import compute_mart
 from tillhouse.schemas.marts import CUSTOMERS, PRODUCTS, QUALITY, STORES, SUPPLIERS, TIME
 from tillhouse.sources.tables import Star
 
 
 def mart_products(spark: SparkSession, folder: str) -> DataFrame:
     """Units, revenue, rating and reviews per product, with its category's revenue and its rank."""
-    return PRODUCTS.table.conform(marts.product_mart(totals.per_product(Star.open(spark, folder))))
+    return compute_mart(Star.open(spark, folder), PRODUCTS)
 
 
 def mart_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Spend, orders and mean order per customer, with their country's buyers and their rank."""
-    return CUSTOMERS.table.conform(marts.customer_mart(Star.open(spark, folder)))
+    return compute_mart(Star.open(spark, folder), CUSTOMERS)
 
 
 def mart_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,14 +25,14 @@ def mart_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and mean order per store, with its rank."""
-    return STORES.table.conform(marts.store_mart(Star.open(spark, folder)))
+    return compute_mart(Star.open(spark, folder), STORES)
 
 
 def mart_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and sale-weighted mean list price per supplier, with its rank."""
-    return SUPPLIERS.table.conform(marts.supplier_mart(Star.open(spark, folder)))
+    return compute_mart(Star.open(spark, folder), SUPPLIERS)
 
 
 def mart_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rating and reviews beside units and revenue per product, ranked by rating."""
-    return QUALITY.table.conform(marts.quality_mart(totals.per_product(Star.open(spark, folder))))
+    return compute_mart(Star.open(spark, folder), QUALITY)

@@ -9,7 +9,7 @@ from tillhouse.operators.combine import stack
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.operators.survivors import with_surrogate_key
 from tillhouse.plans import snowflake, snowflake_reports
-from tillhouse.plans.marts import supplier_mart
+from tillhouse.plans.marts import compute_mart
 from tillhouse.plans.staging import REJECTED_SALES, unreadable_sales
 from tillhouse.quality.control_totals import control_totals
 from tillhouse.schemas import snowflake as model
@@ -132,8 +132,7 @@ def snowflake_mart_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the snowflake, fold it into a star, and make the supplier mart of that."""
     stored = load_snowflake(spark, folder, scratch_path(spark, "snowflake"))
     folded = flatten_snowflake(spark, stored.location, scratch_path(spark, "star"))
-    suppliers = supplier_mart(Star.open(spark, folded.location))
-    return SUPPLIERS.table.conform(suppliers).drop("supplier_id")
+    return compute_mart(Star.open(spark, folded.location), SUPPLIERS).drop("supplier_id")
 
 
 def _staging(spark: SparkSession, folder: str) -> DataFrame:
