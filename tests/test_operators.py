@@ -45,6 +45,13 @@ def test_ranks_and_positions_equal_those_of_a_global_window(either_way, scores):
     assert "SinglePartition" not in plan_of(ranked)
 
 
+@pytest.mark.parametrize("values", [[], [None], [None, None, None], [3, 3, 1, None]])
+def test_ranks_go_on_through_slices_of_one_row(spread_out, values):
+    ranked = with_rank(frame(spread_out, enumerate(values), "id int, x int"), "x", "id", "rank")
+    expected = [(n, value, n + 1, values.index(value) + 1) for n, value in enumerate(values)]
+    assert rows_of(ranked) == expected
+
+
 def test_a_tie_of_all_rows_is_ranked_by_many_tasks(spread_out):
     ranked = with_rank(spread_out.range(5000).selectExpr("id", "id * 0 as x"), "x", "id", "rank")
     sizes = [size for _, size in ranked.groupBy(F.input_file_name()).count().collect()]

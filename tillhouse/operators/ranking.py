@@ -2,16 +2,17 @@
 
 A window with an order but no partition runs in a single task. Here the table is cut into
 range-partitioned slices, each slice is numbered on its own, and each adds the size of the slices
-before it. Only one summary row per slice leaves the executors.
+before it. No more than two short rows per slice leave the executors.
 
 The slices are written out before they are summed up, because their bounds come from a sample and
 could differ if they were computed again.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
@@ -43,14 +44,15 @@ def with_rank(rows: DataFrame, measure: str, key: str, name: str) -> DataFrame:
     of the table stays spread over the cluster.
     """
     order = {measure: F.desc(measure), key: F.asc(key)}
-    return _with_ranks(rows, order, {POSITION: [measure, key], name: [measure]})
+    return _with_ranks(rows, order, {name: [measure]})
 
 
 def with_group_rank(rows: DataFrame, group: str, measure: str, key: str, name: str) -> DataFrame:
     """Rank rows as `with_rank` does, starting again at 1 in each group, however large."""
     order = {group: F.asc(group), measure: F.desc(measure), key: F.asc(key)}
     ranked = _with_ranks(rows, order, {name: [group, measure], "_group_start": [group]})
-    return ranked.withColumn(name, F.col(name) - F.col("_group_start") + 1).drop("_group_start")
+    within_group = F.col(name) - F.col("_group_start") + 1
+    return ranked.withColumn(name, within_group).drop(POSITION, "_group_start")
 
 
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:
@@ -89,40 +91,42 @@ def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
 def _with_ranks(
     rows: DataFrame, order: Mapping[str, Column], ranks: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Add each of the `ranks`, which goes by some leading columns of `order`."""
-    within_slices = {
-        name: F.rank().over(Window.partitionBy(_SLICE).orderBy(*map(order.get, by))).cast("bigint")
-        for name, by in ranks.items()
+    """Add the `position` in `order`, and each of the `ranks` by some of its leading columns."""
+
+    def in_slice(by: Iterable[str]) -> WindowSpec:
+        return Window.partitionBy(_SLICE).orderBy(*map(order.get, by))
+
+    local = {
+        POSITION: F.row_number().over(in_slice(order)).cast("bigint"),
+        "_is_last": F.lead(_SLICE).over(in_slice(order)).isNull(),
+        **{name: F.rank().over(in_slice(by)).cast("bigint") for name, by in ranks.items()},
     }
-    ranked = pin(_one_task_per_slice(_in_slices(rows, order.values())).withColumns(within_slices))
+    ranked = pin(_one_task_per_slice(_in_slices(rows, order.values())).withColumns(local))
     if len(ranked.inputFiles()) > 1:
-        summaries = (_slice_summary(name, by).alias(name) for name, by in ranks.items())
-        slices = ranked.groupBy(_SLICE).agg(*summaries).collect()
+        ends = ranked.where(f"{POSITION} = 1 or _is_last").select(_SLICE, POSITION, *order, *ranks)
+        in_order = sorted(ends.collect(), key=itemgetter(_SLICE, POSITION))
+        numberings = {POSITION: list(order), **ranks}
         ranked = ranked.withColumns(
-            {name: _overall_rank(name, {s[_SLICE]: s[name] for s in slices}) for name in ranks}
+            {name: _overall_rank(name, by, in_order) for name, by in numberings.items()}
         )
-    return ranked.drop(_SLICE)
+    return ranked.drop(_SLICE, "_is_last")
 
 
-def _slice_summary(rank: str, by: Sequence[str]) -> Column:
-    return F.struct(
-        F.count("*").alias("size"),
-        F.min_by(F.struct(*by), rank).alias("first"),
-        F.max_by(F.struct(*by), rank).alias("last"),
-        F.max(rank).alias("last_rank"),
-    )
+def _overall_rank(rank: str, by: Sequence[str], ends: Sequence[Row]) -> Column:
+    """Turn a rank within slices into one over all, given each slice's first and last row.
 
-
-def _overall_rank(rank: str, summaries: Mapping[int, Row]) -> Column:
-    """Turn a rank within slices into one over all. A slice may open in the middle of a tie."""
-    count = max(summaries) + 1
+    A slice may open in the middle of a tie. Its first rows then keep the rank of the slice before.
+    """
+    count = ends[-1][_SLICE] + 1
     rows_before, opening_ranks = [0] * count, [0] * count
-    seen, last, last_rank = 0, None, 0
-    for number, summary in sorted(summaries.items()):
+    seen, tie, tie_rank = 0, None, 0
+    for number, (first, *others) in groupby(ends, itemgetter(_SLICE)):
+        last = others[0] if others else first
         rows_before[number] = seen
-        opening_ranks[number] = last_rank if summary.first == last else seen + 1
-        last_rank = opening_ranks[number] if summary.last_rank == 1 else seen + summary.last_rank
-        seen, last = seen + summary.size, summary.last
+        opening_ranks[number] = tie_rank if [first[column] for column in by] == tie else seen + 1
+        tie = [last[column] for column in by]
+        tie_rank = opening_ranks[number] if last[rank] == 1 else seen + last[rank]
+        seen += last[POSITION]
     own_slice = F.col(_SLICE)
     return F.when(F.col(rank) == 1, _constants(opening_ranks)[own_slice]).otherwise(
         _constants(rows_before)[own_slice] + F.col(rank)
