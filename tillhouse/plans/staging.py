@@ -6,14 +6,15 @@ and a second parses the records of the others. Only the records of doubtful file
 """
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.functions.conversion import with_converted
-from tillhouse.functions.missing import not_null
+from tillhouse.functions.conversion import convert, with_converted
+from tillhouse.functions.missing import not_null, present
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.schemas.flat import STAGE_CAST, STAGE_TYPED
 from tillhouse.schemas.table import Table
@@ -91,11 +92,10 @@ def accepted_rows(records: DataFrame, rejected: DataFrame) -> DataFrame:
 def write_cast_staging(staging: DataFrame, draft: Draft) -> None:
     """Store faultless rows with the snowflake's types, and the others with their original text."""
     types = STAGE_CAST.non_text
-    faults = {column: f"{column} <> '' and typed_{column} is null" for column in types}
-    checked = with_converted(staging, types)
-    has_fault = F.expr(f"coalesce({' or '.join(faults.values())}, false)")
-    faultless = _in_place(checked.where(~has_fault), staging.columns)
-    faulty = checked.where(has_fault).selectExpr(*staging.columns, f"{_names(faults)} bad_columns")
+    all_read = " and ".join(f"(typed_{c} is not null or coalesce({c}, '') = '')" for c in types)
+    faultless = _in_place(with_converted(staging, types).where(all_read), staging.columns)
+    faults = {name: present(name) & convert(name, kind).isNull() for name, kind in types.items()}
+    faulty = _faulty_rows(staging, faults, "bad_columns")
     run_together(
         draft.spark,
         lambda: draft.replace(STAGE_CAST.name, faultless),
@@ -116,12 +116,16 @@ def readable_sales(staging: DataFrame, *carried: str) -> DataFrame:
 
 def unreadable_sales(staging: DataFrame) -> DataFrame:
     """The rows that `readable_sales` leaves out, unchanged, with the `reason`."""
-    faults = {column: f"typed_{column} is null" for column in _SALE_FIELDS}
-    return (
-        with_converted(staging, _types_of(*_SALE_FIELDS))
-        .where(" or ".join(faults.values()))
-        .selectExpr(*staging.columns, f"'missing or unreadable: ' || {_names(faults)} as reason")
-    )
+    types = _types_of(*_SALE_FIELDS)
+    faults = {name: convert(name, kind).isNull() for name, kind in types.items()}
+    reason = F.concat(F.lit("missing or unreadable: "), "reason")
+    return _faulty_rows(staging, faults, "reason").withColumn("reason", reason)
+
+
+def _faulty_rows(rows: DataFrame, faults: Mapping[str, Column], listed_in: str) -> DataFrame:
+    """The rows with any of the named faults, and a column that lists them, joined by commas."""
+    names = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+    return rows.where(reduce(or_, faults.values())).withColumn(listed_in, names)
 
 
 def _parsed(records: DataFrame) -> DataFrame:
@@ -149,9 +153,3 @@ def _first_faults(records: DataFrame, fault: Column) -> DataFrame:
         .agg(F.expr("min(struct(bigint(record_number) as record_number, reason, record)) as first"))
         .select("file_name", "first.reason", "first.record_number", "first.record")
     )
-
-
-def _names(conditions: Mapping[str, str]) -> str:
-    """SQL for the names whose conditions hold, joined by commas."""
-    names = ", ".join(f"if({holds}, '{name}', null)" for name, holds in conditions.items())
-    return f"concat_ws(',', {names})"
