@@ -53,6 +53,11 @@ def without(
     return _join(documents, unwanted.select(*key), key, "left_anti")
 
 
+def shuffled(findings: DataFrame) -> DataFrame:
+    """`findings`, marked never to be broadcast: they grow with the corpus that they are joined to."""
+    return findings.hint("merge")
+
+
 def unused_name(purpose: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     return f"{purpose}_{uuid4().hex[:12]}"
@@ -77,4 +82,5 @@ def _join(documents: DataFrame, other: DataFrame, key: Mapping[str, Column], how
     names = {name: unused_name(name) for name in key}
     keyed = documents.withColumns({names[name]: value for name, value in key.items()})
     on = list(names.values())
-    return join_on(keyed, other.withColumnsRenamed(names), on, how, nulls_match=True).drop(*on)
+    renamed = shuffled(other.withColumnsRenamed(names))
+    return join_on(keyed, renamed, on, how, nulls_match=True).drop(*on)
