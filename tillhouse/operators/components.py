@@ -33,19 +33,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
+def smallest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Within one task: for each of `count` nodes, the smallest that these edges lead to."""
+    root = np.arange(count)
+    while (one != other).any():
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root != root[root]).any():
+            root = root[root]
+        one, other = root[one], root[other]
+    return root
+
+
 def _shortened(links: DataFrame) -> DataFrame:
     """The same components, with each node linked to the smallest that its task can reach."""
 
     def link_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in map(pa.Table.from_batches, batched(batches, _BATCHES_IN_MEMORY)):
             nodes, ends = np.unique(np.concatenate(held.columns), return_inverse=True)
-            root = np.arange(len(nodes))
-            one, other = ends.reshape(2, -1)
-            while (one != other).any():
-                np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-                while (root != root[root]).any():
-                    root = root[root]
-                one, other = root[one], root[other]
+            root = smallest_connected(len(nodes), *ends.reshape(2, -1))
             linked = nodes != nodes[root]
             yield pa.record_batch({"node": nodes[linked], "root": nodes[root[linked]]})
 

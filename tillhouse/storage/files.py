@@ -13,6 +13,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """`location` with the scheme and folder that Spark would assume for it."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last part of each path that matches the glob, in order."""
     system, path = _resolve(spark, pattern)
