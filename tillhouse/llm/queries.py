@@ -1,16 +1,38 @@
 """Each operator applied to a folder of tables, and reported in a form that runs can be compared by.
 
 The folder holds `documents`, `benchmark` and `conversations`, each with the ending `.parquet`.
+The tokenizers are read from `$TOKENIZER_DIR`.
 """
 
+import hashlib
+import zlib
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm import expressions as E
+from tillhouse.llm.arrays import flat_lists
+from tillhouse.llm.bpe import decoded_text, encode_documents
 from tillhouse.llm.chat import format_conversations, masked_text, parse_turns
 from tillhouse.llm.decontamination import measure_contamination
+from tillhouse.llm.exact_substrings import remove_repeated_bytes
+from tillhouse.llm.identifiers import KINDS
 from tillhouse.llm.line_chunks import remove_repeated_chunks
+from tillhouse.llm.passages import remove_repeated_passages
+from tillhouse.llm.personal_data import find_personal_data
 from tillhouse.llm.quality import judge_quality
+from tillhouse.llm.similarity import link_similar
+from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.tokenizing import library_ids, tokenizer_file
+from tillhouse.storage.scratch import scratch_path
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
@@ -93,5 +115,90 @@ def repeated_line_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the number and digest of its token ids, and the digest of what they decode to."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER)
+    encoded = encode_documents(read_table(spark, sf_dir), tokenizer)
+    sha256 = _checksum_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), pa.string())
+    return encoded.select(
+        "doc_id",
+        _count("ids").alias("n_tokens"),
+        sha256.alias("ids_sha256"),
+        F.sha2(decoded_text("ids", tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
+def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as token shards, and read back where each is and its checksum."""
+    folder = scratch_path(spark, "tokens")
+    ids = library_ids("text", tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    write_token_files(read_table(spark, sf_dir), ids, folder)
+    return read_token_files(spark, folder).select(
+        "doc_id",
+        "start",
+        _count("ids").alias("n_tokens"),
+        _checksum_of_ids(zlib.crc32, pa.int64()).alias("ids_crc32"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the counts and digest of what the rules find, and all spans, learned ones too."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(each, ",")
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter(by_rule, lambda one: one["kind"] == kind)).alias(f"n_{kind}")
+
+    by_rule = F.filter("personal_data", lambda one: ~one["learned"])
+    return find_personal_data(read_table(spark, sf_dir)).select(
+        "doc_id",
+        *map(count_of, KINDS),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+        (_count("personal_data") - _count(by_rule)).alias("n_learned"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the bytes that repeat fifty of an earlier one, and the digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, sf_dir)).select(
+        "doc_id",
+        F.octet_length(E.or_empty("text")).cast("bigint").alias("n_bytes"),
+        E.total_width(F.col("removed_bytes")).alias("n_removed"),
+        _count("removed_bytes").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its class of near duplicates and how many documents it is similar to."""
+    return link_similar(read_table(spark, sf_dir)).select("doc_id", "class_id", "n_links")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages that came earlier, with their size and their sources."""
+    passages = F.col("passages")
+    return remove_repeated_passages(read_table(spark, sf_dir)).select(
+        "doc_id",
+        _count(passages).alias("n_passages"),
+        F.aggregate(passages["n_words"], F.lit(0), lambda a, b: a + b).cast("bigint").alias("n_removed_words"),
+        E.total_width(passages).alias("n_removed_bytes"),
+        F.sort_array(F.array_distinct(F.flatten(passages["source_ids"]))).alias("source_doc_ids"),
+        "text",
+    )
+
+
+def _checksum_of_ids(checksum: Callable[[np.ndarray], object], kind: pa.DataType) -> Column:
+    """A checksum of each row's `ids` as little-endian unsigned 32-bit integers."""
+
+    def of_each(lists: pa.Array) -> pa.Array:
+        ids, bounds = flat_lists(lists)
+        return pa.array(map(checksum, np.split(ids.to_numpy().astype("<u4"), bounds[1:-1])), kind)
+
+    return F.arrow_udf(of_each, from_arrow_type(kind))("ids")
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("bigint")
