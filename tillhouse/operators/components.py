@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import group_values, lookup
 from tillhouse.storage.scratch import pin
+from tillhouse.workers import prepare_workers
 
 # A task holds this many Arrow batches of edges at a time: a million edges, by default.
 _BATCHES_IN_MEMORY = 100
@@ -26,6 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of integer node ids, in either direction. Roots themselves get no row.
     """
+    prepare_workers(edges.sparkSession)
     ends = edges.toDF("a", "b").where("a <> b")
     links = pin(_shortened(ends.selectExpr("greatest(a, b) as node", "least(a, b) as root")))
     while not _are_stars(links):

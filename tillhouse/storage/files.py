@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop supports."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -13,12 +14,23 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def full_uri(spark: SparkSession, location: str) -> str:
+def full_path(spark: SparkSession, location: str) -> str:
     """`location` with the scheme and folder that Spark would assume for it."""
     system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The `full_path`, percent-encoded."""
+    system, path = _resolve(spark, location)
     return system.makeQualified(path).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """`location` as Arrow's file systems name it, which differs from Hadoop's only for S3."""
+    return re.sub("^s3[an]:", "s3:", full_uri(spark, location))
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last part of each path that matches the glob, in order."""
     system, path = _resolve(spark, pattern)
@@ -43,12 +55,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Make a small text file appear whole or not at all. An existing file is never replaced."""
+    """Like `create_file`, for text."""
+    create_file(spark, location, text.encode())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a small file appear whole or not at all. An existing file is never replaced."""
     system, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):

@@ -26,8 +26,13 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that all executors can reach."""
-    folder = _scope_folder.get() or _application_folder(spark, _shared_folder(spark))
-    return f"{folder}/{purpose}-{uuid4().hex}"
+    folder = _scope_folder.get()
+    return f"{folder}/{purpose}-{uuid4().hex}" if folder else lasting_path(spark, purpose)
+
+
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """Like `scratch_path`, but good until the application ends, even inside a `scratch_scope`."""
+    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
