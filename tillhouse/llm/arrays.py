@@ -9,19 +9,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Kernels hold several 8-byte numbers per byte of text, and are fastest if those stay in the cache.
 _SLICE_BYTES = 1 << 19
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have texts reach Python 4 MB at a time, unless the session sets a limit of its own."""
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, "4MB")
-
-
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and the bounds of strings or binaries. Null is empty."""
     if isinstance(values, pa.ChunkedArray):

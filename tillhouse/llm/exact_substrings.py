@@ -36,6 +36,7 @@ from tillhouse.llm.buckets import (
 from tillhouse.llm.documents import KEY, attach, digest, keyed_texts, settle, shuffled
 from tillhouse.llm.hashing import Runs, gram_hashes, minimizer_runs, mix
 from tillhouse.llm.suffix_sort import sort_suffixes
+from tillhouse.workers import prepare_workers
 
 _SIGHTING = np.dtype([("mark", "i4"), ("doc_id", "i8")])
 _REPEAT = np.dtype([("doc_id", "i8"), ("variant", "i8"), ("start", "i4"), ("end", "i4")])
@@ -66,7 +67,7 @@ def find_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     if length < 8:
         raise ValueError("repeats must be at least 8 bytes long")
     spark = documents.sparkSession
-    A.limit_batches(spark)
+    prepare_workers(spark)
     texts = keyed_texts(documents).dropna(subset="doc_id").where(F.octet_length("text") >= length)
     sizes = _sizes_and_copies(texts)
     windows = _Windows(length)

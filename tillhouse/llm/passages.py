@@ -35,6 +35,7 @@ from tillhouse.llm.buckets import (
 from tillhouse.llm.chaining import Alignment, Match, align, chains
 from tillhouse.llm.documents import KEY, attach, keyed_texts, settle, shuffled
 from tillhouse.llm.hashing import find_words, gram_hashes, minimizer_runs, word_hashes
+from tillhouse.workers import prepare_workers
 
 # A low estimate, which serves only to choose the number of buckets.
 _BYTES_PER_WORD = 5
@@ -84,7 +85,7 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     between rows with the same id. Rows without an id are neither earlier nor later than any other, and
     take no part. Other columns pass through, and one called `passages` is replaced.
     """
-    A.limit_batches(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = keyed_texts(documents).dropna(subset="doc_id")
     requests = settle(_chained(_matches(texts, search), search))
     excerpt = F.substring(F.col("text").cast("binary"), F.col("low") + 1, F.expr("high - low"))

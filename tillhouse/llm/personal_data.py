@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import expressions as E
 from tillhouse.llm import identifiers
-from tillhouse.llm.arrays import limit_batches
 from tillhouse.llm.documents import KEY, attach, keyed_texts, settle
+from tillhouse.workers import prepare_workers
 
 _MENTION = pa.schema(
     {
@@ -149,7 +149,7 @@ def _mentions(documents: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_MENTION)))
 
-    limit_batches(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     found = keyed_texts(documents).mapInArrow(scan, _MENTION_DDL)
     return found.select("*", _instance()).drop("value")
 

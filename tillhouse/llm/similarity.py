@@ -24,6 +24,7 @@ from tillhouse.llm.documents import attach, digest, keyed_texts, settle, shuffle
 from tillhouse.llm.minhash import VALUE, Similarity
 from tillhouse.operators.components import connected_components, smallest_connected
 from tillhouse.operators.lookup import Match, lookup
+from tillhouse.workers import prepare_workers
 
 _TILE = ("home", "low", "high")
 # A block holds about so much text, and each of its texts counts as this long at least.
@@ -112,7 +113,7 @@ def _distinct_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
         rows = (row.tobytes() for part in parts for row in similarity.signatures(part))
         return pa.array(rows, pa.binary())
 
-    A.limit_batches(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return settle(
         keyed_texts(documents)
         .withColumn("signature", F.arrow_udf(sign, "binary")(F.lower("text")))

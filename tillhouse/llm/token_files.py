@@ -12,7 +12,6 @@ Each task attempt writes shards under names of its own. The table `manifest`, wh
 last, lists those of the attempts that succeeded, so a lost executor leaves nothing that is read.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -29,7 +28,8 @@ from tillhouse.llm import simple8b
 from tillhouse.llm.documents import identity, settle
 from tillhouse.operators.ranking import with_running_total
 from tillhouse.session import shuffle_partitions
-from tillhouse.storage.files import exists, full_uri
+from tillhouse.storage.files import arrow_uri, exists
+from tillhouse.workers import prepare_workers
 
 BLOCK_IDS = 512
 
@@ -55,8 +55,8 @@ def write_token_files(
     spark = documents.sparkSession
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} holds token files already")
-    A.limit_batches(spark)
-    location = _arrow_uri(spark, folder)
+    prepare_workers(spark)
+    location = arrow_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(location)
@@ -82,8 +82,8 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's `doc_id`, its `ids`, and the number of ids before it as `start`."""
-    A.limit_batches(spark)
-    location = _arrow_uri(spark, folder)
+    prepare_workers(spark)
+    location = arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(location)
@@ -173,8 +173,3 @@ def _write_shard(batches: Iterable[pa.RecordBatch], sink: pa.NativeFile) -> tupl
     footer = [n_words, *map(len, index), BLOCK_IDS, _MAGIC]
     sink.write(np.concatenate([*index, footer]).astype(_NUMBER))
     return len(bounds) - 1, int(bounds[-1])
-
-
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    """The folder as Arrow's file systems name it, which differs from Hadoop's for S3."""
-    return re.sub("^s3[an]:", "s3:", full_uri(spark, folder))

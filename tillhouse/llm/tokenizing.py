@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm import arrays as A
+from tillhouse.workers import prepare_workers
 
 EncodeAll = Callable[[list[str]], Iterable[list[int]]]
 
@@ -67,7 +68,7 @@ def with_definition(
 ) -> Callable[[Column | str], Column]:
     """`work` as a column function. The tokenizer is broadcast, as executors needn't have its file."""
     spark = SparkSession.active()
-    A.limit_batches(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(definition)
 
     def apply(batch: pa.Array) -> pa.Array:
