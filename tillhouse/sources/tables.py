@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.concurrency import once
 from tillhouse.schemas import star
@@ -59,8 +60,18 @@ def stream_extract(
     """An extract as a stream of its Parquet files, those there now and those added later."""
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.
     pattern = f"{folder}/{{{extract_name(table)}}}"
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return file_stream(spark, folder, files_per_batch).schema(table.ddl).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataStreamReader:
+    """A reader for the files that arrive in `folder`, however old their time stamps are.
+
+    Left to itself, Spark ignores a file that is stamped a week before the newest, as a backlog that
+    was moved in is. The price is that the stream remembers the name of every file it has seen.
+    """
+    if TableStore(spark, folder).current().number:
+        raise ValueError(f"{folder} is a table store; a stream needs a folder in which files arrive")
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d")
 
 
 def extract_name(table: Table) -> str:
