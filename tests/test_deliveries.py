@@ -4,30 +4,48 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, rows_of, write_extract
 from tests.unruly_data import csv_text, unruly_tables
-from tillhouse.plans.staging import accepted_rows, malformed_files, staged_rows, unfit_files
+from tillhouse.plans.staging import faulty_files, staged_rows
 from tillhouse.quality.losses import audit_files
 from tillhouse.schemas.flat import SALE_FILES, STAGE_TEXT, STAGE_TYPED
-from tillhouse.sources.csv_records import all_records_fit, split_records
-from tillhouse.sources.deliveries import DeliveryArchive, DeliveryFolder, screen
+from tillhouse.sources import large_files
+from tillhouse.sources.csv_records import all_records_fit
+from tillhouse.sources.deliveries import DeliveryArchive, DeliveryFolder
 from tillhouse.storage.scratch import pin
 
 HEADER = csv_text([])
 NULL_FIELDS = "," * 49
 
 
-def records_of(spark, files: dict[str, str]):
-    return split_records(frame(spark, files.items(), "file_name string, content string"))
+@pytest.fixture
+def archive_of(spark, tmp_path):
+    def archive(files: dict[str, str]) -> DeliveryArchive:
+        rows = [(name, None, content) for name, content in files.items()]
+        return DeliveryArchive(spark, write_extract(tmp_path, {SALE_FILES: rows}))
 
+    return archive
 
-def loaded(records):
-    return accepted_rows(records, malformed_files(records))
+
+def write_files(folder, files: dict[str, str | bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def pieces_of(deliveries):
+    return deliveries.read(deliveries.pieces(deliveries.files()))
+
+
+def loaded(deliveries, table=STAGE_TEXT):
+    return staged_rows(deliveries, deliveries.files(), table, pin)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_any_text_comes_back_exactly_as_it_was_written(spark, line_end):
+def test_any_text_comes_back_exactly_as_it_was_written(archive_of, line_end):
     random = Random(1)
     pieces = [*' ,"\r\n\t\\#\'aя🐈', "NULL", "\\N"]
 
@@ -41,13 +59,12 @@ def test_any_text_comes_back_exactly_as_it_was_written(spark, line_end):
     ]
     rows.append({"product_description": 'a long "text",\n' * 20_000})
     expected = [("f", *map(row.get, STAGE_TEXT.columns)) for row in rows]
-    assert_same_rows(loaded(records_of(spark, {"f": csv_text(rows, line_end)})), expected)
+    assert_same_rows(loaded(archive_of({"f": csv_text(rows, line_end)})), expected)
 
 
-def test_one_faulty_record_rejects_its_file_with_a_reason(spark):
+def test_one_faulty_record_rejects_its_file_with_a_reason(archive_of):
     good = HEADER + NULL_FIELDS + "\n"
-    records = records_of(
-        spark,
+    archive = archive_of(
         {
             "sound": good,
             "no header at all": "",
@@ -57,9 +74,9 @@ def test_one_faulty_record_rejects_its_file_with_a_reason(spark):
             "cut off": good + NULL_FIELDS + '"ab',
             "stray quote": good + NULL_FIELDS + 'a"b"\n',
             "text after quotes": good + NULL_FIELDS + '"a"b\n',
-        },
+        }
     )
-    assert rows_of(malformed_files(records).drop("record")) == [
+    assert rows_of(faulty_files(pieces_of(archive), STAGE_TEXT).drop("record", "bad_offset")) == [
         ("blank line", "not 50 fields", 1),
         ("cut off", "broken quoting", 2),
         ("long", "not 50 fields", 2),
@@ -67,10 +84,10 @@ def test_one_faulty_record_rejects_its_file_with_a_reason(spark):
         ("stray quote", "broken quoting", 2),
         ("text after quotes", "broken quoting", 2),
     ]
-    assert rows_of(loaded(records).select("file_name")) == [("sound",)]
+    assert rows_of(loaded(archive).select("file_name")) == [("sound",)]
 
 
-def test_values_at_the_limits_of_their_types_fit_and_those_beyond_do_not(spark):
+def test_values_at_the_limits_of_their_types_fit_and_those_beyond_do_not(archive_of):
     rows = {
         "fits": {
             "id": 2**63 - 1,
@@ -84,8 +101,8 @@ def test_values_at_the_limits_of_their_types_fit_and_those_beyond_do_not(spark):
         "overflow": {"id": 2**63},
         "rounded up": {"product_rating": "99.95"},
     }
-    records = records_of(spark, {name: csv_text([row]) for name, row in rows.items()})
-    assert dict(unfit_files(records).select("file_name", "reason").collect()) == {
+    pieces = pieces_of(archive_of({name: csv_text([row]) for name, row in rows.items()}))
+    assert dict(faulty_files(pieces, STAGE_TYPED).select("file_name", "reason").collect()) == {
         "empty": "sale_quantity is no int",
         "long": "product_color is longer than 50 characters",
         "overflow": "id is no bigint",
@@ -148,27 +165,24 @@ def test_damaged_files_load_as_they_read_by_hand(spark, tmp_path, large_bytes):
     assert_same_rows(staged_rows(folder, folder.files(), STAGE_TEXT, pin), expected)
 
 
-@pytest.mark.parametrize(
-    ("table", "faulty_files"), [(STAGE_TEXT, malformed_files), (STAGE_TYPED, unfit_files)]
-)
-def test_no_file_that_is_cleared_at_a_glance_has_a_faulty_record(spark, table, faulty_files):
-    contents = frame(spark, damaged_files(3000).items(), "file_name string, content string")
-    cleared = contents.where(all_records_fit(table))
+@pytest.mark.parametrize("table", [STAGE_TEXT, STAGE_TYPED], ids=lambda table: table.name)
+def test_no_file_that_is_cleared_at_a_glance_has_a_faulty_record(archive_of, monkeypatch, table):
+    cleared = pieces_of(archive_of(damaged_files(3000))).where(all_records_fit(table))
     assert 100 < cleared.count() < 2900
-    assert faulty_files(split_records(cleared)).isEmpty()
+    for shortcut in ("all_records_fit", "plainly_fits"):
+        monkeypatch.setattr(f"tillhouse.plans.staging.{shortcut}", lambda _: F.lit(False))
+    assert faulty_files(cleared, table).isEmpty()
 
 
-def test_faultless_files_are_never_set_aside(spark, tmp_path):
+def test_faultless_files_are_cleared_at_a_glance(spark, tmp_path):
     contents = {
         "plain.csv": csv_text([{"id": 1}]),
         "marked.csv": "\ufeff" + csv_text([{"store_name": "a\r\nb"}], "\r\n").rstrip(),
         "cut off.csv": csv_text([{"id": 1}]) + '"',
     }
-    for name, content in contents.items():
-        (tmp_path / name).write_bytes(content.encode())
-    folder = DeliveryFolder(spark, str(tmp_path))
-    _, doubtful = screen(folder, folder.files(), STAGE_TYPED)
-    assert rows_of(doubtful.select("file_name").distinct()) == [("cut off.csv",)]
+    pieces = pieces_of(DeliveryFolder(spark, write_files(tmp_path, contents)))
+    doubtful = pieces.where(~all_records_fit(STAGE_TYPED))
+    assert rows_of(doubtful.select("file_name")) == [("cut off.csv",)]
 
 
 @pytest.fixture(scope="module")
@@ -180,22 +194,63 @@ def unruly_folder(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("way", ["whole files", "blocks of files", "large archived rows"])
-def test_every_way_of_reading_gives_the_same_records(spark, unruly_extract, unruly_folder, way):
-    deliveries = {
-        "whole files": DeliveryFolder(spark, unruly_folder),
-        "blocks of files": DeliveryFolder(spark, unruly_folder, large_bytes=900),
-        "large archived rows": DeliveryArchive(spark, unruly_extract, large_bytes=900),
-    }[way]
+@pytest.mark.parametrize("large_bytes", [900, 10**9])
+def test_a_folder_reads_like_its_archive(spark, unruly_extract, unruly_folder, large_bytes):
+    folder = DeliveryFolder(spark, unruly_folder, large_bytes)
     archive = DeliveryArchive(spark, unruly_extract)
+    assert_same_rows(loaded(folder), loaded(archive))
+    verdicts = [*rows_of(audit_files(archive).drop("copy_of")), ("notes.txt", "empty", 0)]
+    assert_same_rows(audit_files(folder).drop("copy_of"), verdicts)
+
+
+def test_no_answer_depends_on_the_size_of_a_file(spark, tmp_path):
+    record = "1" + NULL_FIELDS
+    files = damaged_files(60) | {
+        "ends a.csv": f"h\r\n{record}\n",
+        "ends b.csv": f"h\n{record}\r\n",
+        "ends c.csv": f"\ufeffh\n{record}\r\n",
+        "two faults.csv": f'h\n{record},\n{record}a"b\n{record}\n',
+        "late fault.csv": f"h\n{record}\n{record}\nx{record}\n",
+        "garbled too.csv": f"h\n,\n{record}\n\ufffdя".encode() + b"\xd1\n\xff",
+    }
+    location = write_files(tmp_path, files)
+
+    def answers(folder):
+        rejected = faulty_files(pieces_of(folder), STAGE_TYPED)
+        return [rows_of(rows) for rows in (audit_files(folder), rejected, loaded(folder, STAGE_TYPED))]
+
+    audit, rejected, staged = answers(DeliveryFolder(spark, location))
+    assert answers(DeliveryFolder(spark, location, large_bytes=10)) == [audit, rejected, staged]
+    assert {(f"ends {letter}.csv", "ok", 1, None) for letter in "abc"} < set(audit)
+    assert {
+        ("two faults.csv", "not 50 fields", 1, f"{record},", None),
+        ("late fault.csv", "id is no bigint", 3, f"x{record}", None),
+        ("garbled too.csv", "not UTF-8", None, None, 60),
+    } < set(rejected)
+
+
+@pytest.mark.parametrize("large_bytes", [100, 10**9])
+def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path, large_bytes):
+    sale = csv_text([{"id": 2**63 - 1, "store_city": "Москва"}])
+    sound = ["_till.csv", ".till.csv", "day=1/till.csv", "_late/a: b/till", "till.csv.gz"]
+    files = {"zero.csv": "", "legacy.csv": sale.encode("cp1251"), "day=2/till.csv": sale + '"'}
+    folder = DeliveryFolder(spark, write_files(tmp_path, dict.fromkeys(sound, sale) | files), large_bytes)
+    staged = loaded(folder, STAGE_TYPED).select("file_name", "id", "store_city")
+    assert_same_rows(staged, [(name, 2**63 - 1, "Москва") for name in sound])
+    assert dict(audit_files(folder).select("file_name", "status").collect()) == {
+        **dict.fromkeys(sound, "ok"),
+        "zero.csv": "empty",
+        "legacy.csv": "bad_encoding",
+        "day=2/till.csv": "malformed",
+    }
 
-    def verdicts(source):
-        return audit_files(source).where("status <> 'empty'").drop("copy_of")
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        staged = staged_rows(deliveries, deliveries.files(), STAGE_TEXT, pin)
-        assert_same_rows(staged, loaded(archive.records(archive.files())))
-        assert_same_rows(verdicts(deliveries), verdicts(archive))
+def test_a_stray_quote_does_not_make_one_piece_of_a_large_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "LONGEST_RECORD", 500)
+    content = f'h\n{NULL_FIELDS}\n"' + f"{NULL_FIELDS}{'🐈' * 40}\n" * 100
+    pieces = pieces_of(DeliveryFolder(spark, write_files(tmp_path, {"f.csv": content}), 101))
+    assert pieces.agg(F.max("length")).first()[0] < 1000
+    assert faulty_files(pieces, STAGE_TEXT).first()[:3] == ("f.csv", "broken quoting", 2)
 
 
 @pytest.mark.parametrize("large_bytes", [10, 10_000])

@@ -1,5 +1,7 @@
-"""A stream's tables don't depend on batches, stops or repeated batches."""
+"""A stream's tables don't depend on batches, stops, repeated batches or time stamps."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -46,8 +48,12 @@ def little_state(spark):
         yield
 
 
+def stamp_years_back(file: Path, years: int) -> None:
+    os.utime(file, (time.time() - years * 365 * 86_400,) * 2)
+
+
 @pytest.mark.parametrize("start", STREAMS)
-def test_stops_before_and_after_a_commit_change_nothing(spark, tmp_path, store, start):
+def test_stops_and_files_stamped_years_back_change_nothing(spark, tmp_path, store, start):
     arriving, kept, statement = STREAMS[start]
     tables = unruly_tables(seed=2)
     folder = write_extract(tmp_path / "extract", tables, leave_out=arriving)
@@ -58,6 +64,7 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, tmp_path, store,
     def deliver(part: int) -> None:
         rows = arrow_table(tables[arriving][part::3], arriving.ddl)
         pq.write_table(rows, landing / f"{part}.parquet")
+        stamp_years_back(landing / f"{part}.parquet", part)
 
     def catch_up() -> None:
         start(spark, folder, store.location).awaitTermination()
@@ -93,19 +100,33 @@ def test_a_running_stream_takes_csv_files_as_they_land(spark, tmp_path, store):
     contents = {
         "first.csv": csv_text([sale, sale | {"sale_quantity": "n/a"}]),
         "cut off.csv": csv_text([sale]) + '"',
+        "_till.csv": csv_text([sale]),
+        ".upload.csv.part": csv_text([sale]),
         "again.csv": csv_text([sale]),
+        "day=2/a [%20+]/again.csv": csv_text([sale]),
     }
     running = streams.ingest_files(spark, str(landing), store.location, every="100 milliseconds")
     try:
-        for name, content in contents.items():
-            (tmp_path / name).write_text(content)
-            (landing / name).hardlink_to(tmp_path / name)
+        for age, (name, content) in enumerate(contents.items()):
+            (tmp_path / str(age)).write_text(content)
+            stamp_years_back(tmp_path / str(age), age)
+            (landing / name).parent.mkdir(parents=True, exist_ok=True)
+            (landing / name).hardlink_to(tmp_path / str(age))
             running.processAllAvailable()
     finally:
         running.stop()
-    assert rows_of(store.read(ingest.SALES).select("file_name")) == [("again.csv",), ("first.csv",)]
+    taken = [name for (name,) in rows_of(store.read(ingest.SALES).select("file_name"))]
+    assert taken == ["_till.csv", "again.csv", "day=2/a [%20+]/again.csv", "first.csv"]
     for table, expected in [
         (REJECTED_FILES, ("cut off.csv", "broken quoting")),
         (REJECTED_SALES, ("first.csv", "missing or unreadable: sale_quantity")),
     ]:
         assert rows_of(store.read(table).select("file_name", "reason")) == [expected]
+
+
+@pytest.mark.parametrize("start", STREAMS)
+def test_a_table_store_is_refused_as_the_source(spark, tmp_path, store, start):
+    with store.update():
+        pass
+    with pytest.raises(ValueError, match="is a table store"):
+        start(spark, store.location, str(tmp_path / "live"))

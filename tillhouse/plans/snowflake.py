@@ -9,6 +9,7 @@ The snowflake is strict: a sale needs a readable date, three ids and both measur
 
 import logging
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,20 @@ from tillhouse.functions.dates import calendar_parts
 from tillhouse.functions.missing import not_null, present
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.operators.survivors import fullest_per_key, with_surrogate_key
-from tillhouse.plans.staging import REJECTED_SALES, converted, readable_sales, unreadable_sales
+from tillhouse.plans.staging import (
+    REJECTED_SALES,
+    accepted_sales,
+    converted,
+    judged_sales,
+    rejected_sales,
+)
 from tillhouse.quality.constraints import enforce
 from tillhouse.quality.control_totals import require_accounted_for
-from tillhouse.quality.staged_text import text_lengths
+from tillhouse.quality.staged_text import overlong_values
 from tillhouse.schemas import snowflake as model
 from tillhouse.schemas.flat import STAGE_CAST
 from tillhouse.schemas.table import Table
+from tillhouse.storage.scratch import pin
 from tillhouse.storage.tables import Draft
 
 OVERLONG_TEXT = "overlong_text"
@@ -38,6 +46,19 @@ NAME_SOURCES = {
     model.DIM_BRAND: ("product_brand",),
 }
 
+# The dimensions that are lists of different values, and the groups of columns that they draw on.
+_LISTS = (*NAME_SOURCES, model.DIM_CITY, model.DIM_PET, model.DIM_DATE)
+_LISTED_COLUMNS = (
+    ("customer_country",),
+    ("seller_country",),
+    ("store_city", "store_state", "store_country"),
+    ("supplier_city", "supplier_country"),
+    ("customer_pet_name", "customer_pet_type", "customer_pet_breed", "pet_category"),
+    ("product_category",),
+    ("product_brand",),
+    ("sale_date",),
+)
+
 _IN_COUNTRY = {model.DIM_COUNTRY: ["country_name"]}
 _IN_CITY = {**_IN_COUNTRY, model.DIM_CITY: ["city_name", "country_id"]}
 
@@ -179,10 +200,10 @@ def products(staging: DataFrame) -> DataFrame:
     return fullest_per_key(described, ["product_id"], prefer=["supplier_name"])
 
 
-def fact_sales(staging: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """The readable sales, with the keys of stored dimensions. A sale without a store stays."""
+def fact_sales(judged: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """The accepted sales, with the keys of stored dimensions. A sale without a store stays."""
     resolved = lookup(
-        readable_sales(staging, "store_name"),
+        accepted_sales(judged),
         Match(dim_date.selectExpr("full_date as sale_date", "date_id"), ["sale_date"]),
         Match(dim_store.selectExpr("name as store_name", "store_id"), ["store_name"]),
     )
@@ -192,30 +213,44 @@ def fact_sales(staging: DataFrame, dim_date: DataFrame, dim_store: DataFrame) ->
 def write_snowflake(staging: DataFrame, draft: Draft) -> None:
     """Replace the thirteen tables, the quarantined sales and the report on over-long text.
 
+    One pass over staging finds the values of the seven lists, and one converts the sales and measures
+    their texts. The other five dimensions each read only their own columns.
+
     The stored tables must keep their declared constraints, and every staged row must end as a fact
     or a reject. A failure raises before the draft is committed, so the previous model stays in use.
     """
+    listed = once(lambda: pin(_listed_values(staging)))
+    judged = once(lambda: judged_sales(staging, "store_name", overlong_values(STAGE_CAST)))
 
     @once
     def stored(table: Table) -> DataFrame:
-        return draft.replace(table.name, _keyed_rows(staging, table, stored))
+        if table is model.FACT_SALES:
+            rows = fact_sales(judged(), stored(model.DIM_DATE), stored(model.DIM_STORE))
+        else:
+            rows = _keyed_members(listed() if table in _LISTS else staging, table, stored)
+        return draft.replace(table.name, rows)
 
     def write_tables() -> None:
         enforce(run_for_each(draft.spark, stored, model.TABLES))
 
     def write_rejects() -> None:
-        rejected = draft.replace(REJECTED_SALES, unreadable_sales(staging))
+        rejected = draft.replace(REJECTED_SALES, rejected_sales(judged()))
+        _report_overlong(judged(), draft)
         require_accounted_for(staging, {"facts": stored(model.FACT_SALES), "rejected": rejected})
 
-    run_together(draft.spark, write_tables, write_rejects, lambda: _report_overlong(staging, draft))
+    run_together(draft.spark, write_tables, write_rejects)
+
 
+def _listed_values(staging: DataFrame) -> DataFrame:
+    """Each group's different values, with nulls beside them. It has the same lists as `staging`."""
+    groups = [list(group) for group in _LISTED_COLUMNS]
+    return staging.groupingSets(groups, *chain(*groups)).agg(F.grouping_id().alias("group"))
 
-def _keyed_rows(
+
+def _keyed_members(
     staging: DataFrame, table: Table, stored: Callable[[Table], DataFrame]
 ) -> DataFrame:
-    """The rows of one table, with keys of their own and those of their `stored` parents."""
-    if table is model.FACT_SALES:
-        return fact_sales(staging, stored(model.DIM_DATE), stored(model.DIM_STORE))
+    """The rows of one dimension, with keys of their own and those of their `stored` parents."""
     rows = members(staging, table)
     for parent, naming in _PARENT_NAMES.get(table, {}).items():
         keys = stored(parent).select(*parent.natural_key, *parent.key).toDF(*naming, *parent.key)
@@ -224,8 +259,12 @@ def _keyed_rows(
     return table.conform(rows if key in rows.columns else with_surrogate_key(rows, key))
 
 
-def _report_overlong(staging: DataFrame, draft: Draft) -> None:
-    report = text_lengths(staging, STAGE_CAST).where("violations > 0")
+def _report_overlong(judged: DataFrame, draft: Draft) -> None:
+    report = (
+        judged.select(F.inline("overlong"))
+        .groupBy("column_name", "max_allowed")
+        .agg(F.max("length").alias("longest"), F.count("*").alias("violations"))
+    )
     for column in draft.replace(OVERLONG_TEXT, report).collect():
         _log.warning(
             "%s has %d values of more than %d characters",

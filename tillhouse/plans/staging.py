@@ -2,7 +2,8 @@
 
 A file loads whole or not at all. Half a file would look like a complete day of sales, and sending
 the file again would then double the half that had loaded. So a first pass finds the faulty files,
-and a second parses the records of the others. Only the records of doubtful files are ever joined.
+and a second parses the records of the others. One match over its text clears a faultless file; only
+the others are examined record by record.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,16 +17,27 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.conversion import convert, with_converted
 from tillhouse.functions.missing import not_null, present
 from tillhouse.operators.lookup import Match, lookup
-from tillhouse.schemas.flat import STAGE_CAST, STAGE_TYPED
+from tillhouse.schemas.flat import STAGE_CAST
 from tillhouse.schemas.table import Table
-from tillhouse.sources.csv_records import layout_fault, plainly_fits, with_fields
-from tillhouse.sources.deliveries import Deliveries, screen
+from tillhouse.sources.csv_records import (
+    all_records_fit,
+    layout_fault,
+    plainly_fits,
+    split_records,
+    with_fields,
+)
+from tillhouse.sources.deliveries import Deliveries
+from tillhouse.storage.scratch import pin
 from tillhouse.storage.tables import Draft
 
 REJECTED_FILES = "rejected_files"
 REJECTED_ROWS = "rejected_rows"
 REJECTED_SALES = "rejected_sales"
 
+NOT_UTF8 = "not UTF-8"
+# How much of a faulty record the quarantine keeps.
+_QUOTED_CHARACTERS = 10_000
+
 # The staged fields without which a record is no sale, and their names once converted.
 _SALE_FIELDS = {
     "sale_date": "sale_date",
@@ -53,42 +65,47 @@ def staged_rows(
 
     The list of the other files goes to `quarantine`, which stores it and returns it as stored.
     """
-    cleared, doubtful = screen(deliveries, files, table)
-    rejected = quarantine(unfit_files(doubtful) if table.non_text else malformed_files(doubtful))
-    rows = _parsed(cleared).unionByName(accepted_rows(doubtful, rejected))
+    pieces = deliveries.pieces(files)
+    rejected = quarantine(faulty_files(deliveries.read(pieces), table))
+    sound = lookup(pieces, Match(rejected.select("file_name"), ["file_name"], "left_anti"))
+    records = split_records(deliveries.read(sound)).where("record_number > 0")
     # Every number that is left has been found readable, so plain casts will do.
-    return table.conform(rows, "file_name")
-
+    return table.conform(with_fields(records.select("file_name", "record")), "file_name")
 
-def malformed_files(records: DataFrame) -> DataFrame:
-    """Each file with broken quoting or a wrong number of fields, with its first such record."""
-    return _first_faults(records, layout_fault())
 
+def faulty_files(pieces: DataFrame, table: Table) -> DataFrame:
+    """Each file that can't go into text or typed staging, with the `reason` and where it lies.
 
-def unfit_files(records: DataFrame) -> DataFrame:
-    """Like `malformed_files`, where an unreadable number or over-long text is a fault too."""
-    doubtful = with_fields(records.where(~plainly_fits(STAGE_TYPED)))
-    too_long = (
-        f"when length({column}) > {limit} then '{column} is longer than {limit} characters'"
-        for column, limit in STAGE_TYPED.limits.items()
-    )
-    unreadable = (
-        f"when {column} is not null and typed_{column} is null then '{column} is no {kind}'"
-        for column, kind in STAGE_TYPED.non_text.items()
+    That is the `bad_offset` of a file that isn't UTF-8, and otherwise its first faulty `record`.
+    """
+    clear = F.col("bad_offset").isNull() & all_records_fit(table)
+    # As the output of a generator, the verdict can't be moved back into the tasks that read.
+    doubtful = pieces.withColumn("clear", F.explode(F.array(clear))).where("not clear")
+    is_garbled = F.col("bad_offset").isNotNull()
+    records = split_records(doubtful).where(
+        F.when(is_garbled, F.col("record_number") == 0).otherwise(~plainly_fits(table))
     )
-    value_fault = " ".join(("case when record_number = 0 then null", *too_long, *unreadable, "end"))
-    return _first_faults(
-        with_converted(doubtful, STAGE_TYPED.non_text),
-        F.coalesce(layout_fault(), F.expr(value_fault)),
+    faults = [F.when(is_garbled, NOT_UTF8), layout_fault()]
+    if table.non_text:
+        records = with_converted(with_fields(records), table.non_text)
+        faults.append(_value_fault(table))
+    first = f"""min(struct(bad_offset is null as is_text, offset, record_number, reason,
+                           left(record, {_QUOTED_CHARACTERS}) as record, bad_offset)) as first"""
+    return (
+        records.withColumn("reason", F.coalesce(*faults))
+        .where("reason is not null")
+        .groupBy("file_name")
+        .agg(F.expr(first))
+        .selectExpr(
+            "file_name",
+            "first.reason",
+            "if(first.is_text, first.record_number, null) as record_number",
+            "if(first.is_text, first.record, null) as record",
+            "first.bad_offset",
+        )
     )
 
 
-def accepted_rows(records: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`file_name` and the fifty text fields, for each data record of a file not in `rejected`."""
-    not_rejected = Match(rejected.select("file_name"), ["file_name"], "left_anti")
-    return _parsed(lookup(records, not_rejected))
-
-
 def write_cast_staging(staging: DataFrame, draft: Draft) -> None:
     """Store faultless rows with the snowflake's types, and the others with their original text."""
     types = STAGE_CAST.non_text
@@ -114,12 +131,31 @@ def readable_sales(staging: DataFrame, *carried: str) -> DataFrame:
     return sales.where(not_null(*_SALE_FIELDS)).withColumnsRenamed(_SALE_FIELDS)
 
 
-def unreadable_sales(staging: DataFrame) -> DataFrame:
-    """The rows that `readable_sales` leaves out, unchanged, with the `reason`."""
-    types = _types_of(*_SALE_FIELDS)
-    faults = {name: convert(name, kind).isNull() for name, kind in types.items()}
-    reason = F.concat(F.lit("missing or unreadable: "), "reason")
-    return _faulty_rows(staging, faults, "reason").withColumn("reason", reason)
+def judged_sales(staging: DataFrame, *carried: Column | str) -> DataFrame:
+    """Convert each text row's six sale fields once, and pin them for the two functions below.
+
+    Only a row that is no sale keeps its text, as `rejected`.
+    """
+    unreadable = [F.col(f"typed_{name}").isNull() for name in _SALE_FIELDS]
+    names = F.concat_ws(",", *map(F.when, unreadable, _SALE_FIELDS))
+    reason = F.concat(F.lit("missing or unreadable: "), names).alias("reason")
+    return pin(
+        with_converted(staging, _types_of(*_SALE_FIELDS)).select(
+            *carried,
+            *(F.col(f"typed_{text}").alias(name) for text, name in _SALE_FIELDS.items()),
+            F.when(reduce(or_, unreadable), F.struct(*staging.columns, reason)).alias("rejected"),
+        )
+    )
+
+
+def accepted_sales(judged: DataFrame) -> DataFrame:
+    """What `readable_sales` gives for the same rows."""
+    return judged.where(not_null(*_SALE_FIELDS.values())).drop("rejected")
+
+
+def rejected_sales(judged: DataFrame) -> DataFrame:
+    """The other rows, unchanged, with the `reason`."""
+    return judged.where("rejected is not null").select("rejected.*")
 
 
 def _faulty_rows(rows: DataFrame, faults: Mapping[str, Column], listed_in: str) -> DataFrame:
@@ -128,9 +164,16 @@ def _faulty_rows(rows: DataFrame, faults: Mapping[str, Column], listed_in: str)
     return rows.where(reduce(or_, faults.values())).withColumn(listed_in, names)
 
 
-def _parsed(records: DataFrame) -> DataFrame:
-    data = records.where("record_number > 0").select("file_name", "record")
-    return with_fields(data).drop("record")
+def _value_fault(table: Table) -> Column:
+    too_long = (
+        f"when length({column}) > {limit} then '{column} is longer than {limit} characters'"
+        for column, limit in table.limits.items()
+    )
+    unreadable = (
+        f"when {column} is not null and typed_{column} is null then '{column} is no {kind}'"
+        for column, kind in table.non_text.items()
+    )
+    return F.expr(" ".join(("case when record_number = 0 then null", *too_long, *unreadable, "end")))
 
 
 def _types_of(*columns: str) -> dict[str, str]:
@@ -143,13 +186,3 @@ def _in_place(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.selectExpr(
         *(f"typed_{name} as {name}" if f"typed_{name}" in available else name for name in columns)
     )
-
-
-def _first_faults(records: DataFrame, fault: Column) -> DataFrame:
-    return (
-        records.withColumn("reason", fault)
-        .where("reason is not null")
-        .groupBy("file_name")
-        .agg(F.expr("min(struct(bigint(record_number) as record_number, reason, record)) as first"))
-        .select("file_name", "first.reason", "first.record_number", "first.record")
-    )

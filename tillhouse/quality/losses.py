@@ -1,6 +1,6 @@
 """What the loads lose: files that don't load, sales left out, descriptions that give way."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import convert
@@ -9,38 +9,38 @@ from tillhouse.functions.money import money_sum_or_zero
 from tillhouse.operators.combine import stack
 from tillhouse.operators.lookup import group_values, lookup
 from tillhouse.plans.star import descriptions
-from tillhouse.schemas.flat import STAGE_TEXT
 from tillhouse.schemas.star import DIM_DATE, DIM_STORE, DIM_SUPPLIER, DIMENSIONS
 from tillhouse.schemas.table import Table
-from tillhouse.sources.csv_records import layout_fault
-from tillhouse.sources.deliveries import Deliveries, screen
+from tillhouse.sources.csv_records import layout_fault, split_records
+from tillhouse.sources.deliveries import Deliveries
 from tillhouse.storage.scratch import pin
 
 
 def audit_files(deliveries: Deliveries) -> DataFrame:
-    """Whether each file is 'ok', 'empty' or 'malformed', its records, and which file it repeats.
+    """Each file's `status`, its number of records, and which earlier file it repeats.
 
-    Files are compared by their SHA-256 digests, so their content is never shuffled. One that is too
-    large to be held whole goes by its size and a checksum of its numbered records.
+    A file is 'ok', 'empty', 'malformed' or has a 'bad_encoding'. Files are compared by the SHA-256 of
+    their pieces' bytes, so no content is shuffled. Equal files are cut into equal pieces.
     """
-    digested = deliveries.files().withColumn("digest", F.sha2("content", 256))
-    cleared, doubtful = screen(deliveries, digested, STAGE_TEXT)
+    pieces = deliveries.read(deliveries.pieces(deliveries.files()))
+    digests = "sort_array(collect_list(struct(offset, digest)) filter (where record_number = 0))"
     verdicts = pin(
-        cleared.unionByName(doubtful.withColumn("fault", layout_fault()), allowMissingColumns=True)
-        .groupBy("file_name", "delivered_at", "size", "digest")
+        split_records(pieces.withColumn("digest", F.sha2("content", 256)))
+        .groupBy("file_name", "delivered_at")
         .agg(
-            F.count("fault").alias("faults"),
-            F.expr("count(*) - 1 as records"),
-            F.expr("bit_xor(if(digest is null, xxhash64(record_number, record), 0)) as checksum"),
+            F.count("bad_offset").alias("garbled"),
+            F.count(layout_fault()).alias("faults"),
+            F.expr("count_if(record_number > 0) as records"),
+            F.expr(f"sha2(array_join({digests}.digest, ''), 256) as digest"),
         )
+        .withColumn("status", _file_status("garbled > 0", "faults > 0", "records = 0"))
     )
     earliest = F.min(F.struct("delivered_at", "file_name"))
-    originals = group_values(verdicts, ["size", "digest", "checksum"], first=earliest)
-    return lookup(verdicts, originals).selectExpr(
+    return lookup(verdicts, group_values(verdicts, ["digest"], first=earliest)).selectExpr(
         "file_name",
-        "if(faults > 0, 'malformed', if(records = 0, 'empty', 'ok')) as status",
-        "if(faults = 0, records, null) as record_count",
-        "if(faults = 0 and records > 0, nullif(first.file_name, file_name), null) as copy_of",
+        "status",
+        "if(status in ('ok', 'empty'), records, null) as record_count",
+        "if(status = 'ok', nullif(first.file_name, file_name), null) as copy_of",
     )
 
 
@@ -67,6 +67,13 @@ def attribute_conflicts(staging: DataFrame) -> DataFrame:
     return stack(_conflicts(staging, table) for table in DIMENSIONS if table is not DIM_DATE)
 
 
+def _file_status(is_garbled: str, is_malformed: str, is_empty: str) -> Column:
+    return F.expr(f"""
+        case when {is_garbled} then 'bad_encoding' when {is_malformed} then 'malformed'
+             when {is_empty} then 'empty' else 'ok' end
+    """)
+
+
 def _conflicts(staging: DataFrame, table: Table) -> DataFrame:
     key = table.natural_key or table.key
     described = descriptions(staging, table).where(not_null(*key))

@@ -10,7 +10,7 @@ from tillhouse.operators.lookup import Match, lookup
 from tillhouse.operators.survivors import with_surrogate_key
 from tillhouse.plans import snowflake, snowflake_reports
 from tillhouse.plans.marts import compute_mart
-from tillhouse.plans.staging import REJECTED_SALES, unreadable_sales
+from tillhouse.plans.staging import REJECTED_SALES, judged_sales, rejected_sales
 from tillhouse.quality.control_totals import control_totals
 from tillhouse.schemas import snowflake as model
 from tillhouse.schemas.flat import STAGE_TEXT
@@ -81,13 +81,14 @@ def snowflake_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact table and its quarantine, and show the date and store behind each key."""
     staging = _staging(spark, folder)
     with TableStore(spark, scratch_path(spark, "snowflake")).update() as draft:
-        dates, stores, _ = run_together(
+        dates, stores, judged = run_together(
             spark,
             lambda: draft.replace(model.DIM_DATE.name, snowflake.dates(staging)),
             lambda: draft.replace(model.DIM_STORE.name, snowflake_dim_store(spark, folder)),
-            lambda: draft.replace(REJECTED_SALES, unreadable_sales(staging)),
+            lambda: judged_sales(staging, "store_name"),
         )
-        facts = draft.replace(model.FACT_SALES.name, snowflake.fact_sales(staging, dates, stores))
+        draft.replace(REJECTED_SALES, rejected_sales(judged))
+        facts = draft.replace(model.FACT_SALES.name, snowflake.fact_sales(judged, dates, stores))
     return lookup(
         facts,
         Match(dates.select("date_id", "full_date"), ["date_id"]),

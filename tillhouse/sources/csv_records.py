@@ -31,14 +31,16 @@ _CSV_OPTIONS = {"escape": '"', "nullValue": "\x01", "emptyValue": ""}
 _RESERVED = (0x0000, 0x0001, 0xFEFF, 0xFFFF)
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """The records in each file's `content`, beside its other columns.
+def split_records(pieces: DataFrame) -> DataFrame:
+    """The records in the `content` of each piece of a file, beside its other columns.
 
-    An empty file counts as an empty header, so that every file has at least one row.
+    An empty file counts as an empty header, so that every piece has exactly one record 0.
     """
     records = F.regexp_extract_all("content", F.lit(_RECORD), 1)
-    carried = [column for column in files.columns if column != "content"]
-    return files.select(*carried, F.posexplode(records).alias("record_number", "record"))
+    carried = [column for column in pieces.columns if column != "content"]
+    return pieces.select(*carried, F.posexplode(records).alias("place", "record")).selectExpr(
+        *carried, "if(place = 0, 0L, records_before + place) as record_number", "record"
+    )
 
 
 def layout_fault() -> Column:
@@ -60,7 +62,7 @@ def plainly_fits(table: Table) -> Column:
 
 
 def all_records_fit(table: Table) -> Column:
-    """True for a file whose `content` is a header and records that all `plainly_fits` passes."""
+    """True for a piece whose `content` is a header and records that all `plainly_fits` passes."""
     header = rf"\x{{FEFF}}?+{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
     return F.col("content").rlike(rf"\A{header}(?:\r?\n{_fitting_record(table)})*+(?:\r?\n)?\z")
 

@@ -1,100 +1,96 @@
 """Delivered CSV files, either lying in a folder or archived as rows of `sale_files.parquet`.
 
-Both kinds give their files as rows of `file_name`, `delivered_at`, `size` (in bytes) and `content`,
-all at once or as a stream. Most files are found faultless by the task that reads them, and never
-leave it. The others are examined record by record, those of a large file by many tasks.
+Both kinds list their files as rows of `file_name`, `delivered_at` and `size` (in bytes), all at once
+or as a stream. Files are then cut into *pieces* of whole records, most of them into one, and pieces
+are read. A piece that has been read is like a small file, so one set of rules judges all sizes:
+
+- `content` starts with a header, which is empty for all but a file's first piece;
+- `offset` and `records_before` say where in its file it stands;
+- `bad_offset` is where in the file its first byte lies that isn't UTF-8, if it has one.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.operators.lookup import Match, lookup, measured
 from tillhouse.schemas.flat import SALE_FILES
-from tillhouse.schemas.table import Table
-from tillhouse.session import shuffle_partitions
-from tillhouse.sources.csv_records import all_records_fit, split_records
-from tillhouse.sources.large_files import records_of_lines
-from tillhouse.sources.tables import FILES_PER_BATCH, extract_name, read_extract, stream_extract
-from tillhouse.storage.files import exists
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.large_files import cut_into_pieces
+from tillhouse.sources.tables import (
+    FILES_PER_BATCH,
+    extract_name,
+    file_stream,
+    read_extract,
+    stream_extract,
+)
+from tillhouse.storage.files import exists, full_path
 from tillhouse.storage.scratch import pin
 
-_MIB = 1024 * 1024
-_CSV_ONLY = {"pathGlobFilter": "*.[cC][sS][vV]"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark gives the name percent-encoded, but leaves a plus sign as it is.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name"
 
 
 @dataclass(frozen=True)
 class DeliveryFolder:
-    """The `*.csv` files of a folder. Spark doesn't list files of zero bytes.
+    """All files of a folder and its subfolders, each named by its path within the folder.
 
-    A file of more than `large_bytes` is never held whole: its `content` is null, and its records
-    are read block by block.
+    A file of more than `large_bytes` is never held whole, but read in pieces of about that size.
     """
 
     spark: SparkSession
     folder: str
-    large_bytes: int = 64 * _MIB
+    large_bytes: int = 16 << 20
 
     def files(self) -> DataFrame:
         """One row per file."""
-        return self._listed(self.spark.read)
+        return self._folder.files()
 
     def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The same rows as a stream, in which each file appears once, when it has landed."""
-        return self._listed(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+        """The same rows as a stream, but for empty files and those that are `unannounced`."""
+        reader = file_stream(self.spark, self.folder, files_per_batch)
+        prefix = F.lit(f"{full_path(self.spark, self.folder)}/")
+        return reader.load(self.folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True).select(
+            F.substr("path", F.length(prefix) + 1).alias("file_name"),
+            F.col("modificationTime").alias("delivered_at"),
+            F.col("length").alias("size"),
+        )
+
+    def unannounced(self) -> DataFrame:
+        """The CSV files that Spark's file stream passes over for a `_` or `.` that starts a name.
 
-    def records(self, files: DataFrame) -> DataFrame:
-        """The records of `files`, each beside the other columns of its file, pinned."""
+        Other files of that kind are taken for uploads in progress.
+        """
+        return self.files().where(F.col("file_name").rlike(r"(?is)(\A|/)(?=[_.]).*\.csv\z"))
+
+    def pieces(self, files: DataFrame) -> DataFrame:
+        """One row per piece, still without its content, so that it is cheap to join."""
         is_large = F.col("size") > self.large_bytes
-        records = split_records(files.where(~is_large))
-        large = files.where(is_large).drop("content")
-        landed = F.unix_micros("delivered_at")
-        first, last = large.agg(F.min(landed), F.max(landed)).first()
-        if first is None:
-            return pin(records)
-        # The time span keeps a stream from reading the large files of earlier batches again.
-        lines = (
-            self.spark.read.text(self.folder, lineSep="\n", **_CSV_ONLY)
-            .where(F.col("_metadata.file_size") > self.large_bytes)
-            .where(F.unix_micros("_metadata.file_modification_time").between(first, last))
-            .selectExpr(
-                _FILE_NAME,
-                "_metadata.file_size as file_size",
-                "_metadata.file_block_start as block",
-                "value as line",
-            )
-        )
-        wanted = Match(measured(large), ["file_name"], "inner")
-        return pin(records.unionByName(lookup(records_of_lines(lines), wanted, costly=True)))
-
-    def _listed(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.load(self.folder, "binaryFile", _BINARY_FILE, **_CSV_ONLY).selectExpr(
-            _FILE_NAME,
-            "modificationTime as delivered_at",
-            "length as size",
-            "string(content) as content",
+        whole = _in_one_piece(files.where(~is_large))
+        if files.where(is_large).isEmpty():
+            return whole
+        cut = cut_into_pieces(self._folder, files.where(is_large), self.large_bytes)
+        return whole.unionByName(pin(cut))
+
+    def read(self, pieces: DataFrame) -> DataFrame:
+        """Add each piece's `content` and `bad_offset`."""
+        return (
+            self._folder.read(pieces)
+            .withColumn("content", F.col("content").cast("string"))
+            .withColumn("bad_offset", _bad_offset())
+            .withColumn("content", F.expr(r"if(offset = 0, content, '\n' || content)"))
         )
-        is_large = F.col("size") > self.large_bytes
-        unopened = files.where(is_large).drop("content")
-        return files.where(~is_large).unionByName(unopened, allowMissingColumns=True)
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.folder)
 
 
 @dataclass(frozen=True)
 class DeliveryArchive:
-    """Files kept as the rows of `<folder>/sale_files.parquet`.
-
-    A row is always read by one task. If it has more than `large_bytes`, that task only cuts it into
-    records, which are then dealt out for checking and parsing.
-    """
+    """Files kept as the rows of `<folder>/sale_files.parquet`. A row is always read by one task."""
 
     spark: SparkSession
     folder: str
-    large_bytes: int = 4 * _MIB
 
     def files(self) -> DataFrame:
         """One row per file."""
@@ -104,38 +100,40 @@ class DeliveryArchive:
         """The same rows as a stream of the archive's Parquet files."""
         return _with_size(stream_extract(self.spark, self.folder, SALE_FILES, files_per_batch))
 
-    def records(self, files: DataFrame) -> DataFrame:
-        """The records of `files`, each beside the other columns of its file, pinned."""
-        dealt = split_records(files).repartition(
-            shuffle_partitions(self.spark), "file_name", "record_number"
-        )
-        return pin(dealt)
+    def pieces(self, files: DataFrame) -> DataFrame:
+        """One row per piece, which here is a file."""
+        # Text is so well compressed that a small archive is read by too few tasks to parse it.
+        cores = self.spark.sparkContext.defaultParallelism
+        if files.rdd.getNumPartitions() < cores:
+            files = files.repartition(cores, "file_name")
+        return _in_one_piece(files)
+
+    def read(self, pieces: DataFrame) -> DataFrame:
+        """Add `bad_offset` to the `content` that each piece has already."""
+        return pieces.withColumn("bad_offset", _bad_offset())
 
 
 Deliveries = DeliveryFolder | DeliveryArchive
 
 
 def open_deliveries(spark: SparkSession, folder: str) -> Deliveries:
-    """The archive in `folder` if it has one, and otherwise its CSV files."""
+    """The archive in `folder` if it has one, and otherwise its files."""
     archived = exists(spark, f"{folder}/{extract_name(SALE_FILES)}")
     return (DeliveryArchive if archived else DeliveryFolder)(spark, folder)
 
 
-def screen(deliveries: Deliveries, files: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """The records of the files that clearly fit `table`, and the records of all other files."""
-    is_large = F.col("size") > deliveries.large_bytes
-    ordinary = files.where(~is_large)
-    # Text is so well compressed that a small archive is read by too few tasks to parse it.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        ordinary = ordinary.repartition(cores, "file_name")
-    # As the output of a generator, the verdict can't be moved back into the tasks that read.
-    judged = ordinary.withColumn("fits", F.explode(F.array(all_records_fit(table))))
-    doubtful = judged.where("not fits").drop("fits").unionByName(files.where(is_large))
-    return split_records(judged.where("fits").drop("fits")), deliveries.records(doubtful)
-
-
 def _with_size(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "file_name", "delivered_at", "bigint(octet_length(content)) as size", "content"
     )
+
+
+def _in_one_piece(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", "0L as offset", "size as length", "0L as records_before")
+
+
+def _bad_offset() -> Column:
+    """Where a repair puts its first U+FFFD, once the genuine ones have become three other bytes."""
+    repaired = r"make_valid_utf8(replace(content, '�', '...'))"
+    valid_bytes = rf"octet_length(substring_index({repaired}, '�', 1))"
+    return F.expr(f"if(is_valid_utf8(content), null, offset + {valid_bytes})")

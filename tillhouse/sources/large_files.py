@@ -1,118 +1,72 @@
-"""Finding the records of CSV files that are too large for one task.
+"""Cutting CSV files that are too large for one task into pieces of whole records.
 
-Spark can split a file only at line ends, but a quoted field may hold line breaks, so a task can't
-tell from its own block whether a line starts a record. It does if an even number of quotes comes
-before it in the file.
+A quoted field may hold line breaks, so a task can't tell from its own block whether a line feed ends
+a record. It does if an even number of quotes comes before it in the file. Each block is therefore
+summed up for both cases, and only these summaries are brought together. No text is shuffled.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import Match, fits_broadcast, lookup, measured
-from tillhouse.sources.csv_records import SOUND_QUOTING
-from tillhouse.storage.scratch import pin
+from tillhouse.sources.folders import Folder
 
-_RECORD_STARTS = "if(earlier_quotes % 2 = 0, starts_if_even, starts_if_odd)"
+# After a stray quote, one record can be the rest of its file. It is cut after so many bytes, which
+# leaves its file malformed.
+LONGEST_RECORD = 64 << 20
 
+_SUMMARY = "quotes bigint, ends array<bigint>, first_ends array<bigint>, first_character bigint"
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join lines into records.
-
-    `lines` come straight from a scan, in file order, as `file_name`, `file_size`, `block` (where in
-    the file the task began to read) and `line`. A file with broken quoting gives only its first
-    broken line: past that the ends of records are unknown, and one could be the rest of the file.
-    """
-    placed = _with_record_numbers(_counted_within_blocks(lines))
-    closed = """concat(repeat('"', starts_quoted), line, repeat('"', ends_quoted))"""
-    broken = measured(
-        placed.where(f"never_closed or not {closed} rlike r'{SOUND_QUOTING}'")
-        .groupBy("file_name")
-        .agg(F.expr("min(struct(block, line_id, record_number, starts_quoted, line)) as first"))
-        .selectExpr(
-            "file_name",
-            "first.record_number",
-            """repeat('"', first.starts_quoted) || first.line as record""",
-        )
-    )
-    sound = lookup(placed, Match(broken.select("file_name"), ["file_name"], "left_anti"))
-    return _joined(sound).unionByName(broken)
 
+def cut_into_pieces(folder: Folder, files: DataFrame, block_bytes: int) -> DataFrame:
+    """One row per piece: its file's columns, its `offset` and `length`, and the `records_before`.
 
-def _joined(placed: DataFrame) -> DataFrame:
-    """A line that is a whole record stays where it is. Only the others are brought together."""
-    is_whole = F.expr("starts_quoted = 0 and ends_quoted = 0")
-    lines = F.expr("array_sort(collect_list(struct(block, line_id, line))).line")
+    The header doesn't count among those. The windows hold one row per block of a file.
+    """
+    blocks = files.withColumn(
+        "offset", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes)))
+    ).withColumn("length", F.least(F.lit(block_bytes), F.expr("size - offset")))
+    summary = F.arrow_udf(_summaries, f"struct<{_SUMMARY}>")("content")
+    before = "over (partition by file_name order by offset rows between unbounded preceding and 1 preceding)"
+    blocks_per_record = -(-LONGEST_RECORD // block_bytes) + 1
     return (
-        placed.where(~is_whole)
-        .groupBy("file_name", "record_number")
-        .agg(F.array_join(lines, "\n").alias("record"))
-        .union(placed.where(is_whole).select("file_name", "record_number", "line"))
-    )
-
-
-def _counted_within_blocks(lines: DataFrame) -> DataFrame:
-    """Count record starts for both cases: an even and an odd number of quotes before the block."""
-    so_far = "over (partition by file_name, block order by line_id)"
-    return pin(
-        lines.selectExpr(
-            "*",
-            "monotonically_increasing_id() as line_id",
-            "octet_length(line) + 1 as bytes",
-            """octet_length(line) - octet_length(replace(line, '"', '')) as quotes""",
+        folder.read(blocks)
+        .select(*files.columns, "offset", F.inline(F.array(summary)))
+        .withColumn("parity", F.expr(f"int(coalesce(sum(quotes) {before}, 0) % 2)"))
+        .selectExpr(
+            *files.columns,
+            f"coalesce(sum(ends[parity]) {before}, 0) as records_before",
+            f"""offset + case
+                when offset = 0 then 0
+                when ends[parity] > 0 then first_ends[parity] + 1
+                when (offset - max(if(ends[parity] > 0, offset, 0)) {before})
+                     % {blocks_per_record * block_bytes}L = 0 then first_character
+            end as cut""",
         )
-        .withColumn("quotes_before", F.expr(f"sum(quotes) {so_far} - quotes"))
+        .where("cut is not null")
         .selectExpr(
-            "*",
-            f"count_if(quotes_before % 2 = 0) {so_far} as starts_if_even",
-            f"count_if(quotes_before % 2 = 1) {so_far} as starts_if_odd",
+            *files.columns,
+            "cut as offset",
+            "coalesce(lead(cut) over (partition by file_name order by cut), size) - cut as length",
+            "records_before",
         )
     )
 
 
-def _with_record_numbers(counted: DataFrame) -> DataFrame:
-    """Tell for each line which record it belongs to, and whether it starts or ends inside quotes.
-
-    A carriage return is dropped where it ends a record together with a line feed.
-    """
-    blocks = measured(_block_totals(counted))
-    ends_record = "quotes_seen % 2 = 0 and not line_id <=> unended_line_id"
-    placed = (
-        counted.join(blocks, ["file_name", "block"])
-        .withColumn("quotes_seen", F.expr("earlier_quotes + quotes_before + quotes"))
-        .selectExpr(
-            "file_name",
-            "block",
-            "line_id",
-            rf"if({ends_record}, regexp_replace(line, r'\r\z', ''), line) as line",
-            f"earlier_records + {_RECORD_STARTS} - 1 as record_number",
-            "int((quotes_seen - quotes) % 2) as starts_quoted",
-            "int(quotes_seen % 2) as ends_quoted",
-            "quotes_seen % 2 = 1 and quotes_seen = file_quotes as never_closed",
-        )
-    )
-    # The lines are read several times, and a join that has to shuffle them should run only once.
-    return placed if fits_broadcast(blocks) else pin(placed)
+def _summaries(blocks: pa.Array) -> pa.Array:
+    """Per block: its quotes, and its line feeds after an even and after an odd number of them."""
 
+    def summary(block: pa.BinaryScalar) -> dict:
+        data = np.frombuffer(block.as_buffer(), np.uint8)
+        quotes, feeds = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+        is_odd = np.searchsorted(quotes, feeds) % 2 == 1
+        by_parity = feeds[~is_odd], feeds[is_odd]
+        return {
+            "quotes": len(quotes),
+            "ends": [len(ends) for ends in by_parity],
+            "first_ends": [ends.min(initial=len(data)) for ends in by_parity],
+            "first_character": np.argmax(data[:4] & 0xC0 != 0x80),
+        }
 
-def _block_totals(counted: DataFrame) -> DataFrame:
-    """What comes before each block. The windows hold one row per task that read the file."""
-    in_file = "over (partition by file_name)"
-    so_far = "over (partition by file_name order by block)"
-    # Without a last line feed, one byte too many is counted. The scan drops a byte order mark's 3.
-    is_unended = f"block = max(block) {in_file} and sum(bytes) {in_file} - file_size in (1, -2)"
-    return (
-        counted.groupBy("file_name", "file_size", "block")
-        .agg(
-            *(F.sum(column).alias(column) for column in ("quotes", "bytes")),
-            *(F.max(last).alias(last) for last in ("line_id", "starts_if_even", "starts_if_odd")),
-        )
-        .withColumn("earlier_quotes", F.expr(f"sum(quotes) {so_far} - quotes"))
-        .selectExpr(
-            "file_name",
-            "block",
-            "earlier_quotes",
-            f"sum(quotes) {in_file} as file_quotes",
-            f"sum({_RECORD_STARTS}) {so_far} - {_RECORD_STARTS} as earlier_records",
-            f"if({is_unended}, line_id, null) as unended_line_id",
-        )
-    )
+    return pa.array(map(summary, blocks))

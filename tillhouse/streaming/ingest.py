@@ -12,13 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.concurrency import run_together
 from tillhouse.plans import staging
 from tillhouse.schemas.flat import STAGE_TEXT
-from tillhouse.sources.deliveries import Deliveries
+from tillhouse.schemas.table import Table
+from tillhouse.sources.deliveries import Deliveries, DeliveryFolder
 from tillhouse.sources.tables import FILES_PER_BATCH
+from tillhouse.storage.scratch import pin
 from tillhouse.storage.tables import Draft, TableStore
 from tillhouse.streaming.runner import start_stream
 
 SALES = "sales"
 DISTINCT_ROWS = "distinct_rows"
+UNANNOUNCED_FILES = "unannounced_files"
 
 
 def ingest_files(
@@ -33,12 +36,11 @@ def ingest_files(
     """
 
     def load(files: DataFrame, draft: Draft) -> None:
-        quarantine = partial(draft.append, staging.REJECTED_FILES)
-        rows = staging.staged_rows(deliveries, files, STAGE_TEXT, quarantine)
+        judged = staging.judged_sales(_staged(deliveries, files, STAGE_TEXT, draft), "file_name")
         run_together(
             store.spark,
-            lambda: draft.append(SALES, staging.readable_sales(rows, "file_name")),
-            lambda: draft.append(staging.REJECTED_SALES, staging.unreadable_sales(rows)),
+            lambda: draft.append(SALES, staging.accepted_sales(judged)),
+            lambda: draft.append(staging.REJECTED_SALES, staging.rejected_sales(judged)),
         )
 
     arriving = deliveries.stream(files_per_batch)
@@ -64,6 +66,22 @@ def drop_repeats(rows: DataFrame, store: TableStore, every: str | None = None) -
     return start_stream(firsts, store, DISTINCT_ROWS, append, mode="append", every=every)
 
 
+def _staged(deliveries: Deliveries, files: DataFrame, table: Table, draft: Draft) -> DataFrame:
+    """The staged rows of a batch of files, with the faulty files added to the quarantine."""
+    if isinstance(deliveries, DeliveryFolder):
+        files = pin(files.unionByName(_newly_unannounced(deliveries, draft)))
+    quarantine = partial(draft.append, staging.REJECTED_FILES)
+    return staging.staged_rows(deliveries, files, table, quarantine)
+
+
+def _newly_unannounced(folder: DeliveryFolder, draft: Draft) -> DataFrame:
+    """Files that the stream will never name join the next batch, and are noted in its commit."""
+    found = folder.unannounced()
+    if UNANNOUNCED_FILES in draft.tables:
+        found = found.join(draft.read(UNANNOUNCED_FILES), "file_name", "left_anti")
+    return found if found.isEmpty() else draft.append(UNANNOUNCED_FILES, found)
+
+
 def _digest(columns: list[str]) -> Column:
     """A digest of all values. Their lengths come first, so that no two rows give the same text."""
     texts = [f"string(`{column}`)" for column in columns]
