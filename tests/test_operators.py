@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of, rows_of
-from tillhouse.operators import pair_tiles
+from tillhouse.operators import cooccurrence, pair_tiles
 from tillhouse.operators.combine import join_on, overlay
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import repeated_pairs
@@ -199,6 +199,24 @@ def test_pair_counts_are_exact_for_baskets_of_any_size(either_way, small_basket)
     assert_same_rows(found, pairs_by_listing(lines))
 
 
+@pytest.mark.parametrize("first_item", [0, 1000], ids=["same items", "unrelated items"])
+def test_tiles_get_only_pairs_that_can_grow_and_few_each(spark, monkeypatch, first_item):
+    random, count_in_tiles, sent = Random(5), cooccurrence._tiled_counts, []
+    lines = [(n // 6, random.randrange(65)) for n in range(3000)]
+    lines += [(-1, first_item + n) for n in range(65)]
+
+    def spy(large_lines, listed, strips):
+        tile = F.array_sort(F.array(*(F.pmod(F.xxhash64(end), F.lit(strips)) for end in "ab")))
+        sent.extend(row["count"] for row in listed.groupBy(tile).count().collect())
+        return count_in_tiles(large_lines, listed, strips)
+
+    monkeypatch.setattr(cooccurrence, "_tiled_counts", spy)
+    monkeypatch.setattr(cooccurrence, "_LISTED_PAIRS_PER_TILE", 10)
+    found = repeated_pairs(frame(spark, lines, "visit bigint, item bigint"), ["visit"], "item")
+    assert_same_rows(found, pairs_by_listing(lines))
+    assert sent == [] if first_item else sum(sent) > 2000 and max(sent) < 50
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_a_tile_is_counted_exactly_in_any_number_of_parts(monkeypatch, seed):
     monkeypatch.setattr(pair_tiles, "_PAIRS_IN_MEMORY", 50)

@@ -4,6 +4,8 @@ Listing the pairs of a basket takes time quadratic in its size, so that is done
 size. The pairs of larger baskets never become rows. Instead the items are dealt into strips, and
 every two strips make a tile, which receives those baskets' lines for its items. All meetings of a
 pair then lie in one tile. Its task counts them there, and gives out only the pairs that repeat.
+
+Only a pair whose items both occur in large baskets goes to a tile. All others stay in the JVM.
 """
 
 from collections.abc import Sequence
@@ -22,6 +24,7 @@ from tillhouse.storage.scratch import pin
 # The most lines of a basket whose pairs are listed outright.
 SMALL_BASKET = 64
 _LINES_PER_STRIP = 1_000_000
+_LISTED_PAIRS_PER_TILE = 1_000_000
 
 # The tasks carry this module with them, so the executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(pair_tiles)
@@ -42,10 +45,7 @@ def repeated_pairs(
         large = sizes.where("size is not null").select(*basket, "basket")
         in_small = lookup(lines, Match(large, basket, "left_anti"))
         in_large = lookup(lines, Match(large, basket, "inner")).select("basket", "item")
-        # Enough strips for about four tiles per task, and for each tile's lines to fit in memory.
-        for_tasks = isqrt(8 * shuffle_partitions(lines.sparkSession))
-        strips = max(for_tasks, large_lines // _LINES_PER_STRIP)
-        counts = _tiled_counts(pin(in_large.distinct()), _listed_counts(in_small, basket), strips)
+        counts = _completed_counts(pin(in_large.distinct()), _listed_counts(in_small, basket))
     else:
         counts = _listed_counts(lines, basket).where("together > 1")
     return _with_lift(pin(counts), basket_count)
@@ -71,6 +71,23 @@ def _listed_counts(lines: DataFrame, basket: Sequence[str]) -> DataFrame:
     )
 
 
+def _completed_counts(large_lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """The counts above one, from the `listed` counts and the lines of the large baskets."""
+    items = measured(large_lines.select("item", F.lit(True)).distinct())
+    marked = lookup(
+        listed, *(Match(items.toDF(end, f"{end}_in_large"), [end]) for end in "ab"), costly=True
+    ).selectExpr(*listed.columns, "(a_in_large and b_in_large) is true as may_grow")
+    kept = pin(marked.where("may_grow or together > 1"))
+    final, growing = (kept.where(F.col("may_grow") == so).drop("may_grow") for so in (False, True))
+    # Enough strips for about four tiles per task, and for both inputs of a tile to fit in memory.
+    strips = max(
+        isqrt(8 * shuffle_partitions(listed.sparkSession)),
+        large_lines.count() // _LINES_PER_STRIP,
+        isqrt(2 * growing.count() // _LISTED_PAIRS_PER_TILE) + 1,
+    )
+    return final.unionByName(_tiled_counts(large_lines, growing, strips))
+
+
 def _tiled_counts(large_lines: DataFrame, listed: DataFrame, strips: int) -> DataFrame:
     """Add the meetings in large baskets to the `listed` counts, and keep the counts above one."""
 
