@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import frame, rows_of, stopped_before_commit
 from tillhouse.concurrency import run_together
-from tillhouse.storage import scratch, tables
+from tillhouse.storage import files, scratch, tables
 from tillhouse.storage.scratch import pin, scratch_scope
 
 
@@ -100,3 +100,15 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(spark, "step")
+
+
+def test_a_store_lists_its_versions_once_and_still_sees_other_writers(spark, store, monkeypatch):
+    other = tables.TableStore(spark, store.location)
+    with other.update():
+        pass
+    assert (store.current().number, other.current().number) == (1, 1)
+    monkeypatch.delattr(files, "last_match")
+    for writer in (other, other, store):
+        with writer.update():
+            pass
+    assert (store.current().number, other.current().number) == (4, 4)

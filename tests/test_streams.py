@@ -22,9 +22,10 @@ from tillhouse.plans.staging import REJECTED_FILES, REJECTED_SALES
 from tillhouse.queries import streams_sql
 from tillhouse.schemas.flat import SALE_FILES, STAGE_TYPED
 from tillhouse.schemas.marts import CUSTOMERS, TIME
-from tillhouse.schemas.star import FACT_SALES
+from tillhouse.schemas.star import DIM_PRODUCT, FACT_SALES
 from tillhouse.sources.tables import extract_name
 from tillhouse.storage import files
+from tillhouse.storage.tables import Version
 from tillhouse.streaming import ingest, totals
 
 # For each stream: the table that arrives, the table that it keeps, and what that must hold.
@@ -130,3 +131,26 @@ def test_a_table_store_is_refused_as_the_source(spark, tmp_path, store, start):
         pass
     with pytest.raises(ValueError, match="is a table store"):
         start(spark, store.location, str(tmp_path / "live"))
+
+
+def test_all_products_are_ranked_again_only_when_a_listed_one_falls(
+    spark, tmp_path, store, monkeypatch
+):
+    products = [{"product_id": n, "category": None if n < 20 else "cats"} for n in range(22)]
+    folder = write_extract(tmp_path / "extract", {DIM_PRODUCT: products}, leave_out=FACT_SALES)
+    landing = Path(folder) / extract_name(FACT_SALES)
+    landing.mkdir()
+    read, opened = Version.read, []
+    monkeypatch.setattr(Version, "read", lambda self, name: opened.append(name) or read(self, name))
+
+    def sell(units: dict[int, int]) -> tuple[list[int], bool]:
+        sales = [{"product_id": n, "quantity": sold} for n, sold in units.items()]
+        pq.write_table(arrow_table(sales, FACT_SALES.ddl), landing / f"{len(units)}.parquet")
+        opened.clear()
+        streams.top_products(spark, folder, store.location).awaitTermination()
+        listed = store.read(totals.TOP_PRODUCTS).orderBy("category", "place").collect()
+        return [row.product_id for row in listed], totals.PRODUCT_UNITS in opened
+
+    assert sell({n: 100 - n for n in range(22)})[0] == [*range(10), 20, 21]
+    assert sell({15: 50, 3: 2, 10: -5}) == ([15, 0, 1, 3, 2, 4, 5, 6, 7, 8, 20, 21], False)
+    assert sell({15: -50, 0: -100}) == ([1, 3, 2, 4, 5, 6, 7, 8, 9, 11, 20, 21], True)

@@ -15,6 +15,7 @@ import json
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from typing import Any
 from uuid import uuid4
 
@@ -154,6 +155,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._last_seen = 0
 
     def child(self, name: str) -> "TableStore":
         """A separate store in a subfolder of this one."""
@@ -178,8 +180,7 @@ class TableStore:
         draft.number += 1
         yield draft
         listing = {"number": draft.number, "tables": draft.tables, "marks": draft.marks}
-        path = f"{self.location}/_versions/{draft.number:010d}.json"
-        files.create_text(self.spark, path, json.dumps(listing))
+        files.create_text(self.spark, self._version_file(draft.number), json.dumps(listing))
         _log.info("committed version %d of %s", draft.number, self.location)
 
     def unused_folders(self) -> list[str]:
@@ -196,7 +197,17 @@ class TableStore:
         ]
 
     def _listing(self) -> dict[str, Any]:
-        latest = files.last_match(self.spark, f"{self.location}/_versions/*.json")
-        if latest is None:
-            return {"number": 0, "tables": {}, "marks": {}}
-        return json.loads(files.read_text(self.spark, latest))
+        """The versions are listed only once. After that, it looks for successors of the last one."""
+        number = self._last_seen
+        if not (number and files.exists(self.spark, self._version_file(number))):
+            latest = files.last_match(self.spark, f"{self.location}/_versions/*.json")
+            if latest is None:
+                return {"number": 0, "tables": {}, "marks": {}}
+            number = int(PurePosixPath(latest).stem)
+        while files.exists(self.spark, self._version_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return json.loads(files.read_text(self.spark, self._version_file(number)))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.location}/_versions/{number:010d}.json"

@@ -10,10 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.missing import not_null
 from tillhouse.functions.money import money_sum
+from tillhouse.operators.combine import overlay
+from tillhouse.operators.lookup import Match, lookup
 from tillhouse.plans.staging import converted
 from tillhouse.plans.totals import months_of, order_totals
 from tillhouse.schemas import marts
 from tillhouse.sinks import key_value
+from tillhouse.storage.scratch import pin
 from tillhouse.storage.tables import Draft, TableStore
 from tillhouse.streaming.runner import start_stream
 
@@ -85,7 +88,8 @@ def top_products(
 ) -> StreamingQuery:
     """Keep the list of each category's best sellers by units.
 
-    A refund can push a product off the list, so the totals of all products are stored beside it.
+    A batch ranks only the listed products and those that it changes. But a refund can push a product
+    off the list, so the totals of all products are stored beside it.
     """
     units = (
         sales.where(not_null("product_id", "quantity"))
@@ -96,10 +100,11 @@ def top_products(
     best_first = Window.partitionBy("category").orderBy(F.desc("total_quantity_sold"), "product_id")
 
     def refresh(changed: DataFrame, draft: Draft) -> None:
-        draft.upsert(PRODUCT_UNITS, changed.join(described, "product_id"), ["product_id"])
+        changed = pin(changed.join(described, "product_id"))
+        draft.upsert(PRODUCT_UNITS, changed, ["product_id"])
         # Spark applies the limit in each task before the shuffle, so no category moves whole.
         listed = (
-            draft.read(PRODUCT_UNITS)
+            _contenders(changed, draft)
             .withColumn("place", F.row_number().over(best_first))
             .where(F.col("place") <= count)
             .select("category", "place", "product_id", "product_name", "total_quantity_sold")
@@ -107,3 +112,22 @@ def top_products(
         draft.replace(TOP_PRODUCTS, listed)
 
     return start_stream(units, store, TOP_PRODUCTS, refresh, mode="update", every=every)
+
+
+def _contenders(changed: DataFrame, draft: Draft) -> DataFrame:
+    """The products that can be on the next list: all of a category only if a listed one fell."""
+    if TOP_PRODUCTS not in draft.tables:
+        return changed
+    listed = draft.read(TOP_PRODUCTS).select(*changed.columns)
+    now = changed.selectExpr("product_id", "total_quantity_sold as units", "category as now_in")
+    reopened = pin(
+        listed.join(now, "product_id")
+        .where("units < total_quantity_sold or not now_in <=> category")
+        .select("category")
+        .distinct()
+    )
+    contenders = overlay([listed, changed], ["product_id"])
+    if reopened.isEmpty():
+        return contenders
+    in_reopened = Match(reopened, ["category"], "left_semi", nulls_match=True)
+    return contenders.unionByName(lookup(draft.read(PRODUCT_UNITS), in_reopened)).distinct()
