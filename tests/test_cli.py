@@ -35,9 +35,12 @@ def test_from_csv_files_to_a_report_and_a_database(spark, tillhouse, tmp_path):
     tillhouse("compact", star)
     joined = "SELECT store_name, count(*) FROM fact_sales NATURAL JOIN dim_store GROUP BY 1"
     assert tillhouse("sql", star, joined) == [["3", "2"]]
-    tillhouse("publish", star, reports, "--shapes", "document")
+    tillhouse("publish", star, reports, "--shapes", "document", "key_value")
     january = [["2024", "1", "6.0", "2", "3.0"]]
     assert tillhouse("show-report", reports, "document", "time") == january
+    assert tillhouse("list-range", reports, "stores", 0, 9) == [["0", "report_stores_sales:1"]]
+    assert tillhouse("list-range", reports, "stores", 1, 9) == []
+    assert ["total_revenue", "6.00"] in tillhouse("get-hash", reports, "report_stores_sales:1")
 
     url = Database.embedded(spark).url
     tillhouse("export", star, url)

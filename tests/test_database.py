@@ -1,5 +1,7 @@
 """Tables go to a relational database and back unchanged. The database here is an embedded one."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.support import assert_same_rows
@@ -32,6 +34,15 @@ def test_all_connections_share_the_reading(spark, unruly_extract, database, tabl
     assert_same_rows(fetched, read_table(spark, unruly_extract, table))
 
 
+@pytest.mark.parametrize("extract", ["unruly_extract", "empty_extract"])
+def test_ranges_of_a_named_column_give_each_row_once(spark, request, database, extract):
+    folder, table = request.getfixturevalue(extract), star.FACT_SALES
+    export_tables(spark, folder, database, [table])
+    in_ranges = replace(database, range_columns={table.name: "date_id"})
+    assert "MOD" not in " ".join(in_ranges._ranges(spark, table))
+    assert_same_rows(in_ranges.read(spark, table), read_table(spark, folder, table))
+
+
 def test_the_star_can_be_loaded_from_staging_in_a_database(spark, unruly_extract, database, store):
     export_tables(spark, unruly_extract, database, [STAGE_TYPED])
     stored = load_star(spark, database, store.location)

@@ -86,6 +86,15 @@ def test_sums_are_exact_and_skip_nulls(spark):
     assert sums.collect() == [(1, total, total), (2, None, 0)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("amounts", [[10**17], [5 * 10**16] * 2, [-5 * 10**16] * 4])
+def test_a_sum_that_is_too_large_raises_and_never_wraps(spark, ansi, amounts):
+    rows = frame(spark, [(Decimal(amount),) for amount in amounts], "amount decimal(20,2)")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match="too large to be summed"):
+            rows.repartition(2).select(money_sum("amount")).collect()
+
+
 def test_means_go_half_up_and_nothing_divides_by_zero(spark):
     rows = [(Decimal("0.01"), 32), (Decimal("-0.01"), 32), (Decimal(5), 0)]
     totals = frame(spark, rows, "total decimal(20,2), n bigint")

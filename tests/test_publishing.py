@@ -85,8 +85,12 @@ def test_a_month_is_one_node_and_one_hash(spark, store):
     nodes = graph.read_nodes(store.child("graph").current(), TIME).drop("written_in")
     assert rows_of(nodes) == [("ReportTimeSales", "2021,3", (2021, 3, 7.5, 2, None))]
     hashes = store.child("key_value").current()
-    assert key_value.read_hash(hashes, TIME, "2021_4") == {}
-    assert key_value.read_hash(hashes, TIME, "2021_3") == {
+    assert all(
+        key_value.read_hash(hashes, key).isEmpty()
+        for key in ("report_time_sales:2021_4", "report_time_sales_keys:0", "nothing")
+    )
+    fields = key_value.read_hash(hashes, "report_time_sales:2021_3").drop("hash_key")
+    assert dict(fields.collect()) == {
         "period_id": "2021_3",
         "year": "2021",
         "month": "3",

@@ -18,7 +18,7 @@ from tillhouse.schemas import snowflake, star
 from tillhouse.schemas.marts import MARTS
 from tillhouse.schemas.statements import DIALECTS
 from tillhouse.session import build_session
-from tillhouse.sinks import SHAPES
+from tillhouse.sinks import SHAPES, key_value
 from tillhouse.sinks.servers import KNOWN_CONNECTORS, ColumnarServer, Connector, KeyValueServer
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import Source
@@ -156,6 +156,19 @@ def _show_report(spark: SparkSession, store: str, shape: str, report: str, rows:
     read_report(TableStore(spark, store), shape, _REPORTS[report]).show(rows, truncate=False)
 
 
+def _list_range(spark: SparkSession, store: str, report: str, first: int, last: int) -> None:
+    """Show a range of a report's key list, counted from 0 and with both ends included."""
+    hashes = TableStore(spark, store).child("key_value").current()
+    keys = key_value.read_keys(hashes, _REPORTS[report], first, last)
+    keys.orderBy("list_position").show(max(last - first + 1, 0), truncate=False)
+
+
+def _get_hash(spark: SparkSession, store: str, key: str) -> None:
+    """Show the fields of one published hash."""
+    fields = key_value.read_hash(TableStore(spark, store).child("key_value").current(), key)
+    fields.drop("hash_key").show(truncate=False)
+
+
 def _sql(spark: SparkSession, store: str, statement: str, rows: int) -> None:
     """Run a statement of Spark SQL over the tables of a store."""
     TableStore(spark, store).current().create_views()
@@ -208,6 +221,9 @@ _PARAMETERS = {
     "shape": {"choices": SHAPES},
     "report": {"choices": _REPORTS},
     "statement": {"help": "such as 'SELECT count(*) FROM fact_sales'"},
+    "first": {"type": int},
+    "last": {"type": int},
+    "key": {"help": "such as report_products_sales:1"},
     "table": {"nargs": "?"},
     "--run-id": {"help": "skip what an earlier run with this id has finished"},
     "--delivery-id": {"required": True, "help": "a delivery is merged once per id"},
@@ -240,6 +256,8 @@ _COMMANDS = {
     "query": (_query, "query", "source", "--output", "--rows"),
     "show": (_show, "store", "table", "--rows"),
     "show-report": (_show_report, "store", "shape", "report", "--rows"),
+    "list-range": (_list_range, "store", "report", "first", "last"),
+    "get-hash": (_get_hash, "store", "key"),
     "sql": (_sql, "store", "statement", "--rows"),
     "compact": (_compact, "store"),
     "unused": (_unused, "store"),

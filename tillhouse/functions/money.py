@@ -9,8 +9,8 @@ MONEY = "decimal(20,2)"
 def money_sum(amount: str) -> Column:
     """The exact sum of a two-decimal amount (a column name or SQL expression); null without values.
 
-    It adds whole cents as 64-bit integers, which takes about half the time of Spark's wide decimal
-    sum and holds totals of up to 92 quadrillion.
+    It adds whole cents as 64-bit integers, which is faster than Spark's wide decimal sum. Beyond
+    92 quadrillion it raises, whether or not the session is in ANSI mode.
     """
     return F.expr(_sum_of(amount))
 
@@ -41,4 +41,7 @@ def decimals_to_doubles(rows: DataFrame) -> DataFrame:
 
 
 def _sum_of(amount: str) -> str:
-    return f"cast(sum(bigint(({amount}) * 100)) * 0.01 as {MONEY})"
+    overflow = "raise_error('an amount of money is too large to be summed')"
+    cents = f"coalesce(try_cast(({amount}) * 100 as bigint), nvl2({amount}, {overflow}, null))"
+    total = f"coalesce(try_sum({cents}), if(count({amount}) > 0, {overflow}, null))"
+    return f"cast({total} * 0.01 as {MONEY})"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
+from tillhouse.operators.combine import constant_rows
 from tillhouse.operators.ranking import POSITION
 from tillhouse.schemas.marts import Mart
 from tillhouse.storage.tables import Draft, Version
@@ -51,16 +52,24 @@ def read_hashes(version: Version, mart: Mart) -> DataFrame:
     return version.read(mart.table.name).join(version.read(_list_name(mart)), "hash_key", "left")
 
 
-def read_hash(version: Version, mart: Mart, row_id: int | str) -> dict[str, str]:
-    """The fields of one hash; empty if there is none."""
-    found = version.read(mart.table.name).where(F.col("hash_key") == f"{mart.table.name}:{row_id}")
-    row = found.first()
-    return row.fields if row else {}
+def read_hash(version: Version, hash_key: str) -> DataFrame:
+    """(`hash_key`, `field`, `field_value`) for each field of one hash; no rows if there is none."""
+    report = hash_key.partition(":")[0]
+    if report in version.tables and "fields" in version.schema(report).names:
+        found = version.read(report).where(F.col("hash_key") == hash_key)
+    else:
+        found = constant_rows(version.spark, [], "hash_key string, fields map<string, string>")
+    return found.selectExpr("hash_key", "explode(fields) as (field, field_value)")
+
+
+def read_keys(version: Version, mart: Mart, first: int, last: int) -> DataFrame:
+    """(`list_position`, `hash_key`) from `first` to `last` of the key list, both included."""
+    return version.read(_list_name(mart)).where(F.col("list_position").between(first, last))
 
 
 def read_range(version: Version, mart: Mart, first: int, last: int) -> DataFrame:
-    """The hashes at positions `first` to `last` of the key list, both included."""
-    listed = version.read(_list_name(mart)).where(F.col("list_position").between(first, last))
+    """The hashes that `read_keys` names."""
+    listed = read_keys(version, mart, first, last)
     # The limit drops nothing. It tells the optimizer how few keys there are to look for.
     return version.read(mart.table.name).join(listed.limit(last - first + 1), "hash_key")
 

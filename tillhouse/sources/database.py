@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillhouse.schemas.table import Table
 from tillhouse.storage.scratch import runs_in_one_process, scratch_path
@@ -19,18 +20,21 @@ class Database:
     `properties` go to Spark's JDBC source unchanged: `user`, `password`, `batchsize`, or `truncate`
     to keep the indexes and grants of tables that are overwritten. `connections` bounds how many
     tasks use one table at a time. `names` says where a table has another name in the database.
+    `range_columns` names an indexed integer column of a table. Each connection then reads one
+    range of it, where otherwise each has the database scan the whole table.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     names: Mapping[str, str] = field(default_factory=dict)
+    range_columns: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_session(cls, spark: SparkSession, url: str | None = None) -> "Database | None":
         """The database that the session's `spark.tillhouse.jdbc.*` settings describe, if any.
 
-        They are `url`, `connections`, `name.<table>` and any JDBC property.
+        They are `url`, `connections`, `name.<table>`, `range.<table>` and any JDBC property.
         """
         settings = {
             name.removeprefix(SETTINGS_PREFIX): spark.conf.get(name)
@@ -41,9 +45,13 @@ class Database:
         if not (url or configured_url):
             return None
         connections = int(settings.pop("connections", cls.connections))
-        renamed = [name for name in settings if name.startswith("name.")]
-        names = {name.removeprefix("name."): settings.pop(name) for name in renamed}
-        return cls(url or configured_url, settings, connections, names)
+
+        def per_table(prefix: str) -> dict[str, str]:
+            given = [name for name in settings if name.startswith(prefix)]
+            return {name.removeprefix(prefix): settings.pop(name) for name in given}
+
+        names, range_columns = per_table("name."), per_table("range.")
+        return cls(url or configured_url, settings, connections, names, range_columns)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -67,20 +75,37 @@ class Database:
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The whole table, fetched over several connections at once."""
         options = {"fetchsize": "10000", **self.properties}
-        rows = spark.read.jdbc(
-            self.url, self._name(table), predicates=self._shares(table), properties=options
-        )
-        return table.conform(rows)
+        in_ranges = table.name in self.range_columns
+        shares = self._ranges(spark, table) if in_ranges else self._remainders(table)
+        rows = spark.read.jdbc(self.url, self._name(table), predicates=shares, properties=options)
+        return table.conform(rows).coalesce(self.connections)
 
     def count(self, spark: SparkSession, table: Table) -> int:
         """The table's number of rows, counted by the database."""
-        query = f"(SELECT COUNT(*) AS total FROM {self._name(table)}) counted"
-        return int(spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()[0])
+        return int(self._aggregate(spark, table, "COUNT(*) AS total")[0])
+
+    def _aggregate(self, spark: SparkSession, table: Table, aggregates: str) -> Row:
+        query = f"(SELECT {aggregates} FROM {self._name(table)}) aggregated"
+        return spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()
 
     def _name(self, table: Table) -> str:
         return self.names.get(table.name, table.name)
 
-    def _shares(self, table: Table) -> list[str]:
+    def _quoted(self, column: str) -> str:
+        quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        return f"{quote}{column}{quote}"
+
+    def _ranges(self, spark: SparkSession, table: Table) -> list[str]:
+        """Ranges of equal width, open at both outer ends, and one more condition for the nulls."""
+        column = self._quoted(self.range_columns[table.name])
+        ends = self._aggregate(spark, table, f"MIN({column}) AS low, MAX({column}) AS high")
+        low, high = (int(end or 0) for end in ends)
+        ways = max(self.connections - 1, 2)
+        cuts = sorted({low + (high + 1 - low) * n // ways for n in range(1, ways)})
+        inner = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+        return [f"{column} IS NULL", f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+
+    def _remainders(self, table: Table) -> list[str]:
         """One condition per connection; each row meets exactly one.
 
         Ranges of an id would be uneven, as ids have wide gaps and busy values. The remainder of the
@@ -88,8 +113,7 @@ class Database:
         goes by the lengths of its values.
         """
         ways = self.connections
-        quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        quoted = {f"{quote}{column}{quote}": kind for column, kind in table.types.items()}
+        quoted = {self._quoted(column): kind for column, kind in table.types.items()}
         integers = [column for column, kind in quoted.items() if kind.endswith("int")]
         terms = integers or [f"LENGTH({column})" for column in quoted]
         total = " + ".join(f"MOD(COALESCE({term}, 0), {ways})" for term in terms)
