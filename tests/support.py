@@ -1,15 +1,16 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partialmethod
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -129,6 +130,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of every write in the block, those that pin a step included."""
+    plans = []
+
+    def record(writer: DataFrameWriter, write, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for write in (DataFrameWriter.save, DataFrameWriter.parquet):
+            patch.setattr(DataFrameWriter, write.__name__, partialmethod(record, write))
+        yield plans
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-9)

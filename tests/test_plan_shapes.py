@@ -3,9 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import plan_of, settings, written_plans
+from tillhouse.operators import ranking
 from tillhouse.queries.catalog import QUERIES
+from tillhouse.storage.scratch import pin
+
+UNSCALABLE = "SinglePartition|CartesianProduct|NestedLoop|Python"
+
+
+def all_plans(spark, name: str, folder: str) -> str:
+    """The plans of everything that a query writes on its way, and that of its result."""
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), written_plans() as plans:
+        QUERIES[name](spark, folder).write.save(format="noop", mode="overwrite")
+    return "\n".join(plans)
 
 
 def scanned_columns(plan: str) -> list[set[str]]:
@@ -36,7 +49,7 @@ def test_sales_are_reduced_before_their_first_shuffle(spread_out, sample_extract
     lines = plan_of(QUERIES[name](spread_out, sample_extract)).splitlines()
     (scan,) = [n for n, line in enumerate(lines) if "FileScan" in line and "total_price#" in line]
     first_stage = "\n".join(lines[:scan]).rsplit("Exchange", 1)[1]
-    assert "partial_sum" in first_stage
+    assert "partial_try_sum" in first_stage
 
 
 @pytest.mark.parametrize(
@@ -52,5 +65,30 @@ def test_sales_are_reduced_before_their_first_shuffle(spread_out, sample_extract
     ],
 )
 def test_no_step_gathers_all_rows_pairs_them_all_or_runs_python(spread_out, sample_extract, name):
-    plan = plan_of(QUERIES[name](spread_out, sample_extract))
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
+    assert not re.search(UNSCALABLE, all_plans(spread_out, name, sample_extract))
+
+
+def test_a_global_window_behind_a_pin_would_be_noticed(spread_out, sample_extract, monkeypatch):
+    def in_one_task(rows, order, ranks):
+        everything = Window.orderBy(*order.values())
+        return pin(rows.withColumns(dict.fromkeys(ranks, F.rank().over(everything))))
+
+    monkeypatch.setattr(ranking, "_with_ranks", in_one_task)
+    assert re.search(UNSCALABLE, all_plans(spread_out, "seller_performance", sample_extract))
+
+
+@pytest.mark.parametrize(
+    ("name", "parses"), [("csv_load_text", 1), ("stream_file_ingest", 1), ("csv_load_typed", 2)]
+)
+def test_files_are_checked_once_and_parsed_once(spark, sample_extract, name, parses):
+    """The typed load also parses the few records that it doubts."""
+    plans = all_plans(spark, name, sample_extract)
+    assert len(re.findall(r"Scan.*\[.*content#", plans)) == 2
+    assert plans.count("RLIKE(content#") == 1
+    assert len(re.findall(r".*from_csv\(.*", plans)) == parses
+
+
+def test_the_snowflake_load_shares_its_passes(either_way, sample_extract):
+    plans = all_plans(either_way, "snowflake_load", sample_extract)
+    assert len(re.findall(r"FileScan.*stage_text\.parquet", plans)) == 7
+    assert plans.count("try_cast(sale_total_price#") == 1

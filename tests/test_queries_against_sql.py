@@ -1,7 +1,8 @@
-"""Every query whose result SQL can state gives the rows that DuckDB gives."""
+"""Every query whose result SQL can state gives the rows that DuckDB gives, in the listed types."""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -21,7 +22,7 @@ PARTLY_STATED = {
     "reports_to_documents": ("document", publishing_sql.DOCUMENTS_WITHOUT_TEXT),
 }
 
-# These are checked against their error bounds or a brute-force version instead.
+# Only their types are checked here. Their rows are held against error bounds or brute force.
 NOT_STATED = {
     "approx_distinct_customers",
     "approx_order_value_quantiles",
@@ -39,9 +40,17 @@ EXTRACTS = {
 }
 
 
+def listed_columns(name: str) -> str:
+    listing = Path(__file__).with_name("result_columns.txt").read_text().replace("\n    ", " ")
+    return dict(line.split(": ") for line in listing.splitlines()[1:])[name]
+
+
 def compare(spark, name, folder):
     query = QUERIES[name]
     result = query(spark, folder)
+    assert ", ".join(map(" ".join, result.dtypes)) == listed_columns(name)
+    if name in NOT_STATED:
+        return
     if name not in PARTLY_STATED:
         statement = getattr(import_module(f"{query.__module__}_sql"), name.upper())
         assert_matches_sql(result, folder, statement)
@@ -70,7 +79,14 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NOT_STATED])
-@pytest.mark.parametrize("extract", EXTRACTS)
+@pytest.mark.parametrize(
+    ("extract", "name"),
+    [
+        (extract, name)
+        for extract in EXTRACTS
+        for name in QUERIES
+        if name not in NOT_STATED or extract == "sample_extract"
+    ],
+)
 def test_query_gives_the_rows_of_its_sql(comparisons, extract, name):
     comparisons[extract, name].result()
