@@ -11,7 +11,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tillhouse.llm.arrays import bounds_at, bounds_of, eight_bytes, owners, ranges, run_bounds
 
 _SHALLOW_BYTES = 16
-_LESS, _EQUAL, _GREATER = _SIDES = range(3)
 
 
 def sort_suffixes(
@@ -35,7 +34,7 @@ def sort_suffixes(
 def _multikey_quicksort(
     keys: np.ndarray, suffixes: np.ndarray, order: np.ndarray, opens: np.ndarray, limit: int
 ) -> None:
-    """Split each range around a pivot's next eight bytes. Only the equal part goes deeper."""
+    """Split each range in three around a pivot's next eight bytes; the equal part goes deeper."""
     pivots = np.random.default_rng(0)
     starts, sizes = _open_ranges(opens)
     depths = np.zeros_like(starts)
@@ -44,10 +43,10 @@ def _multikey_quicksort(
         slots, owner = ranges(starts, sizes), owners(sizes)
         key = keys[suffixes[order[slots]] + depths[owner]]
         pivot = key[bounds_of(sizes)[:-1] + pivots.integers(sizes)][owner]
-        part = len(_SIDES) * owner + (key >= pivot) + (key > pivot)
+        part = 3 * owner + (key >= pivot) + (key > pivot)
         starts, sizes, parts = _split(order, opens, slots, part)
-        parent, side = np.divmod(parts, len(_SIDES))
-        depths = depths[parent] + 8 * (side == _EQUAL)
+        parent, side = np.divmod(parts, 3)
+        depths = depths[parent] + 8 * (side == 1)
 
 
 def _blind_tries(
