@@ -28,6 +28,10 @@ def test_from_csv_files_to_a_report_and_a_database(spark, tillhouse, tmp_path):
     sale = dict.fromkeys(STAGE_TYPED.columns, 3) | {"sale_date": "1/5/2024"}
     (inbox / "monday.csv").write_text(csv_text([sale]))
 
+    tillhouse("intake", inbox, tmp_path / "text")
+    assert tillhouse("sql", tmp_path / "text", "SELECT status, loaded_rows FROM intake_report") == [
+        ["ok", "1"]
+    ]
     tillhouse("load-typed", inbox, staging)
     assert tillhouse("show", staging) == [["rejected_files", "0"], ["stage_typed", "1"]]
     tillhouse("load-star", staging, star, "--run-id", "monday")
@@ -59,6 +63,8 @@ def test_from_csv_files_to_a_report_and_a_database(spark, tillhouse, tmp_path):
         "refresh-snowflake in out --run-id 1",
         "load-text in out",
         "cast in out",
+        "load-database in out somewhere",
+        "keep-marts out",
         "load-snowflake in out",
         "send in some.connector --option table={table}",
         "flatten in out",

@@ -3,12 +3,13 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, write_extract
 from tillhouse.jobs.copies import export_tables
-from tillhouse.jobs.loads import load_star
+from tillhouse.jobs.loads import OVERLONG_ROWS, load_snowflake_database, load_star
 from tillhouse.queries.star import star_fact_sales
-from tillhouse.schemas import star
+from tillhouse.schemas import snowflake, star
 from tillhouse.schemas.flat import STAGE_TEXT, STAGE_TYPED
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import read_table
@@ -86,3 +87,27 @@ def test_an_embedded_database_is_refused_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.tillhouse.jdbc.url"):
         Database.embedded(spark)
+
+
+def test_the_declared_snowflake_is_replaced_whole_and_enforces_its_keys(spark, tmp_path, store):
+    database = Database.embedded(spark)
+    sale = dict.fromkeys(STAGE_TEXT.columns, "1") | {"sale_date": "1/5/2024"}
+    brands = ["Rex", "Rex ", "rex", "🐈" * 100]
+    staged = [sale | {"product_brand": brand} for brand in [*brands, "x" * 101]]
+    staged.append(sale | {"sale_seller_id": str(2**63 - 1), "seller_email": "", "product_brand": ""})
+    folder = write_extract(tmp_path / "extract", {STAGE_TEXT: staged})
+    for _ in range(2):
+        stored = load_snowflake_database(spark, folder, store.location, database, "monday")
+
+    assert stored.read(OVERLONG_ROWS).first().overlong == [("product_brand", 100, 101)]
+    assert {row.brand_name for row in stored.read(snowflake.DIM_BRAND.name).collect()} == set(brands)
+    for table in snowflake.TABLES:
+        assert_same_rows(database.read(spark, table), stored.read(table.name))
+    facts = stored.read(snowflake.FACT_SALES.name).limit(1)
+    for table, rows, breach in [
+        (snowflake.FACT_SALES, facts, "duplicate key"),
+        (snowflake.FACT_SALES, facts.withColumns({"sale_id": F.lit(0), "date_id": F.lit(0)}), "foreign key"),
+        (snowflake.DIM_BRAND, frame(spark, [(0, "Rex ")], snowflake.DIM_BRAND), "duplicate key"),
+    ]:
+        with pytest.raises(Exception, match=breach):
+            database.append(table, rows)

@@ -19,11 +19,12 @@ from tests.support import (
 from tests.unruly_data import csv_text, unruly_tables
 from tillhouse.jobs import streams
 from tillhouse.plans.staging import REJECTED_FILES, REJECTED_SALES
+from tillhouse.plans.star import described_sales
 from tillhouse.queries import streams_sql
 from tillhouse.schemas.flat import SALE_FILES, STAGE_TYPED
 from tillhouse.schemas.marts import CUSTOMERS, TIME
 from tillhouse.schemas.star import DIM_PRODUCT, FACT_SALES
-from tillhouse.sources.tables import extract_name
+from tillhouse.sources.tables import Star, extract_name
 from tillhouse.storage import files
 from tillhouse.storage.tables import Version
 from tillhouse.streaming import ingest, totals
@@ -154,3 +155,29 @@ def test_all_products_are_ranked_again_only_when_a_listed_one_falls(
     assert sell({n: 100 - n for n in range(22)})[0] == [*range(10), 20, 21]
     assert sell({15: 50, 3: 2, 10: -5}) == ([15, 0, 1, 3, 2, 4, 5, 6, 7, 8, 20, 21], False)
     assert sell({15: -50, 0: -100}) == ([1, 3, 2, 4, 5, 6, 7, 8, 9, 11, 20, 21], True)
+
+
+def test_a_streamed_star_keeps_its_ids_and_goes_by_sale_day(spark, tmp_path, store):
+    def sale(day: str, email: str | None, store_name: str | None) -> dict:
+        varied = {"sale_date": day, "customer_email": email, "store_name": store_name}
+        return dict.fromkeys(STAGE_TYPED.columns, 1) | varied
+
+    def deliver(name: str, *sales: dict) -> None:
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_text(csv_text(sales))
+
+    def catch_up() -> list[tuple]:
+        streams.keep_star(spark, str(tmp_path / "in"), store.location).awaitTermination()
+        facts = described_sales(Star.open(spark, store.location))
+        return rows_of(facts.select("store_id", "store_name", "customer_email"))
+
+    deliver("march.csv", sale("3/1/2024", "march", "Tails"))
+    assert catch_up() == [(1, "Tails", "march")]
+    deliver("late.csv", sale("1/1/2024", "january", "Claws"))
+    deliver("unfit.csv", sale("9/1/2024", "never", "Paws") | {"id": "n/a"})
+    with stopped_before_commit(store.location):
+        catch_up()
+    assert catch_up() == [(1, "Tails", "march"), (2, "Claws", "march")]
+    deliver("no fact.csv", sale("4/1/2024", None, None))
+    assert catch_up() == [(1, "Tails", None), (2, "Claws", None)]
+    assert rows_of(store.read(REJECTED_FILES).select("file_name")) == [("unfit.csv",)]

@@ -32,6 +32,7 @@ _MODELS = {
 _REPORTS = {mart.subject: mart for mart in MARTS}
 _STREAMS = {
     "ingest-files": streams.ingest_files,
+    "star": streams.keep_star,
     "drop-repeats": streams.drop_repeats,
     "daily-store-sales": streams.daily_store_sales,
     "time-mart": streams.time_mart,
@@ -90,6 +91,13 @@ def _export(spark: SparkSession, source: Source, url: str, model: str) -> None:
     copies.export_tables(spark, source, Database.from_session(spark, url), _MODELS[model])
 
 
+def _load_database(
+    spark: SparkSession, source: Source, target: str, url: str, run_id: str | None
+) -> None:
+    """Build the snowflake, and load it into declared tables of a relational database."""
+    loads.load_snowflake_database(spark, source, target, Database.from_session(spark, url), run_id)
+
+
 def _declare(model: str, dialect: str) -> None:
     """Print the statements that create the snowflake's or the marts' tables in a store."""
     if model == "snowflake" and dialect != "relational":
@@ -238,13 +246,16 @@ _PARAMETERS = {
 _COMMANDS = {
     "refresh-reports": (refreshes.refresh_reports, "deliveries", "target", "--run-id"),
     "refresh-snowflake": (refreshes.refresh_snowflake, "deliveries", "target", "--run-id"),
+    "intake": (loads.take_in_folder, "deliveries", "target", "--run-id"),
     "load-text": (loads.load_text_staging, "deliveries", "target", "--run-id"),
     "load-typed": (loads.load_typed_staging, "deliveries", "target", "--run-id"),
     "cast": (loads.cast_staging, "source", "target", "--run-id"),
     "load-snowflake": (loads.load_snowflake, "source", "target", "--run-id"),
+    "load-database": (_load_database, "source", "target", "url", "--run-id"),
     "load-star": (loads.load_star, "source", "target", "--run-id"),
     "flatten": (loads.flatten_snowflake, "source", "target", "--run-id"),
     "merge": (merges.merge_delivery, "source", "target", "--delivery-id"),
+    "keep-marts": (merges.keep_marts, "store"),
     "publish": (reports.publish_reports, "source", "target", "--shapes"),
     "declare": (_declare, "model", "dialect"),
     "send": (_send, "source", "connector", "--option"),

@@ -15,3 +15,11 @@ def merge_delivery(spark: SparkSession, source: Source, target: str, delivery_id
     with scratch_scope(spark), store.update() as draft:
         increments.merge_into_star(read_table(spark, source, STAGE_TYPED), delivery_id, draft)
     return store.current()
+
+
+def keep_marts(spark: SparkSession, store: str) -> Version:
+    """Store the six marts beside a star. From then on, every merge brings them up to date."""
+    tables = TableStore(spark, store)
+    with scratch_scope(spark), tables.update() as draft:
+        increments.start_marts(draft)
+    return tables.current()

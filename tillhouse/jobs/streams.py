@@ -22,6 +22,13 @@ def ingest_files(
     return ingest.ingest_files(open_deliveries(spark, folder), TableStore(spark, target), every)
 
 
+def keep_star(
+    spark: SparkSession, folder: str, target: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep a whole star current from arriving CSV files."""
+    return ingest.keep_star(open_deliveries(spark, folder), TableStore(spark, target), every)
+
+
 def drop_repeats(
     spark: SparkSession, folder: str, target: str, every: str | None = None
 ) -> StreamingQuery:

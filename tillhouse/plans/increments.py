@@ -4,21 +4,25 @@ Each step writes only what the delivery changes. The dimension merges can be rep
 the steps that add up or append record the delivery's id and skip one that they have seen.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.concurrency import run_for_each, run_together
 from tillhouse.functions.conversion import convert
 from tillhouse.functions.missing import not_null
 from tillhouse.functions.money import money_sum
-from tillhouse.operators.combine import join_on
+from tillhouse.operators.combine import join_on, stack
 from tillhouse.operators.lookup import measured, narrowed
 from tillhouse.operators.ranking import POSITION, with_position
 from tillhouse.operators.survivors import fullest_per_key, latest_per_key
 from tillhouse.plans import star, totals
-from tillhouse.schemas.star import DIM_DATE, DIM_STORE, DIM_SUPPLIER, FACT_SALES
+from tillhouse.plans.marts import compute_marts
+from tillhouse.schemas.marts import MARTS, Mart
+from tillhouse.schemas.star import DIM_DATE, DIM_STORE, DIM_SUPPLIER, FACT_SALES, TABLES
 from tillhouse.schemas.table import Table
 from tillhouse.sources.tables import Star
 from tillhouse.storage.scratch import pin
@@ -27,22 +31,28 @@ from tillhouse.storage.tables import Draft, Version
 APPENDED_DAYS = "appended_days"
 MONTHLY_TOTALS = "monthly_totals"
 
+# What makes one sale later than another.
+_AS_OF = ("sale_date", "id")
+
 
 def merge_into_star(delivery: DataFrame, delivery_id: str, draft: Draft) -> None:
-    """Bring all seven tables up to date, and the monthly totals if the store keeps them.
+    """Bring all seven tables up to date, and the monthly totals and marts if the store keeps them.
 
     A delivery that was merged before is skipped whole: its descriptions may be outdated by now.
     """
-    if draft.has_applied(FACT_SALES.name, delivery_id):
-        return
-    steps = [
-        partial(append_sales, delivery, delivery_id, draft),
-        partial(extend_calendar, delivery, draft),
-        *(partial(merge_members, delivery, table, draft) for table in star.IDENTIFIED),
-    ]
-    if MONTHLY_TOTALS in draft.tables:
-        steps.append(partial(add_to_monthly_totals, delivery, delivery_id, draft))
-    run_together(draft.spark, *steps)
+    if draft.claim(FACT_SALES.name, delivery_id):
+        _merge(delivery, delivery_id, draft, merge_members)
+
+
+def merge_in_any_order(delivery: DataFrame, delivery_id: str, draft: Draft) -> None:
+    """Like `merge_into_star`, for a star that is built up from nothing by a stream's batches.
+
+    A member's description is that on its latest sale of all, whichever batch brought it.
+    """
+    for table in TABLES:
+        if table.name not in draft.tables:
+            draft.declare(table.name, StructType.fromDDL(table.ddl))
+    _merge(delivery, delivery_id, draft, merge_latest)
 
 
 def merge_members(delivery: DataFrame, table: Table, draft: Draft) -> DataFrame:
@@ -51,12 +61,7 @@ def merge_members(delivery: DataFrame, table: Table, draft: Draft) -> DataFrame:
     Returns the rows that were written, with a `status` of 'inserted' or 'updated'.
     """
     (key,) = table.key
-    described = (
-        star.descriptions(delivery, table, "sale_date", "id")
-        .where(not_null(key))
-        .withColumn("sale_date", convert("sale_date", "date"))
-    )
-    latest = latest_per_key(described, [key], ["sale_date", "id"]).drop("sale_date", "id")
+    latest = latest_per_key(_dated_descriptions(delivery, table), [key], _AS_OF).drop(*_AS_OF)
     whole_row = F.expr(f"struct({', '.join(table.columns)})")
     stored = _named_by(delivery, table, draft).select(key, whole_row.alias("stored"))
     changes = pin(
@@ -69,6 +74,22 @@ def merge_members(delivery: DataFrame, table: Table, draft: Draft) -> DataFrame:
     return changes
 
 
+def merge_latest(delivery: DataFrame, table: Table, draft: Draft) -> None:
+    """Merge members so that a stored description gives way only to that on a later sale.
+
+    `<table>_as_of` keeps the day and the number of the sale that each description comes from.
+    """
+    key, as_of = list(table.key), f"{table.name}_as_of"
+    described = _dated_descriptions(delivery, table)
+    if as_of in draft.tables:
+        named = narrowed(draft.read(as_of), described.select(key))
+        stored = named.join(described.select(key).distinct(), key, "left_semi")
+        described = described.unionByName(stored.join(_named_by(delivery, table, draft), key))
+    latest = pin(latest_per_key(described, key, _AS_OF))
+    draft.upsert(as_of, latest.select(*key, *_AS_OF), key)
+    draft.upsert(table.name, latest.drop(*_AS_OF), key)
+
+
 def extend_numbered(delivery: DataFrame, table: Table, draft: Draft) -> int:
     """Add the stores or suppliers that are new, numbered on from the greatest stored id.
 
@@ -97,12 +118,13 @@ def member_ids(members: DataFrame, table: Table) -> DataFrame:
 
 
 def append_sales(delivery: DataFrame, delivery_id: str, draft: Draft) -> None:
-    """Append the delivery's sales to the fact table, with the stores and suppliers they need.
+    """Append the delivery's sales to the fact table, with the stores and suppliers they need."""
+    if draft.claim(FACT_SALES.name, delivery_id):
+        _append_facts(delivery, delivery_id, draft)
 
-    What was appended is noted per day in the same version, for `daily_control_totals`.
-    """
-    if not draft.claim(FACT_SALES.name, delivery_id):
-        return
+
+def _append_facts(delivery: DataFrame, delivery_id: str, draft: Draft) -> DataFrame:
+    """Returns the new facts. They are also noted per day, for `daily_control_totals`."""
 
     def extend(table: Table) -> tuple[int, DataFrame]:
         last_id = extend_numbered(delivery, table, draft)
@@ -118,6 +140,7 @@ def append_sales(delivery: DataFrame, delivery_id: str, draft: Draft) -> None:
         F.count_if(F.col("supplier_id") <= last_supplier).alias("known_supplier_rows"),
     )
     draft.upsert(APPENDED_DAYS, days, ["delivery_id", "date_id"])
+    return appended
 
 
 def daily_control_totals(version: Version, delivery_id: str) -> DataFrame:
@@ -177,6 +200,83 @@ def monthly_changes(version: Version, delivery_id: str) -> DataFrame:
     return months.drop("priced_orders", "created_by", "changed_by")
 
 
+def start_marts(draft: Draft) -> None:
+    """Store the six marts beside the star, with the totals that let every merge keep them current."""
+    sales = draft.read(FACT_SALES.name)
+    _store_marts(draft, lambda grain: totals.unit_totals(sales, *grain))
+
+
+def mart_movements(before: Version, after: Version) -> DataFrame:
+    """Each row of the six stored marts, with its main figures, its rank, and its rank `before`."""
+
+    def movements(mart: Mart) -> DataFrame:
+        rank = f"int({mart.rank or 'null'})"
+        earlier = before.read(mart.table.name).selectExpr(
+            *mart.table.key, f"{rank} as previous_rank", "false as is_new"
+        )
+        return (
+            after.read(mart.table.name)
+            .join(earlier, list(mart.table.key), "left")
+            .selectExpr(
+                f"'{mart.subject}' as report",
+                f"{mart.row_id} as member_key",
+                f"{mart.revenue} as revenue",
+                f"double({mart.detail}) as detail",
+                f"{rank} as rank_value",
+                "previous_rank",
+                "coalesce(is_new, true) as is_new",
+            )
+        )
+
+    return stack(map(movements, MARTS))
+
+
+def _merge(delivery: DataFrame, delivery_id: str, draft: Draft, merge_identified: Callable) -> None:
+    steps = [
+        partial(_append_facts, delivery, delivery_id, draft),
+        partial(extend_calendar, delivery, draft),
+        *(partial(merge_identified, delivery, table, draft) for table in star.IDENTIFIED),
+    ]
+    if MONTHLY_TOTALS in draft.tables:
+        steps.append(partial(add_to_monthly_totals, delivery, delivery_id, draft))
+    appended, *_ = run_together(draft.spark, *steps)
+    if _totals_name(totals.BY_DAY) in draft.tables:
+        _add_to_marts(appended, draft)
+
+
+def _add_to_marts(appended: DataFrame, draft: Draft) -> None:
+    """The earlier facts aren't read.
+
+    Their totals go by id, whether it has a member or not. So a changed or late member applies to them
+    as soon as the totals meet the dimensions again.
+    """
+
+    def added_up(grain: tuple[str, ...]) -> DataFrame:
+        both = draft.read(_totals_name(grain)).unionByName(totals.unit_totals(appended, *grain))
+        return both.groupBy(*grain).agg(*totals.summed_totals(), F.sum("quantity").alias("quantity"))
+
+    _store_marts(draft, added_up)
+
+
+def _store_marts(draft: Draft, totals_by: Callable[[tuple[str, ...]], DataFrame]) -> None:
+    spark = draft.spark
+    summed = run_for_each(
+        spark, lambda grain: draft.replace(_totals_name(grain), totals_by(grain)), totals.GRAINS
+    )
+    marts = compute_marts(Star(spark, lambda table: draft.read(table.name)), summed=summed)
+    tables = {mart.table.name: mart.table.conform(rows) for mart, rows in marts.items()}
+    run_for_each(spark, lambda name: draft.replace(name, tables[name]), tables)
+
+
+def _totals_name(grain: tuple[str, ...]) -> str:
+    return "_".join(["totals_by", *grain])
+
+
+def _dated_descriptions(delivery: DataFrame, table: Table) -> DataFrame:
+    described = star.descriptions(delivery, table, *_AS_OF).where(not_null(*table.key))
+    return described.withColumn("sale_date", convert("sale_date", "date"))
+
+
 def _named_by(delivery: DataFrame, table: Table, version: Version) -> DataFrame:
     """The stored members that the delivery names, and possibly others."""
     keys = star.descriptions(delivery, table).select(*(table.natural_key or table.key))

@@ -7,7 +7,7 @@ ranked mart also carries `position`, its rows' order by rank and then id.
 Numbering a mart writes it to scratch space, so reading it again never goes back to the sales.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tillhouse.functions.money import money_sum
 from tillhouse.operators.lookup import group_values, lookup
 from tillhouse.operators.ranking import with_position, with_rank
 from tillhouse.plans import totals
+from tillhouse.plans.totals import BY_CUSTOMER, BY_DAY, BY_STORE, BY_SUPPLY
 from tillhouse.schemas import marts
 from tillhouse.schemas.marts import Mart
 from tillhouse.sources.tables import Star
@@ -58,22 +59,31 @@ def time_mart(month_totals: DataFrame) -> DataFrame:
     return with_position(month_totals, ["year", "month"])
 
 
-def compute_marts(star: Star, wanted: Iterable[Mart] = marts.MARTS) -> dict[Mart, DataFrame]:
-    """Several marts at once. The three that go by product share one pass over the sales."""
-    wanted = list(wanted)
+def compute_marts(
+    star: Star,
+    wanted: Iterable[Mart] = marts.MARTS,
+    summed: Mapping[tuple[str, ...], DataFrame] | None = None,
+) -> dict[Mart, DataFrame]:
+    """Several marts at once. The three that go by product share one pass over the sales.
+
+    No pass is made for a grain whose totals are given as `summed`.
+    """
+    wanted, given = list(wanted), (summed or {}).get
     by_product = {marts.PRODUCTS, marts.QUALITY, marts.SUPPLIERS}.intersection(wanted)
 
     @once
     def supplied() -> DataFrame | None:
-        return pin(totals.supply_totals(star)) if len(by_product) > 1 else None
+        if given(BY_SUPPLY) is None and len(by_product) > 1:
+            return pin(totals.supply_totals(star))
+        return given(BY_SUPPLY)
 
     builders = {
         marts.PRODUCTS: lambda: product_mart(totals.per_product(star, supplied())),
         marts.QUALITY: lambda: quality_mart(totals.per_product(star, supplied())),
         marts.SUPPLIERS: lambda: supplier_mart(totals.per_supplier(star, supplied())),
-        marts.CUSTOMERS: lambda: customer_mart(totals.per_customer(star)),
-        marts.STORES: lambda: store_mart(totals.per_store(star)),
-        marts.TIME: lambda: time_mart(totals.per_month(star)),
+        marts.CUSTOMERS: lambda: customer_mart(totals.per_customer(star, given(BY_CUSTOMER))),
+        marts.STORES: lambda: store_mart(totals.per_store(star, given(BY_STORE))),
+        marts.TIME: lambda: time_mart(totals.per_month(star, given(BY_DAY))),
     }
     return run_for_each(star.spark, lambda mart: builders[mart](), wanted)
 

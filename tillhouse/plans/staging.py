@@ -49,10 +49,14 @@ _SALE_FIELDS = {
 }
 
 
-def write_staging(deliveries: Deliveries, table: Table, draft: Draft) -> None:
-    """Replace text or typed staging with the delivered records, and quarantine the unfit files."""
-    quarantine = partial(draft.replace, REJECTED_FILES)
-    draft.replace(table.name, staged_rows(deliveries, deliveries.files(), table, quarantine))
+def write_staging(deliveries: Deliveries, table: Table, draft: Draft) -> DataFrame:
+    """Replace text or typed staging with the delivered records, and quarantine the unfit files.
+
+    Returns the list of the files that it found.
+    """
+    files, quarantine = deliveries.files(), partial(draft.replace, REJECTED_FILES)
+    draft.replace(table.name, staged_rows(deliveries, files, table, quarantine))
+    return files
 
 
 def staged_rows(

@@ -85,6 +85,18 @@ def fact_sales(staging: DataFrame, stores: DataFrame, suppliers: DataFrame) -> D
     return FACT_SALES.conform(lookup(_named_sales(staging), *matches))
 
 
+def described_sales(star: Star) -> DataFrame:
+    """Each fact beside what identifies or dates the members it refers to, for checking a load."""
+    return lookup(
+        star.sales,
+        Match(star.dates.select("date_id", "full_date"), DIM_DATE.key),
+        Match(star.customers.selectExpr("customer_id", "email customer_email"), DIM_CUSTOMER.key),
+        Match(star.sellers.selectExpr("seller_id", "email seller_email"), DIM_SELLER.key),
+        Match(star.products.selectExpr("product_id", "price product_price"), DIM_PRODUCT.key),
+        *(Match(star.read(t).select(*t.key, *t.natural_key), t.key) for t in NUMBERED),
+    )
+
+
 def staged_months(staging: DataFrame) -> DataFrame:
     """The monthly order totals that the star of `staging` would give, in one pass over it.
 

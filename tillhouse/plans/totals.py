@@ -3,7 +3,7 @@
 The fact table is always reduced to one row per key before it meets a dimension. That makes the join
 as small as it can be, and a busy key, such as the walk-in customer, shrinks to one row per task
 before any shuffle. Sales whose key is null or matches no member drop out in the join. An order is
-one fact row. Amounts stay exact decimals.
+one fact row. Amounts stay exact decimals. Given `summed` sales, a function leaves the facts unread.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,14 @@ from tillhouse.functions.money import mean_amount, money_sum
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.sources.tables import Star
 
+# All marts can be made from the `unit_totals` by these keys, which in turn can be added to.
+BY_SUPPLY, BY_CUSTOMER, BY_STORE, BY_DAY = GRAINS = (
+    ("supplier_id", "product_id"),
+    ("customer_id",),
+    ("store_id",),
+    ("date_id",),
+)
+
 
 def order_totals(sales: DataFrame, *by: str, **further: Column) -> DataFrame:
     """`total_revenue`, `total_orders` and `priced_orders` (those with an amount) per group."""
@@ -38,12 +46,17 @@ def with_mean_order(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_order_value", mean_amount("total_revenue", "priced_orders"))
 
 
+def unit_totals(sales: DataFrame, *by: str) -> DataFrame:
+    """Order totals and `quantity` per group."""
+    return order_totals(sales, *by, quantity=F.sum("quantity"))
+
+
 def supply_totals(star: Star) -> DataFrame:
     """Order totals and `quantity` per supplier id and product id.
 
     Pinned and passed on as `supplied`, they spare `per_product` and `per_supplier` a pass each.
     """
-    return order_totals(star.sales, "supplier_id", "product_id", quantity=F.sum("quantity"))
+    return unit_totals(star.sales, *BY_SUPPLY)
 
 
 def per_product(star: Star, supplied: DataFrame | None = None) -> DataFrame:
@@ -65,11 +78,11 @@ def per_product(star: Star, supplied: DataFrame | None = None) -> DataFrame:
     return sold.join(described, "product_id")
 
 
-def per_customer(star: Star) -> DataFrame:
+def per_customer(star: Star, summed: DataFrame | None = None) -> DataFrame:
     """Spend, orders and mean order of each buying customer."""
     described = star.customers.select("customer_id", "first_name", "last_name", "country")
     return (
-        with_mean_order(order_totals(star.sales, "customer_id"))
+        with_mean_order(summed or order_totals(star.sales, *BY_CUSTOMER))
         .selectExpr(
             "customer_id",
             "total_revenue as total_spent",
@@ -80,10 +93,11 @@ def per_customer(star: Star) -> DataFrame:
     )
 
 
-def per_store(star: Star) -> DataFrame:
+def per_store(star: Star, summed: DataFrame | None = None) -> DataFrame:
     """Revenue, orders and mean order of each store with a sale."""
     described = star.stores.select("store_id", "store_name", "store_city", "store_country")
-    return with_mean_order(order_totals(star.sales, "store_id")).join(described, "store_id")
+    sold = with_mean_order(summed or order_totals(star.sales, *BY_STORE))
+    return sold.join(described, "store_id")
 
 
 def per_supplier_product(star: Star, supplied: DataFrame | None = None) -> DataFrame:
@@ -113,9 +127,9 @@ def per_supplier(star: Star, supplied: DataFrame | None = None) -> DataFrame:
     )
 
 
-def per_month(star: Star) -> DataFrame:
+def per_month(star: Star, summed: DataFrame | None = None) -> DataFrame:
     """Revenue, orders and mean order of each month with a sale."""
-    return months_of(order_totals(star.sales, "date_id"), star.dates)
+    return months_of(summed or order_totals(star.sales, *BY_DAY), star.dates)
 
 
 def months_of(daily_totals: DataFrame, dates: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ from tillhouse.functions.money import money_sum_or_zero
 from tillhouse.operators.combine import stack
 from tillhouse.operators.lookup import group_values, lookup
 from tillhouse.plans.star import descriptions
+from tillhouse.schemas.flat import STAGE_TEXT
 from tillhouse.schemas.star import DIM_DATE, DIM_STORE, DIM_SUPPLIER, DIMENSIONS
 from tillhouse.schemas.table import Table
 from tillhouse.sources.csv_records import layout_fault, split_records
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.storage.scratch import pin
 
+INTAKE_REPORT = "intake_report"
+
 
 def audit_files(deliveries: Deliveries) -> DataFrame:
     """Each file's `status`, its number of records, and which earlier file it repeats.
@@ -44,6 +47,27 @@ def audit_files(deliveries: Deliveries) -> DataFrame:
     )
 
 
+def intake_report(files: DataFrame, rejected: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each listed file's size and `status`, and how many rows and characters staging holds of it."""
+    characters = F.length(F.concat_ws("", *STAGE_TEXT.columns))
+    loaded = staged.groupBy("file_name").agg(
+        F.count("*").alias("loaded_rows"), F.sum(characters).alias("loaded_characters")
+    )
+    status = _file_status("bad_offset is not null", "reason is not null", "loaded_rows is null")
+    return (
+        files.join(rejected, "file_name", "left")
+        .join(loaded, "file_name", "left")
+        .withColumn("status", status)
+        .selectExpr(
+            "file_name",
+            "size as byte_count",
+            "status",
+            "bad_offset",
+            *(f"coalesce({count}, 0) as {count}" for count in loaded.columns[1:]),
+        )
+    )
+
+
 def reconcile(staging: DataFrame) -> DataFrame:
     """Typed rows and their revenue, by what the star's and the snowflake's rules do with them."""
     star_outcome = (

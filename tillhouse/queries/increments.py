@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.concurrency import run_for_each
 from tillhouse.functions.money import decimals_to_doubles
 from tillhouse.jobs.copies import import_tables
-from tillhouse.jobs.merges import merge_delivery
+from tillhouse.jobs.merges import keep_marts, merge_delivery
 from tillhouse.operators.combine import stack
 from tillhouse.plans import increments, products
 from tillhouse.plans.star import NUMBERED
@@ -70,6 +70,14 @@ def star_merge_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return control_totals(tables, {FACT_SALES.name: "total_price"})
 
 
+def marts_merge_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the six marts, update them with the delivery, and show how the ranks moved."""
+    store = _stored_copy(spark, folder, *TABLES)
+    before = keep_marts(spark, store.location)
+    after = merge_delivery(spark, folder, store.location, _DELIVERY_ID)
+    return increments.mart_movements(before, after)
+
+
 def mart_time_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly mart, and bring it up to date from the delivery alone."""
     store = TableStore(spark, scratch_path(spark, "months"))

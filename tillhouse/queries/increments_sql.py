@@ -1,20 +1,35 @@
 """The results of merging a delivery, in DuckDB's SQL."""
 
+from tillhouse.queries import marts_sql
 from tillhouse.queries.marts_sql import mean
-from tillhouse.queries.star_sql import NAMED_SALES, SALE_DAY
-from tillhouse.schemas.star import DIM_CUSTOMER
+from tillhouse.queries.star_sql import (
+    NAMED_SALES,
+    SALE_DAY,
+    STAR_DIM_DATE,
+    STAR_DIM_STORE,
+    STAR_DIM_SUPPLIER,
+)
+from tillhouse.schemas.flat import STAGE_TYPED
+from tillhouse.schemas.star import DIM_CUSTOMER, DIM_PRODUCT
+from tillhouse.schemas.table import Table
+
+
+def latest(table: Table) -> str:
+    """Each customer, seller or product as the latest of its staged sales describes it."""
+    subject, (key, *names) = table.name.removeprefix("dim_"), table.columns
+    staged = [f"{subject}_{n}" if f"{subject}_{n}" in STAGE_TYPED.columns else n for n in names]
+    return f"""
+        SELECT sale_{key} AS {key}, {", ".join(map("{} AS {}".format, staged, names))}
+        FROM stage_typed WHERE sale_{key} IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY sale_{key}
+            ORDER BY {", ".join(f"{term} DESC NULLS LAST" for term in [SALE_DAY, "id", *staged])}
+        ) = 1
+    """
 
-_ATTRIBUTES = list(DIM_CUSTOMER.columns)[1:]
 
 MERGE_DIM_CUSTOMER = f"""
-WITH latest AS (
-    SELECT sale_customer_id AS customer_id,
-           {", ".join(f"customer_{name} AS {name}" for name in _ATTRIBUTES)}
-    FROM stage_typed WHERE sale_customer_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY sale_customer_id
-        ORDER BY {SALE_DAY} DESC NULLS LAST, id DESC NULLS LAST,
-                 {", ".join(f"customer_{name} DESC NULLS LAST" for name in _ATTRIBUTES)}) = 1),
+WITH latest AS ({latest(DIM_CUSTOMER)}),
 changed AS (SELECT * FROM latest EXCEPT SELECT * FROM wh_customer)
 SELECT *, 'inserted' AS status FROM changed ANTI JOIN wh_customer USING (customer_id)
 UNION ALL SELECT *, 'updated' FROM changed SEMI JOIN wh_customer USING (customer_id)
@@ -85,6 +100,54 @@ FROM ({APPEND_FACT_SALES})
     for subject, members in _MERGED_MEMBERS.items()
 )
 
+
+def _with_new_members(subject: str, staged: str, first: str, second: str) -> str:
+    return f"""
+        FROM wh_{subject} UNION ALL
+        SELECT staged.* REPLACE (member_id AS {subject}_id) FROM ({staged}) staged JOIN numbered
+        ON is_new AND dimension = '{subject}' AND key_1 = {first} AND key_2 = {second}
+    """
+
+
+_MOVEMENTS = " UNION ALL ".join(
+    f"""
+    SELECT '{report}' AS report, concat_ws('_', {key}) AS member_key, later.{revenue} AS revenue,
+           later.{detail}::DOUBLE AS detail, later.place AS rank_value,
+           earlier.place AS previous_rank, earlier.known IS NULL AS is_new
+    FROM (SELECT *, {rank} AS place FROM ({mart.replace("wh_", "merged_")})) later
+    LEFT JOIN (SELECT *, {rank} AS place, true AS known FROM ({mart})) earlier USING ({key})
+    """
+    for report, key, revenue, detail, rank in (
+        ("products", "product_id", "total_revenue", "category_total_revenue", "sales_rank"),
+        ("customers", "customer_id", "total_spent", "customers_in_country", "customer_rank"),
+        ("time", "year, month", "total_revenue", "avg_order_value", "NULL::INT"),
+        ("stores", "store_id", "total_revenue", "avg_order_value", "store_rank"),
+        ("suppliers", "supplier_id", "total_revenue", "avg_product_price", "supplier_rank"),
+        ("quality", "product_id", "total_revenue", "rating", "quality_rank"),
+    )
+    for mart in [getattr(marts_sql, f"MART_{report.upper()}")]
+)
+
+MARTS_MERGE_DELIVERY = f"""
+WITH numbered AS ({MERGE_STORE_SUPPLIER_KEYS}),
+delivered AS ({latest(DIM_PRODUCT)}),
+merged_product AS (FROM delivered UNION ALL FROM wh_product ANTI JOIN delivered USING (product_id)),
+merged_customer AS ({MERGE_DIM_CUSTOMER}),
+merged_date AS (FROM wh_date UNION ALL FROM ({STAR_DIM_DATE}) ANTI JOIN wh_date USING (date_id)),
+merged_store AS ({_with_new_members("store", STAR_DIM_STORE, "store_name", "store_city")}),
+merged_supplier AS (
+    {_with_new_members("supplier", STAR_DIM_SUPPLIER, "supplier_name", "supplier_email")}),
+merged_sales AS (
+    FROM wh_sales UNION ALL
+    SELECT id, sale_customer_id, sale_seller_id, sale_product_id, a.member_id, b.member_id,
+           strftime(sale_day, '%Y%m%d')::BIGINT, sale_quantity, sale_total_price
+    FROM ({NAMED_SALES})
+    JOIN numbered a ON a.dimension = 'store' AND a.key_1 = store_name AND a.key_2 = store_city
+    JOIN numbered b ON b.dimension = 'supplier' AND b.key_1 = supplier_name
+                   AND b.key_2 = supplier_email)
+{_MOVEMENTS}
+"""
+
 MART_TIME_INCREMENT = f"""
 SELECT year, month, sum(total_price)::DOUBLE AS total_revenue, count(*) AS total_orders,
        {mean("total_price")} AS avg_order_value,

@@ -134,12 +134,20 @@ def key_value_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_value_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the product report, and read each field of the first ten hashes in its key list."""
-    reports = TableStore(spark, scratch_path(spark, "reports"))
-    publishing.publish(compute_marts(Star.open(spark, folder), [PRODUCTS]), reports, ["key_value"])
-    head = key_value.read_range(reports.child("key_value").current(), PRODUCTS, 0, 9)
+    head = key_value.read_range(_product_hashes(spark, folder), PRODUCTS, 0, 9)
     return head.selectExpr("list_position", "hash_key", "explode(fields) as (field, field_value)")
 
 
+def key_value_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the product report, and ask for its first ten keys and for the hash of product 1."""
+    stored = _product_hashes(spark, folder)
+    keys = key_value.read_keys(stored, PRODUCTS, 0, 9)
+    fields = key_value.read_hash(stored, f"{PRODUCTS.table.name}:1")
+    return keys.selectExpr("'range' as request", "*").unionByName(
+        fields.selectExpr("'hash' as request", "*"), allowMissingColumns=True
+    )
+
+
 def published_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the product report in all five shapes, and read its first ten rows back from each."""
     reports = TableStore(spark, scratch_path(spark, "reports"))
@@ -158,6 +166,12 @@ def _publish_all(spark: SparkSession, folder: str, shape: str) -> Version:
     return reports.child(shape).current()
 
 
+def _product_hashes(spark: SparkSession, folder: str) -> Version:
+    reports = TableStore(spark, scratch_path(spark, "reports"))
+    publishing.publish(compute_marts(Star.open(spark, folder), [PRODUCTS]), reports, ["key_value"])
+    return reports.child("key_value").current()
+
+
 def _publish_twice(spark: SparkSession, folder: str, mart: Mart, shape: str) -> list[Version]:
     """The store after publishing the warehouse's mart, and after that of typed staging."""
     old, rebuilt = Star.open(spark, folder), star_view(read_table(spark, folder, STAGE_TYPED))

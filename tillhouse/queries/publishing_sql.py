@@ -125,3 +125,11 @@ PUBLISHED_TOP_PRODUCTS = f"""
 SELECT unnest({_SINKS}) AS sink, product_id, total_quantity_sold, total_revenue, sales_rank
 FROM (SELECT * FROM ({marts_sql.MART_PRODUCTS}) ORDER BY sales_rank, product_id LIMIT 10)
 """
+
+KEY_VALUE_LOOKUP = f"""
+WITH asked AS (
+    SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM ({EXACT_PRODUCTS}) mart WHERE mart.product_id = 1)
+SELECT DISTINCT 'range' AS request, list_position, hash_key, NULL AS field, NULL AS field_value
+FROM ({KEY_VALUE_TOP_PRODUCTS})
+UNION ALL SELECT 'hash', NULL, 'report_products_sales:1', * FROM (UNPIVOT asked ON COLUMNS(*))
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality import constraints, losses, staged_text
 from tillhouse.quality.constraints import Columns
+from tillhouse.quality.dependencies import dependencies
 from tillhouse.schemas import star
 from tillhouse.schemas.flat import STAGE_CAST, STAGE_TEXT, STAGE_TYPED
 from tillhouse.sources.deliveries import open_deliveries
@@ -18,6 +19,18 @@ _ASSUMED_UNIQUE = (
     (star.DIM_DATE, "full_date"),
 )
 
+# What either model takes to identify a sale, a person, a product, a store or a supplier.
+CANDIDATE_KEYS = (
+    ("id",),
+    ("sale_customer_id",),
+    ("sale_seller_id",),
+    ("sale_product_id",),
+    ("store_name",),
+    ("supplier_name",),
+    star.DIM_STORE.natural_key,
+    star.DIM_SUPPLIER.natural_key,
+)
+
 
 def audit_sale_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each delivered file loads, how many records it holds, and whether it came before."""
@@ -74,3 +87,8 @@ def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension members whose staged rows disagree."""
     return losses.attribute_conflicts(read_table(spark, folder, STAGE_TYPED))
+
+
+def staging_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each candidate key of typed staging determines every other column."""
+    return dependencies(read_table(spark, folder, STAGE_TYPED), CANDIDATE_KEYS)

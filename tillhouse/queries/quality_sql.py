@@ -1,5 +1,6 @@
 """The quality checks in DuckDB's SQL."""
 
+from tillhouse.queries.quality import CANDIDATE_KEYS
 from tillhouse.queries.staging_sql import CAST_COLUMNS, CHECKED_FILES, read_as, spelled_as
 from tillhouse.queries.star_sql import SALE_DAY
 from tillhouse.schemas.flat import STAGE_TEXT
@@ -147,3 +148,18 @@ ATTRIBUTE_CONFLICTS = " UNION ALL ".join(
     """
     for dimension, (key, attributes) in _MEMBERS.items()
 )
+
+STAGING_DEPENDENCIES = " UNION ALL ".join(
+    f"""
+    SELECT '{",".join(key)}' AS key_name, '{column}' AS column_name,
+           coalesce(sum(total), 0)::BIGINT AS row_count, count(*) AS key_values,
+           count(*) FILTER (versions > 1) AS conflicting_keys,
+           coalesce(sum(total - commonest), 0)::BIGINT AS minority_rows
+    FROM (SELECT sum(n) AS total, max(n) AS commonest, count(*) AS versions
+          FROM (SELECT {", ".join(key)}, {column}, count(*) AS n FROM stage_typed GROUP BY ALL)
+          WHERE {" AND ".join(f"{part} IS NOT NULL" for part in key)} GROUP BY {", ".join(key)})
+    """
+    for key in CANDIDATE_KEYS
+    for column in STAGE_TEXT.columns
+    if column not in key
+)

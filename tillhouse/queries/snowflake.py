@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import run_together
-from tillhouse.jobs.loads import flatten_snowflake, load_snowflake
+from tillhouse.jobs.loads import flatten_snowflake, load_snowflake, load_snowflake_database
 from tillhouse.jobs.refreshes import refresh_snowflake
-from tillhouse.operators.combine import stack
+from tillhouse.operators.combine import constant_rows, stack
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.operators.survivors import with_surrogate_key
 from tillhouse.plans import snowflake, snowflake_reports
@@ -15,6 +15,7 @@ from tillhouse.quality.control_totals import control_totals
 from tillhouse.schemas import snowflake as model
 from tillhouse.schemas.flat import STAGE_TEXT
 from tillhouse.schemas.marts import SUPPLIERS
+from tillhouse.sources.database import Database
 from tillhouse.sources.tables import Star, read_table
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.tables import TableStore
@@ -112,6 +113,30 @@ def snowflake_load(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.drop("revenue")
 
 
+def snowflake_database_load(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
+    """Load the snowflake into declared tables of a database, and read their sizes and keys back.
+
+    Without `database`, it is the one in the session's `spark.tillhouse.jdbc.*` settings, or else,
+    for a trial on one machine, an embedded one.
+    """
+    database = database or Database.from_session(spark) or Database.embedded(spark)
+    load_snowflake_database(spark, folder, scratch_path(spark, "snowflake"), database)
+    found = (
+        {
+            "table_name": table.name,
+            "row_count": database.count(spark, table),
+            "key_column": ",".join(key),
+            "foreign_keys": len(references),
+        }
+        for table in model.TABLES
+        for key, references in [database.declared_keys(spark, table)]
+    )
+    ddl = "table_name string, row_count bigint, key_column string, foreign_keys int"
+    return constant_rows(spark, found, ddl)
+
+
 def files_to_snowflake(spark: SparkSession, folder: str) -> DataFrame:
     """Go from the delivered files to the stored snowflake, and read monthly store sales from it."""
     stored = refresh_snowflake(spark, folder, scratch_path(spark, "refresh"))

@@ -6,6 +6,7 @@ Surrogate keys have no fixed values, so the statements whose names end in `_WITH
 from tillhouse.queries.marts_sql import mean
 from tillhouse.queries.staging_sql import CAST_COLUMNS, CSV_LOAD_TEXT, read_as
 from tillhouse.queries.star_sql import fullest
+from tillhouse.schemas.flat import STAGE_CAST
 
 _CONVERTED = ", ".join(f"{read_as(name, kind)} AS {name}" for name, kind in CAST_COLUMNS.items())
 _CAST = f"(SELECT * REPLACE ({_CONVERTED}) FROM stage_text)"
@@ -141,6 +142,18 @@ SNOWFLAKE_LOAD = " UNION ALL ".join(
     for name, members in _MEMBERS.items()
 )
 
+_FITS = " AND ".join(f"coalesce(length({c}), 0) <= {n}" for c, n in STAGE_CAST.limits.items())
+
+SNOWFLAKE_DATABASE_LOAD = f"""
+WITH fitting AS MATERIALIZED (FROM stage_text WHERE {_FITS})
+SELECT *, regexp_replace(table_name, '^(dim_product_|dim_|fact_)|s$', '', 'g') || '_id' AS key_column,
+       CASE WHEN table_name = 'fact_sales' THEN 5 WHEN table_name = 'dim_product' THEN 3
+            WHEN table_name = 'dim_customer' THEN 2
+            ELSE regexp_matches(table_name, '_(city|pet|supplier|seller|store)$')::INT
+       END AS foreign_keys
+FROM ({SNOWFLAKE_LOAD.replace("stage_text", "fitting")})
+"""
+
 FILES_TO_SNOWFLAKE = f"""
 WITH stage_text AS ({CSV_LOAD_TEXT})
 SELECT year(full_date)::INT AS year, month(full_date)::INT AS month, store_name,

@@ -1,8 +1,10 @@
 """What the streams must have stored once they have caught up, in DuckDB's SQL."""
 
+from tillhouse.queries.increments_sql import latest
 from tillhouse.queries.marts_sql import EXACT_CUSTOMERS, EXACT_PRODUCTS, MART_TIME
-from tillhouse.queries.staging_sql import CSV_LOAD_TEXT, read_as
-from tillhouse.queries.star_sql import SALE_DAY
+from tillhouse.queries.staging_sql import CSV_LOAD_TEXT, CSV_LOAD_TYPED, read_as
+from tillhouse.queries.star_sql import NAMED_SALES, SALE_DAY
+from tillhouse.schemas.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER
 
 STREAM_FILE_INGEST = f"""
 SELECT * FROM (
@@ -41,3 +43,16 @@ SELECT category,
        product_id, product_name, total_quantity_sold
 FROM ({EXACT_PRODUCTS}) WHERE total_quantity_sold IS NOT NULL QUALIFY place <= 10
 """
+
+STREAMED_STAR_WITHOUT_KEYS = f"""
+WITH stage_typed AS MATERIALIZED ({CSV_LOAD_TYPED})
+SELECT id AS sale_id, customer_id, seller_id, product_id,
+       strftime(sale_day, '%Y%m%d')::BIGINT AS date_id, sale_quantity AS quantity,
+       sale_total_price AS total_price, sale_day AS full_date, c.email AS customer_email,
+       s.email AS seller_email, p.price AS product_price, store_name, store_city, supplier_name,
+       supplier_email
+FROM ({NAMED_SALES})
+LEFT JOIN ({latest(DIM_CUSTOMER)}) c ON customer_id = sale_customer_id
+LEFT JOIN ({latest(DIM_SELLER)}) s ON seller_id = sale_seller_id
+LEFT JOIN ({latest(DIM_PRODUCT)}) p ON product_id = sale_product_id
+"""

@@ -7,13 +7,14 @@ from tillhouse.schemas.table import Table
 
 @dataclass(frozen=True, eq=False)
 class Mart:
-    """A report table, and which of its columns hold its revenue, its volume and its rank."""
+    """A report table, and its columns for revenue, volume, rank and the figure that sets it apart."""
 
     subject: str
     table: Table
     revenue: str
     volume: str
     rank: str | None
+    detail: str
 
     @property
     def label(self) -> str:
@@ -46,6 +47,7 @@ PRODUCTS = Mart(
     revenue="total_revenue",
     volume="total_quantity_sold",
     rank="sales_rank",
+    detail="category_total_revenue",
 )
 
 CUSTOMERS = Mart(
@@ -68,6 +70,7 @@ CUSTOMERS = Mart(
     revenue="total_spent",
     volume="order_count",
     rank="customer_rank",
+    detail="customers_in_country",
 )
 
 TIME = Mart(
@@ -86,6 +89,7 @@ TIME = Mart(
     revenue="total_revenue",
     volume="total_orders",
     rank=None,
+    detail="avg_order_value",
 )
 
 STORES = Mart(
@@ -107,6 +111,7 @@ STORES = Mart(
     revenue="total_revenue",
     volume="total_orders",
     rank="store_rank",
+    detail="avg_order_value",
 )
 
 SUPPLIERS = Mart(
@@ -127,6 +132,7 @@ SUPPLIERS = Mart(
     revenue="total_revenue",
     volume="total_orders",
     rank="supplier_rank",
+    detail="avg_product_price",
 )
 
 QUALITY = Mart(
@@ -148,6 +154,7 @@ QUALITY = Mart(
     revenue="total_revenue",
     volume="total_quantity_sold",
     rank="quality_rank",
+    detail="rating",
 )
 
 MARTS = (PRODUCTS, CUSTOMERS, TIME, STORES, SUPPLIERS, QUALITY)

@@ -3,31 +3,41 @@
 They are made from the same declarations as the Spark schemas, so the two can't drift apart.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from tillhouse.schemas.table import Table
 
 # What each kind of store calls the types that Spark names differently.
 _RELATIONAL_TYPES = {"string": "text", "double": "double precision"}
+_EMBEDDED_TYPES = {"string": "clob"}
 _COLUMNAR_TYPES = {"int": "Int32", "bigint": "Int64", "double": "Float64", "string": "String"}
 _WIDE_COLUMN_TYPES = {"string": "text"}
 
 
 def relational(table: Table) -> str:
     """PostgreSQL's statement, with the table's keys, required values, limits and references."""
-    required = {*table.key, *table.required}
-    parts = [
-        f'"{column}" {_RELATIONAL_TYPES.get(kind, kind)}{" NOT NULL" * (column in required)}'
-        for column, kind in table.columns.items()
-    ]
-    parts.append(f"PRIMARY KEY ({_quoted(table.key)})")
-    if table.natural_key:
-        parts.append(f"UNIQUE ({_quoted(table.natural_key)})")
-    parts += (
-        f'FOREIGN KEY ("{column}") REFERENCES {parent.name} ({_quoted(parent.key)})'
-        for column, parent in table.parents.items()
-    )
-    return _create(table.name, parts)
+    types = {column: _RELATIONAL_TYPES.get(kind, kind) for column, kind in table.columns.items()}
+    return _constrained(table, types, table.natural_key)
+
+
+def embedded(table: Table) -> str:
+    """Derby's statement, with as much of that effect as it allows.
+
+    Derby counts a character beyond U+FFFF twice. It ignores trailing spaces when it compares, so a
+    unique text is declared together with its length. Spark can write a null text only to a `clob`,
+    and that can't be part of a unique key.
+    """
+    types = {column: _EMBEDDED_TYPES.get(kind, kind) for column, kind in table.columns.items()}
+    for column, limit in table.limits.items():
+        types[column] = f"{'varchar' if column in table.required else 'clob'}({2 * limit})"
+    unique = table.natural_key if set(table.natural_key) <= set(table.required) else ()
+    lengths = {
+        f"{column}_length": f'int GENERATED ALWAYS AS (LENGTH("{column}"))'
+        for column in unique
+        if column in table.limits
+    }
+    statement = _constrained(table, types | lengths, (*unique, *lengths))
+    return statement.replace(" IF NOT EXISTS", "", 1)
 
 
 def columnar(table: Table) -> str:
@@ -49,6 +59,19 @@ def wide_column(table: Table) -> str:
 DIALECTS = {"relational": relational, "columnar": columnar, "wide_column": wide_column}
 
 
+def _constrained(table: Table, types: Mapping[str, str], unique: Sequence[str]) -> str:
+    required = {*table.key, *table.required}
+    parts = [f'"{name}" {kind}{" NOT NULL" * (name in required)}' for name, kind in types.items()]
+    parts.append(f"PRIMARY KEY ({_quoted(table.key)})")
+    if unique:
+        parts.append(f"UNIQUE ({_quoted(unique)})")
+    parts += (
+        f'FOREIGN KEY ("{column}") REFERENCES {parent.name} ({_quoted(parent.key)})'
+        for column, parent in table.parents.items()
+    )
+    return _create(table.name, parts)
+
+
 def _create(name: str, parts: Iterable[str]) -> str:
     body = ",\n  ".join(parts)
     return f"CREATE TABLE IF NOT EXISTS {name} (\n  {body}\n)"

@@ -1,12 +1,15 @@
 """Tables in a relational database, read and written from the executors over JDBC."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tillhouse.schemas import statements
 from tillhouse.schemas.table import Table
 from tillhouse.storage.scratch import runs_in_one_process, scratch_path
 
@@ -69,8 +72,35 @@ class Database:
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the database's table with `rows`, in one transaction per task."""
-        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
-        table.conform(rows).write.jdbc(self.url, self._name(table), "overwrite", options)
+        self._write(table, rows, "overwrite")
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Insert `rows` into the table as it is declared, in one transaction per task."""
+        self._write(table, rows, "append")
+
+    def recreate(self, spark: SparkSession, tables: Sequence[Table]) -> None:
+        """In one transaction, declare the `tables` afresh with their keys. Parents must come first."""
+        declare = statements.embedded if self.url.startswith("jdbc:derby") else statements.relational
+
+        def renamed(table: Table) -> Table:
+            parents = {column: renamed(parent) for column, parent in table.parents.items()}
+            return replace(table, name=self._name(table), parents=parents)
+
+        with self._transaction(spark) as connection:
+            statement = connection.createStatement()
+            for table in reversed(tables):
+                if self._catalogued(connection, "getColumns", table, "COLUMN_NAME", "%"):
+                    statement.executeUpdate(f"DROP TABLE {self._name(table)}")
+            for table in tables:
+                statement.executeUpdate(declare(renamed(table)))
+
+    def declared_keys(self, spark: SparkSession, table: Table) -> tuple[list[str], list[str]]:
+        """The columns of the primary key and those that refer to others, as the database has them."""
+        with self._transaction(spark) as connection:
+            return (
+                self._catalogued(connection, "getPrimaryKeys", table, "COLUMN_NAME"),
+                self._catalogued(connection, "getImportedKeys", table, "FKCOLUMN_NAME"),
+            )
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The whole table, fetched over several connections at once."""
@@ -84,6 +114,36 @@ class Database:
         """The table's number of rows, counted by the database."""
         return int(self._aggregate(spark, table, "COUNT(*) AS total")[0])
 
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
+        table.conform(rows).write.jdbc(self.url, self._name(table), mode, options)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection for statements that move no rows, opened the way that Spark opens its own."""
+        jvm, given = spark._jvm, {**self.properties, "url": self.url, "dbtable": "unused"}
+        sql = jvm.org.apache.spark.sql
+        options = sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(given))
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _catalogued(
+        self, connection: JavaObject, question: str, table: Table, column: str, *further: str
+    ) -> list[str]:
+        """One column of what a method of JDBC's `DatabaseMetaData` says about the table."""
+        catalogue, name = connection.getMetaData(), self._name(table)
+        stored = name.upper() if catalogue.storesUpperCaseIdentifiers() else name.lower()
+        schema, _, stored = stored.rpartition(".")
+        ask = getattr(catalogue, question)
+        with closing(ask(None, schema or connection.getSchema(), stored, *further)) as answer:
+            return [answer.getString(column) for _ in iter(answer.next, False)]
+
     def _aggregate(self, spark: SparkSession, table: Table, aggregates: str) -> Row:
         query = f"(SELECT {aggregates} FROM {self._name(table)}) aggregated"
         return spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import run_together
-from tillhouse.plans import staging
-from tillhouse.schemas.flat import STAGE_TEXT
+from tillhouse.plans import increments, staging
+from tillhouse.schemas.flat import STAGE_TEXT, STAGE_TYPED
 from tillhouse.schemas.table import Table
 from tillhouse.sources.deliveries import Deliveries, DeliveryFolder
 from tillhouse.sources.tables import FILES_PER_BATCH
@@ -47,6 +47,26 @@ def ingest_files(
     return start_stream(arriving, store, SALES, load, mode="append", every=every)
 
 
+def keep_star(
+    deliveries: Deliveries,
+    store: TableStore,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Merge arriving CSV files into a star, each file exactly once, by the rules of typed staging.
+
+    All seven tables and `rejected_files` change in one commit per batch, so no fact is seen before
+    its members. A store or supplier keeps the id that it was first given.
+    """
+
+    def merge(files: DataFrame, draft: Draft) -> None:
+        delivery = pin(_staged(deliveries, files, STAGE_TYPED, draft))
+        increments.merge_in_any_order(delivery, f"version {draft.number}", draft)
+
+    arriving = deliveries.stream(files_per_batch)
+    return start_stream(arriving, store, "star", merge, mode="append", every=every)
+
+
 def drop_repeats(rows: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append to `distinct_rows` each row that differs, in any column, from all rows before it.
 
