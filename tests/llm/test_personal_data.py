@@ -71,7 +71,7 @@ def test_every_row_gets_the_spans_of_its_own_text(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
 
 
-def test_patterns_discover_what_rules_miss_round_by_round(spark):
+def test_patterns_discover_what_rules_miss_step_by_step(spark):
     rng = random.Random(3)
     local = [f"555-01{n:02}" for n in range(12)]
     sentences = [f"call me at +1 555 020 00{n:02}" for n in range(40)]
@@ -87,7 +87,7 @@ def test_patterns_discover_what_rules_miss_round_by_round(spark):
 
     at_once = {("email", "jo [at] example [dot] org"), ("staff", "ZX-90017"), *badges}
     at_once |= {("phone", number) for number in local}
-    assert learned(find_personal_data(given, seeds, Bootstrap(rounds=1))) == at_once
+    assert learned(find_personal_data(given, seeds, Bootstrap(iterations=1))) == at_once
     assert learned(find_personal_data(given, seeds)) == at_once | {("phone", "(555) 0300-777")}
 
 

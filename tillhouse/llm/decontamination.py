@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import expressions as E
-from tillhouse.llm.documents import KEY, attach, keyed_texts, settle, without
+from tillhouse.llm.documents import KEY, attach, keyed_texts, settle, shuffled, without
 
 # All ASCII characters but letters and digits.
 _SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -61,16 +61,15 @@ def find_hits(
     texts = keyed_texts(documents)
     windows = settle(_windows(benchmark, window))
     members = settle(_window_shingles(windows, shingle))
-    count, sizes = members.agg(F.count_distinct("shingle"), F.collect_set("size")).first()
+    sizes = members.agg(F.collect_set("size")).first()[0] or [shingle]
 
-    known = members.select("shingle").distinct()
-    if count <= _BROADCAST_SHINGLES:
-        known = F.broadcast(known)
-    occurrences = settle(_shingles(texts, sizes or [shingle]).join(known, "shingle", "left_semi"))
+    known = settle(members.select("shingle").distinct())
+    known = F.broadcast(known) if known.count() <= _BROADCAST_SHINGLES else shuffled(known)
+    occurrences = settle(_shingles(texts, sizes).join(known, "shingle", "left_semi"))
 
     start = F.col("position") - F.col("offset")
     candidates = (
-        occurrences.join(_prefixes(members, occurrences), "shingle")
+        occurrences.join(settle(_prefixes(members, occurrences)), "shingle")
         .where(F.col("length") <= F.col("n_words"))
         .where(start.between(0, F.col("n_words") - F.col("length")))
         .groupBy(*KEY, "n_words")

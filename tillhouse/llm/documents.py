@@ -54,7 +54,10 @@ def without(
 
 
 def shuffled(findings: DataFrame) -> DataFrame:
-    """`findings`, marked never to be broadcast: they grow with the corpus that they are joined to."""
+    """`findings`, marked never to be broadcast, as they grow with the corpus.
+
+    Both sides are then plain shuffles, of which Spark splits any partition that a busy key fills.
+    """
     return findings.hint("merge")
 
 

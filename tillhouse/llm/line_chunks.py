@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import expressions as E
 from tillhouse.llm.documents import KEY, attach, keyed_texts, settle, unused_name
+from tillhouse.operators.lookup import Match, lookup
 
 
 def remove_repeated_chunks(
@@ -92,16 +93,15 @@ def _repeats(documents: DataFrame, spacing: int, window: int, min_bytes: int) ->
         )
 
     chunks = settle(texts.select(*KEY, F.inline(E.let(_lines(), hashed))).dropna(subset="hash"))
-    repeated = chunks.groupBy("hash").count().where("count > 1")
+    repeated = settle(chunks.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = settle(
-        chunks.join(repeated, "hash", "left_semi")
+        lookup(chunks, Match(repeated, ["hash"], "left_semi"))
         .groupBy(*KEY)
         .agg(F.collect_set("span").alias("spans"))
     )
     place = F.struct(F.col("doc_id").isNull().alias("last"), *KEY, "span")
     firsts = (
         attach(texts, suspects)
-        .select(*KEY, "text", "spans")
         .dropna(subset="spans")
         .select(*KEY, F.inline(E.let(_lines(), spelled_out)))
         .groupBy("content")

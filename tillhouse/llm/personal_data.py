@@ -3,7 +3,7 @@
 What the rules find are the seeds. Each identifier-like string of the corpus is an *instance*, linked
 to the lexical *patterns* that it was seen in. A pattern is as reliable as the instances of one kind
 outweigh its others, and the unknown instances of a reliable pattern take that kind. They then vouch
-for further patterns in the next round (Agichtein and Gravano, "Snowball", 2000).
+for further patterns in the next iteration (Agichtein and Gravano, "Snowball", 2000).
 
 The texts are read once. The graph holds hashes of the identifiers, never their values.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import expressions as E
 from tillhouse.llm import identifiers
 from tillhouse.llm.documents import KEY, attach, keyed_texts, settle
+from tillhouse.operators.lookup import Match, lookup
 from tillhouse.workers import prepare_workers
 
 _MENTION = pa.schema(
@@ -46,7 +47,7 @@ class Bootstrap:
     instance counts against it by `unknown_weight`, and one of another kind in full.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 5
     min_confidence: float = 0.8
     unknown_weight: float = 0.25
@@ -69,16 +70,16 @@ def find_personal_data(
     edges = settle(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
     certain = mentions.dropna(subset="kind").select("instance", "kind")
     if seeds is not None:
-        certain = certain.unionByName(seeds.select("kind", "value").dropna().select(_instance(), "kind"))
+        certain = certain.unionByName(seeds.select(_instance(), "kind").dropna())
     known = _grow(edges, certain, bootstrap)
 
     by_rule = mentions.dropna(subset="kind").withColumn("learned", F.lit(False))
     candidates = mentions.where(F.col("kind").isNull()).drop("kind")
-    learned = candidates.join(known.drop("confidence"), "instance").withColumn("learned", F.lit(True))
+    learned = lookup(candidates, Match(known.drop("confidence"), ["instance"], "inner"))
     rank = F.array_position(F.lit(list(identifiers.KINDS)), F.col("kind"))
     found = F.struct("start", rank, F.struct("kind", "start", "end", "learned").alias("span"))
     spans = (
-        by_rule.unionByName(learned)
+        by_rule.unionByName(learned.withColumn("learned", F.lit(True)))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(found))["span"].alias("personal_data"))
     )
@@ -109,7 +110,7 @@ def score_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap) ->
     weight = F.when(F.col("kind").isNull(), bootstrap.unknown_weight).otherwise(1).cast(_CONFIDENCE)
     evidence = F.sum(weight * F.col("support")).over(Window.partitionBy("pattern"))
     return (
-        edges.join(known, "instance", "left")
+        lookup(edges, Match(known, ["instance"]))
         .groupBy("pattern", "kind")
         .agg(F.count("*").alias("support"), F.sum("confidence").alias("trust"))
         .select("pattern", "kind", "support", (F.col("trust") / (evidence + 1)).alias("confidence"))
@@ -123,20 +124,21 @@ def _grow(edges: DataFrame, certain: DataFrame, bootstrap: Bootstrap) -> DataFra
     """The `kind` and `confidence` of each certain or discovered `instance`."""
     sure = F.lit(1).cast(_CONFIDENCE).alias("confidence")
     known = settle(certain.groupBy("instance").agg(F.min("kind").alias("kind"), sure))
-    for _ in range(bootstrap.rounds):
-        discovered = settle(
-            edges.join(score_patterns(edges, known, bootstrap), "pattern")
-            .groupBy("instance")
-            .agg(F.max(F.struct("confidence", "kind")).alias("best"))
-            .join(known, "instance", "left_anti")
-            .select("instance", "best.*")
-        )
+    for _ in range(bootstrap.iterations):
+        reliable = settle(_likeliest_kind(score_patterns(edges, known, bootstrap), "pattern"))
+        vouched_for = _likeliest_kind(lookup(edges, Match(reliable, ["pattern"], "inner")), "instance")
+        discovered = settle(vouched_for.join(known, "instance", "left_anti"))
         if discovered.isEmpty():
             break
         known = known.unionByName(discovered)
     return known
 
 
+def _likeliest_kind(scored: DataFrame, node: str) -> DataFrame:
+    best = F.max(F.struct("confidence", "kind")).alias("best")
+    return scored.groupBy(node).agg(best).select(node, "best.*")
+
+
 def _mentions(documents: DataFrame) -> DataFrame:
     """One row per identifier or candidate. Only those that a rule recognises have a `kind`."""
 

@@ -90,7 +90,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "text_id bigint, root bigint, links bigint"
     linked = settle(_verify(documents, texts, similarity, _count_and_connect, schema))
     roots = connected_components(linked.select("text_id", "root")).toDF("text_id", "root")
-    named = roots.join(texts.selectExpr("text_id as root", "first_id as root_id"), "root")
+    named = lookup(roots, Match(texts.selectExpr("text_id root", "first_id root_id"), ["root"]))
     links = linked.groupBy("text_id").agg(F.sum("links").alias("links"))
     return (
         texts.join(links, "text_id", "left")
@@ -131,13 +131,14 @@ def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     banded = texts.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
         "text_id", "band", bucket.alias("bucket")
     )
-    homes = (
+    homes = settle(
         banded.groupBy("bucket")
         .agg(F.min("text_id").alias("home"), F.count("*").alias("members"))
         .where("members > 1")
+        .drop("members")
     )
     members = settle(
-        banded.join(shuffled(homes), "bucket")
+        lookup(banded, Match(homes, ["bucket"], "inner"))
         .groupBy("home", "text_id")
         .agg(F.expr("bit_or(shiftleft(1L, band)) as bands"))
         .join(texts.select("text_id", "bytes", "signature"), "text_id")
