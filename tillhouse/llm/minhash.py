@@ -24,14 +24,14 @@ class Similarity:
     They are similar if their sets of `shingle` consecutive words have a Jaccard similarity of
     `threshold` or more. They become candidates if they agree in all `rows` values of one of the
     `bands`, and stay so while the probability that they are similar is at least `tolerance`. With the
-    defaults, a pair right at the threshold is lost about four times in a million.
+    defaults, a pair right at the threshold is lost about once in a hundred million times.
     """
 
     threshold: float = 0.8
     shingle: int = 5
-    bands: int = 32
+    bands: int = 48
     rows: int = 5
-    tolerance: float = 1e-7
+    tolerance: float = 1e-9
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.bands < 64):
