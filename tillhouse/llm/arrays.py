@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Kernels hold several 8-byte numbers per byte of text, and are fastest if those stay in the cache.
-_SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 19
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +40,7 @@ def lists(elements: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), elements)
 
 
-def slices(bounds: np.ndarray, size: int = _SLICE_BYTES) -> Iterator[slice]:
+def slices(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows of about `size` elements each. No row is cut."""
     return (slice(*ends) for ends in pairwise(run_bounds(bounds[:-1] // size).tolist()))
 

@@ -86,6 +86,28 @@ def pack(records: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket, "records": content.cast(pa.binary())})
 
 
+def pack_texts(
+    texts: DataFrame, keyed_records: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], buckets: int
+) -> DataFrame:
+    """The records and keys that `keyed_records` makes of a few texts at a time, as `PACKED` rows.
+
+    A task gathers a bucket's worth of records before it packs them, so that its rows are few and full.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for records, keys in map(keyed_records, text_slices(batches)):
+            held.append((records, keys))
+            size += records.nbytes
+            if size >= _BUCKET_BYTES:
+                yield pack(*map(np.concatenate, zip(*held)), buckets)
+                held, size = [], 0
+        if held:
+            yield pack(*map(np.concatenate, zip(*held)), buckets)
+
+    return texts.mapInArrow(gather, PACKED)
+
+
 def unpack(packed: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     """The records of `PACKED` rows."""
     return flat_bytes(packed["records"])[0].view(layout)

@@ -31,6 +31,7 @@ from tillhouse.llm.buckets import (
     for_each_bucket,
     outcomes,
     pack,
+    pack_texts,
     records_of,
 )
 from tillhouse.llm.documents import KEY, attach, digest, keyed_texts, settle, shuffled
@@ -100,21 +101,68 @@ class _Windows:
     def per_stretch(self) -> int:
         return self.length - self.gram + 1
 
+    @property
+    def width(self) -> int:
+        return self.per_stretch + self.length - 1
+
     @property
     def layout(self) -> np.dtype:
         """A stretch of text: `count` windows with one anchor, the first of them at `start`."""
-        text = ("text", "u1", self.per_stretch + self.length - 1)
         place = [("doc_id", "i8"), ("variant", "i8"), ("start", "i4"), ("count", "i4")]
-        return np.dtype([("anchor", "i8"), *place, text])
+        return np.dtype([("anchor", "i8"), *place, ("text", "u1", self.width)])
 
     def runs(self, data: np.ndarray, bounds: np.ndarray) -> Runs:
-        """The maximal runs of windows with one anchor, which is given as its hash."""
-        hashes = gram_hashes(A.eight_bytes(data).copy(), self.gram // 8, step=8)
-        runs = minimizer_runs(hashes, bounds, self.gram, self.length)
-        anchors = mix(hashes[runs.anchors]).view(np.int64)
-        heads = A.run_bounds(runs.rows, anchors)[:-1]
+        """The maximal runs of windows with one anchor, which is given as its hash.
+
+        The bytes are hashed in overlapping parts, so even a very long text takes little memory.
+        """
+
+        def of_part(start: int) -> Runs:
+            part = data[start : start + A.SLICE_BYTES + self.length - 1]
+            hashes = gram_hashes(A.eight_bytes(part).copy(), self.gram // 8, step=8)
+            runs = minimizer_runs(hashes, (bounds - start).clip(0), self.gram, self.length)
+            anchors = mix(hashes[runs.anchors]).view(np.int64)
+            return Runs(runs.rows, start + runs.firsts, runs.counts, anchors)
+
+        runs = Runs(*map(np.concatenate, zip(*map(of_part, range(0, len(data), A.SLICE_BYTES)))))
+        heads = A.run_bounds(runs.rows, runs.anchors)[:-1]
         counts = np.add.reduceat(runs.counts, heads)
-        return Runs(runs.rows[heads], runs.firsts[heads], counts, anchors[heads])
+        return Runs(runs.rows[heads], runs.firsts[heads], counts, runs.anchors[heads])
+
+    def marked_stretches(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The stretches of each `text` whose anchors are among the batch's `marks`."""
+        data, bounds = A.flat_bytes(batch["text"])
+        runs = self.runs(data, bounds)
+        is_marked = A.among(runs.anchors.astype(np.int32), np.sort(batch["marks"].flatten()))
+        pieces = is_marked * -(-runs.counts // self.per_stretch)
+        run, skipped = A.owners(pieces), A.ranges(0, pieces) * self.per_stretch
+        rows, firsts = runs.rows[run], runs.firsts[run] + skipped
+        counts = np.minimum(runs.counts[run] - skipped, self.per_stretch)
+        return records_of(
+            self.layout,
+            anchor=runs.anchors[run],
+            **{name: batch[name].to_numpy()[rows] for name in KEY},
+            start=firsts - bounds[rows],
+            count=counts,
+            text=self._excerpts(data, firsts, counts),
+        )
+
+    def singled_out(self, stretches: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The chosen windows as stretches of their own, anchored by all their bytes."""
+        text, counts = stretches["text"], stretches["count"]
+        owner, offset = A.owners(counts)[chosen], A.ranges(0, counts)[chosen]
+        singles = stretches.take(owner)
+        singles["start"] += offset
+        singles["count"] = 1
+        singles["text"] = self._excerpts(text.ravel(), owner * self.width + offset, singles["count"])
+        singles["anchor"] = mix(np.einsum("ij,j->i", singles["text"], mix(np.arange(self.width))))
+        return singles
+
+    def _excerpts(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The bytes of so many windows each, filled up with zeros, which compress to nothing."""
+        rows = sliding_window_view(np.pad(data, (0, self.width)), self.width)[starts]
+        lengths = (counts + self.length - 1).astype(np.int32)
+        return rows * (np.arange(self.width, dtype=np.int32) < lengths[:, None])
 
 
 def _sizes_and_copies(texts: DataFrame) -> DataFrame:
@@ -133,12 +181,11 @@ def _shared_anchors(texts: DataFrame, windows: _Windows, busy: BusyKeys, buckets
     """Per `doc_id`, the `marks` (low halves) of at least those anchors that another document has."""
     busy_marks = np.sort(busy.keys.astype(np.int32))
 
-    def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in A.text_slices(batches):
-            runs = windows.runs(*A.flat_bytes(batch["text"]))
-            doc_ids = batch["doc_id"].to_numpy()[runs.rows]
-            seen = records_of(_SIGHTING, mark=runs.anchors, doc_id=doc_ids)
-            yield pack(seen, busy.salted(runs.anchors, doc_ids), buckets)
+    def sight(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        runs = windows.runs(*A.flat_bytes(batch["text"]))
+        doc_ids = batch["doc_id"].to_numpy()[runs.rows]
+        seen = records_of(_SIGHTING, mark=runs.anchors, doc_id=doc_ids)
+        return seen, busy.salted(runs.anchors, doc_ids)
 
     def keep_shared(seen: np.ndarray) -> pa.RecordBatch:
         seen = A.sorted_by(seen, "mark")
@@ -155,50 +202,25 @@ def _shared_anchors(texts: DataFrame, windows: _Windows, busy: BusyKeys, buckets
         marks = A.lists(shared["mark"].copy(), bounds)
         return pa.record_batch({"doc_id": shared["doc_id"][bounds[:-1]], "marks": marks})
 
-    shared = for_each_bucket(texts.mapInArrow(sight, PACKED), _SIGHTING, keep_shared, PACKED)
+    shared = for_each_bucket(pack_texts(texts, sight, buckets), _SIGHTING, keep_shared, PACKED)
     return for_each_bucket(shared, _SIGHTING, per_document, "doc_id bigint, marks array<int>")
 
 
-def _sorted_repeats(suspects: DataFrame, windows: _Windows, busy: BusyKeys, buckets: int) -> DataFrame:
+def _sorted_repeats(
+    suspects: DataFrame, windows: _Windows, busy: BusyKeys, buckets: int
+) -> DataFrame:
     """The key and `removed_bytes` of those `suspects` that repeat a window of an earlier one."""
-    layout = windows.layout
-    width = layout["text"].itemsize
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in A.text_slices(batches):
-            data, bounds = A.flat_bytes(batch["text"])
-            runs = windows.runs(data, bounds)
-            is_shared = A.among(runs.anchors.astype(np.int32), np.sort(batch["marks"].flatten()))
-            pieces = is_shared * -(-runs.counts // windows.per_stretch)
-            run, skipped = A.owners(pieces), A.ranges(0, pieces) * windows.per_stretch
-            rows, firsts = runs.rows[run], runs.firsts[run] + skipped
-            stretches = records_of(
-                layout,
-                anchor=runs.anchors[run],
-                **{name: batch[name].to_numpy()[rows] for name in KEY},
-                start=firsts - bounds[rows],
-                count=np.minimum(runs.counts[run] - skipped, windows.per_stretch),
-            )
-            stretches["text"] = _excerpts(data, firsts, stretches["count"] + windows.length - 1, width)
-            yield pack(stretches, busy.salted(stretches["anchor"], stretches["doc_id"]), buckets)
-
-    def single_windows(stretches: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """The chosen windows as stretches of their own, with all their bytes as the anchor."""
-        owner, offset = A.owners(stretches["count"])[chosen], A.ranges(0, stretches["count"])[chosen]
-        singles = stretches.take(owner)
-        singles["start"] += offset
-        singles["count"] = 1
-        lengths = np.full(len(owner), windows.length)
-        singles["text"] = _excerpts(stretches["text"].ravel(), owner * width + offset, lengths, width)
-        singles["anchor"] = mix(np.einsum("ij,j->i", singles["text"], mix(np.arange(width))))
-        return singles
+
+    def cut(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        stretches = windows.marked_stretches(batch)
+        return stretches, busy.salted(stretches["anchor"], stretches["doc_id"])
 
     def first_sort(stretches: np.ndarray) -> pa.RecordBatch:
         repeats, undecided = [], []
         for part, is_repeat in _judged(stretches, windows.length):
             is_busy = np.repeat(A.among(part["anchor"], busy.keys), part["count"])
             repeats.append(_repeat_records(part, is_repeat, windows.length))
-            undecided.append(single_windows(part, is_busy & ~is_repeat))
+            undecided.append(windows.singled_out(part, is_busy & ~is_repeat))
         repeats, undecided = np.concatenate(repeats), np.concatenate(undecided)
         return outcomes(
             pack(repeats, repeats["doc_id"], buckets), pack(undecided, undecided["anchor"], buckets)
@@ -209,7 +231,7 @@ def _sorted_repeats(suspects: DataFrame, windows: _Windows, busy: BusyKeys, buck
         repeats = np.concatenate([_repeat_records(*part, windows.length) for part in judged])
         return pack(repeats, repeats["doc_id"], buckets)
 
-    stretches = suspects.mapInArrow(cut, PACKED)
+    stretches, layout = pack_texts(suspects, cut, buckets), windows.layout
     sorted_once = settle(for_each_bucket(stretches, layout, first_sort, OUTCOMES))
     sorted_twice = for_each_bucket(sorted_once.where("not decided"), layout, second_sort, PACKED)
     repeats = sorted_once.where("decided").drop("decided").unionByName(sorted_twice)
@@ -253,9 +275,3 @@ def _merge_per_document(repeats: np.ndarray) -> pa.RecordBatch:
     key = {name: repeats[name][is_new_document] for name in KEY}
     removed = A.lists(merged, A.bounds_at(is_new_document[spans[:-1]]))
     return pa.record_batch({**key, "removed_bytes": removed})
-
-
-def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """One row per excerpt, filled up with zeros, which take next to no room in a shuffle."""
-    rows = sliding_window_view(np.pad(data, (0, width)), width)[starts]
-    return rows * (np.arange(width, dtype=np.int32) < lengths[:, None])

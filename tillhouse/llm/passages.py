@@ -29,6 +29,7 @@ from tillhouse.llm.buckets import (
     for_each_bucket,
     outcomes,
     pack,
+    pack_texts,
     records_of,
     unpack,
 )
@@ -106,10 +107,9 @@ def _matches(texts: DataFrame, search: Search) -> DataFrame:
     buckets = bucket_count(texts.sparkSession, n_seeds, _SEED)
     busy = BusyKeys.of(texts, lambda batch: _seeds(batch, search)["hash"])
 
-    def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in A.text_slices(batches):
-            seeds = _seeds(batch, search)
-            yield pack(seeds, busy.salted(seeds["hash"], seeds["doc_id"]), buckets)
+    def sow(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        seeds = _seeds(batch, search)
+        return seeds, busy.salted(seeds["hash"], seeds["doc_id"])
 
     def joined(seeds: np.ndarray) -> pa.RecordBatch:
         matches = _with_first_occurrence(seeds)
@@ -119,14 +119,16 @@ def _matches(texts: DataFrame, search: Search) -> DataFrame:
         is_busy = A.among(seeds["hash"], busy.keys)
         return outcomes(joined(seeds[~is_busy]), pack(seeds[is_busy], seeds["hash"][is_busy], 1))
 
-    sown = settle(for_each_bucket(texts.mapInArrow(sow, PACKED), _SEED, join_unless_busy, OUTCOMES))
-    firsts = texts.sparkSession.sparkContext.broadcast(_first_occurrences(sown.where("not decided")))
+    seeds = pack_texts(texts, sow, buckets)
+    early = settle(for_each_bucket(seeds, _SEED, join_unless_busy, OUTCOMES))
+    busy_seeds = early.where("not decided")
+    firsts = texts.sparkSession.sparkContext.broadcast(_first_occurrences(busy_seeds))
 
     def join_busy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (joined(np.concatenate([firsts.value, unpack(batch, _SEED)])) for batch in batches)
 
-    late = sown.where("not decided").mapInArrow(join_busy, PACKED)
-    return sown.where("decided").drop("decided").unionByName(late)
+    late = busy_seeds.mapInArrow(join_busy, PACKED)
+    return early.where("decided").drop("decided").unionByName(late)
 
 
 def _seeds(batch: pa.RecordBatch, search: Search) -> np.ndarray:
