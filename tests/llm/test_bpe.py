@@ -22,6 +22,8 @@ def awkward_rows(seed):
     rng = random.Random(seed)
     rows = [(n, "".join(rng.choices(SCRAPS, k=rng.randrange(40)))) for n in range(1500)]
     anything = (chr(rng.choice([rng.randrange(0xD800), rng.randrange(0xE000, 0x20000)])) for _ in range(9000))
+    letters = list(filter(str.isalpha, map(chr, range(0x800))))
+    rows.append((2001, " ".join(letter + "".join(rng.choices(letters, k=2)) for letter in letters)))
     return [*rows, (2000, "".join(c + rng.choice(["", " ", ","]) for c in anything)), *odd_rows(rng)]
 
 
@@ -92,7 +94,7 @@ def test_library_ids_are_those_of_whole_texts(spark, tmp_path, name):
 
 
 def test_forgetting_words_changes_no_result(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 4)
-    encoder = WordEncoder(lambda words: [list(word.encode()) for word in words], wordwise=True)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 100)
+    encoder = WordEncoder(lambda word: list(word.encode()), wordwise=True)
     for text in ["ab cd ef gh ij kl", "ij mn ab, op", "kl ab cd"] * 2:
         assert bytes(encoder.encode(pa.array([text]))[0].tolist()) == text.encode()

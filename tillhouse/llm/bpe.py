@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm import arrays as A
-from tillhouse.llm.tokenizing import WordEncoder, is_wordwise, with_definition
+from tillhouse.llm.tokenizing import WordEncoder, is_wordwise, plain_piece, with_definition
 
 # A byte-level vocabulary writes these bytes as themselves, and the others as U+0100 and upwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -131,8 +131,11 @@ def _encoder(definition: str) -> WordEncoder:
     longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
     around_added = re.compile(f"({longest_first})").split
     pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    piece_of = plain_piece(pieces)
 
     def encode(word: str) -> list[int]:
+        if piece := piece_of(word):
+            return table.encode(piece)
         ids = []
         for part in around_added(word):
             if part in added:
@@ -142,7 +145,7 @@ def _encoder(definition: str) -> WordEncoder:
                     ids += table.encode(piece)
         return ids
 
-    return WordEncoder(lambda words: map(encode, words), wordwise=True)
+    return WordEncoder(encode, wordwise=True)
 
 
 def _decode(definition: str, encoded: pa.Array) -> pa.Array:

@@ -2,14 +2,14 @@
 
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,12 +17,11 @@ from tokenizers import Tokenizer
 from tillhouse.llm import arrays as A
 from tillhouse.workers import prepare_workers
 
-EncodeAll = Callable[[list[str]], Iterable[list[int]]]
-
-# About 70 MB of a worker's memory.
-_REMEMBERED_WORDS = 500_000
+_IDS = pa.list_(pa.int32())
+_REMEMBERED_BYTES = 24 << 20
 _LONGEST_REMEMBERED = 64
 _BLANKS, _STOPS = b" \n", b",."
+_TWO_BYTE_END = 0x800
 
 # The steps of a tokenizer that are known to treat the two sides of a cut independently.
 _WORDWISE_STEPS = (
@@ -79,38 +78,63 @@ def with_definition(
 
 
 class WordEncoder:
-    """Cuts texts where a piece must end anyway, and asks `encode_all` only about the new words.
+    """Cuts texts where a piece must end anyway, and asks `encode_word` only about the new words.
 
     Without `wordwise`, each text is passed on whole.
     """
 
-    def __init__(self, encode_all: EncodeAll, wordwise: bool):
-        self._encode_all = encode_all
+    def __init__(self, encode_word: Callable[[str], list[int]], wordwise: bool):
+        self._encode_word = encode_word
         self._wordwise = wordwise
-        self._known: dict[bytes, bytes] = {}
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], _IDS)
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         data, bounds = A.flat_bytes(texts)
         cuts = _cuts(data, bounds) if self._wordwise else np.unique(bounds)
         words = A.binaries(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, ends = A.flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-        return ids.view(np.int32), ends[np.searchsorted(cuts, bounds)] // 4
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words that came first are the likeliest to be frequent.
-            for word in list(islice(self._known, _REMEMBERED_WORDS * 3 // 4, None)):
-                del self._known[word]
-        encoded = list(map(self._known.get, words))
-        new = [n for n, ids in enumerate(encoded) if ids is None]
-        for n, ids in zip(new, self._encode_all([words[n].decode() for n in new])):
-            encoded[n] = pack(f"{len(ids)}i", *ids)
-            if len(words[n]) <= _LONGEST_REMEMBERED:
-                self._known[words[n]] = encoded[n]
+        ids, ends = A.flat_lists(self._look_up(words.dictionary).take(words.indices))
+        return ids.to_numpy(), ends[np.searchsorted(cuts, bounds)]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        new = np.delete(np.arange(len(words)), places[known])
+        unseen = words.take(new).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        new_ids = pa.array(map(self._encode_word, unseen), _IDS, size=len(new))
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([places[known], new])] = np.arange(len(words))
+        encoded = pa.concat_arrays([self._ids.take(known), new_ids]).take(order)
+        self._uses[known] += 1
+        self._remember(words.take(new), new_ids)
         return encoded
 
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            most_used = np.argsort(self._uses, kind="stable")[len(self._uses) // 3 + 1 :]
+            self._words, self._ids = self._words.take(most_used), self._ids.take(most_used)
+            self._uses = self._uses[most_used]
+        is_short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
+        self._words = pa.concat_arrays([self._words, words.filter(is_short)])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(is_short)])
+        self._uses = np.pad(self._uses, (0, len(self._words) - len(self._uses)))
+
+
+def plain_piece(pieces: Callable[[str], list[tuple]]) -> Callable[[str], str | None]:
+    """A quick way to the one piece that a wordwise tokenizer makes of a word of plain letters.
+
+    Its own `pieces` are asked once what becomes of each such letter. Other words give None.
+    """
+    spelling = {ord(" "): pieces(" a")[0][0][:-1]}
+    for letter in filter(str.isalpha, map(chr, range(_TWO_BYTE_END))):
+        (piece, _), *others = pieces(f"a{letter}a")
+        if not others:
+            spelling[ord(letter)] = piece[1:-1]
+    is_plain = re.compile(f" ?[{''.join(map(chr, spelling)).strip()}]+").fullmatch
+    return lambda word: word.translate(spelling) if is_plain(word) else None
+
 
 def is_wordwise(spec: Mapping) -> bool:
     """Whether a tokenizer gives a text the ids of its words, as `WordEncoder` cuts them."""
@@ -124,6 +148,7 @@ def is_wordwise(spec: Mapping) -> bool:
     normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
     is_plain = (
         not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        and not token["content"].isalpha()
         and set(token["content"].encode()).isdisjoint(_BLANKS + _STOPS)
         for token in spec["added_tokens"]
     )
@@ -140,15 +165,21 @@ def _library_encoder(definition: str) -> WordEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # Spark runs one worker per core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-    def encode_all(words: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(words), 1000):
-            some = tokenizer.encode_batch_fast(words[start : start + 1000], add_special_tokens=False)
-            yield from (encoding.ids for encoding in some)
+    def encode_text(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if not is_wordwise(json.loads(definition)):
+        return WordEncoder(encode_text, wordwise=False)
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    piece_of = plain_piece(lambda text: tokenizer.pre_tokenizer.pre_tokenize_str(normalize(text)))
+    tokenize = tokenizer.model.tokenize
+
+    def encode_word(word: str) -> list[int]:
+        piece = piece_of(word)
+        return [token.id for token in tokenize(piece)] if piece else encode_text(word)
 
-    return WordEncoder(encode_all, is_wordwise(json.loads(definition)))
+    return WordEncoder(encode_word, wordwise=True)
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -170,6 +201,6 @@ def _letter_endings() -> np.ndarray:
     The dotted capital I doesn't count, because its lower case ends in a combining mark.
     """
     endings = np.zeros((256, 256), bool)
-    for character in map(chr, range(0x800)):
+    for character in map(chr, range(_TWO_BYTE_END)):
         endings[(..., *character.encode())] = character.lower().isalpha()
     return endings
