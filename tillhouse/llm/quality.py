@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import expressions as E
@@ -163,25 +163,30 @@ def group_quartiles(sketches: DataFrame, min_group: int) -> DataFrame:
 
 
 def _quartiles(sketches: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Merge the sketches that agree in `by`. A window holds one sketch: under 2,000 buckets."""
-    sketch = Window.partitionBy(*by, "signal")
+    """Merge the sketches that agree in `by`. One sketch has fewer than 2,000 buckets."""
+    total = F.col("documents")
 
     def quantile(share: float) -> Column:
-        reached = F.col("so_far") >= share * F.col("total")
-        return F.pow(F.lit(_BUCKET_RATIO), F.min(F.when(reached, F.col("bucket"))))
+        def state(bucket: Column, passed: Column) -> Column:
+            return F.struct(bucket.alias("bucket"), passed.cast("bigint").alias("passed"))
 
-    summary = F.struct(
-        quantile(0.25).alias("lower"),
-        quantile(0.75).alias("upper"),
-        F.max("total").alias("documents"),
-    )
+        def advance(so_far: Column, following: Column) -> Column:
+            further = state(following["bucket"], so_far["passed"] + following["documents"])
+            return F.when(so_far["passed"] < share * total, further).otherwise(so_far)
+
+        reached = F.aggregate("sketch", state(F.lit(0), F.lit(0)), advance)
+        return F.pow(F.lit(_BUCKET_RATIO), reached["bucket"])
+
+    summary = F.struct(quantile(0.25).alias("lower"), quantile(0.75).alias("upper"), total)
     return (
         sketches.groupBy(*by, "signal", "bucket")
         .agg(F.sum("documents").alias("documents"))
-        .withColumn("so_far", F.sum("documents").over(sketch.orderBy("bucket")))
-        .withColumn("total", F.sum("documents").over(sketch))
         .groupBy(*by, "signal")
-        .agg(summary.alias(name))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("bucket", "documents"))).alias("sketch"),
+            F.sum("documents").alias("documents"),
+        )
+        .select(*by, "signal", summary.alias(name))
     )
 
 
