@@ -10,7 +10,7 @@ from tests.llm.corpus import documents, in_order, keeps_other_columns, odd_rows,
 from tillhouse.llm import tokenizing
 from tillhouse.llm.bpe import MergeTable, decoded_text, encode_documents
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from tillhouse.llm.tokenizing import WordEncoder, library_ids, tokenizer_file
+from tillhouse.llm.tokenizing import WordEncoder, library_encoder, tokenizer_file
 
 SCRAPS = [
     *"  \n\n\t\r,,..''!-09aAsStéÉΣİßя東😀\x00\x1c\x85\u00a0\u0301\u2003\u3000\ufeff\U0001e4d0",
@@ -27,6 +27,10 @@ def awkward_rows(seed):
     return [*rows, (2000, "".join(c + rng.choice(["", " ", ","]) for c in anything)), *odd_rows(rng)]
 
 
+def ids_of(library, text):
+    return library.encode(text or "", add_special_tokens=False).ids
+
+
 def merged_one_by_one(text, ranks):
     parts = list(text)
     while found := [(ranks[pair], n) for n, pair in enumerate(pairwise(parts)) if pair in ranks]:
@@ -39,10 +43,8 @@ def test_encoding_and_decoding_equal_the_library(spark):
     path, rows = tokenizer_file(BYTE_TOKENIZER), awkward_rows(1)
     library = Tokenizer.from_file(path)
     encoded = encode_documents(documents(spark, rows), path)
-    assert in_order(encoded.select("doc_id", "ids", decoded_text("ids", path)).collect()) == in_order(
-        (doc_id, library.encode(text or "", add_special_tokens=False).ids, text or "")
-        for doc_id, text in rows
-    )
+    found = encoded.select("doc_id", "ids", decoded_text("ids", path)).collect()
+    assert in_order(found) == in_order((n, ids_of(library, text), text or "") for n, text in rows)
     assert keeps_other_columns(encoded)
     assert encode_documents(documents(spark, []), path).collect() == []
 
@@ -87,10 +89,8 @@ def test_library_ids_are_those_of_whole_texts(spark, tmp_path, name):
         changed.pre_tokenizer = ByteLevel(add_prefix_space=True)
         changed.save(path)
     library = Tokenizer.from_file(path)
-    found = documents(spark, rows).select("doc_id", library_ids("text", path, end_id=2)).collect()
-    assert in_order(found) == in_order(
-        (doc_id, library.encode(text or "", add_special_tokens=False).ids + [2]) for doc_id, text in rows
-    )
+    found = library_encoder(path, end_id=2)(pa.array(text for _, text in rows)).to_pylist()
+    assert found == [[*ids_of(library, text), 2] for _, text in rows]
 
 
 def test_forgetting_words_changes_no_result(monkeypatch):

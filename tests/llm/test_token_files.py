@@ -18,9 +18,10 @@ VALUES = st.integers(0, 63).flatmap(lambda bits: st.integers(0, 2**bits - 1)) |
 )
 
 
-def word_lengths():
-    """Stands in for a tokenizer."""
-    return F.transform(F.split("text", " "), lambda word: F.length(word))
+def encoded(spark, rows):
+    """The lengths of the words stand in for token ids."""
+    lengths = F.transform(F.split("text", " "), lambda word: F.length(word))
+    return documents(spark, rows).withColumn("ids", lengths)
 
 
 @given(st.lists(st.tuples(VALUES, st.sampled_from([1, 1, 1, 2, 9, 70]))), st.integers(1, 130))
@@ -48,23 +49,23 @@ def test_the_escapes():
 def test_shards_read_back_in_document_order(either_way, tmp_path):
     rng, folder = random.Random(1), str(tmp_path / "token ids")
     rows = [(rng.randrange(-(10**12), 10**12), prose(rng, n)) for n in range(200)] + odd_rows(rng)
-    given_rows = documents(either_way, rows)
-    manifest = write_token_files(given_rows, word_lengths(), folder, shard_ids=1500)
+    given_rows = encoded(either_way, rows)
+    manifest = write_token_files(given_rows, folder, shard_ids=1500)
     assert manifest.count() > 8
 
-    tie_break = F.xxhash64(F.coalesce("text", F.lit("")))
-    ordered = given_rows.orderBy(F.asc_nulls_last("doc_id"), tie_break).collect()
+    ordered = given_rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("ids")).collect()
     ids = [[] if row.text is None else list(map(len, row.text.split(" "))) for row in ordered]
     expected = zip((row.doc_id for row in ordered), accumulate(map(len, ids), initial=0), ids)
     found = map(tuple, read_token_files(either_way, folder).collect())
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     with pytest.raises(FileExistsError):
-        write_token_files(given_rows, word_lengths(), folder)
+        write_token_files(given_rows, folder)
 
 
 def test_a_shard_gives_any_range_and_notices_damage(spark, tmp_path):
     ids = F.concat(F.array(F.lit(None)), F.sequence(F.lit(-3), F.lit(2996)))
-    path = tmp_path / write_token_files(documents(spark, [(7, "")]), ids, str(tmp_path)).first().file
+    manifest = write_token_files(documents(spark, [(7, "")]).withColumn("ids", ids), str(tmp_path))
+    path = tmp_path / manifest.first().file
     shard = Shard(pa.BufferReader(path.read_bytes()))
     assert (shard.doc_ids.to_pylist(), shard.bounds.tolist()) == ([7], [0, 3000])
     for start, end in [(0, 0), (0, 3000), (511, 513), (1024, 1536), (2999, 3000)]:
@@ -74,17 +75,18 @@ def test_a_shard_gives_any_range_and_notices_damage(spark, tmp_path):
 
 
 def test_failed_attempts_leave_nothing_that_is_read(spark, tmp_path):
-    def fail_once(ids: pa.Array) -> pa.Array:
-        if TaskContext.get().attemptNumber() == 0 and ids[-1].as_py() == [24_999]:
+    def encode_but_fail_once(texts: pa.Array) -> pa.Array:
+        if TaskContext.get().attemptNumber() == 0 and texts[-1].as_py() == "24999":
             raise OSError("a made-up fault")
-        return ids
+        return pa.array([[int(text)] for text in texts.to_pylist()])
 
-    rows = spark.range(25_000).selectExpr("id as doc_id", "'' as text")
-    write_token_files(rows, F.arrow_udf(fail_once, "array<int>")(F.expr("array(int(doc_id))")), str(tmp_path))
+    rows = spark.range(25_000).selectExpr("id as doc_id", "string(id) as text")
+    manifest = write_token_files(rows.repartition(2), str(tmp_path), encode_but_fail_once)
+    assert len(list(tmp_path.glob("*.s8b"))) > manifest.count()
     found = read_token_files(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, found)) == [(n, n, [n]) for n in range(25_000)]
 
 
 def test_an_empty_table(spark, tmp_path):
-    assert write_token_files(documents(spark, []), word_lengths(), str(tmp_path)).isEmpty()
+    assert write_token_files(encoded(spark, []), str(tmp_path)).isEmpty()
     assert read_token_files(spark, str(tmp_path)).isEmpty()

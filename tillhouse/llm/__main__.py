@@ -19,7 +19,7 @@ from tillhouse.llm.personal_data import find_personal_data, redacted
 from tillhouse.llm.quality import filter_quality
 from tillhouse.llm.similarity import drop_near_duplicates
 from tillhouse.llm.token_files import write_token_files
-from tillhouse.llm.tokenizing import library_ids
+from tillhouse.llm.tokenizing import library_encoder
 from tillhouse.session import build_session
 from tillhouse.storage.scratch import scratch_scope
 
@@ -64,7 +64,7 @@ def _redact(documents: DataFrame) -> DataFrame:
 
 
 def _write_shards(documents: DataFrame, output: str, tokenizer: str, end_id: int | None) -> None:
-    write_token_files(documents, library_ids("text", tokenizer, end_id), output)
+    write_token_files(documents, output, library_encoder(tokenizer, end_id))
 
 
 _PARAMETERS = {

@@ -40,6 +40,11 @@ def lists(elements: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), elements)
 
 
+def packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each row's ids as one binary value of little-endian 32-bit integers."""
+    return binaries(ids.astype("<i4", copy=False), 4 * bounds).cast(pa.binary())
+
+
 def slices(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows of about `size` elements each. No row is cut."""
     return (slice(*ends) for ends in pairwise(run_bounds(bounds[:-1] // size).tolist()))

@@ -14,11 +14,14 @@ from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm import arrays as A
+from tillhouse.llm.documents import unused_name
 from tillhouse.llm.tokenizing import WordEncoder, is_wordwise, plain_piece, with_definition
 
 # A byte-level vocabulary writes these bytes as themselves, and the others as U+0100 and upwards.
@@ -28,19 +31,34 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 }
 
 
-def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """All rows, with the `ids` of their `text` under the byte-level BPE in the file `tokenizer`.
+def encode_documents(
+    documents: DataFrame, tokenizer: str, *, packed: bool = False, decode: bool = False
+) -> DataFrame:
+    """All rows, with the `ids` and `n_tokens` of their `text` under the BPE in the file `tokenizer`.
 
-    The string of an added token becomes its id, and no token is added. Each row is encoded on its
-    own, whatever its id, and null and empty texts have no ids. Other columns pass through, and one
-    called `ids` is replaced.
+    The string of an added token becomes its id, and no token is added. `packed` ids are one binary
+    value of little-endian 32-bit integers. With `decode`, what `decoded_text` makes of them comes
+    along as `decoded`, which spares each task a second Python worker.
+
+    Each row is encoded on its own, whatever its id, and null and empty texts have no ids. Other
+    columns pass through, unless they have one of these names.
     """
+    kinds = {"ids": "binary" if packed else "array<int>", "n_tokens": "bigint"}
+    if decode:
+        kinds["decoded"] = "string"
 
     def encode(definition: str, texts: pa.Array) -> pa.Array:
-        return A.lists(*_encoder(definition).encode(texts))
+        ids, bounds = _encoder(definition).encode(texts)
+        fields = [(A.packed if packed else A.lists)(ids, bounds), np.diff(bounds)]
+        if decode:
+            fields.append(_decode(definition, A.lists(ids, bounds)))
+        return pa.StructArray.from_arrays(fields, list(kinds))
 
-    ids = with_definition(_definition(tokenizer), encode, "array<int>")
-    return documents.withColumn("ids", ids("text"))
+    ddl, result = ", ".join(map(" ".join, kinds.items())), unused_name("encoded")
+    # Spark runs a function that it can't take for deterministic only once for all its fields.
+    function = F.arrow_udf(with_definition(_definition(tokenizer), encode), ddl).asNondeterministic()
+    encoded = documents.withColumn(result, function("text"))
+    return encoded.withColumns({name: F.col(result)[name] for name in kinds}).drop(result)
 
 
 def decoded_text(ids: Column | str, tokenizer: str) -> Column:
@@ -49,7 +67,7 @@ def decoded_text(ids: Column | str, tokenizer: str) -> Column:
     Unknown and null ids are skipped, and bytes that aren't UTF-8 become U+FFFD. A null or empty array
     gives the empty text.
     """
-    return with_definition(_definition(tokenizer), _decode, "string")(ids)
+    return F.arrow_udf(with_definition(_definition(tokenizer), _decode), "string")(ids)
 
 
 class MergeTable:

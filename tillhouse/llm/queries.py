@@ -4,19 +4,11 @@ The folder holds `documents`, `benchmark` and `conversations`, each with the end
 The tokenizers are read from `$TOKENIZER_DIR`.
 """
 
-import hashlib
-import zlib
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm import expressions as E
-from tillhouse.llm.arrays import flat_lists
-from tillhouse.llm.bpe import decoded_text, encode_documents
+from tillhouse.llm.bpe import encode_documents
 from tillhouse.llm.chat import format_conversations, masked_text, parse_turns
 from tillhouse.llm.decontamination import measure_contamination
 from tillhouse.llm.exact_substrings import remove_repeated_bytes
@@ -27,7 +19,7 @@ from tillhouse.llm.personal_data import find_personal_data
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.similarity import link_similar
 from tillhouse.llm.token_files import read_token_files, write_token_files
-from tillhouse.llm.tokenizing import library_ids, tokenizer_file
+from tillhouse.llm.tokenizing import library_encoder, tokenizer_file
 from tillhouse.storage.scratch import scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -118,26 +110,21 @@ def repeated_line_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the number and digest of its token ids, and the digest of what they decode to."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = encode_documents(read_table(spark, sf_dir), tokenizer)
-    sha256 = _checksum_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), pa.string())
-    return encoded.select(
+    return encode_documents(read_table(spark, sf_dir), tokenizer, packed=True, decode=True).select(
         "doc_id",
-        _count("ids").alias("n_tokens"),
-        sha256.alias("ids_sha256"),
-        F.sha2(decoded_text("ids", tokenizer), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token shards, and read back where each is and its checksum."""
     folder = scratch_path(spark, "tokens")
-    ids = library_ids("text", tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
-    write_token_files(read_table(spark, sf_dir), ids, folder)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        _count("ids").alias("n_tokens"),
-        _checksum_of_ids(zlib.crc32, pa.int64()).alias("ids_crc32"),
+    encode = library_encoder(tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    write_token_files(read_table(spark, sf_dir), folder, encode)
+    return read_token_files(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 as n_tokens", "crc32(ids) as ids_crc32"
     )
 
 
@@ -190,15 +177,5 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _checksum_of_ids(checksum: Callable[[np.ndarray], object], kind: pa.DataType) -> Column:
-    """A checksum of each row's `ids` as little-endian unsigned 32-bit integers."""
-
-    def of_each(lists: pa.Array) -> pa.Array:
-        ids, bounds = flat_lists(lists)
-        return pa.array(map(checksum, np.split(ids.to_numpy().astype("<u4"), bounds[1:-1])), kind)
-
-    return F.arrow_udf(of_each, from_arrow_type(kind))("ids")
-
-
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("bigint")

@@ -20,12 +20,13 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays as A
 from tillhouse.llm import simple8b
-from tillhouse.llm.documents import identity, settle
+from tillhouse.llm.documents import settle
+from tillhouse.llm.tokenizing import BatchFunction
 from tillhouse.operators.ranking import with_running_total
 from tillhouse.session import shuffle_partitions
 from tillhouse.storage.files import arrow_uri, exists
@@ -40,15 +41,15 @@ _IDS_PER_READ = 1 << 19
 
 
 def write_token_files(
-    documents: DataFrame, ids: Column, folder: str, shard_ids: int = 1 << 27
+    documents: DataFrame, folder: str, encode: BatchFunction | None = None, shard_ids: int = 1 << 27
 ) -> DataFrame:
-    """Write each document's `ids` to a new `folder` by ascending `doc_id`; return the manifest.
+    """Write each document's ids to a new `folder` by ascending `doc_id`; return the manifest.
 
-    `ids` is an array of 32-bit integers, and is computed after the documents have been sorted. A
+    They are what `encode` makes of `text` after the sort, or else the 32-bit integers in the column `ids`. A
     shard is closed once it has about `shard_ids` ids. The manifest has each shard's `file`, its
     `n_documents` and `n_ids`, and its `start`: the number of ids in all shards before it.
 
-    Every row is written, repeated or not. Equal ids are ordered by a hash of the text, and rows
+    Every row is written, repeated or not. Equal ids are ordered by a hash of the content, and rows
     without one come last. A null array is empty, and null elements are skipped. Other columns are
     ignored, and an empty table gives an empty manifest.
     """
@@ -61,16 +62,18 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(location)
         system.create_dir(path)
+        if encode:
+            batches = (batch.append_column("ids", encode(batch["text"])) for batch in batches)
         for _, parts in groupby(_by_shard(batches, shard_ids), itemgetter(0)):
             name = f"shard-{uuid4().hex}.s8b"
             with system.open_output_stream(f"{path}/{name}") as sink:
                 n_documents, n_ids = _write_shard(map(itemgetter(1), parts), sink)
             yield pa.record_batch({"file": [name], "n_documents": [n_documents], "n_ids": [n_ids]})
 
-    doc_id, variant = identity().values()
+    content = "text" if encode else "ids"
     shards = settle(
-        documents.orderBy(doc_id.asc_nulls_last(), variant)
-        .select(doc_id.alias("doc_id"), ids.alias("ids"))
+        documents.select(F.col("doc_id").cast("bigint"), content)
+        .orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(content))
         .mapInArrow(write, "file string, n_documents bigint, n_ids bigint")
         .withColumn("place", F.monotonically_increasing_id())
     )
@@ -80,8 +83,12 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's `doc_id`, its `ids`, and the number of ids before it as `start`."""
+def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False) -> DataFrame:
+    """Each stored document's `doc_id`, the number of ids before it as `start`, and its `ids`.
+
+    `packed` ids are one binary value of little-endian 32-bit integers.
+    """
+    as_rows, kind = (A.packed, "binary") if packed else (A.lists, "array<int>")
     prepare_workers(spark)
     location = arrow_uri(spark, folder)
 
@@ -97,12 +104,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         {
                             "doc_id": shard.doc_ids[rows],
                             "start": listed["start"] + bounds[:-1],
-                            "ids": A.lists(ids, bounds - bounds[0]),
+                            "ids": as_rows(ids, bounds - bounds[0]),
                         }
                     )
 
     manifest = spark.read.parquet(f"{folder}/manifest").repartition(shuffle_partitions(spark))
-    return manifest.mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+    return manifest.mapInArrow(read, f"doc_id bigint, start bigint, ids {kind}")
 
 
 class Shard:

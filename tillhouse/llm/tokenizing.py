@@ -10,13 +10,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillhouse.llm import arrays as A
 from tillhouse.workers import prepare_workers
 
+BatchFunction = Callable[[pa.Array], pa.Array]
+
 _IDS = pa.list_(pa.int32())
 _REMEMBERED_BYTES = 24 << 20
 _LONGEST_REMEMBERED = 64
@@ -47,34 +48,35 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def library_ids(text: Column | str, tokenizer: str, end_id: int | None = None) -> Column:
-    """The ids that the `tokenizers` library gives a text with this file, and then `end_id`.
+def library_encoder(tokenizer: str, end_id: int | None = None) -> BatchFunction:
+    """From texts to the ids that the `tokenizers` library gives with this file, and then `end_id`.
 
     No special tokens are added, and nothing is truncated or padded. Null is the empty text.
     """
 
     def encode(definition: str, texts: pa.Array) -> pa.Array:
-        ids, bounds = _library_encoder(definition).encode(texts)
+        ids, bounds = _word_encoder(definition).encode(texts)
         if end_id is None:
             return A.lists(ids, bounds)
         return A.lists(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-    return with_definition(Path(tokenizer).read_text("utf-8"), encode, "array<int>")(text)
+    return with_definition(Path(tokenizer).read_text("utf-8"), encode)
 
 
-def with_definition(
-    definition: str, work: Callable[[str, pa.Array], pa.Array], result: str
-) -> Callable[[Column | str], Column]:
-    """`work` as a column function. The tokenizer is broadcast, as executors needn't have its file."""
+def with_definition(definition: str, work: Callable[[str, pa.Array], pa.Array]) -> BatchFunction:
+    """`work` for use in tasks. The tokenizer is broadcast, as executors needn't have its file."""
     spark = SparkSession.active()
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(definition)
 
     def apply(batch: pa.Array) -> pa.Array:
-        return work(shared.value, batch)
+        result = work(shared.value, batch)
+        # A worker outlives its task, and would sit on the freed memory while other stages run.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return result
 
-    # This keeps Spark from running it again for every expression that uses its result.
-    return F.arrow_udf(apply, result).asNondeterministic()
+    return apply
 
 
 class WordEncoder:
@@ -161,7 +163,7 @@ def is_wordwise(spec: Mapping) -> bool:
 
 
 @lru_cache(maxsize=1)
-def _library_encoder(definition: str) -> WordEncoder:
+def _word_encoder(definition: str) -> WordEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
