@@ -8,7 +8,7 @@ table, and nulls in any column.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bpe import decoded_text, encode_documents
+from tillhouse.llm.bpe import encode_documents
 from tillhouse.llm.decontamination import decontaminate
 from tillhouse.llm.expressions import or_empty
 from tillhouse.llm.line_chunks import dedupe_lines
@@ -44,12 +44,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its `ids` and `n_tokens`, and say whether it `decodes_back`."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
     return (
-        encode_documents(docs, tokenizer)
-        .withColumn("n_tokens", F.size("ids").cast("bigint"))
-        .withColumn("decodes_back", decoded_text("ids", tokenizer) == or_empty("text"))
-        .drop("text")
+        encode_documents(docs, tokenizer_file(BYTE_TOKENIZER), decode=True)
+        .withColumn("decodes_back", F.col("decoded") == or_empty("text"))
+        .drop("text", "decoded")
     )
 
 
