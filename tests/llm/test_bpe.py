@@ -21,10 +21,11 @@ SCRAPS = [
 def awkward_rows(seed):
     rng = random.Random(seed)
     rows = [(n, "".join(rng.choices(SCRAPS, k=rng.randrange(40)))) for n in range(1500)]
-    anything = (chr(rng.choice([rng.randrange(0xD800), rng.randrange(0xE000, 0x20000)])) for _ in range(9000))
+    anything = map(chr, rng.choices([*range(0xD800), *range(0xE000, 0x20000)], k=9000))
+    rows.append((2000, "".join(character + rng.choice(["", " ", ","]) for character in anything)))
     letters = list(filter(str.isalpha, map(chr, range(0x800))))
     rows.append((2001, " ".join(letter + "".join(rng.choices(letters, k=2)) for letter in letters)))
-    return [*rows, (2000, "".join(c + rng.choice(["", " ", ","]) for c in anything)), *odd_rows(rng)]
+    return rows + odd_rows(rng)
 
 
 def ids_of(library, text):
@@ -85,7 +86,8 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
 def test_library_ids_are_those_of_whole_texts(spark, tmp_path, name):
     path, rows = tokenizer_file(name), awkward_rows(3)
     if name != WORD_TOKENIZER:
-        changed, path = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), str(tmp_path / "t.json")
+        path = str(tmp_path / "tokenizer.json")
+        changed = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
         changed.pre_tokenizer = ByteLevel(add_prefix_space=True)
         changed.save(path)
     library = Tokenizer.from_file(path)

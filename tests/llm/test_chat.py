@@ -81,8 +81,8 @@ def test_a_long_conversation_is_rendered_in_parts_and_digested_whole(spark):
     whole = "".join(f"{role}\n{text}\n" for role, text in said)
     loss = "".join(text for _, text in said[1::2])
     digests = (sha256(text.encode()).hexdigest() for text in (whole, loss))
-    report = conversation_digests(turns).select("n_turns", "loss_chars", "turns_sha256", "loss_sha256")
-    assert report.collect() == [(700, len(loss), *digests)]
+    columns = "n_turns", "loss_chars", "turns_sha256", "loss_sha256"
+    assert conversation_digests(turns).select(*columns).collect() == [(700, len(loss), *digests)]
 
 
 def test_an_ambiguous_template_is_refused(spark):

@@ -24,7 +24,8 @@ def test_commands_chain_from_documents_to_shards(spark, tmp_path):
 
     (row,) = spark.read.parquet(str(tmp_path / "encoded")).collect()
     assert row.text == "Ask <email>"
-    assert read_token_files(spark, str(tmp_path / "shards")).collect() == [(1, 0, [*row.ids, 50256])]
+    stored = read_token_files(spark, str(tmp_path / "shards"))
+    assert stored.collect() == [(1, 0, [*row.ids, 50256])]
 
 
 def test_a_missing_argument_ends_with_a_usage_message(capsys):

@@ -40,7 +40,8 @@ def brute_force(rows, items):
                 if owners := windows.get(tuple(words[start : start + length])):
                     hit.update(range(start, start + length))
                     found |= owners - {None}
-        yield doc_id, len(words), runs(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)
+        contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        yield doc_id, len(words), runs(hit), sorted(found), contaminated
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10**6])
@@ -54,7 +55,8 @@ def test_hits_equal_brute_force(spark, monkeypatch, broadcast_limit):
     for n in range(120):
         quote = edited(rng, rng.choice([text for _, text in items if text]), n % 3 // 2)
         quote = rng.choice([quote, quote.title(), quote.replace(" ", ",\n"), quote.lower()])
-        rows.append((n, f"{prose(rng, rng.choice([0, 9]))} {quote} {prose(rng, rng.choice([0, 300]))}"))
+        before, after = prose(rng, rng.choice([0, 9])), prose(rng, rng.choice([0, 300]))
+        rows.append((n, f"{before} {quote} {after}"))
     result = measure_contamination(documents(spark, rows), table(spark, items, ITEMS))
     found = result.select("doc_id", "n_words", "hits", "item_ids", "contaminated").collect()
     assert in_order(found) == in_order(brute_force(rows, items))

@@ -18,7 +18,8 @@ def brute_force(rows, length=50):
         for _, window in windows(data):
             earliest.setdefault(window, doc_id)
     for doc_id, data in rows:
-        repeats = runs(n for n, window in windows(data) if doc_id is not None and earliest[window] < doc_id)
+        compared = [] if doc_id is None else windows(data)
+        repeats = runs(n for n, window in compared if earliest[window] < doc_id)
         removed = {n for start, end in repeats for n in range(start, end + length - 1)}
         yield doc_id, runs(removed), bytes(byte for n, byte in enumerate(data) if n not in removed)
 
@@ -43,7 +44,8 @@ def test_suffixes_are_sorted_within_their_groups(depth, alphabet):
     ]
     assert sorted(order) == list(range(len(keys)))
     assert [keys[n] for n in order] == sorted(keys)
-    assert [{keys[n] for n in run} for run in np.split(order, ties[1:-1])] == [{key} for key in sorted(set(keys))]
+    tied = [{keys[n] for n in run} for run in np.split(order, ties[1:-1])]
+    assert tied == [{key} for key in sorted(set(keys))]
 
 
 def test_removal_equals_brute_force(spark, either_routing):

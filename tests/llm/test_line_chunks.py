@@ -24,7 +24,7 @@ def chunked(given):
 
 def brute_force(given, rows):
     seen, outcome = set(), {}
-    for row in sorted(chunked(given), key=lambda row: (row.doc_id is None, row.doc_id, row.variant)):
+    for row in sorted(chunked(given), key=lambda row: (row.doc_id is None, *row[:2])):
         lines, removed = row.text.split("\n"), set()
         for start, end in row.chunks:
             content = "\n".join(lines[start:end]).encode()
@@ -57,7 +57,9 @@ def test_removal_equals_a_scan_in_document_order(spark, monkeypatch, hashes_coll
 def test_a_block_is_found_wherever_it_is_shifted_to(spark):
     rng = random.Random(2)
     block, lone_line = paragraphs(rng, 40), prose(rng, 30)
-    rows = [(n, "\n".join([lone_line, paragraphs(rng, n), block, prose(rng, 9)])) for n in range(1, 12)]
+    rows = [
+        (n, "\n".join([lone_line, paragraphs(rng, n), block, prose(rng, 9)])) for n in range(1, 12)
+    ]
     first, *later = remove_repeated_chunks(documents(spark, rows)).orderBy("doc_id").collect()
     assert first.text == rows[0][1]
     for row in later:

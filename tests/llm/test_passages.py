@@ -16,13 +16,16 @@ def gap_cost(one, other):
 @pytest.mark.parametrize("seed", range(30))
 def test_the_first_chain_is_as_good_as_trying_all_predecessors(seed):
     rng = random.Random(seed)
-    matches = sorted({Match(rng.randrange(200), rng.randrange(200), rng.randint(1, 25)) for _ in range(40)})
+    matches = sorted(
+        {Match(rng.randrange(200), rng.randrange(200), rng.randint(1, 25)) for _ in range(40)}
+    )
     best = {}
     for match in matches:
-        best[match] = match.length + max([0, *(score - gap_cost(one, match) for one, score in best.items())])
+        gains = [score - gap_cost(one, match) for one, score in best.items()]
+        best[match] = match.length + max([0, *gains])
     found = chains(matches)
-    score = sum(match.length for match in found[0]) - sum(gap_cost(*pair) for pair in pairwise(found[0]))
-    assert score == max(best.values())
+    costs = sum(gap_cost(*pair) for pair in pairwise(found[0]))
+    assert sum(match.length for match in found[0]) - costs == max(best.values())
     assert sorted(match for chain in found for match in chain) == matches
 
 
@@ -40,7 +43,8 @@ def test_extension_equals_the_full_table_of_edit_distances(seed):
                 distance[i, j] = min(distance[i - 1, j] + 1, distance[i, j - 1] + 1, replaced)
     i, j, edits = extend(one, other, drop=1000)
     assert edits == distance[i, j]
-    assert min(i, j) - EDIT_COST * edits == max(min(at) - EDIT_COST * d for at, d in distance.items())
+    scores = {ends: min(ends) - EDIT_COST * needed for ends, needed in distance.items()}
+    assert scores[i, j] == max(scores.values())
 
 
 def test_a_chain_breaks_at_a_gap_that_does_not_align():
@@ -81,7 +85,8 @@ def test_a_passage_is_found_although_its_halves_came_earlier_apart(spark):
     words = prose(random.Random(3), 70).split()
     rows = [(1, " ".join(words[:45])), (2, " ".join(words[25:])), (3, " ".join(words))]
     result = find_passages(documents(spark, rows)).orderBy("doc_id").collect()
-    assert [[(p.n_words, p.source_ids) for p in row.passages] for row in result] == [[], [], [(70, [1, 2])]]
+    found = [[(one.n_words, one.source_ids) for one in row.passages] for row in result]
+    assert found == [[], [], [(70, [1, 2])]]
 
 
 def test_odd_rows_and_an_empty_table(spark):
@@ -90,7 +95,8 @@ def test_odd_rows_and_an_empty_table(spark):
     rows.append((9500, edited(rng, rows[5][1], 500)))
     result = remove_repeated_passages(documents(spark, rows))
     found = result.collect()
-    assert sorted(row.doc_id for row in found if row.passages) == [2, 9007, 9007, 9500, 2**62, 2**62]
+    shortened = sorted(row.doc_id for row in found if row.passages)
+    assert shortened == [2, 9007, 9007, 9500, 2**62, 2**62]
     assert all(len(row.text.split()) < 5 for row in found if row.passages)
     assert len(found) == len(rows)
     assert all((row.doc_id, row.text) in rows for row in found if not row.passages)

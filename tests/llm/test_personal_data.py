@@ -25,7 +25,7 @@ SCRAPS = [
 
 def is_valid(kind, value):
     digits = [int(digit) for digit in re.findall("[0-9]", value)][::-1]
-    luhn = sum(digit if n % 2 == 0 else 2 * digit - 9 * (digit > 4) for n, digit in enumerate(digits))
+    luhn = sum(2 * digit - 9 * (digit > 4) if n % 2 else digit for n, digit in enumerate(digits))
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     if kind == "card":
@@ -34,7 +34,7 @@ def is_valid(kind, value):
 
 
 def brute_force(text):
-    matches = ((kind, match) for kind, rule in RULES.items() for match in re.finditer(rule, text or ""))
+    matches = ((kind, match) for kind in RULES for match in re.finditer(RULES[kind], text or ""))
     found = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
@@ -65,7 +65,7 @@ def test_every_row_gets_the_spans_of_its_own_text(spark):
     rows += odd_rows(rng)
     result = find_personal_data(documents(spark, rows))
     found = result.select("doc_id", "personal_data").collect()
-    by_rule = ((doc_id, [span[:3] for span in spans if not span.learned]) for doc_id, spans in found)
+    by_rule = ((n, [span[:3] for span in spans if not span.learned]) for n, spans in found)
     assert in_order(by_rule) == in_order((doc_id, brute_force(text)) for doc_id, text in rows)
     assert keeps_other_columns(result)
     assert find_personal_data(documents(spark, [])).isEmpty()
@@ -81,7 +81,8 @@ def test_patterns_discover_what_rules_miss_step_by_step(spark):
     sentences += ["write to jo [at] example [dot] org", "badge ZX-90017", "then 555-0100 again"]
     sentences += [f"badge ZX-1000{n}" for n in range(8)]
     sentences += [f"order number 77-0000{n:02}" for n in range(40)] + ["order number 10.0.0.1"] * 30
-    given = documents(spark, [(n, f"{prose(rng, 9)} {one} {prose(rng, 9)}") for n, one in enumerate(sentences)])
+    texts = (f"{prose(rng, 9)} {sentence} {prose(rng, 9)}" for sentence in sentences)
+    given = documents(spark, enumerate(texts))
     badges = [("staff", f"ZX-1000{n}") for n in range(8)]
     seeds = table(spark, badges, pa.schema({"kind": pa.string(), "value": pa.string()}))
 

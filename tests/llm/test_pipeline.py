@@ -22,7 +22,8 @@ def run(spark, folder, rows, items):
 
 def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     rng = random.Random(1)
-    article, footer, one_line, item = paragraphs(rng, 9), paragraphs(rng, 30), prose(rng, 300), prose(rng, 40)
+    article, footer = paragraphs(rng, 9), paragraphs(rng, 30)
+    one_line, item = prose(rng, 300), prose(rng, 40)
     planted = {
         1: article,
         2: f"{paragraphs(rng, 5)}\n{footer}",

@@ -40,7 +40,7 @@ def tabular(rng):
 
 def test_base_measures_equal_brute_force(spark):
     rng = random.Random(1)
-    scraps = ["a", "b", "#😀", " ", " ", " ", "\n", "\r\n", "\x0b", "\u00a0", "a a a a ", "b a b a b "]
+    scraps = ["a", "b", "#😀", *"   \n", "\r\n", "\x0b", "\u00a0", "a a a a ", "b a b a b "]
     rows = [(n, "".join(rng.choices(scraps, k=n))) for n in range(150)] + odd_rows(rng)
     rows.append((200, "ha " * 30_000))
     found = measure_texts(documents(spark, rows)).select("doc_id", *BASE).collect()
@@ -57,18 +57,21 @@ def test_limits_follow_each_group_and_fall_back_for_small_ones(either_way):
     strays = [("en", "news"), ("en", "small"), ("fr", "tables"), ("de", None)]
     rows += [(1000 + n, tabular(rng), *group) for n, group in enumerate(strays)]
     rejected = judge_quality(documents(either_way, rows)).where("not kept").collect()
-    assert {row.doc_id: row.reasons for row in rejected} == {n: ["symbols"] for n in range(1000, 1004)}
+    reasons = {row.doc_id: row.reasons for row in rejected}
+    assert reasons == {n: ["symbols"] for n in range(1000, 1004)}
 
 
 def test_sketches_merge_and_stay_within_their_relative_error(spark):
     rng = random.Random(3)
     rows = [(n, prose(rng, 50) + " " + "#" * rng.randint(1, 400), "en", "a") for n in range(200)]
     first, second, whole = (
-        sketch_signals(measure_texts(documents(spark, part))) for part in (rows[:70], rows[70:], rows)
+        sketch_signals(measure_texts(documents(spark, part)))
+        for part in (rows[:70], rows[70:], rows)
     )
     quartiles = group_quartiles(first.unionByName(second), 1).first().quartiles
     assert quartiles == group_quartiles(whole, 1).first().quartiles
-    exact = np.quantile([row[1].count("#") / 51 for row in rows], [0.25, 0.75], method="inverted_cdf")
+    shares = [row[1].count("#") / 51 for row in rows]
+    exact = np.quantile(shares, [0.25, 0.75], method="inverted_cdf")
     assert quartiles["symbols"][:2] == pytest.approx(exact, rel=0.01)
 
 

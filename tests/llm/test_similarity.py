@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +38,14 @@ def brute_force(rows):
 def rows():
     """Groups around the threshold, a chain whose ends differ, a large group, and exact copies."""
     rng = random.Random(1)
-    texts = [edited(rng, base, n) for base in [prose(rng, 120) for _ in range(25)] for n in range(5)]
+    originals = [prose(rng, 120) for _ in range(25)]
+    texts = [edited(rng, text, n) for text in originals for n in range(5)]
     for _ in range(30):
         texts.append(edited(rng, texts[-1], 1))
     popular = prose(rng, 100)
     texts += [edited(rng, popular, 1) for _ in range(90)] + [popular] * 40
-    texts += [popular.upper().replace(" ", "\n"), "two words", "two  words", "words two", "ha " * 9, "ha " * 30]
+    texts += [popular.upper().replace(" ", "\n"), "two words", "two  words", "words two"]
+    texts += ["ha " * 9, "ha " * 30]
     rng.shuffle(texts)
     return [*enumerate(texts), *odd_rows(rng)]
 
@@ -59,7 +61,7 @@ def test_classes_and_links_equal_brute_force(spark, monkeypatch, rows, block_byt
 
 def test_pairs_equal_brute_force(spark, rows):
     numbered = [row for row in rows if row[0] in range(1000)]
-    firsts = sorted((doc_id, text) for text, doc_id in {t: n for n, t in reversed(numbered)}.items())
+    firsts = sorted({text: (doc_id, text) for doc_id, text in reversed(numbered)}.values())
     expected = [(firsts[a][0], firsts[b][0], value) for a, b, value in similar_rows(firsts)]
     assert in_order(similar_pairs(documents(spark, numbered)).collect()) == in_order(expected)
 
@@ -82,7 +84,8 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
 
 def test_pruning_keeps_similar_signatures_and_drops_distant_ones():
     def survivors(shared):
-        texts = [" ".join(f"{k}-{n}" for n in range(size + 4)) for k in range(300) for size in (100, shared)]
+        sizes = product(range(300), (100, shared))
+        texts = [" ".join(f"{pair}-{n}" for n in range(size + 4)) for pair, size in sizes]
         signatures = Similarity().signatures(pa.array(texts))
         one, other = signatures[::2], signatures[1::2]
         assert (one == other).mean() == pytest.approx(shared / 100, abs=0.01)

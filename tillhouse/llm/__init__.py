@@ -1,5 +1,5 @@
 """Preparing text for training language models: filtering, deduplication, formatting and encoding.
 
-The operators take *documents*: a DataFrame with an integer `doc_id`, a `text` and any other columns.
-Nothing else in the library imports this package.
+The operators take *documents*: a DataFrame with an integer `doc_id`, a `text` and any other
+columns. Nothing else in the library imports this package.
 """

@@ -1,4 +1,4 @@
-"""The command line: `python -m tillhouse.llm COMMAND INPUT OUTPUT`, from Parquet to a new folder."""
+"""The command line: `python -m tillhouse.llm COMMAND INPUT OUTPUT`."""
 
 import inspect
 from argparse import ArgumentParser
@@ -47,7 +47,8 @@ def parse(arguments: Sequence[str] | None) -> dict[str, Any]:
 def run(spark: SparkSession, options: Mapping[str, Any]) -> None:
     """Run a parsed command in the given session."""
     operator, rows = options["operator"], spark.read.parquet(options["input"])
-    given = {name: options[name] for name in options.keys() & inspect.signature(operator).parameters}
+    wanted = inspect.signature(operator).parameters
+    given = {name: value for name, value in options.items() if name in wanted}
     with scratch_scope(spark):
         result = operator(rows, **given)
         if "output" not in given:

@@ -34,7 +34,7 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 def encode_documents(
     documents: DataFrame, tokenizer: str, *, packed: bool = False, decode: bool = False
 ) -> DataFrame:
-    """All rows, with the `ids` and `n_tokens` of their `text` under the BPE in the file `tokenizer`.
+    """All rows, with the `ids` and `n_tokens` of their `text` by the BPE in the file `tokenizer`.
 
     The string of an added token becomes its id, and no token is added. `packed` ids are one binary
     value of little-endian 32-bit integers. With `decode`, what `decoded_text` makes of them comes
@@ -55,17 +55,17 @@ def encode_documents(
         return pa.StructArray.from_arrays(fields, list(kinds))
 
     ddl, result = ", ".join(map(" ".join, kinds.items())), unused_name("encoded")
+    function = F.arrow_udf(with_definition(_definition(tokenizer), encode), ddl)
     # Spark runs a function that it can't take for deterministic only once for all its fields.
-    function = F.arrow_udf(with_definition(_definition(tokenizer), encode), ddl).asNondeterministic()
-    encoded = documents.withColumn(result, function("text"))
+    encoded = documents.withColumn(result, function.asNondeterministic()("text"))
     return encoded.withColumns({name: F.col(result)[name] for name in kinds}).drop(result)
 
 
 def decoded_text(ids: Column | str, tokenizer: str) -> Column:
     """The text that an array of ids stands for.
 
-    Unknown and null ids are skipped, and bytes that aren't UTF-8 become U+FFFD. A null or empty array
-    gives the empty text.
+    Unknown and null ids are skipped, and bytes that aren't UTF-8 become U+FFFD. A null or empty
+    array gives the empty text.
     """
     return F.arrow_udf(with_definition(_definition(tokenizer), _decode), "string")(ids)
 
@@ -86,7 +86,8 @@ class MergeTable:
         needed = set()
         for rank, (one, other) in enumerate(merges):
             left, right, token = vocabulary[one], vocabulary[other], vocabulary[one + other]
-            if one in self._endings and other in self._endings and self._are_compatible(left, right):
+            are_made = one in self._endings and other in self._endings
+            if are_made and self._are_compatible(left, right):
                 if token in needed:
                     raise ValueError(f"{one + other!r} is merged further before it is made")
                 self._lengths[token], self._ranks[token] = len(one + other), rank
@@ -143,8 +144,9 @@ def _definition(tokenizer: str) -> str:
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     spec = json.loads(definition)
-    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
-    table = MergeTable(spec["model"]["vocab"], merges)
+    model = spec["model"]
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    table = MergeTable(model["vocab"], merges)
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
     longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
     around_added = re.compile(f"({longest_first})").split
@@ -186,4 +188,5 @@ def _spellings(definition: str) -> pa.Array:
     def spelling(text: str) -> bytes:
         return bytes(map(_BYTE_OF.get, text)) if _BYTE_OF.keys() >= set(text) else text.encode()
 
-    return pa.array([spelling(tokens.get(n, "")) for n in range(max(tokens) + 1)], pa.large_binary())
+    in_order = (tokens.get(number, "") for number in range(max(tokens) + 1))
+    return pa.array(map(spelling, in_order), pa.large_binary())

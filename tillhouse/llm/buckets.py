@@ -87,11 +87,14 @@ def pack(records: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 
 def pack_texts(
-    texts: DataFrame, keyed_records: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], buckets: int
+    texts: DataFrame,
+    keyed_records: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    buckets: int,
 ) -> DataFrame:
     """The records and keys that `keyed_records` makes of a few texts at a time, as `PACKED` rows.
 
-    A task gathers a bucket's worth of records before it packs them, so that its rows are few and full.
+    A task gathers a bucket's worth of records before it packs them, so that its rows are few and
+    full.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

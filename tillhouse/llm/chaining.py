@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text. A matched word earns 1.
 GAP_COST = 0.25
-# What an alignment pays for an edit. Each aligned pair of words earns 1, so two in three must match.
+# What an alignment pays for an edit. An aligned word earns 1, so two in three must match.
 EDIT_COST = 3
-# How far an alignment may fall below its best score: beyond a chain's ends, and between its matches.
+# How far an alignment may fall below its best score: beyond a chain's ends, and in its gaps.
 _DROP_AT_ENDS = 8
 _DROP_IN_GAPS = 24
 
@@ -56,8 +56,8 @@ def chains(matches: Iterable[Match]) -> list[list[Match]]:
     """Divide the matches into chains that advance in both texts, the best chain first.
 
     The cost of a gap is a term of the match before it plus a term of the match after it. So while a
-    sweep passes over the text, the best predecessor is a prefix maximum over the ends in the source,
-    and n matches take O(n log n) steps (Abouelhoda and Ohlebusch, 2005).
+    sweep passes over the text, the best predecessor is a prefix maximum over the ends in the
+    source, and n matches take O(n log n) steps (Abouelhoda and Ohlebusch, 2005).
     """
     matches = sorted(matches)
     ends = [match.start + match.length for match in matches]

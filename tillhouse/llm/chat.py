@@ -27,8 +27,8 @@ _ESCAPE_LEVELS = 3
 class Template:
     """The control strings that mark turns.
 
-    `marks` has the strings before and after the text of a role. Any other role is spelled out,
-    with `spelled_out` standing before the role, before the text and after it. `reserved` strings are
+    `marks` has the strings before and after the text of a role. Any other role is spelled out, with
+    `spelled_out` standing before the role, before the text and after it. `reserved` strings are
     never written, but mean something to the tokenizer and so mustn't come from a text either.
     """
 
@@ -65,9 +65,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of (`conv_id`, `turn`, `role`, `text`) as (`conv_id`, `part`, `text`, ...).
 
-    `loss_spans` are the code points of `text` that the `trained_role` said, and `escape_level` is the
-    escaping that it took. So that no conversation has to fit into one task, a row covers only
-    `turns_per_part` turn numbers. The texts of a conversation's parts, in order, are its whole text.
+    `loss_spans` are the code points of `text` that the `trained_role` said, and `escape_level` is
+    the escaping that it took. So that no conversation has to fit into one task, a row covers only
+    `turns_per_part` turn numbers. The texts of a conversation's parts, in order, are its whole
+    text.
 
     A null role or text is empty. Rows without a turn number come last. Ties are ordered by role and
     text, and repeated rows are all rendered. Rows without a `conv_id` form one conversation. Other

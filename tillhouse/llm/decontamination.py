@@ -3,7 +3,8 @@
 Each window of an item is a set of word shingles, ordered by how rare they are in the corpus. A
 document that contains the window contains all of them, so the prefix that it must share is just the
 rarest one. Where that shingle stands in the document fixes where the window would start. Length and
-position rule out the starts that leave no room, and at the others the words themselves are compared.
+position rule out the starts that leave no room, and at the others the words themselves are
+compared.
 """
 
 from collections.abc import Sequence
@@ -29,7 +30,8 @@ def measure_contamination(
     A document is contaminated if it has hit words, and they are `min_percent` or more of its words.
 
     Every row is judged by its own text, so null and repeated ids and repeated rows all get their
-    result. A null text has no words. Other columns pass through, unless they have one of these names.
+    result. A null text has no words. Other columns pass through, unless they have one of these
+    names.
     """
     hits = find_hits(documents, benchmark, **options).drop("n_words")
     n_words = F.size(E.split_words(F.col("text"), _SEPARATOR)).cast("bigint")
@@ -55,8 +57,8 @@ def find_hits(
     """Per document that holds a window: its key, `n_words`, the word spans `hits`, and `item_ids`.
 
     Words are runs of anything but ASCII signs and spaces, with A to Z in lower case. A window is
-    `window` consecutive words of an item of `benchmark` (`item_id`, `text`), or all words of a shorter
-    one. An item without words matches nothing, and one without an id hits but isn't listed.
+    `window` consecutive words of an item of `benchmark` (`item_id`, `text`), or all words of a
+    shorter one. An item without words matches nothing, and one without an id hits but isn't listed.
     """
     texts = keyed_texts(documents)
     windows = settle(_windows(benchmark, window))
@@ -134,7 +136,7 @@ def _shingles(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 
 def _prefixes(members: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The rarest shingle of each window. Windows that agree in it, and in its place, are one row."""
+    """The rarest shingle of each window. Windows that agree in it and its place are one row."""
     frequencies = occurrences.groupBy("shingle").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")
     return (

@@ -1,9 +1,11 @@
 """Removing every string of some length that an earlier document holds too, by suffix sorting.
 
 The suffix array is divided by minimizer. The *anchor* of a window of bytes is the hash of its
-minimizer, so equal windows have equal anchors, and each anchor's suffixes can be sorted on their own.
+minimizer, so equal windows have equal anchors, and each anchor's suffixes can be sorted on their
+own.
 
-1. Only the anchors are shuffled, to find those that two documents share. No other window can repeat.
+1. Only the anchors are shuffled, to find those that two documents share. No other window can
+   repeat.
 2. The stretches of text around shared anchors are shuffled, and their suffixes are sorted. In each
    run of equal windows, those of all but the earliest document are repeats.
 3. A very frequent anchor is dealt out over many buckets in both steps. The windows that are the
@@ -61,9 +63,10 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
 def find_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """The key of each document that repeats anything, and the maximal spans as `removed_bytes`.
 
-    A byte is removed if it lies in `length` consecutive bytes that a document with a smaller `doc_id`
-    holds as well. So nothing is removed for repeating within a document, or between rows with the
-    same id. Rows without an id are neither earlier nor later than any other, and take no part.
+    A byte is removed if it lies in `length` consecutive bytes that a document with a smaller
+    `doc_id` holds as well. So nothing is removed for repeating within a document, or between rows
+    with the same id. Rows without an id are neither earlier nor later than any other, and take no
+    part.
     """
     if length < 8:
         raise ValueError("repeats must be at least 8 bytes long")
@@ -154,7 +157,8 @@ class _Windows:
         singles = stretches.take(owner)
         singles["start"] += offset
         singles["count"] = 1
-        singles["text"] = self._excerpts(text.ravel(), owner * self.width + offset, singles["count"])
+        starts = owner * self.width + offset
+        singles["text"] = self._excerpts(text.ravel(), starts, singles["count"])
         singles["anchor"] = mix(np.einsum("ij,j->i", singles["text"], mix(np.arange(self.width))))
         return singles
 
@@ -178,7 +182,7 @@ def _sizes_and_copies(texts: DataFrame) -> DataFrame:
 
 
 def _shared_anchors(texts: DataFrame, windows: _Windows, busy: BusyKeys, buckets: int) -> DataFrame:
-    """Per `doc_id`, the `marks` (low halves) of at least those anchors that another document has."""
+    """Per `doc_id`, the `marks` (low halves) of at least the anchors that another document has."""
     busy_marks = np.sort(busy.keys.astype(np.int32))
 
     def sight(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

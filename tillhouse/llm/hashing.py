@@ -23,7 +23,7 @@ class Words(NamedTuple):
 
 
 class Runs(NamedTuple):
-    """Runs of `counts` windows from `firsts` on, in text `rows`, with the minimizer at `anchors`."""
+    """Runs of `counts` windows from `firsts` on, in texts `rows`, with minimizers at `anchors`."""
 
     rows: np.ndarray
     firsts: np.ndarray

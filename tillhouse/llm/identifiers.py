@@ -24,8 +24,12 @@ _CANDIDATE = re.compile(
         )""",
     re.VERBOSE,
 )
-_ADDRESS = re.compile(r".(?:@|[\[(]at[\])])")
-_LETTER = re.compile(r"[^\W\d_]")
+# What stands for an identifier in a pattern: the first of these that it has the look of.
+_SLOTS = {
+    "<address>": re.compile(r".(?:@|[\[(]at[\])])"),
+    "<code>": re.compile(r"[^\W\d_]"),
+    "<number>": re.compile(""),
+}
 _TOKEN = re.compile(r"\w+|\S")
 _DIGITS = re.compile(r"[0-9]+")
 _CONTEXT_CHARS = 60
@@ -34,7 +38,7 @@ _CONTEXTS = ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))
 
 
 def mentions(text: str) -> list[tuple[str | None, int, int]]:
-    """(kind, start, end) of what the rules find, then of the candidates beside it, without a kind."""
+    """(kind, start, end) of what the rules find, then of other candidates, without a kind."""
     if not _WORTH_A_LOOK.search(text):
         return []
     found = sorted(_recognised(text), key=lambda mention: mention[1])
@@ -54,8 +58,7 @@ def patterns(text: str, start: int, end: int) -> list[str]:
     def tokens(context: str) -> list[str]:
         return _TOKEN.findall(_DIGITS.sub("0", context.lower()))
 
-    value = text[start:end]
-    slot = "<address>" if _ADDRESS.search(value) else "<code>" if _LETTER.search(value) else "<number>"
+    slot = next(slot for slot, look in _SLOTS.items() if look.search(text, start, end))
     before = tokens(text[max(start - _CONTEXT_CHARS, 0) : start])
     after = tokens(text[end : end + _CONTEXT_CHARS])
     return [

@@ -24,8 +24,8 @@ def remove_repeated_chunks(
     """All rows, with repeated chunks cut from `text`, and their line spans as `removed_lines`.
 
     About one line in `spacing` is a boundary, by the hash of the `window` lines that end with it.
-    Blank lines are never boundaries. A chunk of at least `min_bytes` stays where it occurs first, by
-    `doc_id` and then by line, and goes everywhere else, also further down the same document.
+    Blank lines are never boundaries. A chunk of at least `min_bytes` stays where it occurs first,
+    by `doc_id` and then by line, and goes everywhere else, also further down the same document.
 
     Null, empty and one-line texts stay as they are. Rows without an id come last. Rows that repeat
     both id and text are one document and come out alike; other ties in the id are broken by a hash

@@ -23,8 +23,8 @@ class Similarity:
 
     They are similar if their sets of `shingle` consecutive words have a Jaccard similarity of
     `threshold` or more. They become candidates if they agree in all `rows` values of one of the
-    `bands`, and stay so while the probability that they are similar is at least `tolerance`. With the
-    defaults, a pair right at the threshold is lost about once in a hundred million times.
+    `bands`, and stay so while the probability that they are similar is at least `tolerance`. With
+    the defaults, a pair right at the threshold is lost about once in a hundred million times.
     """
 
     threshold: float = 0.8
@@ -77,13 +77,14 @@ class Similarity:
         numbered = _numbered(A.binaries(data, edges))[1::2] + 1
         padded, starts, counts = self._shingled(numbered, words.bounds)
         spelled = sliding_window_view(padded, self.shingle)[starts]
-        shingles = _numbered(A.binaries(spelled.ravel(), np.arange(len(starts) + 1) * spelled[0].nbytes))
+        ends = np.arange(len(starts) + 1) * spelled[0].nbytes
+        shingles = _numbered(A.binaries(spelled.ravel(), ends))
         members = np.sort(A.owners(counts) << 32 | shingles)
         text, shingles = np.divmod(members[A.changes(members)], 1 << 32)
         is_shared = np.bincount(shingles) > 1
         word, bit = np.divmod(np.cumsum(is_shared)[shingles], 64)
         bits = np.zeros((len(counts), word.max() + 1), np.uint64)
-        np.add.at(bits, (text, word), is_shared[shingles].astype(np.uint64) << bit.astype(np.uint64))
+        np.add.at(bits, (text, word), is_shared[shingles] << bit.astype(np.uint64))
         return np.bincount(text), bits
 
     @cached_property

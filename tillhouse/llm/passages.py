@@ -1,8 +1,8 @@
 """Removing passages that an earlier document holds too, word for word or lightly edited.
 
 1. Every text is sampled into seeds: those runs of a few words that are minimizers.
-2. Each seed is joined with its first occurrence in the corpus, and only with that one. A passage that
-   n documents share thus gives n matches per seed and not n².
+2. Each seed is joined with its first occurrence in the corpus, and only with that one. A passage
+   that n documents share thus gives n matches per seed and not n².
 3. A document's matches with each source are chained, with costs for the gaps between them.
 4. The stretch of the source under each chain is fetched, and the words are aligned along the chain.
 5. Alignments that overlap or touch form a passage, whichever sources they have.
@@ -51,16 +51,16 @@ _REQUEST = (
     "doc_id bigint, variant bigint, source_id bigint, source_variant bigint, low int, high int,"
     " chains array<array<array<int>>>"
 )
-_PASSAGES = "array<struct<start: int, end: int, n_words: int, edits: int, source_ids: array<bigint>>>"
+_PASSAGES = "array<struct<start int, end int, n_words int, edits int, source_ids array<bigint>>>"
 
 
 @dataclass(frozen=True)
 class Search:
     """What counts as a passage, and how it is looked for.
 
-    A passage has `min_words` or more, and a third of that number in one alignment. Seeds have `seed`
-    words and leave no word between them uncovered, so any 2 * `seed` - 1 equal words share one.
-    Alignments go on for up to `reach` words beyond the outermost seeds of a chain.
+    A passage has `min_words` or more, and a third of that number in one alignment. Seeds have
+    `seed` words and leave no word between them uncovered, so any 2 * `seed` - 1 equal words share
+    one. Alignments go on for up to `reach` words beyond the outermost seeds of a chain.
     """
 
     min_words: int = 50
@@ -83,8 +83,8 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     them, and the `source_ids`. Words are runs of anything but white space, and compare exactly.
 
     Null, empty and short texts have no passages. Nothing counts for repeating within a document, or
-    between rows with the same id. Rows without an id are neither earlier nor later than any other, and
-    take no part. Other columns pass through, and one called `passages` is replaced.
+    between rows with the same id. Rows without an id are neither earlier nor later than any other,
+    and take no part. Other columns pass through, and one called `passages` is replaced.
     """
     prepare_workers(documents.sparkSession)
     texts = keyed_texts(documents).dropna(subset="doc_id")
@@ -213,12 +213,14 @@ def _in_company(matches: np.ndarray, search: Search) -> np.ndarray:
     words = matches["word"]
     is_apart = words > np.roll(words, 1) + search.seed + search.reach
     groups = A.bounds_at(A.changes(*(matches[name] for name in KEY)) | is_apart)
-    return matches[np.repeat(words[groups[1:] - 1] - words[groups[:-1]] >= search.seed, np.diff(groups))]
+    is_long = words[groups[1:] - 1] - words[groups[:-1]] >= search.seed
+    return matches[np.repeat(is_long, np.diff(groups))]
 
 
 def _diagonal_runs(matches: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
     """The first and the last of each run of seeds that continue one another in both texts."""
-    lines = [matches["source_word"] - matches["word"], *(matches[name] for name in (*_SOURCE, *KEY))]
+    diagonal = matches["source_word"] - matches["word"]
+    lines = [diagonal, *(matches[name] for name in (*_SOURCE, *KEY))]
     order = np.lexsort([matches["word"], *lines])
     words = matches["word"][order]
     is_apart = words > np.roll(words, 1) + search.seed
@@ -227,7 +229,7 @@ def _diagonal_runs(matches: np.ndarray, search: Search) -> tuple[np.ndarray, np.
 
 
 def _requests(runs: list[list[int]], search: Search) -> list[list]:
-    """[low, high, chains] for one document and source. Stretches that overlap are fetched as one."""
+    """[low, high, chains] for one document and source. Overlapping stretches become one."""
     stretches = {Match(*run[:3]): run[3:] for run in runs}
     requests = []
     for chain in sorted(chains(stretches), key=lambda chain: chain[0].source_start):
@@ -236,7 +238,7 @@ def _requests(runs: list[list[int]], search: Search) -> list[list]:
             skipped = max(chain[0].source_start - search.reach, 0)
             requests.append([low, high, []])
         requests[-1][1] = max(requests[-1][1], high)
-        requests[-1][2].append([[start, source - skipped, length] for start, source, length in chain])
+        requests[-1][2].append([[start, source - skipped, size] for start, source, size in chain])
     return requests
 
 

@@ -1,11 +1,11 @@
 """Finding personal data by rules, and more of it by the words that stand around it.
 
-What the rules find are the seeds. Each identifier-like string of the corpus is an *instance*, linked
-to the lexical *patterns* that it was seen in. A pattern is as reliable as the instances of one kind
-outweigh its others, and the unknown instances of a reliable pattern take that kind. They then vouch
-for further patterns in the next iteration (Agichtein and Gravano, "Snowball", 2000).
+What the rules find are the seeds. Each identifier-like string of the corpus is an *instance*,
+linked to the lexical *patterns* that it was seen in. A pattern is as reliable as the instances of
+one kind outweigh its others, and the unknown instances of a reliable pattern take that kind. They
+then vouch for further patterns in the next iteration (Agichtein and Gravano, "Snowball", 2000).
 
-The texts are read once. The graph holds hashes of the identifiers, never their values.
+The texts are read once. In the graph, an instance is a hash of the identifier.
 """
 
 from collections.abc import Iterator
@@ -62,8 +62,8 @@ def find_personal_data(
     overlap one another, and learned ones overlap nothing. `seeds` (`kind`, `value`) may add known
     identifiers of any kind, such as staff numbers.
 
-    Null and empty texts have no spans. Rows with null or repeated ids each get the spans of their own
-    text, and repeating a text adds no evidence. Other columns pass through, and one called
+    Null and empty texts have no spans. Rows with null or repeated ids each get the spans of their
+    own text, and repeating a text adds no evidence. Other columns pass through, and one called
     `personal_data` is replaced.
     """
     mentions = settle(_mentions(documents))
@@ -87,7 +87,7 @@ def find_personal_data(
 
 
 def redacted(text: Column, personal_data: Column) -> Column:
-    """`text` with each span replaced by its kind in angle brackets. Overlapping spans become one."""
+    """`text` with each span replaced by its kind in angle brackets. Overlapping spans merge."""
 
     def masked(runs: Column) -> Column:
         def label(run: Column) -> Column:
@@ -126,8 +126,8 @@ def _grow(edges: DataFrame, certain: DataFrame, bootstrap: Bootstrap) -> DataFra
     known = settle(certain.groupBy("instance").agg(F.min("kind").alias("kind"), sure))
     for _ in range(bootstrap.iterations):
         reliable = settle(_likeliest_kind(score_patterns(edges, known, bootstrap), "pattern"))
-        vouched_for = _likeliest_kind(lookup(edges, Match(reliable, ["pattern"], "inner")), "instance")
-        discovered = settle(vouched_for.join(known, "instance", "left_anti"))
+        votes = lookup(edges, Match(reliable, ["pattern"], "inner"))
+        discovered = settle(_likeliest_kind(votes, "instance").join(known, "instance", "left_anti"))
         if discovered.isEmpty():
             break
         known = known.unionByName(discovered)

@@ -83,7 +83,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, the base measures, whether it is kept, and the signals that speak against it."""
+    """Per document, the base measures, whether it is kept, and the signals against it."""
     return judge_quality(read_table(spark, sf_dir)).select(
         "doc_id",
         "n_words",
@@ -108,7 +108,7 @@ def repeated_line_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, the number and digest of its token ids, and the digest of what they decode to."""
+    """Per document, the number and digest of its token ids, and the digest of their decoding."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
     return encode_documents(read_table(spark, sf_dir), tokenizer, packed=True, decode=True).select(
         "doc_id",
@@ -129,10 +129,10 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, the counts and digest of what the rules find, and all spans, learned ones too."""
+    """Per document, the counts and digest of what the rules find, and all spans, learned or not."""
 
     def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        each = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(each, ",")
 
     def count_of(kind: str) -> Column:
@@ -167,10 +167,11 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the passages that came earlier, with their size and their sources."""
     passages = F.col("passages")
+    words = F.aggregate(passages, F.lit(0), lambda total, passage: total + passage["n_words"])
     return remove_repeated_passages(read_table(spark, sf_dir)).select(
         "doc_id",
         _count(passages).alias("n_passages"),
-        F.aggregate(passages["n_words"], F.lit(0), lambda a, b: a + b).cast("bigint").alias("n_removed_words"),
+        words.cast("bigint").alias("n_removed_words"),
         E.total_width(passages).alias("n_removed_bytes"),
         F.sort_array(F.array_distinct(F.flatten(passages["source_ids"]))).alias("source_doc_ids"),
         "text",

@@ -38,12 +38,13 @@ _Summary = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 def link_similar(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """All rows, with `n_links`, the number of other rows that are similar, and their `class_id`.
 
-    A class is all that chains of links connect, and its id is its smallest `doc_id`. Words are runs of
-    anything but white space, in lower case. A text with too few words for a shingle is one shingle.
+    A class is all that chains of links connect, and its id is its smallest `doc_id`. Words are runs
+    of anything but white space, in lower case. A text with too few words for a shingle is one
+    shingle.
 
-    Null, empty and blank texts are all alike. Repeated rows are links of one another. Rows without an
-    id take part, and a class of only such rows has no id. Other columns pass through, unless they
-    have one of these two names.
+    Null, empty and blank texts are all alike. Repeated rows are links of one another. Rows without
+    an id take part, and a class of only such rows has no id. Other columns pass through, unless
+    they have one of these two names.
     """
     classes = _classes(documents, similarity).select("digest", "class_id", "n_links")
     return attach(documents, classes, {"digest": digest()})
@@ -70,13 +71,14 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """(`doc_id`, `other_id`, `similarity`) once for each two different texts that are similar.
 
-    A text is named by the smallest id among its exact copies, and `doc_id` is the earlier of the two.
+    A text is named by the smallest id among its exact copies, and `doc_id` is the earlier of the
+    two.
     """
 
     def pairs(tile: pa.Table, one: np.ndarray, other: np.ndarray, values: np.ndarray) -> pa.Table:
         numbers = tile["text_id"].to_numpy()
         in_order = numbers[one] < numbers[other]
-        ends = (tile["first_id"].take(np.where(in_order, *pair)) for pair in [(one, other), (other, one)])
+        ends = map(tile["first_id"].take, np.where(in_order, [one, other], [other, one]))
         return pa.table([*ends, values], ["doc_id", "other_id", "similarity"])
 
     texts = _distinct_texts(documents, similarity)
@@ -85,7 +87,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per text: `digest`, first `row`, `n_links`, `class_id`, and whether it `is_first` in its class."""
+    """Per text: `digest`, first `row`, `n_links`, `class_id`, and whether it `is_first` of it."""
     texts = _distinct_texts(documents, similarity)
     schema = "text_id bigint, root bigint, links bigint"
     linked = settle(_verify(documents, texts, similarity, _count_and_connect, schema))
@@ -125,11 +127,11 @@ def _distinct_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text in each of its tiles, with its `block`, and as bits the `bands` that it is there by."""
+    """Each text in each of its tiles, with its `block`, and as bits the `bands` it is there by."""
     band_bytes = similarity.rows * VALUE.itemsize
-    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
+    values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)
     banded = texts.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
-        "text_id", "band", bucket.alias("bucket")
+        "text_id", "band", F.xxhash64("band", values).alias("bucket")
     )
     homes = settle(
         banded.groupBy("bucket")
@@ -168,7 +170,8 @@ def _prune(tile: pa.Table, similarity: Similarity) -> pa.Table:
         others = np.arange(max(slot + 1, facing), len(tile))
         first_common_band = (hashes[others] == hashes[slot]).argmax(axis=1)
         is_ours = (bands[others] & bands[slot]) >> first_common_band & 1
-        partners[slot, similarity.plausible(signatures[slot], signatures, others[is_ours > 0])] = True
+        plausible = similarity.plausible(signatures[slot], signatures, others[is_ours > 0])
+        partners[slot, plausible] = True
     slots = np.flatnonzero(partners.any(axis=0) | partners.any(axis=1))
     packed = np.packbits(partners[np.ix_(slots, slots)], axis=1)
     return (
@@ -217,7 +220,9 @@ def _similar_rows(
         yield np.full(similar.sum(), slot), others[similar], values[similar]
 
 
-def _count_and_connect(tile: pa.Table, one: np.ndarray, other: np.ndarray, _: np.ndarray) -> pa.Table:
+def _count_and_connect(
+    tile: pa.Table, one: np.ndarray, other: np.ndarray, _: np.ndarray
+) -> pa.Table:
     """Per linked text: how many rows it is linked to here, and a `root` for all it connects to."""
     numbers, copies = tile["text_id"].to_numpy(), tile["copies"].to_numpy()
     links = np.zeros(len(tile), np.int64)

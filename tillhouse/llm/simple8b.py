@@ -45,7 +45,8 @@ def pack(values: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
 def unpack(words: np.ndarray) -> np.ndarray:
     """The values of any whole blocks. All words with one selector are decoded together."""
     selectors, payloads = (words >> _PAYLOAD_BITS).astype(np.uint8), words & _mask(_PAYLOAD_BITS)
-    counts = np.where(selectors == RUN, (payloads >> _RUN_VALUE_BITS).view(np.int64), COUNTS[selectors])
+    run_lengths = (payloads >> _RUN_VALUE_BITS).view(np.int64)
+    counts = np.where(selectors == RUN, run_lengths, COUNTS[selectors])
     bounds = bounds_of(counts)
     values = np.empty(bounds[-1], np.uint64)
     for selector in np.flatnonzero(np.bincount(selectors))[::-1]:

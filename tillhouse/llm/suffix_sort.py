@@ -18,8 +18,9 @@ def sort_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort the `suffixes` of `text` by their first `depth` bytes, within each of the `groups`.
 
-    `groups` are bounds in `suffixes`, and each suffix must be `depth` bytes long at least. The result
-    is the sorting permutation, and the bounds of the runs in it that agree in all those bytes.
+    `groups` are bounds in `suffixes`, and each suffix must be `depth` bytes long at least. The
+    result is the sorting permutation, and the bounds of the runs in it that agree in all those
+    bytes.
     """
     order = np.arange(len(suffixes))
     opens = np.zeros(len(suffixes), bool)

@@ -45,9 +45,10 @@ def write_token_files(
 ) -> DataFrame:
     """Write each document's ids to a new `folder` by ascending `doc_id`; return the manifest.
 
-    They are what `encode` makes of `text` after the sort, or else the 32-bit integers in the column `ids`. A
-    shard is closed once it has about `shard_ids` ids. The manifest has each shard's `file`, its
-    `n_documents` and `n_ids`, and its `start`: the number of ids in all shards before it.
+    They are what `encode` makes of `text` after the sort, or else the 32-bit integers in the column
+    `ids`. A shard is closed once it has about `shard_ids` ids. The manifest has each shard's
+    `file`, its `n_documents` and `n_ids`, and its `start`: the number of ids in all shards before
+    it.
 
     Every row is written, repeated or not. Equal ids are ordered by a hash of the content, and rows
     without one come last. A null array is empty, and null elements are skipped. Other columns are

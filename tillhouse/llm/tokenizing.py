@@ -147,7 +147,8 @@ def is_wordwise(spec: Mapping) -> bool:
     def is_among(step: Mapping, kinds: Iterable[Mapping]) -> bool:
         return any(all(step.get(name) == value for name, value in kind.items()) for kind in kinds)
 
-    normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
+    normalizers = steps("normalizer", "normalizers")
+    splitters = steps("pre_tokenizer", "pretokenizers")
     is_plain = (
         not (token["lstrip"] or token["rstrip"] or token["single_word"])
         and not token["content"].isalpha()
