@@ -20,7 +20,7 @@ from tillhouse.storage.scratch import scratch_path, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, such as null and empty texts. Repeated rows fare alike."""
+    """Drop what the quality rules reject, null and empty texts too. Repeated rows fare alike."""
     return filter_quality(docs)
 
 
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next stage.
+    """Apply the stages to `documents`. Each result is written as Parquet, and read by the next.
 
     They go to `<target>/<stage>`, which mustn't exist, or else to the shared scratch folder.
     """
