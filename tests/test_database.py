@@ -94,19 +94,20 @@ def test_the_declared_snowflake_is_replaced_whole_and_enforces_its_keys(spark, t
     sale = dict.fromkeys(STAGE_TEXT.columns, "1") | {"sale_date": "1/5/2024"}
     brands = ["Rex", "Rex ", "rex", "🐈" * 100]
     staged = [sale | {"product_brand": brand} for brand in [*brands, "x" * 101]]
-    staged.append(sale | {"sale_seller_id": str(2**63 - 1), "seller_email": "", "product_brand": ""})
+    staged += [sale | {"sale_seller_id": str(2**63 - 1), "seller_email": "", "product_brand": ""}]
     folder = write_extract(tmp_path / "extract", {STAGE_TEXT: staged})
     for _ in range(2):
         stored = load_snowflake_database(spark, folder, store.location, database, "monday")
 
     assert stored.read(OVERLONG_ROWS).first().overlong == [("product_brand", 100, 101)]
-    assert {row.brand_name for row in stored.read(snowflake.DIM_BRAND.name).collect()} == set(brands)
+    assert {name for _, name in stored.read(snowflake.DIM_BRAND.name).collect()} == set(brands)
     for table in snowflake.TABLES:
         assert_same_rows(database.read(spark, table), stored.read(table.name))
     facts = stored.read(snowflake.FACT_SALES.name).limit(1)
+    orphans = facts.withColumns({"sale_id": F.lit(0), "date_id": F.lit(0)})
     for table, rows, breach in [
         (snowflake.FACT_SALES, facts, "duplicate key"),
-        (snowflake.FACT_SALES, facts.withColumns({"sale_id": F.lit(0), "date_id": F.lit(0)}), "foreign key"),
+        (snowflake.FACT_SALES, orphans, "foreign key"),
         (snowflake.DIM_BRAND, frame(spark, [(0, "Rex ")], snowflake.DIM_BRAND), "duplicate key"),
     ]:
         with pytest.raises(Exception, match=breach):

@@ -217,7 +217,7 @@ def test_no_answer_depends_on_the_size_of_a_file(spark, tmp_path):
 
     def answers(folder):
         rejected = faulty_files(pieces_of(folder), STAGE_TYPED)
-        return [rows_of(rows) for rows in (audit_files(folder), rejected, loaded(folder, STAGE_TYPED))]
+        return list(map(rows_of, (audit_files(folder), rejected, loaded(folder, STAGE_TYPED))))
 
     audit, rejected, staged = answers(DeliveryFolder(spark, location))
     assert answers(DeliveryFolder(spark, location, large_bytes=10)) == [audit, rejected, staged]
@@ -234,7 +234,8 @@ def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path, large_bytes):
     sale = csv_text([{"id": 2**63 - 1, "store_city": "Москва"}])
     sound = ["_till.csv", ".till.csv", "day=1/till.csv", "_late/a: b/till", "till.csv.gz"]
     files = {"zero.csv": "", "legacy.csv": sale.encode("cp1251"), "day=2/till.csv": sale + '"'}
-    folder = DeliveryFolder(spark, write_files(tmp_path, dict.fromkeys(sound, sale) | files), large_bytes)
+    files |= dict.fromkeys(sound, sale)
+    folder = DeliveryFolder(spark, write_files(tmp_path, files), large_bytes)
     staged = loaded(folder, STAGE_TYPED).select("file_name", "id", "store_city")
     assert_same_rows(staged, [(name, 2**63 - 1, "Москва") for name in sound])
     assert dict(audit_files(folder).select("file_name", "status").collect()) == {

@@ -201,7 +201,7 @@ def monthly_changes(version: Version, delivery_id: str) -> DataFrame:
 
 
 def start_marts(draft: Draft) -> None:
-    """Store the six marts beside the star, with the totals that let every merge keep them current."""
+    """Store the six marts beside the star, with the totals that let merges keep them current."""
     sales = draft.read(FACT_SALES.name)
     _store_marts(draft, lambda grain: totals.unit_totals(sales, *grain))
 
@@ -247,13 +247,14 @@ def _merge(delivery: DataFrame, delivery_id: str, draft: Draft, merge_identified
 def _add_to_marts(appended: DataFrame, draft: Draft) -> None:
     """The earlier facts aren't read.
 
-    Their totals go by id, whether it has a member or not. So a changed or late member applies to them
-    as soon as the totals meet the dimensions again.
+    Their totals go by id, whether it has a member or not. So a changed or late member applies to
+    them as soon as the totals meet the dimensions again.
     """
 
     def added_up(grain: tuple[str, ...]) -> DataFrame:
         both = draft.read(_totals_name(grain)).unionByName(totals.unit_totals(appended, *grain))
-        return both.groupBy(*grain).agg(*totals.summed_totals(), F.sum("quantity").alias("quantity"))
+        units = F.sum("quantity").alias("quantity")
+        return both.groupBy(*grain).agg(*totals.summed_totals(), units)
 
     _store_marts(draft, added_up)
 

@@ -213,8 +213,8 @@ def fact_sales(judged: DataFrame, dim_date: DataFrame, dim_store: DataFrame) ->
 def write_snowflake(staging: DataFrame, draft: Draft) -> None:
     """Replace the thirteen tables, the quarantined sales and the report on over-long text.
 
-    One pass over staging finds the values of the seven lists, and one converts the sales and measures
-    their texts. The other five dimensions each read only their own columns.
+    One pass over staging finds the values of the seven lists, and one converts the sales and
+    measures their texts. The other five dimensions each read only their own columns.
 
     The stored tables must keep their declared constraints, and every staged row must end as a fact
     or a reject. A failure raises before the draft is committed, so the previous model stays in use.

@@ -177,7 +177,8 @@ def _value_fault(table: Table) -> Column:
         f"when {column} is not null and typed_{column} is null then '{column} is no {kind}'"
         for column, kind in table.non_text.items()
     )
-    return F.expr(" ".join(("case when record_number = 0 then null", *too_long, *unreadable, "end")))
+    cases = " ".join((*too_long, *unreadable))
+    return F.expr(f"case when record_number = 0 then null {cases} end")
 
 
 def _types_of(*columns: str) -> dict[str, str]:

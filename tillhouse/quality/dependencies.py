@@ -19,8 +19,8 @@ def dependencies(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """One row per key and other column, from one scan.
 
     `conflicting_keys` of the `key_values` occur with several values of the column, null being one.
-    `minority_rows` of the `row_count` differ from their key's commonest value. Rows with a null in a
-    key don't count for it. Rows are counted by value first, so a busy key is never in one task.
+    `minority_rows` of the `row_count` differ from their key's commonest value. Rows with a null in
+    a key don't count for it. Rows are counted by value first, so a busy key is never in one task.
     """
     columns = rows.columns
     texts = rows.select(*(F.col(column).cast("string") for column in columns))

@@ -22,8 +22,8 @@ INTAKE_REPORT = "intake_report"
 def audit_files(deliveries: Deliveries) -> DataFrame:
     """Each file's `status`, its number of records, and which earlier file it repeats.
 
-    A file is 'ok', 'empty', 'malformed' or has a 'bad_encoding'. Files are compared by the SHA-256 of
-    their pieces' bytes, so no content is shuffled. Equal files are cut into equal pieces.
+    A file is 'ok', 'empty', 'malformed' or has a 'bad_encoding'. Files are compared by the SHA-256
+    of their pieces' bytes, so no content is shuffled. Equal files are cut into equal pieces.
     """
     pieces = deliveries.read(deliveries.pieces(deliveries.files()))
     digests = "sort_array(collect_list(struct(offset, digest)) filter (where record_number = 0))"
@@ -48,7 +48,7 @@ def audit_files(deliveries: Deliveries) -> DataFrame:
 
 
 def intake_report(files: DataFrame, rejected: DataFrame, staged: DataFrame) -> DataFrame:
-    """Each listed file's size and `status`, and how many rows and characters staging holds of it."""
+    """Each listed file's size and `status`, and the rows and characters loaded from it."""
     characters = F.length(F.concat_ws("", *STAGE_TEXT.columns))
     loaded = staged.groupBy("file_name").agg(
         F.count("*").alias("loaded_rows"), F.sum(characters).alias("loaded_characters")

@@ -146,7 +146,8 @@ _FITS = " AND ".join(f"coalesce(length({c}), 0) <= {n}" for c, n in STAGE_CAST.l
 
 SNOWFLAKE_DATABASE_LOAD = f"""
 WITH fitting AS MATERIALIZED (FROM stage_text WHERE {_FITS})
-SELECT *, regexp_replace(table_name, '^(dim_product_|dim_|fact_)|s$', '', 'g') || '_id' AS key_column,
+SELECT *,
+       regexp_replace(table_name, '^(dim_product_|dim_|fact_)|s$', '', 'g') || '_id' AS key_column,
        CASE WHEN table_name = 'fact_sales' THEN 5 WHEN table_name = 'dim_product' THEN 3
             WHEN table_name = 'dim_customer' THEN 2
             ELSE regexp_matches(table_name, '_(city|pet|supplier|seller|store)$')::INT

@@ -7,7 +7,7 @@ from tillhouse.schemas.table import Table
 
 @dataclass(frozen=True, eq=False)
 class Mart:
-    """A report table, and its columns for revenue, volume, rank and the figure that sets it apart."""
+    """A report table, and the columns with its revenue, volume, rank and most telling detail."""
 
     subject: str
     table: Table

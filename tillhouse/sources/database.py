@@ -79,8 +79,9 @@ class Database:
         self._write(table, rows, "append")
 
     def recreate(self, spark: SparkSession, tables: Sequence[Table]) -> None:
-        """In one transaction, declare the `tables` afresh with their keys. Parents must come first."""
-        declare = statements.embedded if self.url.startswith("jdbc:derby") else statements.relational
+        """In one transaction, declare the `tables` afresh with their keys. Parents come first."""
+        is_embedded = self.url.startswith("jdbc:derby")
+        declare = statements.embedded if is_embedded else statements.relational
 
         def renamed(table: Table) -> Table:
             parents = {column: renamed(parent) for column, parent in table.parents.items()}
@@ -95,7 +96,7 @@ class Database:
                 statement.executeUpdate(declare(renamed(table)))
 
     def declared_keys(self, spark: SparkSession, table: Table) -> tuple[list[str], list[str]]:
-        """The columns of the primary key and those that refer to others, as the database has them."""
+        """The columns of the primary key and of the foreign keys, as the database has them."""
         with self._transaction(spark) as connection:
             return (
                 self._catalogued(connection, "getPrimaryKeys", table, "COLUMN_NAME"),
@@ -120,7 +121,7 @@ class Database:
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
-        """A connection for statements that move no rows, opened the way that Spark opens its own."""
+        """A connection for statements that move no rows, opened as Spark opens its own."""
         jvm, given = spark._jvm, {**self.properties, "url": self.url, "dbtable": "unused"}
         sql = jvm.org.apache.spark.sql
         options = sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(given))

@@ -1,8 +1,9 @@
 """Delivered CSV files, either lying in a folder or archived as rows of `sale_files.parquet`.
 
-Both kinds list their files as rows of `file_name`, `delivered_at` and `size` (in bytes), all at once
-or as a stream. Files are then cut into *pieces* of whole records, most of them into one, and pieces
-are read. A piece that has been read is like a small file, so one set of rules judges all sizes:
+Both kinds list their files as rows of `file_name`, `delivered_at` and `size` (in bytes), all at
+once or as a stream. Files are then cut into *pieces* of whole records, most of them into one, and
+pieces are read. A piece that has been read is like a small file, so one set of rules judges all
+sizes:
 
 - `content` starts with a header, which is empty for all but a file's first piece;
 - `offset` and `records_before` say where in its file it stands;
@@ -49,7 +50,8 @@ class DeliveryFolder:
         """The same rows as a stream, but for empty files and those that are `unannounced`."""
         reader = file_stream(self.spark, self.folder, files_per_batch)
         prefix = F.lit(f"{full_path(self.spark, self.folder)}/")
-        return reader.load(self.folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True).select(
+        arriving = reader.load(self.folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+        return arriving.select(
             F.substr("path", F.length(prefix) + 1).alias("file_name"),
             F.col("modificationTime").alias("delivered_at"),
             F.col("length").alias("size"),

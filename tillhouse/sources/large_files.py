@@ -1,8 +1,9 @@
 """Cutting CSV files that are too large for one task into pieces of whole records.
 
-A quoted field may hold line breaks, so a task can't tell from its own block whether a line feed ends
-a record. It does if an even number of quotes comes before it in the file. Each block is therefore
-summed up for both cases, and only these summaries are brought together. No text is shuffled.
+A quoted field may hold line breaks, so a task can't tell from its own block whether a line feed
+ends a record. It does if an even number of quotes comes before it in the file. Each block is
+therefore summed up for both cases, and only these summaries are brought together. No text is
+shuffled.
 """
 
 import numpy as np
@@ -28,7 +29,8 @@ def cut_into_pieces(folder: Folder, files: DataFrame, block_bytes: int) -> DataF
         "offset", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes)))
     ).withColumn("length", F.least(F.lit(block_bytes), F.expr("size - offset")))
     summary = F.arrow_udf(_summaries, f"struct<{_SUMMARY}>")("content")
-    before = "over (partition by file_name order by offset rows between unbounded preceding and 1 preceding)"
+    earlier_blocks = "rows between unbounded preceding and 1 preceding"
+    before = f"over (partition by file_name order by offset {earlier_blocks})"
     blocks_per_record = -(-LONGEST_RECORD // block_bytes) + 1
     return (
         folder.read(blocks)

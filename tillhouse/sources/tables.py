@@ -70,7 +70,7 @@ def file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataS
     was moved in is. The price is that the stream remembers the name of every file it has seen.
     """
     if TableStore(spark, folder).current().number:
-        raise ValueError(f"{folder} is a table store; a stream needs a folder in which files arrive")
+        raise ValueError(f"{folder} is a table store; a stream needs a folder where files arrive")
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d")
 
 

@@ -197,7 +197,7 @@ class TableStore:
         ]
 
     def _listing(self) -> dict[str, Any]:
-        """The versions are listed only once. After that, it looks for successors of the last one."""
+        """The versions are listed only once. After that, it looks for the next ones."""
         number = self._last_seen
         if not (number and files.exists(self.spark, self._version_file(number))):
             latest = files.last_match(self.spark, f"{self.location}/_versions/*.json")

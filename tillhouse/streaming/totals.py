@@ -88,8 +88,8 @@ def top_products(
 ) -> StreamingQuery:
     """Keep the list of each category's best sellers by units.
 
-    A batch ranks only the listed products and those that it changes. But a refund can push a product
-    off the list, so the totals of all products are stored beside it.
+    A batch ranks only the listed products and those that it changes. But a refund can push a
+    product off the list, so the totals of all products are stored beside it.
     """
     units = (
         sales.where(not_null("product_id", "quantity"))
