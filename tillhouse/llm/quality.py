@@ -95,8 +95,7 @@ def judge_quality(
 def filter_quality(documents: DataFrame, **options) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
     rejected = judge_quality(documents, **options).where(~F.col("kept"))
-    key = {**identity(), **{name: F.col(name) for name in GROUP}}
-    return without(documents, rejected, key)
+    return without(documents, rejected, _key())
 
 
 def measure_texts(documents: DataFrame) -> DataFrame:
@@ -126,8 +125,8 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         E.split_words(text, f"[{_BLANKS}]").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANKS}]")).alias("lines"),
     )
-    key = (value.alias(name) for name, value in identity().items())
-    measures = documents.select(*key, *GROUP, F.inline(F.transform(F.array(parts), counts)))
+    key = (value.alias(name) for name, value in _key().items())
+    measures = documents.select(*key, F.inline(F.transform(F.array(parts), counts)))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return measures.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
@@ -162,6 +161,11 @@ def group_quartiles(sketches: DataFrame, min_group: int) -> DataFrame:
     return found.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(chosen)).alias("quartiles"))
 
 
+def _key() -> dict[str, Column]:
+    """All that a verdict depends on."""
+    return identity() | {name: F.col(name).cast("string") for name in GROUP}
+
+
 def _quartiles(sketches: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Merge the sketches that agree in `by`. One sketch has fewer than 2,000 buckets."""
     total = F.col("documents")

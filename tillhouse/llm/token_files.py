@@ -72,9 +72,11 @@ def write_token_files(
             yield pa.record_batch({"file": [name], "n_documents": [n_documents], "n_ids": [n_ids]})
 
     content = "text" if encode else "ids"
+    # The last key only lets a row that is repeated very often span several tasks.
+    order = F.asc_nulls_last("doc_id"), F.xxhash64(content), F.spark_partition_id()
     shards = settle(
         documents.select(F.col("doc_id").cast("bigint"), content)
-        .orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(content))
+        .orderBy(*order)
         .mapInArrow(write, "file string, n_documents bigint, n_ids bigint")
         .withColumn("place", F.monotonically_increasing_id())
     )
