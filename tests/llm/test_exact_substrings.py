@@ -2,10 +2,12 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, edited, in_order, keeps_other_columns, odd_rows, prose, runs
-from tillhouse.llm.exact_substrings import remove_repeated_bytes
+from tillhouse.llm import arrays
+from tillhouse.llm.exact_substrings import _Windows, remove_repeated_bytes
 from tillhouse.llm.suffix_sort import sort_suffixes
 
 
@@ -72,5 +74,18 @@ def test_fifty_bytes_count_but_fewer_or_across_documents_do_not(spark):
     assert [spans for _, spans, _ in removal(spark, rows)] == [[], [], [], [], [(1, 51)]]
 
 
+def test_one_anchor_may_run_through_all_parts_of_a_very_long_text(spark):
+    assert removal(spark, [(1, "ha " * 20), (2, "ha " * 400_000)])[1] == (2, [(0, 1_200_000)], b"")
+
+
+def test_hashing_in_parts_gives_each_window_once_and_the_same_anchor(monkeypatch):
+    rng = random.Random(2)
+    data, bounds = arrays.flat_bytes(pa.array(prose(rng, size) for size in (9, 900, 2, 30, 300)))
+    whole = _Windows(50).runs(data, bounds)
+    assert whole.counts.sum() == (np.diff(bounds) - 49).clip(0).sum()
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 100)
+    assert np.array_equal(_Windows(50).runs(data, bounds), whole)
+
+
 def test_an_empty_table(spark):
     assert removal(spark, []) == []

@@ -123,7 +123,8 @@ class _Windows:
         def of_part(start: int) -> Runs:
             part = data[start : start + A.SLICE_BYTES + self.length - 1]
             hashes = gram_hashes(A.eight_bytes(part).copy(), self.gram // 8, step=8)
-            runs = minimizer_runs(hashes, (bounds - start).clip(0), self.gram, self.length)
+            within = (bounds - start).clip(0, len(part))
+            runs = minimizer_runs(hashes, within, self.gram, self.length)
             anchors = mix(hashes[runs.anchors]).view(np.int64)
             return Runs(runs.rows, start + runs.firsts, runs.counts, anchors)
 
