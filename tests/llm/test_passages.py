@@ -59,12 +59,12 @@ def test_planted_passages_are_found_to_the_word(spark, either_routing):
     source = prose(rng, 400).split()
     rows, expected = [(0, " ".join(source))], {0: []}
     for n in range(1, 150):
-        size = rng.choice([12, 49, 50, 51, 120])
+        size = rng.choice([12, 35, 36, 50, 120])
         start = rng.randrange(len(source) - size + 1)
         before, passage = f"öwn{n} " * (n % 4), "\n".join(source[start : start + size])
         rows.append((n, before + passage + f" end{n}" * (n % 3)))
         edges = len(before.encode()), len((before + passage).encode())
-        expected[n] = [(*edges, size, 0, [0])] if size >= 50 else []
+        expected[n] = [(*edges, size, 0, [0])] if size >= 36 else []
     found = find_passages(documents(spark, rows)).select("doc_id", "passages").collect()
     assert {doc_id: list(map(tuple, passages)) for doc_id, passages in found} == expected
 
@@ -89,6 +89,15 @@ def test_a_passage_is_found_although_its_halves_came_earlier_apart(spark):
     assert found == [[], [], [(70, [1, 2])]]
 
 
+def test_fifty_words_are_found_wherever_their_seeds_came_first(spark):
+    rng = random.Random(5)
+    passages = [prose(rng, 50).split() for _ in range(40)]
+    scraps = [" ".join(words[start : start + 8]) for words in passages for start in range(43)]
+    texts = [*("y " * 7 + scrap + " x" * 7 for scrap in scraps), *map(" ".join, passages * 2)]
+    found = find_passages(documents(spark, enumerate(texts))).where("size(passages) > 0").collect()
+    assert {row.doc_id for row in found} >= set(range(len(texts) - 40, len(texts)))
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rng = random.Random(4)
     rows = odd_rows(rng) + [(1, "ha " * 300), (2, "ha " * 200)]

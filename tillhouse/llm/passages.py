@@ -58,12 +58,15 @@ _PASSAGES = "array<struct<start int, end int, n_words int, edits int, source_ids
 class Search:
     """What counts as a passage, and how it is looked for.
 
-    A passage has `min_words` or more, and a third of that number in one alignment. Seeds have
-    `seed` words and leave no word between them uncovered, so any 2 * `seed` - 1 equal words share
-    one. Alignments go on for up to `reach` words beyond the outermost seeds of a chain.
+    A passage has `min_words` or more. Alignments go on for up to `reach` words beyond a chain's
+    ends.
+
+    Seeds have `seed` words, and cover a text but for fewer words than that at either end. Each is
+    aligned with some earlier document if any has it. So a word-for-word repeat of `min_words` plus
+    2 * `seed` - 2 words, fifty by default, is found wherever its seeds happen to occur first.
     """
 
-    min_words: int = 50
+    min_words: int = 36
     seed: int = 8
     reach: int = 32
 
@@ -274,8 +277,7 @@ def _passages(text: bytes, excerpts: list[dict], search: Search) -> list[tuple]:
     passages = []
     for alignments, source_ids in (zip(*group) for group in groups):
         first, after = alignments[0].start, alignments[-1].end
-        longest = max(alignment.end - alignment.start for alignment in alignments)
-        if min(after - first, 3 * longest) >= search.min_words:
+        if after - first >= search.min_words:
             edits = sum(alignment.edits for alignment in alignments)
             edges = places.starts[first], places.ends[after - 1]
             passages.append((*edges, after - first, edits, sorted(set(source_ids))))
