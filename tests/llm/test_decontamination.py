@@ -44,9 +44,9 @@ def brute_force(rows, items):
         yield doc_id, len(words), runs(hit), sorted(found), contaminated
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+@pytest.mark.parametrize("broadcast_limit", [100, 10**6])
 def test_hits_equal_brute_force(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(decontamination, "_BROADCAST_SHINGLES", broadcast_limit)
+    monkeypatch.setattr(decontamination, "_BROADCAST_ROWS", broadcast_limit)
     rng = random.Random(1)
     rows = odd_rows(rng)
     items = [(n, prose(rng, size)) for n, size in enumerate([40, 40, 14, 13, 12, 5, 4, 3, 2])]

@@ -5,6 +5,8 @@ document that contains the window contains all of them, so the prefix that it mu
 rarest one. Where that shingle stands in the document fixes where the window would start. Length and
 position rule out the starts that leave no room, and at the others the words themselves are
 compared.
+
+The corpus is read once to count shingles and once to match them, and neither pass shuffles it.
 """
 
 from collections.abc import Sequence
@@ -14,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import expressions as E
-from tillhouse.llm.documents import KEY, attach, keyed_texts, settle, shuffled, without
+from tillhouse.llm.documents import KEY, attach, keyed_texts, settle, without
+from tillhouse.operators.combine import stack
 
 # All ASCII characters but letters and digits.
 _SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-# Up to so many 8-byte shingle hashes are broadcast. A larger benchmark is joined by a shuffle.
-_BROADCAST_SHINGLES = 4_000_000
+# The most rows, of up to 16 bytes each, that are broadcast at once.
+_BROADCAST_ROWS = 5_000_000
 
 
 def measure_contamination(
@@ -60,34 +63,22 @@ def find_hits(
     `window` consecutive words of an item of `benchmark` (`item_id`, `text`), or all words of a
     shorter one. An item without words matches nothing, and one without an id hits but isn't listed.
     """
-    texts = keyed_texts(documents)
     windows = settle(_windows(benchmark, window))
     members = settle(_window_shingles(windows, shingle))
     sizes = members.agg(F.collect_set("size")).first()[0] or [shingle]
+    shingles = _shingles(keyed_texts(documents), sizes)
 
-    known = settle(members.select("shingle").distinct())
-    known = F.broadcast(known) if known.count() <= _BROADCAST_SHINGLES else shuffled(known)
-    occurrences = settle(_shingles(texts, sizes).join(known, "shingle", "left_semi"))
-
-    start = F.col("position") - F.col("offset")
+    frequencies = _matched(shingles, members.select("shingle")).groupBy("shingle").count()
+    start, n_words = F.col("position") - F.col("offset"), F.size("words")
+    span = E.span(start, start + F.col("length"))
     candidates = (
-        occurrences.join(settle(_prefixes(members, occurrences)), "shingle")
-        .where(F.col("length") <= F.col("n_words"))
-        .where(start.between(0, F.col("n_words") - F.col("length")))
-        .groupBy(*KEY, "n_words")
-        .agg(F.collect_set(E.span(start, start + F.col("length"))).alias("spans"))
+        _matched(shingles, _prefixes(members, frequencies))
+        .where(F.col("length") <= n_words)
+        .where(start.between(0, n_words - F.col("length")))
+        .withColumns({"n_words": n_words, "span": span, "window": _joined(F.col("words"), span)})
     )
-
-    def passages(words: Column) -> Column:
-        return F.transform(
-            "spans", lambda part: F.struct(part.alias("span"), _joined(words, part).alias("window"))
-        )
-
     return settle(
-        attach(texts, candidates)
-        .dropna(subset="spans")
-        .select(*KEY, "n_words", F.inline(E.let(_words(), passages)))
-        .join(windows, "window")
+        candidates.join(windows, "window")
         .groupBy(*KEY, "n_words")
         .agg(
             E.merged(F.collect_set("span")).alias("hits"),
@@ -121,23 +112,31 @@ def _window_shingles(windows: DataFrame, shingle: int) -> DataFrame:
 
 
 def _shingles(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Every `shingle` of the given sizes in every text, with its `position`."""
+    """Every `shingle` of the given sizes in every text, with its `position` in `words`."""
     return (
         texts.select(*KEY, _words().alias("words"))
         .withColumn("size", F.explode(F.lit(sorted(sizes))))
         .withColumn("position", F.explode(E.indexes(F.size("words") - F.col("size") + 1)))
-        .select(
-            *KEY,
-            F.size("words").alias("n_words"),
-            "position",
-            _shingle_hash("position", max(sizes)).alias("shingle"),
-        )
+        .withColumn("shingle", _shingle_hash("position", max(sizes)))
+    )
+
+
+def _matched(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join the corpus's shingles to the different `wanted` rows, in the tasks that read the texts.
+
+    Too many to broadcast at once are taken in blocks, each with a pass of its own.
+    """
+    wanted = settle(wanted.distinct())
+    blocks = wanted.count() // _BROADCAST_ROWS + 1
+    block = F.pmod("shingle", F.lit(blocks)) if blocks > 1 else F.lit(0)
+    return stack(
+        shingles.join(F.broadcast(wanted.where(block == number)), "shingle")
+        for number in range(blocks)
     )
 
 
-def _prefixes(members: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The rarest shingle of each window. Windows that agree in it and its place are one row."""
-    frequencies = occurrences.groupBy("shingle").count()
+def _prefixes(members: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The rarest shingle of each window, with its place. A window with an unseen one has none."""
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")
     return (
         members.join(frequencies, "shingle", "left")
@@ -145,7 +144,6 @@ def _prefixes(members: DataFrame, occurrences: DataFrame) -> DataFrame:
         .agg(F.min(rarity).alias("rarest"))
         .where("rarest.count > 0")
         .select("rarest.shingle", "rarest.offset", "length")
-        .distinct()
     )
 
 
