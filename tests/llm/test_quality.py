@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows, paragraphs, prose
 from tillhouse.llm.quality import (
+    Limits,
     filter_quality,
     group_quartiles,
     judge_quality,
@@ -43,7 +44,7 @@ def test_base_measures_equal_brute_force(spark):
     scraps = ["a", "b", "#😀", *"   \n", "\r\n", "\x0b", "\u00a0", "a a a a ", "b a b a b "]
     rows = [(n, "".join(rng.choices(scraps, k=n))) for n in range(150)] + odd_rows(rng)
     rows.append((200, "ha " * 30_000))
-    found = measure_texts(documents(spark, rows)).select("doc_id", *BASE).collect()
+    found = measure_texts(documents(spark, rows), "doc_id").select("doc_id", *BASE).collect()
     assert in_order(found) == in_order((doc_id, *brute_force(text)) for doc_id, text in rows)
 
 
@@ -80,7 +81,7 @@ def test_earlier_deliveries_count_towards_the_limits(spark):
     earlier = sketch_signals(measure_texts(documents(spark, [(0, prose(rng, 60), "en", "a")] * 60)))
     delivery = documents(spark, [(1, tabular(rng), "en", "a")])
     assert judge_quality(delivery).first().kept
-    assert not judge_quality(delivery, earlier=earlier).first().kept
+    assert not judge_quality(delivery, Limits(earlier=earlier)).first().kept
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_extract):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import expressions as E
-from tillhouse.llm.documents import identity, settle, without
+from tillhouse.llm.documents import settle
 from tillhouse.operators.combine import join_on
 from tillhouse.operators.lookup import Match, lookup
 
@@ -60,46 +60,42 @@ SIGNALS = (
 )
 
 
-def judge_quality(
-    documents: DataFrame,
-    *,
-    spreads: float = 4.0,
-    min_group: int = 50,
-    earlier: DataFrame | None = None,
-) -> DataFrame:
-    """One row per row of `documents`: the columns of `measure_texts`, `reasons` and `kept`.
+@dataclass(frozen=True)
+class Limits:
+    """How far from its group a document may be.
 
-    `reasons` names the signals that lie more than `spreads` interquartile distances outside the
+    A signal is out of bounds if it lies more than `spreads` interquartile distances outside the
     quartiles of the document's language and source. A group of fewer than `min_group` documents is
     judged by its whole language, and a language that small by the whole corpus. `earlier` holds
     the `sketch_signals` of other deliveries that are to count as well.
+    """
+
+    spreads: float = 4.0
+    min_group: int = 50
+    earlier: DataFrame | None = None
+
+
+def judge_quality(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Per row: `doc_id`, the columns of `measure_texts`, the `reasons` against it, and `kept`.
 
     A null language or source is a group like any other. Null and empty texts have no words and fail
     the base rules. Repeated rows each count and get the same verdict. Ids may be null or repeat.
     Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """
-    measures = settle(measure_texts(documents))
-    sketches = sketch_signals(measures)
-    if earlier is not None:
-        sketches = sketches.unionByName(earlier)
-    quartiles = settle(group_quartiles(sketches, min_group))
-    reasons = F.array_compact(F.array(*(_objection(signal, spreads) for signal in SIGNALS)))
-    return (
-        lookup(measures, Match(quartiles, GROUP, nulls_match=True))
-        .withColumn("reasons", reasons)
-        .withColumn("kept", ~F.col("base_failed") & (F.size("reasons") == 0))
-        .drop("quartiles")
-    )
+    return _judged(measure_texts(documents, "doc_id"), limits)
+
 
+def filter_quality(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The rows that `judge_quality` keeps, unchanged.
 
-def filter_quality(documents: DataFrame, **options) -> DataFrame:
-    """The rows that `judge_quality` keeps, unchanged."""
-    rejected = judge_quality(documents, **options).where(~F.col("kept"))
-    return without(documents, rejected, _key())
+    They are stored beside their measures, and so needn't be shuffled to meet their verdicts.
+    """
+    measures = measure_texts(documents, F.struct("*").alias("document"))
+    return _judged(measures, limits).where("kept").select("document.*")
 
 
-def measure_texts(documents: DataFrame) -> DataFrame:
-    """The key and group of each document, the counts that the rules need, and `base_failed`.
+def measure_texts(documents: DataFrame, *carried: Column | str) -> DataFrame:
+    """Per document: the `carried` columns, its group, the counts for the rules, and `base_failed`.
 
     A text fails the base rules if it is too short, or if too many of its words stand in a window of
     words that it holds more than once.
@@ -125,8 +121,8 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         E.split_words(text, f"[{_BLANKS}]").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANKS}]")).alias("lines"),
     )
-    key = (value.alias(name) for name, value in _key().items())
-    measures = documents.select(*key, F.inline(F.transform(F.array(parts), counts)))
+    group = (F.col(name).cast("string") for name in GROUP)
+    measures = documents.select(*carried, *group, F.inline(F.transform(F.array(parts), counts)))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return measures.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
@@ -161,9 +157,19 @@ def group_quartiles(sketches: DataFrame, min_group: int) -> DataFrame:
     return found.groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(chosen)).alias("quartiles"))
 
 
-def _key() -> dict[str, Column]:
-    """All that a verdict depends on."""
-    return identity() | {name: F.col(name).cast("string") for name in GROUP}
+def _judged(measures: DataFrame, limits: Limits) -> DataFrame:
+    measures = settle(measures)
+    sketches = sketch_signals(measures)
+    if limits.earlier is not None:
+        sketches = sketches.unionByName(limits.earlier)
+    quartiles = settle(group_quartiles(settle(sketches), limits.min_group))
+    objections = (_objection(signal, limits.spreads) for signal in SIGNALS)
+    return (
+        lookup(measures, Match(quartiles, GROUP, nulls_match=True))
+        .withColumn("reasons", F.array_compact(F.array(*objections)))
+        .withColumn("kept", ~F.col("base_failed") & (F.size("reasons") == 0))
+        .drop("quartiles")
+    )
 
 
 def _quartiles(sketches: DataFrame, by: Sequence[str], name: str) -> DataFrame:
