@@ -67,6 +67,13 @@ def test_a_block_is_found_wherever_it_is_shifted_to(spark):
         assert row.doc_id + 1 <= start and end <= row.doc_id + 41 and end - start >= 32
 
 
+def test_a_line_said_over_and_over_is_cut_back(spark):
+    rng = random.Random(4)
+    lines = [prose(rng, 9) for _ in range(20)]
+    given = documents(spark, enumerate("\n".join([line] * 30) for line in lines))
+    assert dict(dedupe_lines(given).select("doc_id", "text").collect()) == dict(enumerate(lines))
+
+
 def test_only_documents_that_were_emptied_are_dropped(spark):
     text = paragraphs(random.Random(3), 6)
     given = documents(spark, [(1, text), (2, text), (3, text + "\n"), (4, ""), (5, None)])

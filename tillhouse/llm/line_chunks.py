@@ -60,7 +60,9 @@ def chunk_spans(lines: Column, spacing: int, window: int) -> Column:
         def chosen(hashes: Column) -> Column:
             def is_boundary(_: Column, n: Column) -> Column:
                 outermost = (n == 0) | (n == F.size(filled) - 1)
-                return outermost | (F.pmod(_rolling_hash(hashes, n, window), F.lit(spacing)) == 0)
+                by_hash = F.pmod(_rolling_hash(hashes, n, window), F.lit(spacing)) == 0
+                # In a run of equal lines the hash stands still, and might never choose one.
+                return outermost | by_hash | (hashes[n] == F.get(hashes, n - 1))
 
             return F.filter(filled, is_boundary)
 
