@@ -71,8 +71,16 @@ class Database:
         return cls(f"jdbc:derby:{folder.path};create=true")
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the database's table with `rows`, in one transaction per task."""
+        """Replace the database's table with `rows`, in one transaction per task.
+
+        A table that this creates gets an index on its range column.
+        """
         self._write(table, rows, "overwrite")
+        if table.name in self.range_columns and self.properties.get("truncate") != "true":
+            name, column = self._name(table), self._quoted(self.range_columns[table.name])
+            index = f"CREATE INDEX {name.rpartition('.')[2]}_ranges ON {name} ({column})"
+            with self._transaction(rows.sparkSession) as connection:
+                connection.createStatement().executeUpdate(index)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert `rows` into the table as it is declared, in one transaction per task."""
