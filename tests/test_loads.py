@@ -52,7 +52,7 @@ def test_staging_twice_doubles_nothing(spark, deliveries, store, load, table):
         stored = load(spark, deliveries, store.location)
     assert rows_of(stored.read(table).select("file_name")) == [("monday.csv",)] * 3
     assert rows_of(stored.read(staging.REJECTED_FILES)) == [
-        ("tuesday.csv", "broken quoting", 2, '7,"Ann')
+        ("tuesday.csv", "broken quoting", 2, '7,"Ann', None)
     ]
 
 

@@ -126,6 +126,15 @@ def test_a_running_stream_takes_csv_files_as_they_land(spark, tmp_path, store):
         assert rows_of(store.read(table).select("file_name", "reason")) == [expected]
 
 
+def test_a_file_that_spark_passes_over_is_loaded_once_even_alone(spark, tmp_path, store):
+    (tmp_path / "in").mkdir()
+    sale = dict.fromkeys(STAGE_TYPED.columns, 1) | {"sale_date": "1/5/2024"}
+    (tmp_path / "in" / "_till.csv").write_text(csv_text([sale]))
+    for _ in range(2):
+        streams.ingest_files(spark, str(tmp_path / "in"), store.location).awaitTermination()
+    assert rows_of(store.read(ingest.SALES).select("file_name")) == [("_till.csv",)]
+
+
 @pytest.mark.parametrize("start", STREAMS)
 def test_a_table_store_is_refused_as_the_source(spark, tmp_path, store, start):
     with store.update():

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
@@ -68,17 +68,19 @@ class Folder:
     def _opened(self, entries: DataFrame, recursive: bool) -> DataFrame:
         """The same entries, with each folder, which has no size, replaced by what is in it."""
         uri = self._uri
+        kinds = {FileType.File} if recursive else {FileType.File, FileType.Directory}
 
         def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = FileSystem.from_uri(uri)
             for batch in batches:
                 yield batch.filter(batch["size"].is_valid()).cast(pa.schema(_ENTRY))
                 for name in batch["file_name"].filter(batch["size"].is_null()).to_pylist():
-                    inside = system.get_file_info(FileSelector(f"{root}/{name}", False, recursive))
+                    # A subfolder may be gone by now, as one that an upload used is.
+                    selector = FileSelector(f"{root}/{name}", bool(name), recursive)
                     found = (
                         (entry.path.removeprefix(f"{root}/"), entry.mtime, entry.size)
-                        for entry in inside
-                        if entry.is_file or not recursive
+                        for entry in system.get_file_info(selector)
+                        if entry.type in kinds
                     )
                     for some in batched(found, _ENTRIES_PER_BATCH):
                         yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY))

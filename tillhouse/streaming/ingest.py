@@ -1,5 +1,6 @@
 """Taking sales in as they arrive."""
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -15,8 +16,8 @@ from tillhouse.schemas.flat import STAGE_TEXT, STAGE_TYPED
 from tillhouse.schemas.table import Table
 from tillhouse.sources.deliveries import Deliveries, DeliveryFolder
 from tillhouse.sources.tables import FILES_PER_BATCH
-from tillhouse.storage.scratch import pin
-from tillhouse.storage.tables import Draft, TableStore
+from tillhouse.storage.scratch import pin, scratch_scope
+from tillhouse.storage.tables import Draft, TableStore, Version
 from tillhouse.streaming.runner import start_stream
 
 SALES = "sales"
@@ -35,16 +36,15 @@ def ingest_files(
     Malformed files go to `rejected_files`, and unreadable records to `rejected_sales`.
     """
 
-    def load(files: DataFrame, draft: Draft) -> None:
-        judged = staging.judged_sales(_staged(deliveries, files, STAGE_TEXT, draft), "file_name")
+    def load(staged: DataFrame, draft: Draft) -> None:
+        judged = staging.judged_sales(staged, "file_name")
         run_together(
             store.spark,
             lambda: draft.append(SALES, staging.accepted_sales(judged)),
             lambda: draft.append(staging.REJECTED_SALES, staging.rejected_sales(judged)),
         )
 
-    arriving = deliveries.stream(files_per_batch)
-    return start_stream(arriving, store, SALES, load, mode="append", every=every)
+    return _stream_files(deliveries, STAGE_TEXT, load, store, SALES, every, files_per_batch)
 
 
 def keep_star(
@@ -59,12 +59,10 @@ def keep_star(
     its members. A store or supplier keeps the id that it was first given.
     """
 
-    def merge(files: DataFrame, draft: Draft) -> None:
-        delivery = pin(_staged(deliveries, files, STAGE_TYPED, draft))
-        increments.merge_in_any_order(delivery, f"version {draft.number}", draft)
+    def merge(staged: DataFrame, draft: Draft) -> None:
+        increments.merge_in_any_order(pin(staged), f"version {draft.number}", draft)
 
-    arriving = deliveries.stream(files_per_batch)
-    return start_stream(arriving, store, "star", merge, mode="append", every=every)
+    return _stream_files(deliveries, STAGE_TYPED, merge, store, "star", every, files_per_batch)
 
 
 def drop_repeats(rows: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -86,20 +84,44 @@ def drop_repeats(rows: DataFrame, store: TableStore, every: str | None = None) -
     return start_stream(firsts, store, DISTINCT_ROWS, append, mode="append", every=every)
 
 
-def _staged(deliveries: Deliveries, files: DataFrame, table: Table, draft: Draft) -> DataFrame:
-    """The staged rows of a batch of files, with the faulty files added to the quarantine."""
-    if isinstance(deliveries, DeliveryFolder):
-        files = pin(files.unionByName(_newly_unannounced(deliveries, draft)))
-    quarantine = partial(draft.append, staging.REJECTED_FILES)
-    return staging.staged_rows(deliveries, files, table, quarantine)
+def _stream_files(
+    deliveries: Deliveries,
+    table: Table,
+    apply: Callable[[DataFrame, Draft], None],
+    store: TableStore,
+    name: str,
+    every: str | None,
+    files_per_batch: int,
+) -> StreamingQuery:
+    """Call `apply` on the staged rows of each batch of files, and quarantine the faulty files.
+
+    Files that Spark's stream never names are taken at the start and with each batch. The commit
+    that loads them also notes their names.
+    """
+
+    def unannounced(version: Version) -> DataFrame | None:
+        if not isinstance(deliveries, DeliveryFolder):
+            return None
+        found = deliveries.unannounced()
+        if UNANNOUNCED_FILES in version.tables:
+            found = found.join(version.read(UNANNOUNCED_FILES), "file_name", "left_anti")
+        return None if found.isEmpty() else found
+
+    def load(files: DataFrame, draft: Draft) -> None:
+        quarantine = partial(draft.append, staging.REJECTED_FILES)
+        apply(staging.staged_rows(deliveries, files, table, quarantine), draft)
 
+    def load_batch(files: DataFrame, draft: Draft) -> None:
+        if (others := unannounced(draft)) is not None:
+            files = files.unionByName(draft.append(UNANNOUNCED_FILES, others))
+        load(files, draft)
 
-def _newly_unannounced(folder: DeliveryFolder, draft: Draft) -> DataFrame:
-    """Files that the stream will never name join the next batch, and are noted in its commit."""
-    found = folder.unannounced()
-    if UNANNOUNCED_FILES in draft.tables:
-        found = found.join(draft.read(UNANNOUNCED_FILES), "file_name", "left_anti")
-    return found if found.isEmpty() else draft.append(UNANNOUNCED_FILES, found)
+    arriving = deliveries.stream(files_per_batch)
+    with scratch_scope(store.spark):
+        if (waiting := unannounced(store.current())) is not None:
+            with store.update() as draft:
+                load(draft.append(UNANNOUNCED_FILES, waiting), draft)
+    return start_stream(arriving, store, name, load_batch, mode="append", every=every)
 
 
 def _digest(columns: list[str]) -> Column:
