@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, edited, in_order, keeps_other_columns, odd_rows, prose
-from tillhouse.llm import similarity
+from tillhouse.llm import similarity, tiles
 from tillhouse.llm.minhash import Similarity
 from tillhouse.llm.similarity import drop_near_duplicates, link_similar, similar_pairs
 
@@ -52,7 +52,7 @@ def rows():
 
 @pytest.mark.parametrize("block_bytes", [2 << 20, 30_000])
 def test_classes_and_links_equal_brute_force(spark, monkeypatch, rows, block_bytes):
-    monkeypatch.setattr(similarity, "_BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(tiles, "_BLOCK_BYTES", block_bytes)
     result = link_similar(documents(spark, rows))
     found = result.select("doc_id", "class_id", "n_links").collect()
     assert in_order(found) == in_order(brute_force(rows))
@@ -66,7 +66,11 @@ def test_pairs_equal_brute_force(spark, rows):
     assert in_order(similar_pairs(documents(spark, numbered)).collect()) == in_order(expected)
 
 
-def test_one_row_of_each_class_stays(spark, rows):
+@pytest.mark.parametrize(("crowd", "block_bytes"), [(1024, 2 << 20), (3, 30_000)])
+def test_one_row_of_each_class_stays(spark, monkeypatch, rows, crowd, block_bytes):
+    monkeypatch.setattr(similarity, "_CROWD", crowd)
+    monkeypatch.setattr(similarity, "_SCOUTS", 1)
+    monkeypatch.setattr(tiles, "_BLOCK_BYTES", block_bytes)
     given = documents(spark, rows + [(-9, "twice", "fr"), (-9, "twice", "de")])
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
@@ -75,6 +79,19 @@ def test_one_row_of_each_class_stays(spark, rows):
     assert in_order(kept.select("doc_id", "lang").collect()) == in_order([*expected, (9008, None)])
 
 
+def test_a_crowd_of_near_copies_is_reduced_without_trying_all_its_pairs(spark, monkeypatch):
+    template, tried = prose(random.Random(2), 100), []
+
+    def counting(plausible, *arguments):
+        tried.extend(int.from_bytes(row.partners).bit_count() for row in plausible.collect())
+        return tiles.verify(plausible, *arguments)
+
+    monkeypatch.setattr(similarity, "verify", counting)
+    crowd = documents(spark, [(n, f"{template} page {n}") for n in range(5000)])
+    assert [row.doc_id for row in drop_near_duplicates(crowd).collect()] == [0]
+    assert sum(tried) < 100 * 5000
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words = [f"w{n}" for n in range(14)]
     rows = [(size, " ".join(words[:size])) for size in (11, 12, 14)]

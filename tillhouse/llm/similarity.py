@@ -1,18 +1,13 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Exact copies become one text, and each text gets a MinHash signature.
-2. Texts that agree in a band of their signatures share a bucket. All buckets with the same smallest
-   member are one *home*, so that close texts meet a few times and not once per band.
-3. A large home is cut into blocks, and each two blocks are a *tile* of bounded size.
-4. Within tiles, candidates are pruned by Bayesian inference on their signatures. A pair belongs to
-   the home of its first common band, and so is looked at only once.
-5. Only the texts that still have a partner are fetched, and their pairs are verified exactly.
+2. Texts that agree in a band of their signatures are brought together in `tiles`.
+3. There, candidates are pruned by Bayesian inference on their signatures.
+4. The texts that still have a partner are fetched, and their pairs are verified exactly.
 
 Pairs are bits inside a tile. They become rows only if a caller asks for `similar_pairs`.
 """
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,18 +16,16 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays as A
 from tillhouse.llm import expressions as E
 from tillhouse.llm.documents import attach, digest, keyed_texts, settle, shuffled, unused_name
-from tillhouse.llm.minhash import VALUE, Similarity
+from tillhouse.llm.minhash import Similarity
+from tillhouse.llm.tiles import home_members, plausible_members, verify
+from tillhouse.operators.combine import stack
 from tillhouse.operators.components import connected_components, smallest_connected
 from tillhouse.operators.lookup import Match, lookup
 from tillhouse.workers import prepare_workers
 
-_TILE = ("home", "low", "high")
-# A block holds about so much text, and each of its texts counts as this long at least.
-_BLOCK_BYTES = 2 << 20
-_LEAST_TEXT_BYTES = 2 << 10
-
-# A tile's rows, the row numbers of both ends of its similar pairs, and their similarities.
-_Summary = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
+# Where only classes are asked for, a home of more texts is first connected through about so many.
+_CROWD = 1024
+_SCOUTS = 32
 
 
 def link_similar(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -46,7 +39,20 @@ def link_similar(documents: DataFrame, similarity: Similarity = Similarity()) ->
     an id take part, and a class of only such rows has no id. Other columns pass through, unless
     they have one of these two names.
     """
-    classes = _classes(documents, similarity).select("digest", "class_id", "n_links")
+    texts = _distinct_texts(documents, similarity)
+    plausible = plausible_members(home_members(texts, similarity), F.lit(True), similarity)
+    linked = settle(_linked(plausible, _fetched(documents, texts, plausible), similarity))
+    links = linked.groupBy("text_id").agg(F.sum("links").alias("links"))
+    root_ids = Match(texts.selectExpr("text_id as root", "first_id as root_id"), ["root"])
+    classes = (
+        texts.join(links, "text_id", "left")
+        .join(lookup(_components(linked), root_ids), "text_id", "left")
+        .selectExpr(
+            "digest",
+            "coalesce(root_id, first_id) as class_id",
+            "copies - 1 + coalesce(links, 0) as n_links",
+        )
+    )
     return attach(documents, classes, {"digest": digest()})
 
 
@@ -54,16 +60,18 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One unchanged row of each class of `link_similar`: that with the smallest id.
 
     Rows without an id come last. Ties go by the digest of the text, and then by the other columns.
+    As no links are counted, a huge group of near copies costs only as much as it has members.
     """
     key, place = unused_name("row"), unused_name("place")
-    firsts = _classes(documents, similarity).where("is_first").select(F.col("row").alias(key))
+    texts = _distinct_texts(documents, similarity)
+    firsts = texts.join(_roots(documents, texts, similarity), "text_id", "left_anti")
     others = (F.col(f"`{name.replace('`', '``')}`") for name in documents.drop("text").columns)
     repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
     return (
         documents.withColumn(key, _row_key(digest(), F.col("doc_id")))
         .withColumn(place, F.row_number().over(repeats))
         .where(F.col(place) == 1)
-        .join(firsts, key, "left_semi")
+        .join(shuffled(firsts.select(F.col("row").alias(key))), key, "left_semi")
         .drop(key, place)
     )
 
@@ -83,28 +91,8 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 
     texts = _distinct_texts(documents, similarity)
     schema = "doc_id bigint, other_id bigint, similarity double"
-    return _verify(documents, texts, similarity, pairs, schema)
-
-
-def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per text: `digest`, first `row`, `n_links`, `class_id`, and whether it `is_first` of it."""
-    texts = _distinct_texts(documents, similarity)
-    schema = "text_id bigint, root bigint, links bigint"
-    linked = settle(_verify(documents, texts, similarity, _count_and_connect, schema))
-    roots = connected_components(linked.select("text_id", "root")).toDF("text_id", "root")
-    named = lookup(roots, Match(texts.selectExpr("text_id root", "first_id root_id"), ["root"]))
-    links = linked.groupBy("text_id").agg(F.sum("links").alias("links"))
-    return (
-        texts.join(links, "text_id", "left")
-        .join(named, "text_id", "left")
-        .selectExpr(
-            "digest",
-            "row",
-            "copies - 1 + coalesce(links, 0) as n_links",
-            "coalesce(root_id, first_id) as class_id",
-            "root is null as is_first",
-        )
-    )
+    plausible = plausible_members(home_members(texts, similarity), F.lit(True), similarity)
+    return verify(plausible, _fetched(documents, texts, plausible), similarity, pairs, schema)
 
 
 def _distinct_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,98 +114,53 @@ def _distinct_texts(documents: DataFrame, similarity: Similarity) -> DataFrame:
     ).withColumn("row", _row_key(F.col("digest"), F.col("first_id")))
 
 
-def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text in each of its tiles, with its `block`, and as bits the `bands` it is there by."""
-    band_bytes = similarity.rows * VALUE.itemsize
-    values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)
-    banded = texts.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
-        "text_id", "band", F.xxhash64("band", values).alias("bucket")
-    )
-    homes = settle(
-        banded.groupBy("bucket")
-        .agg(F.min("text_id").alias("home"), F.count("*").alias("members"))
-        .where("members > 1")
-        .drop("members")
-    )
-    members = settle(
-        lookup(banded, Match(homes, ["bucket"], "inner"))
-        .groupBy("home", "text_id")
-        .agg(F.expr("bit_or(shiftleft(1L, band)) as bands"))
-        .join(texts.select("text_id", "bytes", "signature"), "text_id")
-    )
-    weight = F.sum(F.greatest("bytes", F.lit(_LEAST_TEXT_BYTES)))
-    blocks = F.least(F.ceil(weight / _BLOCK_BYTES), F.count("*")).cast("int")
-    large = settle(members.groupBy("home").agg(blocks.alias("blocks")).where("blocks > 1"))
+def _fetched(documents: DataFrame, texts: DataFrame, *wanted: DataFrame) -> DataFrame:
+    """The `text`, in lower case, of every `text_id` that is wanted."""
+    ids = stack(rows.select("text_id") for rows in wanted).distinct()
     return (
-        lookup(members, Match(large, ["home"]))
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.hash("text_id"), "blocks"))
-        .withColumn("facing", F.explode(E.indexes(F.col("blocks"))))
-        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .select(*_TILE, "block", "text_id", "bands", "signature")
-    )
-
-
-def _prune(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """The texts that have a plausible partner, with their `slot`, and later `partners` as bits."""
-    tile = tile.sort_by("block")
-    block, bands = tile["block"].to_numpy(), tile["bands"].to_numpy()
-    signatures = A.flat_bytes(tile["signature"])[0].view(VALUE).reshape(len(tile), -1)
-    hashes = similarity.band_hashes(signatures)
-    facing = np.searchsorted(block, tile["high"][0].as_py())
-    partners = np.zeros((len(tile), len(tile)), bool)
-    for slot in np.flatnonzero(block[:-1] == tile["low"][0].as_py()):
-        others = np.arange(max(slot + 1, facing), len(tile))
-        first_common_band = (hashes[others] == hashes[slot]).argmax(axis=1)
-        is_ours = (bands[others] & bands[slot]) >> first_common_band & 1
-        plausible = similarity.plausible(signatures[slot], signatures, others[is_ours > 0])
-        partners[slot, plausible] = True
-    slots = np.flatnonzero(partners.any(axis=0) | partners.any(axis=1))
-    packed = np.packbits(partners[np.ix_(slots, slots)], axis=1)
-    return (
-        tile.select([*_TILE, "text_id"])
-        .take(slots)
-        .append_column("slot", pa.array(np.arange(len(slots), dtype=np.int32)))
-        .append_column("partners", pa.array(map(np.ndarray.tobytes, packed), pa.binary()))
+        keyed_texts(documents)
+        .withColumn("row", _row_key(digest(), F.col("doc_id")))
+        .join(shuffled(texts.join(ids, "text_id")), "row")
+        .select("text_id", "first_id", "copies", F.lower("text").alias("text"))
+        .dropDuplicates(["text_id"])
     )
 
 
-def _verify(
-    documents: DataFrame, texts: DataFrame, similarity: Similarity, summary: _Summary, schema: str
-) -> DataFrame:
-    """What `summary` makes of the similar pairs of each tile."""
+def _roots(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The same components as all links give, without trying all pairs of a crowded home.
 
-    def prune(tile: pa.Table) -> pa.Table:
-        return _prune(tile, similarity)
+    Its members are first compared with a few scouts from among them. The largest class that this
+    leaves in the home needs no further links inside, so only pairs with one of the others remain.
+    """
+    members = home_members(texts, similarity)
+    crowds = settle(members.groupBy("home").count().where(F.col("count") > _CROWD))
+    members = lookup(members, Match(crowds, ["home"]))
+    in_crowds = members.dropna(subset="count")
+    is_scout = F.pmod(F.xxhash64("text_id"), "count") < _SCOUTS
+    scouted = plausible_members(members, F.col("count").isNull() | is_scout, similarity)
+    fetched = settle(_fetched(documents, texts, scouted, in_crowds))
+    roots = _components(_linked(scouted, fetched, similarity))
+    if crowds.isEmpty():
+        return roots
+
+    label = F.coalesce("root", "text_id").alias("label")
+    labelled = settle(in_crowds.join(roots, "text_id", "left").select(*in_crowds.columns, label))
+    sizes = labelled.groupBy("home", "label").count()
+    largest = settle(sizes.groupBy("home").agg(F.max_by("label", "count").alias("largest")))
+    compared = lookup(labelled, Match(largest, ["home"]))
+    remaining = plausible_members(compared, F.col("label") != F.col("largest"), similarity)
+    return _components(roots, _linked(remaining, fetched, similarity))
+
+
+def _linked(plausible: DataFrame, fetched: DataFrame, similarity: Similarity) -> DataFrame:
+    schema = "text_id bigint, root bigint, links bigint"
+    return verify(plausible, fetched, similarity, _count_and_connect, schema)
 
-    def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("slot")
-        return summary(tile, *map(np.concatenate, zip(*_similar_rows(tile, similarity))))
 
-    pruned = "home bigint, low int, high int, text_id bigint, slot int, partners binary"
-    survivors = settle(_tiles(texts, similarity).groupBy(*_TILE).applyInArrow(prune, pruned))
-    wanted = texts.join(survivors.select("text_id").distinct(), "text_id")
-    fetched = (
-        keyed_texts(documents)
-        .withColumn("row", _row_key(digest(), F.col("doc_id")))
-        .join(shuffled(wanted), "row")
-        .select("text_id", "first_id", "copies", F.lower("text").alias("text"))
-        .dropDuplicates(["text_id"])
-    )
-    return survivors.join(fetched, "text_id").groupBy(*_TILE).applyInArrow(verify, schema)
-
-
-def _similar_rows(
-    tile: pa.Table, similarity: Similarity
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    sizes, bits = similarity.shingle_sets(tile["text"])
-    partners = A.flat_bytes(tile["partners"])[0].reshape(len(tile), -1)
-    for slot, packed in enumerate(partners):
-        others = np.flatnonzero(np.unpackbits(packed))
-        common = np.bitwise_count(bits[others] & bits[slot]).sum(axis=1, dtype=np.int64)
-        values = common / (sizes[others] + sizes[slot] - common)
-        similar = values >= similarity.threshold
-        yield np.full(similar.sum(), slot), others[similar], values[similar]
+def _components(*links: DataFrame) -> DataFrame:
+    """The smallest connected `root` of each `text_id` that isn't that itself."""
+    edges = stack(rows.select("text_id", "root") for rows in links)
+    return connected_components(edges).toDF("text_id", "root")
 
 
 def _count_and_connect(
