@@ -8,6 +8,7 @@ Chunks are first counted by hash. Only those whose hash repeats are shuffled wit
 the bytes decide. Both steps are aggregates, so a chunk that is everywhere is one row per task.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -56,23 +57,23 @@ def dedupe_lines(
 def chunk_spans(lines: Column, spacing: int, window: int) -> Column:
     """The content-defined chunks of an array of lines."""
 
-    def boundaries(filled: Column) -> Column:
-        def chosen(hashes: Column) -> Column:
-            def is_boundary(_: Column, n: Column) -> Column:
-                outermost = (n == 0) | (n == F.size(filled) - 1)
-                by_hash = F.pmod(_rolling_hash(hashes, n, window), F.lit(spacing)) == 0
-                # In a run of equal lines the hash stands still, and might never choose one.
-                return outermost | by_hash | (hashes[n] == F.get(hashes, n - 1))
+    def hashed(line: Column, number: Column) -> Column:
+        described = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"))
+        return F.when(line.rlike(r"\S"), described)
 
-            return F.filter(filled, is_boundary)
+    def boundaries(filled: Column) -> Column:
+        def is_boundary(line: Column, n: Column) -> Column:
+            recent = [F.get(filled, n - distance)["hash"] for distance in range(max(window, 2))]
+            by_hash = F.pmod(_rolling_hash(recent[:window]), F.lit(spacing)) == 0
+            # In a run of equal lines the hash stands still, and might never choose one.
+            return (n == 0) | (n == F.size(filled) - 1) | by_hash | (line["hash"] == recent[1])
 
-        return E.let(F.transform(filled, lambda n: F.xxhash64(lines[n])), chosen)
+        return F.filter(filled, is_boundary)["number"]
 
     def between(cuts: Column) -> Column:
         return F.transform(E.indexes(F.size(cuts) - 1), lambda n: E.span(cuts[n], cuts[n + 1] + 1))
 
-    filled = F.filter(E.indexes(F.size(lines)), lambda n: lines[n].rlike(r"\S"))
-    return E.let(E.let(filled, boundaries), between)
+    return E.let(E.let(F.array_compact(F.transform(lines, hashed)), boundaries), between)
 
 
 def _repeats(documents: DataFrame, spacing: int, window: int, min_bytes: int) -> DataFrame:
@@ -118,14 +119,14 @@ def _repeats(documents: DataFrame, spacing: int, window: int, min_bytes: int) ->
     )
 
 
-def _rolling_hash(hashes: Column, n: Column, window: int) -> Column:
-    """A cyclic polynomial: each of the last line hashes, rotated by its distance from line `n`."""
+def _rolling_hash(recent: Sequence[Column]) -> Column:
+    """A cyclic polynomial: each of the last line hashes, rotated by how far back it is."""
 
     def rotated(distance: int) -> Column:
-        value = F.coalesce(F.get(hashes, n - distance), F.lit(0))
+        value = F.zeroifnull(recent[distance])
         return F.shiftleft(value, distance).bitwiseOR(F.shiftrightunsigned(value, -distance % 64))
 
-    return reduce(lambda one, other: one.bitwiseXOR(other), map(rotated, range(window)))
+    return reduce(lambda one, other: one.bitwiseXOR(other), map(rotated, range(len(recent))))
 
 
 def _without_lines(runs: Column) -> Column:
