@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     table,
 )
 from tillhouse.llm import decontamination
-from tillhouse.llm.decontamination import decontaminate, measure_contamination
+from tillhouse.llm.decontamination import decontaminate, find_hits, measure_contamination
 
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
@@ -73,6 +73,15 @@ def test_exactly_a_twentieth_is_contaminated(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
 
 
+def test_a_window_that_would_jut_out_of_a_text_is_no_hit(either_way):
+    words = prose(random.Random(3), 13).split()
+    filler = ["z"] * 20
+    # The first shingle is the commonest, so the rarest lies further into the window.
+    cut_short = [words[1:] + filler, words[2:] + filler, filler + words[:-1], *[words[:4]] * 9]
+    given = documents(either_way, enumerate(map(" ".join, cut_short)))
+    assert find_hits(given, table(either_way, [(0, " ".join(words))], ITEMS)).collect() == []
+
+
 def test_empty_tables(spark):
     some, none = [(1, "a few words")], []
     assert measure_contamination(documents(spark, none), table(spark, some, ITEMS)).isEmpty()

@@ -71,11 +71,13 @@ def find_hits(
     frequencies = _matched(shingles, members.select("shingle")).groupBy("shingle").count()
     start, n_words = F.col("position") - F.col("offset"), F.size("words")
     span = E.span(start, start + F.col("length"))
+    fits = (F.col("length") <= n_words) & start.between(0, n_words - F.col("length"))
+    # Spark may reorder conditions, so the words are cut out under the bounds and not after them.
+    passage = F.when(fits, _joined(F.col("words"), span))
     candidates = (
         _matched(shingles, _prefixes(members, frequencies))
-        .where(F.col("length") <= n_words)
-        .where(start.between(0, n_words - F.col("length")))
-        .withColumns({"n_words": n_words, "span": span, "window": _joined(F.col("words"), span)})
+        .withColumns({"n_words": n_words, "span": span, "window": passage})
+        .dropna(subset="window")
     )
     return settle(
         candidates.join(windows, "window")
