@@ -48,6 +48,22 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def patchwork(rng: random.Random, count: int) -> list[Row]:
+    """Texts of very few different words, pieced together from one another, with shuffled ids."""
+    texts = [""]
+
+    def piece() -> str:
+        if rng.random() < 0.3:
+            words = rng.choice(["a", "ab", "aé😀b", "abcdefghijk"])
+            return " ".join(rng.choices(words, k=rng.randrange(200))) + "\n"
+        earlier = rng.choice(texts)
+        return earlier[rng.randint(0, len(earlier)) :][: rng.choice([30, 60, 300, 900])]
+
+    while len(texts) < count:
+        texts.append("".join(piece() for _ in range(rng.randint(1, 4))))
+    return list(zip(rng.sample(range(-count, count), count), texts))
+
+
 def odd_rows(rng: random.Random, long_words: int = 60_000) -> list[Row]:
     """Null, empty and very long texts, null ids, repeated rows, and one id with two texts."""
     repeated, shared = paragraphs(rng, 8), paragraphs(rng, 8)

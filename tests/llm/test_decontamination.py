@@ -11,6 +11,7 @@ from tests.llm.corpus import (
     in_order,
     keeps_other_columns,
     odd_rows,
+    patchwork,
     prose,
     runs,
     table,
@@ -63,6 +64,15 @@ def test_hits_equal_brute_force(spark, monkeypatch, broadcast_limit):
     assert keeps_other_columns(result)
 
 
+def test_texts_in_which_no_shingle_is_rare(spark):
+    rng = random.Random(4)
+    rows = patchwork(rng, 300)
+    items = [(n, " ".join(rng.choices("aab", k=rng.randrange(7, 30)))) for n in range(40)]
+    result = measure_contamination(documents(spark, rows), table(spark, items, ITEMS))
+    found = result.select("doc_id", "n_words", "hits", "item_ids", "contaminated").collect()
+    assert in_order(found) == in_order(brute_force(rows, items))
+
+
 def test_exactly_a_twentieth_is_contaminated(spark):
     rng = random.Random(2)
     item = prose(rng, 13)

@@ -5,7 +5,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import documents, edited, in_order, keeps_other_columns, odd_rows, prose, runs
+from tests.llm.corpus import (
+    documents,
+    edited,
+    in_order,
+    keeps_other_columns,
+    odd_rows,
+    patchwork,
+    prose,
+    runs,
+)
 from tillhouse.llm import arrays
 from tillhouse.llm.exact_substrings import _Windows, remove_repeated_bytes
 from tillhouse.llm.suffix_sort import sort_suffixes
@@ -58,6 +67,7 @@ def test_removal_equals_brute_force(spark, either_routing):
         parts = (edited(rng, rng.choice(shared), n % 3)[rng.randrange(9) :] for _ in range(n % 4))
         rows.append((n, prose(rng, n % 5).join(parts)))
     rows += [(300 + n, rows[-1][1]) for n in range(40)] + [(9500, rows[5][1][700_000:701_000])]
+    rows += patchwork(rng, 500)
     assert removal(spark, rows) == in_order(brute_force(rows))
 
 

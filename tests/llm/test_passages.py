@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from tests.llm.corpus import documents, edited, keeps_other_columns, odd_rows, prose
+from tests.llm.corpus import documents, edited, keeps_other_columns, odd_rows, patchwork, prose
 from tillhouse.llm.chaining import EDIT_COST, GAP_COST, Match, align, chains, extend
 from tillhouse.llm.passages import find_passages, remove_repeated_passages
 
@@ -13,6 +13,16 @@ def gap_cost(one, other):
     return GAP_COST * sum(gaps) if min(gaps) >= 0 else float("inf")
 
 
+def repeating(rows, size):
+    """The documents that share so many consecutive words with an earlier one."""
+    earliest, found = {}, set()
+    for doc_id, text in sorted(rows):
+        words = (text or "").split()
+        windows = {tuple(words[n : n + size]) for n in range(len(words) - size + 1)}
+        found |= {doc_id for window in windows if earliest.setdefault(window, doc_id) < doc_id}
+    return found
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_the_first_chain_is_as_good_as_trying_all_predecessors(seed):
     rng = random.Random(seed)
@@ -98,6 +108,15 @@ def test_fifty_words_are_found_wherever_their_seeds_came_first(spark):
     assert {row.doc_id for row in found} >= set(range(len(texts) - 40, len(texts)))
 
 
+def test_no_repeat_of_fifty_words_is_missed_in_a_patchwork(spark, either_routing):
+    rows = patchwork(random.Random(6), 800)
+    found = find_passages(documents(spark, rows)).where("size(passages) > 0").collect()
+    assert set() < repeating(rows, 50) <= {row.doc_id for row in found} <= repeating(rows, 8)
+    for row in found:
+        lengths = [len(row.text.encode()[one.start : one.end].split()) for one in row.passages]
+        assert lengths == [one.n_words for one in row.passages]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rng = random.Random(4)
     rows = odd_rows(rng) + [(1, "ha " * 300), (2, "ha " * 200)]

@@ -17,6 +17,7 @@ from tests.llm import (
     test_quality,
     test_similarity,
 )
+from tests.llm.test_passages import repeating
 from tillhouse.llm import queries
 from tillhouse.llm.identifiers import KINDS
 from tillhouse.llm.tokenizing import tokenizer_file
@@ -120,14 +121,6 @@ def test_near_duplicate_classes(report, rows):
 
 
 def test_repeated_passages(report, rows):
-    def repeating(texts, size):
-        earliest, found = {}, set()
-        for doc_id, text in texts:
-            words = (text or "").split()
-            windows = {tuple(words[n : n + size]) for n in range(len(words) - size + 1)}
-            found |= {doc_id for window in windows if earliest.setdefault(window, doc_id) < doc_id}
-        return found
-
     result = report(queries.repeated_passages, "doc_id", "text", "n_passages")
     flagged = {doc_id for doc_id, _, passages in result if passages}
     assert set() < repeating(rows, 50) <= flagged <= repeating(rows, 15)
