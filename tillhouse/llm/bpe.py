@@ -41,7 +41,8 @@ def encode_documents(
     along as `decoded`, which spares each task a second Python worker.
 
     Each row is encoded on its own, whatever its id, and null and empty texts have no ids. Other
-    columns pass through, unless they have one of these names.
+    columns pass through, unless they have one of these names. Texts of any length are taken whole,
+    and an empty table gives an empty result.
     """
     kinds = {"ids": "binary" if packed else "array<int>", "n_tokens": "bigint"}
     if decode:

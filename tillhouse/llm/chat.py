@@ -72,7 +72,8 @@ def format_conversations(
 
     A null role or text is empty. Rows without a turn number come last. Ties are ordered by role and
     text, and repeated rows are all rendered. Rows without a `conv_id` form one conversation. Other
-    columns are ignored, whatever their names, and an empty table gives an empty result.
+    columns are ignored, whatever their names, and an empty table gives an empty result. Texts of
+    any length are taken whole.
     """
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     said = _turn(E.or_empty("role"), E.or_empty("text"))

@@ -34,7 +34,7 @@ def measure_contamination(
 
     Every row is judged by its own text, so null and repeated ids and repeated rows all get their
     result. A null text has no words. Other columns pass through, unless they have one of these
-    names.
+    names. Texts of any length are taken whole, and an empty table gives an empty result.
     """
     hits = find_hits(documents, benchmark, **options).drop("n_words")
     n_words = F.size(E.split_words(F.col("text"), _SEPARATOR)).cast("bigint")

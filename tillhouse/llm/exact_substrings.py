@@ -51,7 +51,8 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
     """All rows, with the `removed_bytes` of `find_repeats` and the rest of the text as `kept`.
 
     `kept` is binary, because a repeat may end in the middle of a character. Null is the empty text.
-    Other columns pass through, unless they have one of these two names.
+    Other columns pass through, unless they have one of these two names. Repeated rows come out
+    alike. Texts of any length are taken whole, and an empty table gives an empty result.
     """
     return (
         attach(documents, find_repeats(documents, length))

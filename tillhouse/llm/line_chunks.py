@@ -30,7 +30,8 @@ def remove_repeated_chunks(
 
     Null, empty and one-line texts stay as they are. Rows without an id come last. Rows that repeat
     both id and text are one document and come out alike; other ties in the id are broken by a hash
-    of the text. Other columns pass through, and one called `removed_lines` is replaced.
+    of the text. Other columns pass through, and one called `removed_lines` is replaced. Texts of
+    any length are taken whole, and an empty table gives an empty result.
     """
     repeats = _repeats(documents, spacing, window, min_bytes)
     return (

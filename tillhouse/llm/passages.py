@@ -87,7 +87,9 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
 
     Null, empty and short texts have no passages. Nothing counts for repeating within a document, or
     between rows with the same id. Rows without an id are neither earlier nor later than any other,
-    and take no part. Other columns pass through, and one called `passages` is replaced.
+    and take no part. Other columns pass through, and one called `passages` is replaced. Repeated
+    rows come out alike. Texts of any length are taken whole, and an empty table gives an empty
+    result.
     """
     prepare_workers(documents.sparkSession)
     texts = keyed_texts(documents).dropna(subset="doc_id")

@@ -64,7 +64,8 @@ def find_personal_data(
 
     Null and empty texts have no spans. Rows with null or repeated ids each get the spans of their
     own text, and repeating a text adds no evidence. Other columns pass through, and one called
-    `personal_data` is replaced.
+    `personal_data` is replaced. Texts of any length are taken whole, and an empty table gives an
+    empty result.
     """
     mentions = settle(_mentions(documents))
     edges = settle(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())

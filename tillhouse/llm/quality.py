@@ -80,7 +80,8 @@ def judge_quality(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     A null language or source is a group like any other. Null and empty texts have no words and fail
     the base rules. Repeated rows each count and get the same verdict. Ids may be null or repeat.
-    Other columns are ignored, whatever their names, and an empty table gives an empty result.
+    Other columns are ignored, whatever their names, and an empty table gives an empty result. Texts
+    of any length are taken whole.
     """
     return _judged(measure_texts(documents, "doc_id"), limits)
 

@@ -37,7 +37,8 @@ def link_similar(documents: DataFrame, similarity: Similarity = Similarity()) ->
 
     Null, empty and blank texts are all alike. Repeated rows are links of one another. Rows without
     an id take part, and a class of only such rows has no id. Other columns pass through, unless
-    they have one of these two names.
+    they have one of these two names. Texts of any length are taken whole, and an empty table gives
+    an empty result.
     """
     texts = _distinct_texts(documents, similarity)
     plausible = plausible_members(home_members(texts, similarity), F.lit(True), similarity)

@@ -52,7 +52,7 @@ def write_token_files(
 
     Every row is written, repeated or not. Equal ids are ordered by a hash of the content, and rows
     without one come last. A null array is empty, and null elements are skipped. Other columns are
-    ignored, and an empty table gives an empty manifest.
+    ignored, and an empty table gives an empty manifest. Texts of any length are taken whole.
     """
     spark = documents.sparkSession
     if exists(spark, f"{folder}/manifest"):
