@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given, whatever their names. Each takes an empty
-table, and nulls in any column.
+All but the last return the columns that they were given, whatever their names. Each takes texts of
+any length whole, and gives an empty result for an empty table. A null text is an empty one, a null
+language or source is a group of its own, and a row without an id comes after all others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its `ids` and `n_tokens`, and say whether it `decodes_back`."""
+    """Replace each row's text by its `ids` and `n_tokens`, and say whether it `decodes_back`.
+
+    Every row is encoded, repeated or not. Columns of these names are replaced, and `decoded` goes.
+    """
     return (
         encode_documents(docs, tokenizer_file(BYTE_TOKENIZER), decode=True)
         .withColumn("decodes_back", F.col("decoded") == or_empty("text"))
