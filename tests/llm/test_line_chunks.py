@@ -28,9 +28,12 @@ def brute_force(given, rows):
         lines, removed = row.text.split("\n"), set()
         for start, end in row.chunks:
             content = "\n".join(lines[start:end]).encode()
-            if content in seen and len(content) >= 32:
+            if content in seen:
                 removed.update(range(start, end))
             seen.add(content)
+        for start, end in runs(removed):
+            if len("\n".join(lines[start:end]).encode()) < 32:
+                removed.difference_update(range(start, end))
         rest = "\n".join(line for n, line in enumerate(lines) if n not in removed)
         outcome[row.doc_id, row.text] = rest, runs(removed)
     return [(doc_id, *outcome.get((doc_id, text), (None, []))) for doc_id, text in rows]
@@ -74,6 +77,19 @@ def test_a_line_said_over_and_over_is_cut_back(spark):
     assert dict(dedupe_lines(given).select("doc_id", "text").collect()) == dict(enumerate(lines))
 
 
+def test_blocks_of_short_lines_are_measured_whole(spark):
+    # The menu is made up for the test.
+    menu = (
+        "Home News Shop Cats Dogs Birds Fish Food Toys Care "
+        "Sale Blog Help Jobs Press About Terms Login Cart Contact"
+    ).replace(" ", "\n")
+    given = documents(spark, enumerate([menu, menu, "\n".join(["ok"] * 30), "}\n}", "}\n}"]))
+    found = remove_repeated_chunks(given).orderBy("doc_id").collect()
+    assert [row.removed_lines for row in found] == [[], [(0, 20)], [(1, 30)], [], []]
+    kept = dict(dedupe_lines(given).select("doc_id", "text").collect())
+    assert kept == {0: menu, 2: "ok", 3: "}\n}", 4: "}\n}"}
+
+
 def test_only_documents_that_were_emptied_are_dropped(spark):
     text = paragraphs(random.Random(3), 6)
     given = documents(spark, [(1, text), (2, text), (3, text + "\n"), (4, ""), (5, None)])

@@ -25,17 +25,19 @@ def remove_repeated_chunks(
     """All rows, with repeated chunks cut from `text`, and their line spans as `removed_lines`.
 
     About one line in `spacing` is a boundary, by the hash of the `window` lines that end with it.
-    Blank lines are never boundaries. A chunk of at least `min_bytes` stays where it occurs first,
-    by `doc_id` and then by line, and goes everywhere else, also further down the same document.
+    Blank lines are never boundaries. A chunk of any size is a repeat everywhere but where it occurs
+    first, by `doc_id` and then by line, so also further down the same document. Repeats that
+    overlap or touch form a block, which is cut if it has at least `min_bytes` in all.
 
     Null, empty and one-line texts stay as they are. Rows without an id come last. Rows that repeat
     both id and text are one document and come out alike; other ties in the id are broken by a hash
     of the text. Other columns pass through, and one called `removed_lines` is replaced. Texts of
     any length are taken whole, and an empty table gives an empty result.
     """
-    repeats = _repeats(documents, spacing, window, min_bytes)
+    repeats = _repeats(documents, spacing, window)
     return (
         attach(documents, repeats)
+        .withColumn("removed_lines", _long_enough(F.col("removed_lines"), min_bytes))
         .withColumn("text", _without_lines(F.col("removed_lines")))
         .withColumn("removed_lines", E.or_none("removed_lines"))
     )
@@ -46,9 +48,10 @@ def dedupe_lines(
 ) -> DataFrame:
     """Like `remove_repeated_chunks`, but adds no column and drops the rows that it leaves blank."""
     removed = unused_name("removed_lines")
-    repeats = _repeats(documents, spacing, window, min_bytes)
+    repeats = _repeats(documents, spacing, window)
     return (
         attach(documents, repeats.withColumnRenamed("removed_lines", removed))
+        .withColumn(removed, _long_enough(F.col(removed), min_bytes))
         .withColumn("text", _without_lines(F.col(removed)))
         .where(F.col(removed).isNull() | F.col("text").rlike(r"\S"))
         .drop(removed)
@@ -77,16 +80,13 @@ def chunk_spans(lines: Column, spacing: int, window: int) -> Column:
     return E.let(E.let(F.array_compact(F.transform(lines, hashed)), boundaries), between)
 
 
-def _repeats(documents: DataFrame, spacing: int, window: int, min_bytes: int) -> DataFrame:
-    """The key and the `removed_lines` of each document that loses any."""
+def _repeats(documents: DataFrame, spacing: int, window: int) -> DataFrame:
+    """The key of each document with repeated chunks, and their merged spans as `removed_lines`."""
     texts = keyed_texts(documents)
 
     def hashed(lines: Column) -> Column:
         def chunk(part: Column) -> Column:
-            def if_long(content: Column) -> Column:
-                return F.when(F.octet_length(content) >= min_bytes, _chunk_hash(content))
-
-            return F.struct(part.alias("span"), E.let(_content(lines, part), if_long).alias("hash"))
+            return F.struct(part.alias("span"), _chunk_hash(_content(lines, part)).alias("hash"))
 
         return F.transform(chunk_spans(lines, spacing, window), chunk)
 
@@ -96,7 +96,7 @@ def _repeats(documents: DataFrame, spacing: int, window: int, min_bytes: int) ->
             lambda part: F.struct(part.alias("span"), _content(lines, part).alias("content")),
         )
 
-    chunks = settle(texts.select(*KEY, F.inline(E.let(_lines(), hashed))).dropna(subset="hash"))
+    chunks = settle(texts.select(*KEY, F.inline(E.let(_lines(), hashed))))
     repeated = settle(chunks.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = settle(
         lookup(chunks, Match(repeated, ["hash"], "left_semi"))
@@ -130,6 +130,13 @@ def _rolling_hash(recent: Sequence[Column]) -> Column:
     return reduce(lambda one, other: one.bitwiseXOR(other), map(rotated, range(len(recent))))
 
 
+def _long_enough(runs: Column, min_bytes: int) -> Column:
+    def chosen(lines: Column) -> Column:
+        return F.filter(runs, lambda run: F.octet_length(_content(lines, run)) >= min_bytes)
+
+    return F.when(runs.isNotNull(), E.let(_lines(), chosen))
+
+
 def _without_lines(runs: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.transform(E.gaps(runs, F.size(lines)), lambda gap: E.elements(lines, gap))
