@@ -91,6 +91,24 @@ def test_edited_passages_are_found_and_clean_documents_left_alone(spark):
     assert min(left) >= 0 and sum(left) < 0.03 * 150 * 100
 
 
+@pytest.mark.parametrize(
+    "replaced",
+    [range(5, 60, 10), (6, 13, 20, 29, 35, 41, 47, 53)],
+    ids=["runs of nine", "one run of eight"],
+)
+def test_eight_intact_words_lead_to_an_edited_passage(spark, replaced):
+    rng = random.Random(7)
+    originals = [prose(rng, 60) for _ in range(60)]
+    # The damaged copies are made up for the test.
+    copies = [
+        " ".join("other" if n in replaced else word for n, word in enumerate(text.split()))
+        for text in originals
+    ]
+    result = find_passages(documents(spark, enumerate(originals + copies))).orderBy("doc_id")
+    found = [[one[2:] for one in row.passages] for row in result.collect()]
+    assert found == [[]] * 60 + [[(60, len(replaced), [n])] for n in range(60)]
+
+
 def test_a_passage_is_found_although_its_halves_came_earlier_apart(spark):
     words = prose(random.Random(3), 70).split()
     rows = [(1, " ".join(words[:45])), (2, " ".join(words[25:])), (3, " ".join(words))]

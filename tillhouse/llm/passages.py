@@ -1,6 +1,6 @@
 """Removing passages that an earlier document holds too, word for word or lightly edited.
 
-1. Every text is sampled into seeds: those runs of a few words that are minimizers.
+1. Every run of a few words in every text is a seed.
 2. Each seed is joined with its first occurrence in the corpus, and only with that one. A passage
    that n documents share thus gives n matches per seed and not n².
 3. A document's matches with each source are chained, with costs for the gaps between them.
@@ -10,6 +10,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -35,11 +36,14 @@ from tillhouse.llm.buckets import (
 )
 from tillhouse.llm.chaining import Alignment, Match, align, chains
 from tillhouse.llm.documents import KEY, attach, keyed_texts, settle, shuffled
-from tillhouse.llm.hashing import find_words, gram_hashes, minimizer_runs, word_hashes
+from tillhouse.llm.hashing import find_words, gram_hashes, word_hashes
 from tillhouse.workers import prepare_workers
 
 # A low estimate, which serves only to choose the number of buckets.
 _BYTES_PER_WORD = 5
+# Seeds weigh several times their text. They are divided by hash into so many parts, which are
+# joined one after the other, so that only one part's shuffle is on disk at a time.
+_PARTS = 5
 
 _SOURCE = ("source_id", "source_variant")
 # `low` and `high` are the bytes at which the words within reach of a seed begin and end.
@@ -61,9 +65,9 @@ class Search:
     A passage has `min_words` or more. Alignments go on for up to `reach` words beyond a chain's
     ends.
 
-    Seeds have `seed` words, and cover a text but for fewer words than that at either end. Each is
-    aligned with some earlier document if any has it. So a word-for-word repeat of `min_words` plus
-    2 * `seed` - 2 words, fifty by default, is found wherever its seeds happen to occur first.
+    Every run of `seed` words is a seed, and is aligned with the first document that has it. So a
+    word-for-word repeat of `min_words` is found whole wherever its seeds happen to occur first, and
+    one intact run is enough to bring an edited passage to the aligner.
     """
 
     min_words: int = 36
@@ -108,24 +112,28 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
 def _matches(texts: DataFrame, search: Search) -> DataFrame:
     """Each seed that an earlier document has, beside its first occurrence, packed by document."""
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_seeds = 2 * total_bytes / _BYTES_PER_WORD / (search.seed + 1)
-    buckets = bucket_count(texts.sparkSession, n_seeds, _SEED)
+    n_seeds = total_bytes / _BYTES_PER_WORD
+    seed_buckets = bucket_count(texts.sparkSession, n_seeds / _PARTS, _SEED)
+    match_buckets = bucket_count(texts.sparkSession, n_seeds, _SEED)
     busy = BusyKeys.of(texts, lambda batch: _seeds(batch, search)["hash"])
 
-    def sow(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        seeds = _seeds(batch, search)
-        return seeds, busy.salted(seeds["hash"], seeds["doc_id"])
-
     def joined(seeds: np.ndarray) -> pa.RecordBatch:
         matches = _with_first_occurrence(seeds)
-        return pack(matches, matches["doc_id"], buckets)
+        return pack(matches, matches["doc_id"], match_buckets)
 
     def join_unless_busy(seeds: np.ndarray) -> pa.RecordBatch:
         is_busy = A.among(seeds["hash"], busy.keys)
         return outcomes(joined(seeds[~is_busy]), pack(seeds[is_busy], seeds["hash"][is_busy], 1))
 
-    seeds = pack_texts(texts, sow, buckets)
-    early = settle(for_each_bucket(seeds, _SEED, join_unless_busy, OUTCOMES))
+    def join_part(part: int) -> DataFrame:
+        def sow(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            seeds = _seeds(batch, search, part)
+            return seeds, busy.salted(seeds["hash"], seeds["doc_id"])
+
+        seeds = pack_texts(texts, sow, seed_buckets)
+        return settle(for_each_bucket(seeds, _SEED, join_unless_busy, OUTCOMES))
+
+    early = reduce(lambda one, other: one.unionByName(other), map(join_part, range(_PARTS)))
     busy_seeds = early.where("not decided")
     firsts = texts.sparkSession.sparkContext.broadcast(_first_occurrences(busy_seeds))
 
@@ -136,13 +144,18 @@ def _matches(texts: DataFrame, search: Search) -> DataFrame:
     return early.where("decided").drop("decided").unionByName(late)
 
 
-def _seeds(batch: pa.RecordBatch, search: Search) -> np.ndarray:
+def _seeds(batch: pa.RecordBatch, search: Search, part: int | None = None) -> np.ndarray:
+    """All seeds of the texts, or those of one of the `_PARTS`."""
     data, bounds = A.flat_bytes(batch["text"])
     words = find_words(data, bounds)
     hashes = gram_hashes(word_hashes(data, words), search.seed)
-    rows, _, _, at = minimizer_runs(hashes, words.bounds, search.seed, 2 * search.seed - 1)
-    # Where one word is said over and over, every position is a minimizer, and fewer will do.
-    needed = A.changes(rows, hashes[at], (at - words.bounds[rows]) // search.seed)
+    at = np.arange(len(hashes)) if part is None else np.flatnonzero((hashes >> 32) % _PARTS == part)
+    rows = A.owners(np.diff(words.bounds))[at]
+    words_after = words.bounds[rows + 1] - search.seed - at
+    # Where one word is said over and over, all seeds are the same, and those that tile it will do.
+    is_same = (hashes[at - 1] == hashes[at]) & (hashes.take(at + 1, mode="clip") == hashes[at])
+    is_spare = is_same & (words_after > 0) & ((at - words.bounds[rows]) % search.seed > 0)
+    needed = (words_after >= 0) & ~is_spare
     rows, at = rows[needed], at[needed]
     first = np.maximum(at - search.reach, words.bounds[rows])
     last = np.minimum(at + search.seed + search.reach, words.bounds[rows + 1]) - 1
@@ -196,7 +209,7 @@ def _chained(matches: DataFrame, search: Search) -> DataFrame:
     schema = _arrow_type(_REQUEST)
 
     def chain(found: np.ndarray) -> pa.RecordBatch:
-        firsts, lasts = _diagonal_runs(_in_company(found, search), search)
+        firsts, lasts = _diagonal_runs(found, search)
         lengths = lasts["word"] + search.seed - firsts["word"]
         columns = firsts["word"], firsts["source_word"], lengths, firsts["low"], lasts["high"]
         runs = np.column_stack(columns).tolist()
@@ -212,16 +225,6 @@ def _chained(matches: DataFrame, search: Search) -> DataFrame:
     return for_each_bucket(matches, _MATCH, chain, _REQUEST)
 
 
-def _in_company(matches: np.ndarray, search: Search) -> np.ndarray:
-    """Without stock phrases: matches that span under two seeds with all others within reach."""
-    matches = A.sorted_by(matches, *KEY, "word")
-    words = matches["word"]
-    is_apart = words > np.roll(words, 1) + search.seed + search.reach
-    groups = A.bounds_at(A.changes(*(matches[name] for name in KEY)) | is_apart)
-    is_long = words[groups[1:] - 1] - words[groups[:-1]] >= search.seed
-    return matches[np.repeat(is_long, np.diff(groups))]
-
-
 def _diagonal_runs(matches: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
     """The first and the last of each run of seeds that continue one another in both texts."""
     diagonal = matches["source_word"] - matches["word"]
