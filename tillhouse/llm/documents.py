@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import or_empty
 from tillhouse.operators.combine import join_on
-from tillhouse.storage.scratch import pin
+from tillhouse.storage.scratch import freeing_shuffles, pin
 
 KEY = ("doc_id", "variant")
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def identity() -> dict[str, Column]:
     """The columns of `KEY`. The `variant` tells apart different texts that were given one id."""
@@ -71,13 +69,8 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Those can be as large as the corpus, and would stay until the next garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return pin(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def _join(documents: DataFrame, other: DataFrame, key: Mapping[str, Column], how: str) -> DataFrame:

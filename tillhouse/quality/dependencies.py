@@ -2,55 +2,159 @@
 
 A key that determines a column names an entity of which that column is an attribute. The report thus
 shows which dimensions a flat table holds, and how many rows contradict them.
+
+Grouping by key, column and value would shuffle every cell as a row of its own, once for each key.
+Rows of codes are sorted by the key instead, so that most key values can be judged where they lie.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tillhouse.operators.codes import code_name, coded_rows, unpack
+from tillhouse.operators.combine import constant_rows, stack
+from tillhouse.storage.scratch import freeing_shuffles, pin
 
-from tillhouse.functions.missing import not_null
-from tillhouse.operators.combine import constant_rows
+# The places of a key's columns in the table.
+Key = tuple[int, ...]
 
 _COUNTS = ("row_count", "key_values", "conflicting_keys", "minority_rows")
 
+# Arrow's batches are joined into longer ones, whose ends cut through fewer key values.
+_BATCHES_AT_ONCE = 4
+
+# With `of`, a tally has only the `row_count` in which that key value meets the `value`. Without, it
+# has all the counts of some key values that are already judged.
+_TALLY = pa.schema(
+    {"of": pa.string()} | dict.fromkeys(("key", "place", "value", *_COUNTS), pa.int64())
+)
+
 
 def dependencies(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """One row per key and other column, from one scan.
 
     `conflicting_keys` of the `key_values` occur with several values of the column, null being one.
     `minority_rows` of the `row_count` differ from their key's commonest value. Rows with a null in
-    a key don't count for it. Rows are counted by value first, so a busy key is never in one task.
+    a key don't count for it. The keys take turns, and each frees its disk before the next begins.
     """
-    columns = rows.columns
-    texts = rows.select(*(F.col(column).cast("string") for column in columns))
-    key_values = F.array(*(F.when(not_null(*key), F.to_json(F.array(*key))) for key in keys))
-    tallies = (
-        texts.select(F.array(*columns).alias("values"), F.posexplode(key_values).alias("key", "of"))
-        .where("of is not null")
-        .select("key", "of", F.posexplode("values").alias("place", "value"))
-        .groupBy("key", "of", "place", "value")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("key", "of", "place")
-        .agg(F.sum("copies").alias("total"), F.max("copies").alias("commonest"))
-        .groupBy("key", "place")
-        .agg(
-            F.sum("total").alias("row_count"),
-            F.count("*").alias("key_values"),
-            F.expr("count_if(total > commonest) as conflicting_keys"),
-            F.expr("sum(total - commonest) as minority_rows"),
+    spark, columns = rows.sparkSession, rows.columns
+    places = [tuple(map(columns.index, key)) for key in keys]
+    coded, layout = coded_rows(rows, sorted(set().union(*places)))
+    with freeing_shuffles(spark):
+        tallies = stack(
+            pin(_totals(_sorted_tallies(coded, layout, order, served)))
+            for order, served in _sort_orders(places).items()
         )
-    )
     tested = (
         {"key": number, "place": place, "key_name": ",".join(key), "column_name": column}
         for number, key in enumerate(keys)
         for place, column in enumerate(columns)
         if column not in key
     )
-    ddl = "key int, place int, key_name string, column_name string"
+    ddl = "key bigint, place bigint, key_name string, column_name string"
     return (
-        constant_rows(rows.sparkSession, tested, ddl)
+        constant_rows(spark, tested, ddl)
         .join(tallies, ["key", "place"], "left")
         .select("key_name", "column_name", *_COUNTS)
         .fillna(0)
     )
+
+
+def _sort_orders(keys: Sequence[Key]) -> dict[Key, dict[int, Key]]:
+    """The numbered keys by the order that serves them. A key shares that of one which it begins."""
+    orders = defaultdict(dict)
+    for number, key in enumerate(keys):
+        longest = max((other for other in keys if other[: len(key)] == key), key=len)
+        orders[longest][number] = key
+    return orders
+
+
+def _sorted_tallies(
+    coded: DataFrame, layout: np.dtype, order: Key, keys: Mapping[int, Key]
+) -> DataFrame:
+    """Tallies of all columns for the `keys`, made batch by batch from the rows in `order`.
+
+    A row's position in the stored table breaks ties between ranges, so a busy key is spread over
+    several tasks, and in the same way when a lost task is run again.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            records = unpack(pa.concat_arrays([batch["codes"] for batch in some]), layout)
+            for number, key in keys.items():
+                yield from _batch_tallies(records, number, key).to_batches()
+
+    names = [code_name(place) for place in order]
+    return (
+        coded.where(F.col(names[0]) != 0)
+        .select(*names, "codes", F.monotonically_increasing_id().alias("position"))
+        .repartitionByRange(*names, "position")
+        .sortWithinPartitions(*names)
+        .select("codes")
+        .mapInArrow(tally, from_arrow_schema(_TALLY))
+    )
+
+
+def _batch_tallies(records: np.ndarray, number: int, key: Key) -> pa.Table:
+    """Judge the key values that lie wholly inside a sorted batch.
+
+    The first and the last may go on in other batches or tasks, so their values are only counted.
+    """
+    parts = np.array([records[code_name(place)] for place in key], np.int64)
+    changes = np.diff(parts, prepend=-1).any(axis=0)
+    runs, starts = np.cumsum(changes) - 1, np.flatnonzero(changes)
+    filled, at_edge = parts.all(axis=0), (runs == 0) | (runs == runs[-1])
+    whole, unfinished = (filled & ~at_edge)[starts], np.flatnonzero(filled & at_edge)
+    totals = np.diff(starts, append=len(records))[whole]
+
+    judged, counted = [], []
+    for place, name in enumerate(records.dtype.names):
+        values, copies = _copies(runs, records[name])
+        minority = totals - np.maximum.reduceat(copies, starts)[whole]
+        counts = (totals.sum(), len(totals), np.count_nonzero(minority), minority.sum())
+        judged.append({"key": number, "place": place, **dict(zip(_COUNTS, counts))})
+        left = unfinished[copies[unfinished] > 0]
+        counted.append([np.full(len(left), place), runs[left], values[left], copies[left]])
+
+    place, run, value, copies = np.concatenate(counted, axis=1)
+    of = pa.array([str(parts[:, row].tolist()) for row in (0, -1)]).take(np.minimum(run, 1))
+    edges = {"key": np.full(len(of), number), "of": of, "place": place, "value": value}
+    tables = [pa.Table.from_pylist(judged, _TALLY), pa.table(edges | {"row_count": copies})]
+    return pa.concat_tables(tables, promote_options="default").combine_chunks()
+
+
+def _copies(runs: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `codes` sorted within each run, and at the first of equal ones how many they are."""
+    codes = np.ascontiguousarray(codes)
+    span = int(codes.max()) + 1
+    kind = np.int32 if span * (int(runs[-1]) + 1) < 2**31 else np.int64
+    offsets = runs.astype(kind) * span
+    pairs = np.sort(offsets + codes.astype(kind))
+    bounds = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
+    copies = np.zeros(len(codes), np.int32)
+    copies[bounds[:-1]] = np.diff(bounds)
+    return pairs - offsets, copies
+
+
+def _totals(tallies: DataFrame) -> DataFrame:
+    """Judge the key values that were only counted, and add up all counts per key and column."""
+    judged = [F.sum(count).alias(count) for count in _COUNTS[1:]]
+    return (
+        tallies.groupBy("key", "of", "place", "value")
+        .agg(F.sum("row_count").alias("copies"), *judged)
+        .groupBy("key", "of", "place")
+        .agg(F.sum("copies").alias("total"), F.max("copies").alias("commonest"), *judged)
+        .groupBy("key", "place")
+        .agg(
+            F.expr("sum(total) as row_count"),
+            F.expr("sum(coalesce(key_values, 1)) as key_values"),
+            F.expr("sum(coalesce(conflicting_keys, int(total > commonest))) as conflicting_keys"),
+            F.expr("sum(coalesce(minority_rows, total - commonest)) as minority_rows"),
+        )
+    )
